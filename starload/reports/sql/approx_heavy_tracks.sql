@@ -1,0 +1,6 @@
+SELECT extract_date, track_id, count(*) AS line_estimate,
+       CAST(sum(count(*)) OVER (PARTITION BY extract_date) AS BIGINT) AS batch_lines
+FROM single_lines
+WHERE track_id IS NOT NULL
+GROUP BY extract_date, track_id
+QUALIFY line_estimate * 500 >= batch_lines
