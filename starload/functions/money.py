@@ -38,3 +38,8 @@ def from_cents(whole_cents: ColumnOrName) -> Column:
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient as a double; null if the denominator is 0."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+
+
+def quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """The exact whole part of a division, which a double would lose for large numbers."""
+    return F.call_function("div", dividend, divisor)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of
 from starload.plans.model import purchases
+from starload.session import small_table
 from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize, output_folder
 from starload.sources.stored import publish
@@ -74,7 +75,8 @@ def learn_weights(examples: DataFrame) -> DataFrame:
         )
         model = LogisticRegression(regParam=0.003, tol=1e-5).fit(vectors)
         weights = {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.tolist(), strict=True))}
-    return examples.sparkSession.createDataFrame(list(weights.items()), "feature string, weight double")
+    rows = [{"feature": feature, "weight": weight} for feature, weight in weights.items()]
+    return small_table(examples.sparkSession, rows, "feature string, weight double")
 
 
 def repeat_probability(model: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.reports.customers import buying_habits
+from starload.session import small_table
 from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize, output_folder
 from starload.sources.stored import publish
@@ -34,8 +35,9 @@ def learn_segments(habits: DataFrame, segments: int, seed: int = 0) -> DataFrame
     point = F.array(*_standardized(means, deviations)).alias("point")
     centres = _cluster(materialize(habits.groupBy(point).agg(F.count("*").alias("customers"))), segments, seed)
     by_spend = sorted(centres, key=lambda centre: centre[::-1])
-    rows = [(segment, centre, means, deviations) for segment, centre in enumerate(by_spend)]
-    return habits.sparkSession.createDataFrame(rows, _MODEL_SCHEMA)
+    scaling = {"means": means, "deviations": deviations}
+    rows = [{"segment": segment, "centre": centre, **scaling} for segment, centre in enumerate(by_spend)]
+    return small_table(habits.sparkSession, rows, _MODEL_SCHEMA)
 
 
 def _cluster(points: DataFrame, count: int, seed: int) -> list[list[float]]:

@@ -22,8 +22,8 @@ def artist_pair_lift(spark: SparkSession, source_dir: str, min_baskets: int = 5)
     singles, pairs = frequent_itemsets(memberships, min_baskets, max_size=2)
 
     artists = singles.select(F.col("items")[0], "basket_count")
-    pairs = pairs.select(F.col("items")[0], F.col("items")[1], "basket_count")
-    pairs = lookup(pairs.toDF("artist_a", "artist_b", "baskets_both"), artists.toDF("artist_a", "baskets_a"), "artist_a")
+    pairs = pairs.selectExpr("items[0] AS artist_a", "items[1] AS artist_b", "basket_count AS baskets_both")
+    pairs = lookup(pairs, artists.toDF("artist_a", "baskets_a"), "artist_a")
     confidence = ratio("baskets_both", "baskets_a")
     return lookup(pairs, artists.toDF("artist_b", "baskets_b"), "artist_b").select(
         "artist_a",

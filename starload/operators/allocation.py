@@ -1,46 +1,55 @@
 """Sharing a whole number of units among a group's rows by the largest-remainder method."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lookup
-from starload.operators.ordered import group_sum, rows_before, with_running
+from starload.functions.money import quotient
+from starload.operators.ordered import Running, by_group_size, group_sum, rows_before
 
-# Units are multiplied in two halves of this base, which keeps every product within 38 digits.
+# Below this group weight every product fits 64 bits. Above it, units are multiplied in two halves
+# of the given base, which keeps every product within a decimal's 38 digits.
+_NARROW = 900_000_000
 _HALF = 100_000
 
 
-def allocate_units(members: DataFrame, totals: DataFrame, group: str, member: str) -> DataFrame:
+def allocate_units(members: DataFrame, totals: DataFrame, group: str, member: str, hot_groups: Sequence) -> DataFrame:
     """Give each member its `share` of its group's `units`, in proportion to its `weight`.
 
     `members` has whole, non-negative weights of up to 29 digits. `totals` has one row per group,
     with up to ten digits of units, possibly negative or null. If all of a group's weights are 0,
     they count as equal. Shares are cut toward zero, and the units left over go to the members that
     lost most, ties to the lower id, so a group's shares add up to its units exactly.
+    The work on `hot_groups` is spread over many tasks.
     """
-    sums = members.groupBy(group).agg(F.sum("weight").alias("group_weight"), F.count("*").alias("members"))
-    joined = lookup(members, totals.join(sums, group), group)
-    weightless = F.col("group_weight") == 0
-    weight = F.when(weightless, 1).otherwise(F.col("weight"))
-    divisor = F.when(weightless, F.col("members")).otherwise(F.col("group_weight"))
-    whole, lost = _multiply_and_divide(F.abs("units"), weight, divisor)
-    floored = joined.select(
-        group, member, "units", whole.alias("whole"), lost.alias("lost"), divisor.alias("divisor")
-    )
-
-    measures = {"ahead": rows_before(), "all_lost": group_sum("lost")}
-    ranked = with_running(floored, measures, order_by=[-F.col("lost"), member], group_by=[group])
-    gets_one_more = F.col("ahead") < _quotient(F.col("all_lost"), F.col("divisor"))
-    share = (F.col("whole") + gets_one_more.cast("bigint")) * F.signum("units").cast("bigint")
-    return ranked.select(member, group, share.alias("share"))
-
-
-def _multiply_and_divide(units: Column, weight: Column, divisor: Column) -> tuple[Column, Column]:
-    """The exact quotient and remainder of units * weight / divisor."""
-    upper = weight * _quotient(units, F.lit(_HALF))
-    lower = upper % divisor * _HALF + weight * (units % _HALF)
-    return _quotient(upper, divisor) * _HALF + _quotient(lower, divisor), lower % divisor
 
+    def allocate(chosen: Column, with_running: Running) -> DataFrame:
+        sums = {"group_weight": group_sum("weight"), "members": group_sum(F.lit(1))}
+        joined = with_running(members.where(chosen), sums, [member]).join(totals.where(chosen), group)
+        weightless = F.col("group_weight") == 0
+        weight = F.when(weightless, 1).otherwise(F.col("weight"))
+        divisor = F.when(weightless, F.col("members")).otherwise(F.col("group_weight"))
+        parts = _multiply_and_divide(F.abs("units"), F.col("weight"), F.col("divisor"))
+        floored = joined.withColumns({"weight": weight, "divisor": divisor}).withColumns(parts)
+
+        measures = {"ahead": rows_before(), "all_whole": group_sum("whole")}
+        ranked = with_running(floored.select(group, member, "units", *parts), measures, [-F.col("lost"), member])
+        gets_one_more = F.col("ahead") < F.abs("units") - F.col("all_whole")
+        share = (F.col("whole") + gets_one_more.cast("bigint")) * F.signum("units").cast("bigint")
+        return ranked.select(member, group, share.alias("share"))
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    return by_group_size(group, hot_groups, allocate)
+
+
+def _multiply_and_divide(units: Column, weight: Column, divisor: Column) -> dict[str, Column]:
+    """The exact quotient (`whole`) and remainder (`lost`) of units * weight / divisor."""
+    product, narrow_divisor = units * weight.cast("bigint"), divisor.cast("bigint")
+    upper = weight * quotient(units, F.lit(_HALF))
+    lower = upper % divisor * _HALF + weight * (units % _HALF)
+    in_halves = quotient(upper, divisor) * _HALF + quotient(lower, divisor)
+    narrow = divisor < _NARROW
+    return {
+        "whole": F.when(narrow, quotient(product, narrow_divisor)).otherwise(in_halves),
+        "lost": F.when(narrow, product % narrow_divisor).otherwise(lower % divisor),
+    }

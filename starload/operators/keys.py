@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.columns import ColumnOrName
-from starload.operators.ordered import rows_before, with_running
+from starload.session import small_table
+from starload.sources.folders import materialize
 
 
 def greatest_key(rows: DataFrame, key: str) -> int:
@@ -24,11 +25,17 @@ def fresh_key(after: int) -> Column:
     return F.monotonically_increasing_id() + (after + 1)
 
 
-def with_gapless_keys(
-    rows: DataFrame, key: str, order_by: Sequence[ColumnOrName], after: int = 0
-) -> DataFrame:
+def with_gapless_keys(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName], after: int = 0) -> DataFrame:
     """Number the rows `after + 1`, `after + 2`, ... in the given order, which must have no ties.
 
-    The keys are the same however the input is divided. They cost one distributed sort.
+    The keys are the same however the input is divided. They cost one distributed sort, in which
+    every task counts its own rows; one offset per task then closes the gaps between their counts.
     """
-    return with_running(rows, {key: rows_before()}, order_by).withColumn(key, F.col(key) + (after + 1))
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    counted = materialize(ordered.withColumns({"_task": F.spark_partition_id(), key: F.monotonically_increasing_id()}))
+    offsets, next_key = [], after + 1
+    for task, first, size in sorted(counted.groupBy("_task").agg(F.min(key), F.count("*")).collect()):
+        offsets.append({"_task": task, "_offset": next_key - first})
+        next_key += size
+    per_task = F.broadcast(small_table(rows.sparkSession, offsets, "_task int, _offset bigint"))
+    return counted.join(per_task, "_task").select(*rows.columns, (F.col(key) + F.col("_offset")).alias(key))

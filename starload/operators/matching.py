@@ -27,11 +27,11 @@ def near_duplicates(records: DataFrame, key: str, text: str, block: Sequence[str
         )
     )
     itself = F.struct("spelling", "tiles")
-    equal = spellings.where(F.col("bearers") > 1).select(itself.alias("a"), itself.alias("b"), F.lit(0).alias("distance"))
-    matches = equal.union(_one_edit_apart(spellings))
+    equal = spellings.where(F.col("bearers") > 1).select(itself, itself, F.lit(0))
+    matches = _one_edit_apart(spellings).union(equal)
 
-    tile = F.pmod(F.xxhash64(key), "tiles").alias("tile")
-    tiles = lookup(records, spellings, ["block", "text"]).groupBy("spelling", tile).agg(F.collect_list(key).alias("keys"))
+    placed = lookup(records, spellings, ["block", "text"]).withColumn("tile", F.pmod(F.xxhash64(key), "tiles"))
+    tiles = placed.groupBy("spelling", "tile").agg(F.collect_list(key).alias("keys"))
     # A common spelling yields many pairs from few bytes, so its tiles are dealt out to all tasks.
     spread = _with_tiles(matches, "a").repartition(shuffle_partitions(records.sparkSession), "spelling", "tile")
     with_first = lookup(spread, tiles, ["spelling", "tile"]).select("b", "distance", F.col("keys").alias("keys_a"))

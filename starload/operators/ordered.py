@@ -1,26 +1,24 @@
 """Running totals and ranks over groups of any size, up to a whole table.
 
-A plain window sorts each group in a single task. Here the rows are cut into slices of about equal
-size along (group, order), so a large group spans many slices and a small one usually lies in one.
-Each slice is windowed by itself, and the groups that a cut runs through get their earlier slices'
-totals added. That correction has at most two rows per slice, whatever the size of the data.
+A plain window sorts each group in a single task. `with_running` instead cuts the rows into slices
+of about equal size along (group, order), windows each slice by itself, and adds what the group's
+other slices hold. Where nearly all groups are small, `by_group_size` pays for that only on the few
+that are not.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from starload.functions.columns import ColumnOrName, as_column
 from starload.session import shuffle_partitions
 from starload.sources.folders import materialize
 
-MAX_SLICES = 20_000
-_SLICES_PER_TASK = 8
-_MIN_SLICE_ROWS = 16
-_PROBES_PER_SLICE = 16
+# A group of up to this many rows is never worth spreading over tasks.
+SMALL_GROUP_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +30,10 @@ class Measure:
     merge: Callable[[Column, Column], Column]
     whole_group: bool = False
 
+    def over(self, window: WindowSpec, value: ColumnOrName | None = None) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing if self.whole_group else -1)
+        return self.aggregate(self.value if value is None else value).over(frame)
+
 
 def sum_before(value: ColumnOrName) -> Measure:
     """The sum over the group's earlier rows; 0 for its first."""
@@ -54,69 +56,53 @@ def group_sum(value: ColumnOrName) -> Measure:
 
 
 def with_running(
-    rows: DataFrame,
-    measures: Mapping[str, Measure],
-    order_by: Sequence[ColumnOrName],
-    group_by: Sequence[str] = (),
+    rows: DataFrame, measures: Mapping[str, Measure], order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a column for each measure.
+    """Add a column for each measure, spreading every large group over many tasks.
 
     The order is ascending with nulls first, and must tell any two rows of a group apart.
     Without `group_by` the whole table is one group.
     """
-    stored = materialize(rows)
-    order = [as_column(column).alias(f"order_{position}") for position, column in enumerate(order_by)]
-    group = F.struct(*group_by) if group_by else F.lit(0)
-    placed = stored.withColumn("_group", group).withColumn("_place", F.struct("_group", *order))
-    cuts, cut_count = _choose_cuts(placed)
-    sliced = placed.withColumn("_slice", _cuts_below(F.col("_place"), cuts, cut_count))
-
-    carried = _carried_totals(sliced, cuts, measures)
-    in_slice = Window.partitionBy(*group_by, "_slice").orderBy(*order_by)
-    results = [
-        measure.merge(F.col(f"_carried_{name}"), _windowed(measure, measure.value, in_slice)).alias(name)
-        for name, measure in measures.items()
-    ]
-    # `carried` has at most 2 * MAX_SLICES rows.
-    return sliced.join(F.broadcast(carried), ["_slice", "_group"], "left").select(*rows.columns, *results)
-
-
-def _choose_cuts(placed: DataFrame) -> tuple[Column, int]:
-    """Pick evenly spaced places as a literal array. Cuts affect the balance of work, never the result."""
-    row_count = placed.count()
-    most = min(MAX_SLICES, _SLICES_PER_TASK * shuffle_partitions(placed.sparkSession))
-    slices = min(most, row_count // _MIN_SLICE_ROWS)
-    probes = placed.sample(min(1.0, slices * _PROBES_PER_SLICE / max(row_count, 1)), seed=0)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % _PROBES_PER_SLICE == 0
+    # Spark draws range boundaries anew for every evaluation, so the slices are stored once they are cut.
+    labels = {"_group": F.struct(*group_by) if group_by else F.lit(0), "_slice": F.spark_partition_id()}
+    sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumns(labels))
+
+    totals = [each.aggregate(each.value).alias(name) for name, each in measures.items()]
+    per_slice = sliced.groupBy(*labels).agg(*totals)
+    across = Window.partitionBy("_group").orderBy("_slice")
+    carried = [each.over(across, name).alias(f"_carried_{name}") for name, each in measures.items()]
+
+    within = Window.partitionBy(*labels).orderBy(*order_by)
+    results = [each.merge(F.col(f"_carried_{name}"), each.over(within)).alias(name) for name, each in measures.items()]
+    return (
+        sliced.join(materialize(per_slice.select(*labels, *carried)), list(labels))
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .select(*rows.columns, *results)
     )
-    text, count = probes.agg(spaced.alias("cuts")).select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(placed.schema["_place"].dataType))), count
 
 
-def _cuts_below(place: Column, cuts: Column, cut_count: int) -> Column:
-    """Binary search for the number of cuts that sort before a place."""
-    strides = F.array(*[F.lit(2**power) for power in range(cut_count.bit_length(), -1, -1)])
+def _with_plain_windows(
+    rows: DataFrame, measures: Mapping[str, Measure], order_by: Sequence[ColumnOrName], group_by: Sequence[str]
+) -> DataFrame:
+    window = Window.partitionBy(*group_by).orderBy(*order_by)
+    return rows.withColumns({name: each.merge(F.lit(None), each.over(window)) for name, each in measures.items()})
+
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, found + stride - 1) < place, found + stride).otherwise(found)
+Running = Callable[[DataFrame, Mapping[str, Measure], Sequence[ColumnOrName]], DataFrame]
 
-    return F.aggregate(strides, F.lit(0), advance)
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys of the largest groups. Any other is small, or under a quarter of a task's fair share."""
+    sizes = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS)
+    return [row[key] for row in sizes.orderBy(F.desc("count")).take(4 * shuffle_partitions(rows.sparkSession))]
 
-def _carried_totals(sliced: DataFrame, cuts: Column, measures: Mapping[str, Measure]) -> DataFrame:
-    """For the first and last group of each slice, the measures over that group's other slices."""
-    bordering = [F.get(cuts, F.col("_slice") + offset)["_group"] for offset in (-1, 0)]
-    parts = (
-        sliced.where(F.col("_group").isin(*bordering))
-        .groupBy("_group", "_slice")
-        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
-    )
-    across = Window.partitionBy("_group").orderBy("_slice")
-    totals = [_windowed(measure, name, across).alias(f"_carried_{name}") for name, measure in measures.items()]
-    return parts.select("_group", "_slice", *totals)
 
+def by_group_size(key: str, hot: Sequence, compute: Callable[[Column, Running], DataFrame]) -> DataFrame:
+    """Run a computation with plain windows on ordinary groups and with slices on hot ones; unite the results.
 
-def _windowed(measure: Measure, value: ColumnOrName, window) -> Column:
-    last_row = Window.unboundedFollowing if measure.whole_group else -1
-    return measure.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
+    `compute` gets the condition that selects its rows, and a `with_running` grouped by the key, which
+    is never null. Which keys count as hot affects only the balance of work, not the result.
+    """
+    is_hot = F.col(key).isin(list(hot))
+    ordinary = compute(~is_hot, partial(_with_plain_windows, group_by=[key]))
+    return ordinary.unionByName(compute(is_hot, partial(with_running, group_by=[key]))) if hot else ordinary

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.money import quotient
 from starload.operators.joins import lookup
 from starload.operators.ordered import group_sum, sum_before, with_running
 from starload.sources.folders import materialize
@@ -31,7 +32,7 @@ def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels:
     named = stored.select(*[merit.alias(name) for name, merit in merits.items()])
     values = named.unpivot([], None, "scored", "merit").groupBy("scored", "merit").count()
     measures = {"lower": sum_before("count"), "everyone": group_sum("count")}
-    score = 1 + F.call_function("div", levels * F.col("lower"), F.col("everyone"))
+    score = 1 + quotient(levels * F.col("lower"), "everyone")
     steps = with_running(values, measures, ["merit"], ["scored"]).groupBy("scored", score).agg(F.min("merit"))
 
     scores = {name: F.lit(1) for name in merits}

@@ -13,6 +13,7 @@ from starload.operators.dimensions import StoredDimension, last_load
 from starload.operators.history import lookup_as_of, number_versions
 from starload.operators.joins import lookup, rows_for_keys
 from starload.operators.keys import with_gapless_keys
+from starload.operators.ordered import hot_keys
 from starload.operators.scd2 import LoadRun
 from starload.operators.upserts import add_to_summary
 from starload.plans.dimensions import catch_up
@@ -160,7 +161,8 @@ def invoice_total_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = source.lines("invoice_id", "unit_price", "quantity").where(F.isnotnull("invoice_id"))
     members = lines.select("invoice_line_id", "invoice_id", weight.alias("weight"))
     totals = source.invoices(cents("total").alias("units"))
-    shares = allocate_units(members, totals, group="invoice_id", member="invoice_line_id")
+    huge_invoices = hot_keys(source.read("invoice_lines"), "invoice_id")
+    shares = allocate_units(members, totals, "invoice_id", "invoice_line_id", huge_invoices)
     return shares.select("invoice_line_id", "invoice_id", from_cents("share").alias("allocated_amt"))
 
 

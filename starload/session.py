@@ -1,18 +1,22 @@
 """Starting a Spark session, and running independent steps side by side in it."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
-# No result depends on these settings. The adaptive ones let Spark split a join's hot keys.
+# No result depends on these settings. The adaptive ones let Spark split a join's hot keys; the
+# factor is low because Spark compares compressed sizes, and a hot key compresses very well.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +36,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few literal rows as a DataFrame. Unlike `createDataFrame`, reading it starts no Python workers."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent steps at once, wait for all of them, and raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -10,11 +10,17 @@ import pytest
 
 from starload.operators.allocation import allocate_units
 from starload.operators.keys import with_gapless_keys
-from starload.operators.ordered import group_sum, max_before, rows_before, sum_before, with_running
+from starload.operators.ordered import group_sum, hot_keys, max_before, rows_before, sum_before, with_running
 from starload.operators.periods import audit_versions
 from tests.support import in_order, rows_of
 
 
+@pytest.fixture(autouse=True)
+def many_slices(configure):
+    """Keep Spark from merging these small inputs into a single slice."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def test_running_measures_are_exact_when_one_group_spans_many_slices(spark):
     random = Random(0)
     rows = [
@@ -44,7 +50,13 @@ def test_gapless_keys_do_not_depend_on_how_the_input_is_divided(spark, partition
     assert rows_of(with_gapless_keys(rows, "key", ["id"], after=41), "key", "id") == list(enumerate(ids, start=42))
 
 
-def test_allocation_is_exact_for_the_largest_weights_and_totals(spark):
+def test_hot_keys_are_the_large_groups(spark):
+    rows = spark.range(9_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    assert hot_keys(rows, "key") == [-1]
+
+
+@pytest.mark.parametrize("hot_groups", [[], [0, 1, 4]])
+def test_allocation_is_exact_for_the_largest_weights_and_totals(spark, hot_groups):
     random = Random(1)
     choices = [0, 0, 1, 3, 99, (10**10 - 1) * 2**63]
     weights = {group: random.choices(choices, k=2_000 if group == 0 else random.randint(1, 5)) for group in range(200)}
@@ -63,7 +75,7 @@ def test_allocation_is_exact_for_the_largest_weights_and_totals(spark):
     rows = [(group, member, Decimal(weight)) for group in weights for member, weight in enumerate(weights[group])]
     members = spark.createDataFrame(rows, "team long, member long, weight decimal(31,0)")
     totals = spark.createDataFrame(list(units.items()), "team long, units long")
-    assert rows_of(allocate_units(members, totals, "team", "member")) == in_order(expected)
+    assert rows_of(allocate_units(members, totals, "team", "member", hot_groups)) == in_order(expected)
 
 
 def test_the_version_audit_agrees_with_counting_days_and_pairs(spark):
