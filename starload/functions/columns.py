@@ -34,3 +34,8 @@ def yes_no(condition: Column) -> Column:
 def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Exact inequality, under which null equals null and nothing else."""
     return ~F.equal_null(left, right)
+
+
+def bit_at(position: Column) -> Column:
+    """The 64-bit number in which only the bit at a position from 0 to 63 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import moment
 from starload.operators.itemsets import frequent_itemsets
-from starload.operators.joins import lookup
+from starload.operators.joins import broadcast_if_small, lookup
 from starload.operators.keys import with_gapless_keys
-from starload.plans.model import artist_buyers
+from starload.plans.model import artist_baskets
 from starload.session import in_parallel
 from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize, output_folder
@@ -59,7 +59,8 @@ def learn_popularity(owned: DataFrame) -> DataFrame:
 def recommend(model: ArtistModel, owned: DataFrame, list_size: int) -> DataFrame:
     """Each customer's best artists among those they don't own, from distinct (customer_id, artist_id) rows."""
     rules = lookup(model.rules, model.popularity.drop("buyers"), "artist_id")
-    by_rule = lookup(owned.withColumnRenamed("artist_id", "bought"), rules, "bought").drop("bought")
+    bought = owned.withColumnRenamed("artist_id", "bought")
+    by_rule = lookup(bought, broadcast_if_small(rules, model.rules.count()), "bought").drop("bought")
     evidence = by_rule.unionByName(_popular_enough(model, owned, list_size), allowMissingColumns=True)
     candidates = (
         evidence.unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
@@ -94,8 +95,10 @@ def artist_recommendations(
     """Learn from the invoices dated before a day, store the model, and store a list for every buyer."""
     source, folder = Extracts(spark, source_dir), output_folder(spark, target_dir)
     earlier = (F.col("invoice_date") < moment(as_of)) & F.isnotnull("customer_id")
-    baskets = materialize(artist_buyers(source, source.invoices("customer_id", where=earlier)).distinct())
-    owned = materialize(baskets.select("customer_id", "artist_id").distinct())
+    baskets = materialize(lookup(artist_baskets(source), source.invoices("customer_id", where=earlier), "invoice_id"))
+    # With each customer's artists stored together, a task adds up their evidence before it is shuffled.
+    pair = ["customer_id", "artist_id"]
+    owned = materialize(baskets.select(*pair).distinct().repartitionByRange(*pair).sortWithinPartitions(*pair))
     fitting = [
         lambda: publish(learn_rules(baskets), folder, "artist_rules"),
         lambda: publish(learn_popularity(owned), folder, "artist_popularity"),

@@ -24,26 +24,29 @@ def frequent_itemsets(memberships: DataFrame, min_baskets: int, max_size: int) -
     if min_baskets < 1:
         raise ValueError("a frequent set must be in at least one basket")
     large = large_groups(memberships, ["basket"])
-    # With fewer giants than the threshold, every frequent set also occurs in an ordinary basket,
-    # so the giants only need to be counted, through their bits.
-    bit = giant_bit("basket", giant_groups(large, "basket", min(min_baskets - 1, _MAX_GIANTS)))
+    giants = giant_groups(large, "basket", _MAX_GIANTS)
+    bit = giant_bit("basket", giants)
     items = memberships.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("giants"))
     items = materialize(items.where(F.col("baskets") >= min_baskets))
     found = [items.select(F.array("item").alias("items"), F.col("baskets").alias("basket_count"))]
 
+    # Giants are counted through their bits, so they need only propose the sets that no ordinary basket
+    # has. Such a set is proposed by the smallest giant that holds it, where each of its items is in
+    # `min_baskets - 1` larger giants too. All other items leave the giants, and the largest go empty.
+    in_larger_giants = F.bit_count(F.col("giants").bitwiseAND(bit - 1))
+    proposing = lookup(memberships, items, "item").where((bit == 0) | (in_larger_giants >= min_baskets - 1))
+
     # An occurrence says that a basket contains the frequent set of a prefix and one more member.
     # Members sort rarest first, so the popular items end sets and are not the root of many.
     no_prefix = F.array().cast("array<bigint>").alias("prefix")
-    occurrences = lookup(memberships.where(bit == 0), items, "item").select(
-        "basket", no_prefix, F.struct("baskets", "item", "giants").alias("member")
-    )
+    occurrences = proposing.select("basket", no_prefix, F.struct("baskets", "item", "giants").alias("member"))
     large = large.select("*", no_prefix)
     for size in range(2, max_size + 1):
         if size > 2:
             occurrences = materialize(occurrences)
             large = large_groups(occurrences, _CONTEXT)
         candidates = _grow(occurrences, large)
-        basket_count = (F.count("*") + F.bit_count("member.giants")).alias("basket_count")
+        basket_count = (F.count_if(bit == 0) + F.bit_count("member.giants")).alias("basket_count")
         counted = candidates.groupBy("prefix", "member").agg(basket_count)
         frequent = materialize(counted.where(F.col("basket_count") >= min_baskets))
         whole_set = F.sort_array(F.array_append("prefix", F.col("member.item")))

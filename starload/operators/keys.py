@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starload.functions.columns import ColumnOrName
+from starload.functions.columns import ColumnOrName, bit_at
 from starload.session import small_table
 from starload.sources.folders import materialize
 
@@ -39,3 +39,24 @@ def with_gapless_keys(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName
         next_key += size
     per_task = F.broadcast(small_table(rows.sparkSession, offsets, "_task int, _offset bigint"))
     return counted.join(per_task, "_task").select(*rows.columns, (F.col(key) + F.col("_offset")).alias(key))
+
+
+def faulty_keys(stored: DataFrame, pointers: DataFrame, at_most: int) -> list[Row]:
+    """Examples of (table, key, rows) for keys that are null or not stored exactly once; none if all is well.
+
+    Both inputs have a table name and a key. Counter keys come in runs, so the check shuffles one
+    64-bit word per 64 neighbouring keys, and looks at single keys only to describe a failure.
+    """
+    keys = stored.withColumn("stored", F.lit(True)).union(pointers.withColumn("stored", F.lit(False)))
+    keys = keys.toDF("table", "key", "stored")
+    bit = bit_at(F.col("key").bitwiseAND(63))
+    words = keys.groupBy("table", F.shiftright("key", 6).alias("word")).agg(
+        F.count_if("stored").alias("rows"),
+        F.bit_or(F.when(F.col("stored"), bit).otherwise(0)).alias("present"),
+        F.bit_or(bit).alias("named"),
+    )
+    unsound = F.isnull("word") | (F.bit_count("present") != F.col("rows")) | (F.col("present") != F.col("named"))
+    if words.where(unsound).count() == 0:
+        return []
+    counted = keys.groupBy("table", "key").agg(F.count_if("stored").alias("rows"))
+    return counted.where(F.isnull("key") | (F.col("rows") != 1)).take(at_most)

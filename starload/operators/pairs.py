@@ -1,8 +1,8 @@
 """Working with pairs of a group's members when some groups are far too large for that.
 
-Two devices keep the cost down, and both are exact. The very largest groups are never expanded:
-membership in each becomes one bit on the item, and what two items share there is the AND of their
-bits. Any other large group is cut into tiles, so that no task holds or pairs more than two tiles.
+Two devices keep the cost down, and both are exact. The very largest groups, the giants, are set
+aside: membership in each becomes one bit on the item, and what two items share there is the AND of
+their bits. Any other large group is cut into tiles, so that no join key holds more than two tiles.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.columns import bit_at
 from starload.operators.joins import lookup
 from starload.sources.folders import materialize
 
@@ -28,33 +29,25 @@ def giant_groups(large: DataFrame, group: str, at_most: int) -> list[int]:
 
 
 def giant_bit(group: str, giants: Sequence[int]) -> Column:
-    """The bit that stands for a row's group if it is one of at most 63 giants, else 0."""
-    bits = [F.when(F.col(group) == giant, 1 << position) for position, giant in enumerate(giants)]
-    return F.coalesce(*bits, F.lit(0)).cast("bigint")
+    """The bit that stands for a row's group if it is one of at most 63 giants, else 0. Larger groups come first."""
+    position = F.array_position(F.lit(list(giants)).cast("array<bigint>"), F.col(group)) - 1
+    return F.when(F.col(group).isin(list(giants)), bit_at(position)).otherwise(0)
 
 
 def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, large: DataFrame) -> DataFrame:
     """Each two distinct members of a group once, as `first` < `second`, with the group's columns.
 
-    `large` gives an upper bound on the size of every group that exceeds a tile.
+    `large` gives an upper bound on the size of every group that exceeds a tile. A member is sent
+    to one cell for each tile of its group, and meets only that cell's members.
     """
     tiles = F.coalesce(F.ceil(F.col("size") / TILE_SIZE), F.lit(1)).cast("int")
-    placed = lookup(members, large, group, "left").select(
-        *group,
-        member,
-        F.pmod(F.hash(member), tiles).alias("own"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
-    )
-    own, other = F.col("own"), F.col("other")
-    cells = placed.groupBy(*group, F.least(own, other).alias("low"), F.greatest(own, other).alias("high")).agg(
-        F.sort_array(F.collect_list(F.when(own <= other, F.col(member)))).alias("lows"),
-        F.collect_list(F.when(own > other, F.col(member))).alias("highs"),
-    )
-    # Within one tile a member meets those after it; across two it meets all of the other's.
-    after_it = F.slice("lows", F.col("position") + 2, F.size("lows"))
-    partners = F.when(F.col("low") == F.col("high"), after_it).otherwise(F.col("highs"))
-    return (
-        cells.select("*", F.posexplode("lows").alias("position", "one"))
-        .select(*group, "one", F.explode(partners).alias("another"))
-        .select(*group, F.least("one", "another").alias("first"), F.greatest("one", "another").alias("second"))
+    placed = lookup(members, large, group, "left").withColumns(
+        {"own": F.pmod(F.hash(member), tiles), "other": F.explode(F.sequence(F.lit(0), tiles - 1))}
     )
+    cell = [*group, "low", "high"]
+    in_cells = placed.select(*group, F.least("own", "other"), F.greatest("own", "other"), "own", member)
+    # A merge join reads one shuffle for both sides, and spreads a large group's cells over all tasks.
+    seconds = in_cells.toDF(*cell, "second_tile", "second").hint("merge")
+    met = in_cells.toDF(*cell, "first_tile", "first").join(seconds, cell)
+    own_cell = (F.col("low") == F.col("high")) | (F.col("first_tile") != F.col("second_tile"))
+    return met.where(own_cell & (F.col("first") < F.col("second"))).select(*group, "first", "second")

@@ -11,10 +11,11 @@ from starload.operators.joins import lookup
 from starload.operators.pairs import giant_bit, giant_groups, large_groups, tiled_pairs
 from starload.sources.folders import materialize
 
-# There are enough bands for a pair at the threshold to agree in this many on average. Asking for
-# two agreements then misses about one such pair in a thousand, and far fewer of the closer ones.
+# There are enough bands for a pair at the threshold to agree in this many on average. Large sets are
+# costly to measure and need four agreements, which misses about one such pair in three hundred and
+# far fewer of the closer ones. Small sets agree a little less often, and need only two.
 _EXPECTED_AGREEMENTS = 11
-_MIN_AGREEMENTS = 2
+_LARGE_PAIR_SIZE = 100
 
 _BANDS_PER_ROW = 16
 _PINNED_ELEMENTS = 3
@@ -35,6 +36,7 @@ def similar_sets(memberships: DataFrame, min_size: int, min_jaccard: float) -> D
 
     agreeing = tiled_pairs(buckets, ["bucket"], "member", large_groups(buckets, ["bucket"]))
     comparable = agreeing.where(ratio("first.size", "second.size") >= min_jaccard)
+    agreements_needed = F.when(F.col("sizes") >= _LARGE_PAIR_SIZE, 4).otherwise(2)
     candidates = materialize(
         comparable.groupBy(
             F.col("first.owner").alias("smaller"),
@@ -42,7 +44,7 @@ def similar_sets(memberships: DataFrame, min_size: int, min_jaccard: float) -> D
             (F.col("first.size") + F.col("second.size")).alias("sizes"),
         )
         .count()
-        .where(F.col("count") >= _MIN_AGREEMENTS)
+        .where(F.col("count") >= agreements_needed)
     )
 
     probes = lookup(memberships.withColumnRenamed("owner", "smaller"), candidates, "smaller")

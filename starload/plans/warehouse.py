@@ -12,7 +12,7 @@ from starload.functions.text import full_name
 from starload.operators.calendar import Calendar, date_dimension, time_dimension
 from starload.operators.dimensions import StoredDimension, last_load, refuse_stale_load
 from starload.operators.joins import JoinType, lookup
-from starload.operators.keys import fresh_key, greatest_key
+from starload.operators.keys import faulty_keys, fresh_key, greatest_key
 from starload.operators.scd2 import Dimension, LoadRun
 from starload.plans.model import ARTIST_DIM, CALENDAR, CUSTOMER_DIM, DATE_DIM, SALES_FACT, TIME_DIM
 from starload.session import in_parallel
@@ -178,15 +178,10 @@ class Warehouse:
     def verify(self) -> None:
         """Raise `IntegrityError` unless every key that is stored or pointed to is stored exactly once."""
         tables = self.tables()
-        stored = [
-            rows.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("key"), F.lit(1).alias("rows"))
-            for name, rows in tables.items()
-        ]
+        stored = [rows.select(F.lit(name), rows.columns[0]) for name, rows in tables.items()]
         targets = {"date_dim_key": "DATE_DIM", "customer_key": "CUSTOMER_DIM", "artist_key": "ARTIST_DIM"}
-        pointers = tables["SALES_FACT"].select(*targets).withColumnsRenamed(targets)
-        pointed_to = pointers.unpivot([], None, "table_name", "key").withColumn("rows", F.lit(0))
-        keys = reduce(DataFrame.union, stored, pointed_to).groupBy("table_name", "key").agg(F.sum("rows").alias("rows"))
-        faults = keys.where((F.col("rows") != 1) | F.isnull("key")).take(5)
+        pointers = tables["SALES_FACT"].select(*targets).withColumnsRenamed(targets).unpivot([], None, "table", "key")
+        faults = faulty_keys(reduce(DataFrame.union, stored), pointers, at_most=5)
         if faults:
             examples = ", ".join(f"{table} key {key} has {rows} rows" for table, key, rows in faults)
             raise IntegrityError(f"the warehouse at {self.folder} is damaged: {examples}")

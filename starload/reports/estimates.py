@@ -1,12 +1,11 @@
 """Reports that trade a bounded error for small, mergeable state."""
 
-from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.money import cents, from_cents
-from starload.operators.joins import lookup
 from starload.plans.model import artist_buyers, dated_invoices, purchases
 from starload.sources.extracts import Extracts
 from starload.sources.folders import output_folder
@@ -18,6 +17,9 @@ SKETCH_BITS = 13
 # Quantiles are off by at most one part in this many, measured in rank.
 QUANTILE_ACCURACY = 1_000
 
+# A frequent-items sketch with m counters miscounts by less than this many m-ths of all rows.
+_SKETCH_ERROR_FACTOR = 3.5
+
 
 def approx_buyers_rollup(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Estimate each artist's distinct buyers per year, and over all years (a null `year_num`).
@@ -48,11 +50,14 @@ def approx_invoice_percentiles(spark: SparkSession, source_dir: str) -> DataFram
 def approx_heavy_tracks(spark: SparkSession, source_dir: str, min_share: float = 0.002) -> DataFrame:
     """Find the tracks that hold at least a given share of a load's lines: the hits, and the hot keys.
 
-    Removing copies already takes a shuffle of the lines. After it, counts that each task merges
-    by track cost hardly more than a sketch would, so the estimates happen to be exact.
+    One frequent-items sketch per load stands in for a count per track. An estimate is off by less
+    than a quarter of that share of the load, so no such track is missed and none of under half
+    the share is listed.
     """
+    most_listed = ceil(2 / min_share)
+    counters = ceil(_SKETCH_ERROR_FACTOR * 4 / min_share)
+    leaders = F.call_function("approx_top_k", "track_id", F.lit(most_listed), F.lit(counters))
     lines = Extracts(spark, source_dir).lines("extract_date", "track_id").where(F.isnotnull("track_id"))
-    tracks = lines.groupBy("extract_date", "track_id").agg(F.count("*").alias("line_estimate"))
-    loads = tracks.groupBy("extract_date").agg(F.sum("line_estimate").alias("batch_lines"))
-    heavy = F.col("line_estimate") >= F.col("batch_lines") * F.lit(Decimal(str(min_share)))
-    return lookup(tracks, loads, "extract_date").where(heavy)
+    loads = lines.groupBy("extract_date").agg(leaders.alias("leaders"), F.count("*").alias("batch_lines"))
+    listed = loads.select("extract_date", F.inline("leaders").alias("track_id", "line_estimate"), "batch_lines")
+    return listed.where(F.col("line_estimate") >= 0.75 * min_share * F.col("batch_lines"))

@@ -1,13 +1,14 @@
 """Sketches, quantiles and samples against the true figures."""
 
+from datetime import date
 from math import sqrt
 
 import pytest
 
 from starload.plans.sampling import customer_sample_extract, is_chosen
-from starload.reports.estimates import approx_buyers_rollup, approx_invoice_percentiles
+from starload.reports.estimates import approx_buyers_rollup, approx_heavy_tracks, approx_invoice_percentiles
 from starload.sources.extracts import TABLES
-from tests.support import ask, rows_of
+from tests.support import ask, rows_of, write_source
 
 
 def test_buyer_estimates_are_within_five_percent(spark, large_store):
@@ -33,6 +34,28 @@ def test_percentiles_are_real_totals_of_nearly_the_right_rank(spark, request, st
             assert sum(total <= estimate for total in totals) >= (share - 0.005) * len(totals)
 
 
+@pytest.fixture
+def long_tail_store(tmp_path) -> str:
+    """One load with far more tracks than the sketch has counters, and some right at either bound."""
+    tracks = [-1] * 30_000 + [-2] * 200 + [-3] * 99
+    tracks += range(100_000 - len(tracks))
+    day = date(2024, 1, 1)
+    lines = [{"invoice_line_id": line, "track_id": track, "extract_date": day} for line, track in enumerate(tracks)]
+    return write_source(tmp_path, invoice_lines=lines)
+
+
+@pytest.mark.parametrize("store", ["small_store", "large_store", "awkward_store", "long_tail_store"])
+def test_heavy_tracks_are_all_found_and_light_ones_left_out(spark, request, store):
+    folder = request.getfixturevalue(store)
+    sql = """SELECT extract_date, track_id, count(*), sum(count(*)) OVER (PARTITION BY extract_date)
+             FROM single_lines WHERE track_id IS NOT NULL GROUP BY extract_date, track_id"""
+    truth = {(day, track): (lines, total) for day, track, lines, total in ask(folder, sql)}
+    for day, track, estimate, batch_lines in rows_of(approx_heavy_tracks(spark, folder)):
+        lines, total = truth.pop((day, track))
+        assert batch_lines == total and 1_000 * abs(estimate - lines) <= total <= 1_000 * lines
+    assert all(500 * lines < total for lines, total in truth.values())
+
+
 def test_the_choice_is_fair_repeatable_and_unmoved_by_new_customers(spark):
     def chosen(start: int, end: int, seed: int = 0, share: float = 0.1) -> set[tuple]:
         return set(rows_of(spark.range(start, end).where(is_chosen("id", share, seed))))

@@ -63,7 +63,9 @@ def test_tiles_yield_every_pair_once(spark):
     assert rows_of(tiled_pairs(members, ["basket"], "item", large_groups(members, ["basket"]))) == expected
 
 
-@pytest.mark.parametrize(("giants", "min_baskets", "max_size"), [(0, 2, 4), (1, 3, 4), (6, 5, 3), (2, 1, 2)])
+@pytest.mark.parametrize(
+    ("giants", "min_baskets", "max_size"), [(0, 2, 4), (1, 3, 4), (6, 5, 3), (2, 1, 2), (66, 40, 2)]
+)
 def test_frequent_itemsets_are_exact(spark, giants, min_baskets, max_size):
     baskets = random_baskets(giants)
     levels = frequent_itemsets(memberships(spark, baskets), min_baskets, max_size)

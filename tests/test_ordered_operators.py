@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from starload.operators.allocation import allocate_units
-from starload.operators.keys import with_gapless_keys
+from starload.operators.keys import faulty_keys, with_gapless_keys
 from starload.operators.ordered import group_sum, hot_keys, max_before, rows_before, sum_before, with_running
 from starload.operators.periods import audit_versions
 from tests.support import in_order, rows_of
@@ -50,6 +50,20 @@ def test_gapless_keys_do_not_depend_on_how_the_input_is_divided(spark, partition
     assert rows_of(with_gapless_keys(rows, "key", ["id"], after=41), "key", "id") == list(enumerate(ids, start=42))
 
 
+@pytest.mark.parametrize(
+    ("stored", "pointers", "faults"),
+    [
+        ([1, 63, 64, 2**40], [63, 63, 2**40], []),
+        ([1, 1, 3], [2], [("t", 1, 2), ("t", 2, 0)]),
+        ([1], [65], [("t", 65, 0)]),
+        ([1], [None], [("t", None, 0)]),
+    ],
+)
+def test_faulty_keys_are_found_among_sound_neighbours(spark, stored, pointers, faults):
+    frames = [spark.createDataFrame([("t", key) for key in keys], "t string, key long") for keys in (stored, pointers)]
+    assert in_order(map(tuple, faulty_keys(*frames, at_most=5))) == faults
+
+
 def test_hot_keys_are_the_large_groups(spark):
     rows = spark.range(9_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
     assert hot_keys(rows, "key") == [-1]
