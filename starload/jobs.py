@@ -2,7 +2,7 @@
 
 from starload.learning import anomalies, forecast, recommendations, repeat_purchase, segments
 from starload.mining import baskets, identity
-from starload.plans import dimensions, facts, loads, sampling, staging
+from starload.plans import dimensions, facts, increments, loads, sampling, staging
 from starload.quality import arrivals, business_keys, drift, reconciliation
 from starload.reports import catalogue, customers, estimates, sales
 from starload.streaming import customers as customer_stream
@@ -12,9 +12,9 @@ from starload.streaming import staging as staging_stream
 JOBS_BY_TOPIC = {
     "Warehouse loads": (
         loads.warehouse_full_load,
-        loads.warehouse_repeated_loads,
+        increments.warehouse_repeated_loads,
         loads.warehouse_from_landed_files,
-        loads.inferred_dimension_members,
+        increments.inferred_dimension_members,
     ),
     "Staging": (
         staging.stage_source_tables,

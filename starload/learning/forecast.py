@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import day_of, weekday_number
 from starload.operators.calendar import Calendar, date_dimension
 from starload.operators.joins import lookup
-from starload.plans.model import dated_invoices
+from starload.plans.sales import dated_invoices
 from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize, output_folder
 from starload.sources.stored import publish

@@ -15,10 +15,10 @@ from starload.functions.dates import moment
 from starload.operators.itemsets import frequent_itemsets
 from starload.operators.joins import broadcast_if_small, lookup
 from starload.operators.keys import with_gapless_keys
-from starload.plans.model import artist_baskets
-from starload.session import in_parallel
+from starload.plans.sales import artist_baskets
+from starload.session import in_parallel, shuffle_partitions
 from starload.sources.extracts import Extracts
-from starload.sources.folders import materialize, output_folder
+from starload.sources.folders import materialize, materialize_sorted, output_folder
 from starload.sources.stored import publish
 
 # What it takes for a pair of artists to be a rule. Confidence is measured as if the first artist
@@ -53,7 +53,7 @@ def learn_rules(baskets: DataFrame) -> DataFrame:
 def learn_popularity(owned: DataFrame) -> DataFrame:
     """Rank artists by their distinct buyers, ties to the lower id."""
     buyers = owned.groupBy("artist_id").agg(F.count("*").alias("buyers"))
-    return with_gapless_keys(buyers, "popularity_rank", [-F.col("buyers"), "artist_id"])
+    return with_gapless_keys(buyers, "popularity_rank", [F.desc("buyers"), "artist_id"])
 
 
 def recommend(model: ArtistModel, owned: DataFrame, list_size: int) -> DataFrame:
@@ -98,7 +98,7 @@ def artist_recommendations(
     baskets = materialize(lookup(artist_baskets(source), source.invoices("customer_id", where=earlier), "invoice_id"))
     # With each customer's artists stored together, a task adds up their evidence before it is shuffled.
     pair = ["customer_id", "artist_id"]
-    owned = materialize(baskets.select(*pair).distinct().repartitionByRange(*pair).sortWithinPartitions(*pair))
+    owned = materialize_sorted(baskets.select(*pair).distinct(), *pair, parts=shuffle_partitions(spark))
     fitting = [
         lambda: publish(learn_rules(baskets), folder, "artist_rules"),
         lambda: publish(learn_popularity(owned), folder, "artist_popularity"),

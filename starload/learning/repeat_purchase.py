@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of
-from starload.plans.model import purchases
+from starload.plans.sales import purchases
 from starload.session import small_table
 from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize, output_folder

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starload.functions.money import ratio
 from starload.operators.centrality import basket_pagerank
+from starload.operators.groups import once_each
 from starload.operators.itemsets import frequent_itemsets
 from starload.operators.joins import lookup
 from starload.operators.similarity import similar_sets
-from starload.plans.model import artist_baskets, artist_buyers
+from starload.plans.sales import artist_baskets, artist_buyers
 from starload.sources.extracts import Extracts
-from starload.sources.folders import materialize
+from starload.sources.folders import materialize, materialize_sorted
 
 
 def artist_pair_lift(spark: SparkSession, source_dir: str, min_baskets: int = 5) -> DataFrame:
@@ -49,7 +50,7 @@ def frequent_track_sets(spark: SparkSession, source_dir: str, min_baskets: int =
     if max_size < 2:
         raise ValueError("a bundle has at least two tracks")
     lines = Extracts(spark, source_dir).read("invoice_lines").select("invoice_id", "track_id")
-    memberships = materialize(lines.dropna().distinct().toDF("basket", "item"))
+    memberships = materialize(once_each(lines.dropna().toDF("basket", "item"), "basket", "item"))
     _, *bundles = frequent_itemsets(memberships, min_baskets, max_size)
     return reduce(DataFrame.union, bundles).select(
         F.array_join("items", ",").alias("track_ids"), F.size("items").alias("set_size"), "basket_count"
@@ -62,5 +63,5 @@ def approx_similar_artists(
     """Find pairs of artists with largely the same buyers. The figures are exact; a rare pair may be missed."""
     source = Extracts(spark, source_dir)
     buyers = artist_buyers(source, source.invoices("customer_id").dropna()).select("artist_id", "customer_id")
-    similar = similar_sets(materialize(buyers.distinct().toDF("owner", "element")), min_buyers, min_jaccard)
-    return similar.toDF("artist_a", "artist_b", "shared_buyers", "jaccard")
+    memberships = materialize_sorted(buyers.distinct().toDF("owner", "element"), "owner", "element")
+    return similar_sets(memberships, min_buyers, min_jaccard).toDF("artist_a", "artist_b", "shared_buyers", "jaccard")

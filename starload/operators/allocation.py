@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.money import quotient
-from starload.operators.ordered import Running, by_group_size, group_sum, rows_before
+from starload.operators.groups import Groups, by_group_size
+from starload.operators.ordered import group_sum, rows_before
 
 # Below this group weight every product fits 64 bits. Above it, units are multiplied in two halves
 # of the given base, which keeps every product within a decimal's 38 digits.
@@ -17,16 +18,16 @@ _HALF = 100_000
 def allocate_units(members: DataFrame, totals: DataFrame, group: str, member: str, hot_groups: Sequence) -> DataFrame:
     """Give each member its `share` of its group's `units`, in proportion to its `weight`.
 
-    `members` has whole, non-negative weights of up to 29 digits. `totals` has one row per group,
-    with up to ten digits of units, possibly negative or null. If all of a group's weights are 0,
-    they count as equal. Shares are cut toward zero, and the units left over go to the members that
-    lost most, ties to the lower id, so a group's shares add up to its units exactly.
-    The work on `hot_groups` is spread over many tasks.
+    `members` has whole, non-negative weights of up to 29 digits, and its copies count once. `totals`
+    has one row per group, with up to ten digits of units, possibly negative or null. If all of a
+    group's weights are 0, they count as equal. Shares are cut toward zero, and the units left over go
+    to the members that lost most, ties to the lower id, so a group's shares add up to its units
+    exactly. The work on `hot_groups` is spread over many tasks.
     """
 
-    def allocate(chosen: Column, with_running: Running) -> DataFrame:
+    def allocate(groups: Groups) -> DataFrame:
         sums = {"group_weight": group_sum("weight"), "members": group_sum(F.lit(1))}
-        joined = with_running(members.where(chosen), sums, [member]).join(totals.where(chosen), group)
+        joined = groups.join(groups.with_running(groups.once_each(members, member), sums, [member]), totals)
         weightless = F.col("group_weight") == 0
         weight = F.when(weightless, 1).otherwise(F.col("weight"))
         divisor = F.when(weightless, F.col("members")).otherwise(F.col("group_weight"))
@@ -34,7 +35,8 @@ def allocate_units(members: DataFrame, totals: DataFrame, group: str, member: st
         floored = joined.withColumns({"weight": weight, "divisor": divisor}).withColumns(parts)
 
         measures = {"ahead": rows_before(), "all_whole": group_sum("whole")}
-        ranked = with_running(floored.select(group, member, "units", *parts), measures, [-F.col("lost"), member])
+        losers_first = [-F.col("lost"), member]
+        ranked = groups.with_running(floored.select(group, member, "units", *parts), measures, losers_first)
         gets_one_more = F.col("ahead") < F.abs("units") - F.col("all_whole")
         share = (F.col("whole") + gets_one_more.cast("bigint")) * F.signum("units").cast("bigint")
         return ranked.select(member, group, share.alias("share"))

@@ -38,7 +38,7 @@ class Calendar:
 def date_dimension(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per day. Weekdays count from Sunday = 0; weeks are ISO weeks, years calendar years."""
     day = F.col("full_date")
-    days = spark.range(calendar.days).select(
+    days = _counter(spark, calendar.days).select(
         F.date_add(F.lit(calendar.first_day), F.col("id").cast("int")).alias("full_date")
     )
     return days.select(
@@ -68,8 +68,13 @@ def time_dimension(spark: SparkSession, grain: Literal["minute", "second"] = "mi
     if grain == "second":
         parts["second_num"] = tick % 60
     label = F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0") for part in parts.values()])
-    return spark.range(24 * 60 * per_minute).select(
+    return _counter(spark, 24 * 60 * per_minute).select(
         tick.cast("int").alias("time_key"),
         *[part.alias(name) for name, part in parts.items()],
         label.alias("time_24_hr"),
     )
+
+
+def _counter(spark: SparkSession, rows: int) -> DataFrame:
+    """The numbers from 0, in one partition: these dimensions don't grow with the data, and one file holds each."""
+    return spark.range(0, rows, numPartitions=1)

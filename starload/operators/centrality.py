@@ -1,48 +1,78 @@
-"""Weighted PageRank on the graph in which items are linked by the baskets they share."""
+"""Weighted PageRank on the graph in which items are linked by the baskets they share.
 
-from pyspark.sql import Column, DataFrame
+The iteration keeps, for each node, what it `sent` along every unit of link weight. The links inside
+the largest baskets are never formed. Each of those gets a hub, an extra node that holds the sum of
+what its members send, and a member receives that sum less its own part.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import broadcast_if_small, lookup
+from starload.operators.keys import fresh_key
 from starload.operators.pairs import giant_bit, giant_groups, large_groups, tiled_pairs
-from starload.sources.folders import materialize
+from starload.session import in_parallel, small_table
+from starload.sources.folders import materialize, materialize_sorted
 
 # Items fall into at most 2**8 classes by the giant baskets that hold them.
 _MAX_GIANTS = 8
 
+_STEPS_PER_WRITE = 2
+
 
 def basket_pagerank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `score` and `neighbour_count` of every `item` that shares a basket with another.
 
     Takes distinct, materialized rows of a whole-number `basket` and `item`. A link weighs as much as
-    the number of shared baskets. The links of the largest baskets are never formed: inside such a
-    basket an item receives what all members send, less its own part, which takes one sum per basket.
+    the number of shared baskets.
     """
-    large = large_groups(memberships, ["basket"])
-    giants = giant_groups(large, "basket", _MAX_GIANTS)
-    bit = giant_bit("basket", giants)
-
+    spark, large = memberships.sparkSession, large_groups(memberships, ["basket"])
+    bit = giant_bit("basket", giant_groups(large, "basket", _MAX_GIANTS))
     pairs = tiled_pairs(memberships.where(bit == 0), ["basket"], "item", large)
-    weighted = pairs.groupBy("first", "second").agg(F.count("*").alias("weight"))
-    links = _both_directions(materialize(weighted))
-    in_giants = memberships.where(bit != 0).groupBy("item").agg(F.bit_or(bit).alias("giants"))
-    nodes = materialize(_describe_nodes(links, materialize(in_giants)))
+    links = _both_directions(materialize(pairs.groupBy("first", "second").count()))
+    in_giants = materialize(memberships.where(bit != 0).groupBy("item").agg(F.bit_or(bit).alias("giants")))
+    nodes = materialize(_number_nodes(_describe_nodes(links, in_giants)))
 
     node_count = nodes.count()
-    even_share = 1 / max(node_count, 1)
-    ranked = nodes.withColumn("score", F.lit(even_share))
-    per_weight = F.col("score") / F.col("strength")
-    for _ in range(iterations):
-        senders = broadcast_if_small(ranked.select("item", per_weight.alias("sent")), node_count)
-        over_links = lookup(links, senders, "item").select(
-            F.col("neighbour").alias("item"), (F.col("sent") * F.col("weight")).alias("received")
-        )
-        within_giants = ranked.withColumn("received", _received_in_giants(ranked, per_weight, len(giants)))
-        score = (1 - damping) * even_share + damping * F.sum("received")
-        kept = [F.max(name).alias(name) for name in ("giants", "strength", "neighbour_count")]
-        received = within_giants.unionByName(over_links, allowMissingColumns=True)
-        ranked = materialize(received.groupBy("item").agg(*kept, score.alias("score")))
-    return ranked.select("item", "neighbour_count", "score")
+    even_start = nodes.select(F.explode("receivers"), 1 / (node_count * F.col("strength").cast("double")))
+    start, edges = in_parallel(spark, [lambda: materialize(_add_up(even_start)), lambda: _store_edges(links, nodes)])
+    restart = start.withColumn("sent", (1 - damping) * F.col("sent"))
+    passed_on = damping * F.col("share") * F.col("sent")
+    state = start
+    for step in range(1, iterations + 1):
+        received = lookup(edges, broadcast_if_small(state, node_count), "node").select("receiver", passed_on)
+        state = _add_up(received.union(restart))
+        if step % _STEPS_PER_WRITE == 0:
+            state = materialize(state)
+    score = (F.col("sent") * F.col("strength")).alias("score")
+    return nodes.join(state, "node").select("item", "neighbour_count", score)
+
+
+def _add_up(amounts: DataFrame) -> DataFrame:
+    return amounts.toDF("node", "sent").groupBy("node").agg(F.sum("sent").alias("sent"))
+
+
+def _number_nodes(items: DataFrame) -> DataFrame:
+    """Give items positive `node` numbers and their `hubs` negative ones. What reaches an item reaches its hubs."""
+    hubs = F.array(*[F.when(F.getbit("giants", F.lit(giant)) == 1, -1 - giant) for giant in range(_MAX_GIANTS)])
+    numbered = items.withColumns({"node": fresh_key(0), "hubs": F.array_compact(hubs).cast("array<bigint>")})
+    return numbered.withColumn("receivers", F.array_append("hubs", F.col("node")))
+
+
+def _store_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `share` of what a `node` sends in one step that its `receiver` sends in the next, before damping."""
+    senders = nodes.select(F.col("item").alias("neighbour"), F.col("node").alias("sender"))
+    over_links = lookup(lookup(links, senders, "neighbour"), nodes, "item")
+    in_giants = nodes.where(F.size("hubs") > 0)
+    from_hubs = in_giants.withColumns({"sender": F.explode("hubs"), "weight": F.lit(1)})
+    own_part = in_giants.withColumns({"sender": F.col("node"), "weight": -F.size("hubs")})
+    inflows = over_links.drop("neighbour").unionByName(from_hubs).unionByName(own_part)
+    edges = (
+        inflows.withColumn("receiver", F.explode("receivers"))
+        .groupBy("receiver", F.col("sender").alias("node"))
+        .agg(F.sum(F.col("weight") / F.col("strength")).alias("share"))
+    )
+    return materialize_sorted(edges, "receiver", "node")
 
 
 def _both_directions(pairs: DataFrame) -> DataFrame:
@@ -52,31 +82,22 @@ def _both_directions(pairs: DataFrame) -> DataFrame:
 
 def _describe_nodes(links: DataFrame, in_giants: DataFrame) -> DataFrame:
     """Each linked item's giant bits, total link weight (`strength`) and number of neighbours."""
-    class_sizes = dict(in_giants.groupBy("giants").count().collect())
+    class_sizes = in_giants.groupBy("giants").count().collect()
     reach = [
-        (
-            bits,
-            sum(size * (bits & other).bit_count() for other, size in class_sizes.items()) - bits.bit_count(),
-            sum(size for other, size in class_sizes.items() if bits & other) - 1,
-        )
-        for bits in class_sizes
+        {
+            "giants": bits,
+            "strength": sum(size * (bits & other).bit_count() for other, size in class_sizes) - bits.bit_count(),
+            "neighbour_count": sum(size for other, size in class_sizes if bits & other) - 1,
+        }
+        for bits, _ in class_sizes
     ]
     columns = ["giants", "strength", "neighbour_count"]
-    by_class = F.lit([list(entry) for entry in reach]).cast("array<array<bigint>>")
-    own_class = F.get(F.filter(by_class, lambda entry: entry[0] == F.col("giants")), 0)
-    through_giants = in_giants.select("item", *[own_class[i].alias(name) for i, name in enumerate(columns)])
+    classes = small_table(links.sparkSession, reach, ", ".join(f"{name} bigint" for name in columns))
+    through_giants = in_giants.join(F.broadcast(classes), "giants").select("item", *columns)
 
     # A linked item is a further neighbour only if no giant holds both.
     ends = lookup(links, in_giants, "item", "left")
     ends = lookup(ends, in_giants.toDF("neighbour", "their_giants"), "neighbour", "left")
     further = F.zeroifnull(F.col("giants").bitwiseAND(F.col("their_giants"))) == 0
     through_links = ends.select("item", F.lit(0), "weight", further.cast("bigint"))
-    return (
-        through_giants.union(through_links).groupBy("item").agg(*[F.sum(name).alias(name) for name in columns])
-    )
-
-
-def _received_in_giants(ranked: DataFrame, sent: Column, giant_count: int) -> Column:
-    member_of = [F.getbit("giants", F.lit(position)) for position in range(giant_count)]
-    totals = ranked.agg(*[F.sum(inside * sent) for inside in member_of]).first() if member_of else []
-    return sum((inside * (total - sent) for inside, total in zip(member_of, totals, strict=True)), F.lit(0.0))
+    return through_giants.union(through_links).groupBy("item").agg(*[F.sum(name).alias(name) for name in columns])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import ColumnOrName, as_column, differs, yes_no
 from starload.functions.text import tracked_text
+from starload.operators.groups import once_each
 from starload.operators.joins import lookup
 from starload.operators.scd2 import Detection, Dimension
 
@@ -44,7 +45,7 @@ def close_versions(openings: DataFrame, key: str) -> DataFrame:
 
 def derive_versions(extracts: DataFrame, key: str, tracked: Sequence[str], detection: Detection) -> DataFrame:
     """One row per version with its opening extract's columns, its period, and `version_no` from 1."""
-    marked = mark_openings(extracts.distinct(), key, tracked, detection)
+    marked = mark_openings(once_each(extracts, key, "extract_date"), key, tracked, detection)
     return close_versions(marked.where("opens").drop("opens"), key)
 
 

@@ -6,6 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.sources.folders import materialize
+
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # Rows of a few numbers each may be broadcast up to this count, which is under 200 MB in memory.
@@ -34,12 +36,26 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
-def rows_for_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def rows_for_keys(history: DataFrame, batch: DataFrame, key: str, *, allow_others: bool = False) -> DataFrame:
     """The rows of a large stored table whose key occurs in a batch.
 
     The batch's key range reaches the scan, which skips files of older ids, and a small batch is
-    broadcast, so the history is not shuffled for it.
+    broadcast, so the history is not shuffled for it. A caller that joins the two anyway can
+    `allow_others` to stay, and then no batch causes a shuffle.
     """
     low, high, count = batch.agg(F.min(key), F.max(key), F.count(key)).first()
     in_range = history.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return lookup(in_range, broadcast_if_small(batch.select(key).distinct(), count), key, "left_semi")
+    keys = batch.select(key).dropna()
+    if count <= BROADCAST_ROWS:
+        return in_range.join(F.broadcast(keys), key, "left_semi")
+    return in_range if allow_others else lookup(in_range, keys.distinct(), key, "left_semi")
+
+
+def earlier_partners(rows: DataFrame, new_partners: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """Enough of a large stored table to give a partner to each row that has none among the new ones.
+
+    Most rows arrive together with their partner, so few keys are left to look for in the history.
+    """
+    mentions = rows.select(key, F.lit(False).alias("found")).union(new_partners.select(key, F.lit(True)))
+    sought = mentions.groupBy(key).agg(F.bool_or("found").alias("found")).where("NOT found")
+    return rows_for_keys(history, materialize(sought.select(key)), key, allow_others=True)

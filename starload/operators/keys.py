@@ -26,12 +26,12 @@ def fresh_key(after: int) -> Column:
 
 
 def with_gapless_keys(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName], after: int = 0) -> DataFrame:
-    """Number the rows `after + 1`, `after + 2`, ... in the given order, which must have no ties.
+    """Number the distinct rows `after + 1`, `after + 2`, ... in the given order, which must have no ties.
 
     The keys are the same however the input is divided. They cost one distributed sort, in which
     every task counts its own rows; one offset per task then closes the gaps between their counts.
     """
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    ordered = rows.repartitionByRange(*order_by).distinct().sortWithinPartitions(*order_by)
     counted = materialize(ordered.withColumns({"_task": F.spark_partition_id(), key: F.monotonically_increasing_id()}))
     offsets, next_key = [], after + 1
     for task, first, size in sorted(counted.groupBy("_task").agg(F.min(key), F.count("*")).collect()):

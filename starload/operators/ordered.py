@@ -2,13 +2,12 @@
 
 A plain window sorts each group in a single task. `with_running` instead cuts the rows into slices
 of about equal size along (group, order), windows each slice by itself, and adds what the group's
-other slices hold. Where nearly all groups are small, `by_group_size` pays for that only on the few
-that are not.
+other slices hold. Where nearly all groups are small, `groups.by_group_size` pays for that only on the
+few that are not.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,9 +16,6 @@ from starload.functions.columns import ColumnOrName, as_column
 from starload.session import shuffle_partitions
 from starload.sources.folders import materialize
 
-# A group of up to this many rows is never worth spreading over tasks.
-SMALL_GROUP_ROWS = 1_000
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -79,30 +75,3 @@ def with_running(
         .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .select(*rows.columns, *results)
     )
-
-
-def _with_plain_windows(
-    rows: DataFrame, measures: Mapping[str, Measure], order_by: Sequence[ColumnOrName], group_by: Sequence[str]
-) -> DataFrame:
-    window = Window.partitionBy(*group_by).orderBy(*order_by)
-    return rows.withColumns({name: each.merge(F.lit(None), each.over(window)) for name, each in measures.items()})
-
-
-Running = Callable[[DataFrame, Mapping[str, Measure], Sequence[ColumnOrName]], DataFrame]
-
-
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys of the largest groups. Any other is small, or under a quarter of a task's fair share."""
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS)
-    return [row[key] for row in sizes.orderBy(F.desc("count")).take(4 * shuffle_partitions(rows.sparkSession))]
-
-
-def by_group_size(key: str, hot: Sequence, compute: Callable[[Column, Running], DataFrame]) -> DataFrame:
-    """Run a computation with plain windows on ordinary groups and with slices on hot ones; unite the results.
-
-    `compute` gets the condition that selects its rows, and a `with_running` grouped by the key, which
-    is never null. Which keys count as hot affects only the balance of work, not the result.
-    """
-    is_hot = F.col(key).isin(list(hot))
-    ordinary = compute(~is_hot, partial(_with_plain_windows, group_by=[key]))
-    return ordinary.unionByName(compute(is_hot, partial(with_running, group_by=[key]))) if hot else ordinary

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from enum import Enum
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from starload.sources.layouts import BIGINT, DATE, TEXT, TIMESTAMP, Layout
 
 DEFAULT_SOURCE_ID = "STORE_DB"
 
+_RUN_STAMP = "struct<fresh_key: bigint, load_date: date, source_id: string, load_time: timestamp_ntz>"
+
 
 @dataclass(frozen=True)
 class LoadRun:
@@ -45,7 +48,7 @@ class Detection(Enum):
     NULL_SAFE = "column by column, where null differs from every value"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dimension:
     """A type 2 dimension over a source table, whose id is the business key.
 
@@ -92,8 +95,8 @@ class Dimension:
 
     def members(self, source_rows: DataFrame, *extra: str) -> DataFrame:
         """The business key and attributes of source rows, under the dimension's names."""
-        attributes = [F.col(source).alias(name) for name, source in self.attributes.items()]
-        return source_rows.select(self.business_key, *attributes, *extra)
+        wanted = source_rows.select(self.business_key, *self.attributes.values(), *extra)
+        return wanted.toDF(self.business_key, *self.attributes, *extra)
 
     def with_hash(self, members: DataFrame) -> DataFrame:
         """Add `row_hash` if the dimension stores one."""
@@ -131,9 +134,8 @@ def merge_snapshot(
         replaced = F.when(F.col("action") == "expired", F.lit(["expired", "reopened"]))
         acted = acted.withColumn("action", F.explode(replaced.otherwise(F.array("action"))))
 
-    updates = _updates(dimension, run, last_key)
-    columns = [update.otherwise(F.col(f"old.{name}")).alias(name) for name, update in updates.items()]
-    return acted.select(key, *columns, "action")
+    stamp = F.struct(fresh_key(last_key), F.lit(run.load_date), F.lit(run.source_id), run.timestamp)
+    return acted.withColumn("run", stamp.cast(_RUN_STAMP)).select(key, *_merged_columns(dimension), "action")
 
 
 def one_row_per_member(snapshot: DataFrame, dimension: Dimension) -> DataFrame:
@@ -154,6 +156,8 @@ def _has_changed(dimension: Dimension) -> Column:
     return any_of(F.col(f"old.{name}") != F.col(f"new.{name}") for name in compared)
 
 
+# These expressions are slow to build and the same in every load of a dimension.
+@lru_cache
 def _action(dimension: Dimension) -> Column:
     unseen, missing = F.isnull(dimension.surrogate_key), F.isnull("in_snapshot")
     return first_match(
@@ -169,21 +173,26 @@ def _action(dimension: Dimension) -> Column:
     )
 
 
-def _updates(dimension: Dimension, run: LoadRun, last_key: int) -> dict[str, Column]:
+@lru_cache
+def _merged_columns(dimension: Dimension) -> list[Column]:
+    return [update.otherwise(F.col(f"old.{name}")).alias(name) for name, update in _updates(dimension).items()]
+
+
+def _updates(dimension: Dimension) -> dict[str, Column]:
     """For each stored column, the actions that set it and the values they give it."""
-    action, today = F.col("action"), F.lit(run.load_date)
+    action, today = F.col("action"), F.col("run.load_date")
     opens = action.isin("inserted", "inferred", "reopened")
     closes = action.isin("expired", "deleted")
     takes_values = opens | (action == "resolved")
 
-    updates = {dimension.surrogate_key: F.when(opens, fresh_key(last_key))}
+    updates = {dimension.surrogate_key: F.when(opens, F.col("run.fresh_key"))}
     updates |= {name: F.when(takes_values, F.col(f"new.{name}")) for name in dimension.value_columns}
     updates |= {
         dimension.current_flag: F.when(opens, "Y").when(closes, "N"),
         "eff_start_date": F.when(opens, today),
         "eff_end_date": F.when(closes, today),
-        "source_id": F.when(opens, run.source_id),
-        "date_to_warehouse": F.when(opens, run.timestamp),
+        "source_id": F.when(opens, F.col("run.source_id")),
+        "date_to_warehouse": F.when(opens, F.col("run.load_time")),
     }
     for name in dimension.overwritten:
         updates[f"first_{name}"] = updates[name]

@@ -24,9 +24,9 @@ _PINNED_ELEMENTS = 3
 def similar_sets(memberships: DataFrame, min_size: int, min_jaccard: float) -> DataFrame:
     """Pairs of sets, `owner_a` < `owner_b`, with their true `shared` elements and `jaccard`.
 
-    Takes distinct, materialized rows of a whole-number `owner` and `element`. Sets smaller than
-    `min_size` take no part. Every pair returned reaches `min_jaccard`; one that barely does may,
-    rarely, be missed.
+    Takes distinct, materialized rows of a whole-number `owner` and `element`, best sorted by owner.
+    Sets smaller than `min_size` take no part. Every pair returned reaches `min_jaccard`; one that
+    barely does may, rarely, be missed.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("the Jaccard threshold must be above 0 and at most 1")

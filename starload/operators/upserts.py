@@ -1,6 +1,6 @@
-"""Upserts into stored tables that keep no history: latest rows, and additive summaries."""
+"""Upserts into stored tables that keep no history: latest rows, additive summaries and derived rows."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.columns import differs
+from starload.operators.joins import rows_for_keys
 from starload.sources.stored import StoredTable
 
 
@@ -28,57 +29,62 @@ def upsert_latest(stored: DataFrame, snapshot: DataFrame, key: str, load_date: d
     ).select(key, "latest.*", "inserted_on", "updated_on")
 
 
-def upsert_partitions(
+def add_to_summary(
     table: StoredTable,
     changes: DataFrame,
     label: str,
+    measures: Mapping[str, Callable[[str], Column]],
     partition: Column,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Apply a batch of changes exactly once, rewriting only the partitions that they fall into.
+    """Fold a batch's own summary into the stored one exactly once, rewriting only the partitions that it touches.
 
-    `merge(stored, changes)` returns the new contents of those partitions. `partition` must have
-    a bounded number of values, such as a calendar period or a hash bucket.
+    Columns that are not measures form the key. `partition` must have few values, such as the years.
     """
     if table.holds(label):
         return
-    name = partition.cast("string")
-    with cached(changes):
-        touched = {row[0] for row in changes.select(name).distinct().collect()}
-        merged = merge(table.read(touched.__contains__), changes)
-        table.replace_partitions(few_files(merged, name), label, name, emptied=touched)
+    touched = _touched_partitions(table, changes, partition)
+    keys = [name for name in table.layout.columns if name not in measures]
+    combined = [combine(name).alias(name) for name, combine in measures.items()]
+    merged = table.read(touched.__contains__).unionByName(changes).groupBy(*keys).agg(*combined)
+    table.replace_partitions(merged, label, partition.cast("string"))
 
 
-def add_to_summary(
+def revise_members(
     table: StoredTable,
-    changes: DataFrame,
+    batch: DataFrame,
+    key: str,
+    revise: Callable[[DataFrame], DataFrame],
     label: str,
-    measures: Mapping[str, Callable[[str], Column]],
     partition: Column,
 ) -> None:
-    """Fold a batch's own summary into the stored one. Columns that are not measures form the key."""
-    keys = [name for name in table.layout.columns if name not in measures]
-
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        combined = [combine(name).alias(name) for name, combine in measures.items()]
-        return stored.unionByName(new).groupBy(*keys).agg(*combined)
-
-    upsert_partitions(table, changes, label, partition, merge)
+    """Replace the stored rows of the batch's keys by `revise(those rows)`, exactly once.
 
-
-def replace_rows(
-    table: StoredTable, old: DataFrame, new: DataFrame, label: str, key: Sequence[str], partition: Column
-) -> None:
-    """Put `new` rows in the place of stored `old` ones. Rows in both don't cause a partition's rewrite."""
+    Only partitions in which some row differs are rewritten. No two stored rows are equal, and
+    `partition` must have a bounded number of values, such as the months.
+    """
+    if table.holds(label):
+        return
+    name = partition.cast("string")
+    if not table.writes():
+        table.replace_partitions(few_files(revise(table.read()), name), label, name)
+        return
     columns = list(table.layout.columns)
-    signed = new.select(*columns, F.lit(1).alias("sign")).union(old.select(*columns, F.lit(-1)))
-    changes = signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
-
-    def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        kept = stored.join(changed.where(F.col("sign") < 0), list(key), "left_anti")
-        return kept.unionByName(changed.where(F.col("sign") > 0).drop("sign"))
-
-    upsert_partitions(table, changes, label, partition, merge)
+    old = rows_for_keys(table.read(), batch, key).select(*columns)
+    signed = revise(old).select(*columns, F.lit(1).alias("sign")).union(old.withColumn("sign", F.lit(-1)))
+    with cached(signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign != 0")) as changes:
+        touched = _touched_partitions(table, changes, partition)
+        removed = changes.where("sign < 0").select(F.struct(*columns).alias("removed"))
+        kept = table.read(touched.__contains__).join(removed, F.struct(*columns) == F.col("removed"), "left_anti")
+        revised = kept.union(changes.where("sign > 0").drop("sign"))
+        table.replace_partitions(few_files(revised, name), label, name, emptied=touched)
+
+
+def _touched_partitions(table: StoredTable, changes: DataFrame, partition: Column) -> set[str]:
+    """The names of the stored partitions that the changes fall into."""
+    stored = set(table.partitions())
+    if not stored:
+        return stored
+    return stored & {name for (name,) in changes.select(partition.cast("string")).distinct().collect()}
 
 
 def few_files(rows: DataFrame, partition: Column) -> DataFrame:

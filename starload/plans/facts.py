@@ -10,25 +10,18 @@ from starload.functions.dates import day_of, month_start
 from starload.functions.money import AMOUNT, cents, from_cents, line_amount, sum_amounts
 from starload.operators.allocation import allocate_units
 from starload.operators.dimensions import StoredDimension, last_load
+from starload.operators.groups import hot_keys
 from starload.operators.history import lookup_as_of, number_versions
-from starload.operators.joins import lookup, rows_for_keys
+from starload.operators.joins import earlier_partners, lookup, rows_for_keys
 from starload.operators.keys import with_gapless_keys
-from starload.operators.ordered import hot_keys
 from starload.operators.scd2 import LoadRun
 from starload.operators.upserts import add_to_summary
 from starload.plans.dimensions import catch_up
-from starload.plans.loads import load_new_members, load_once
-from starload.plans.model import (
-    ARTIST_DIM,
-    CUSTOMER_DIM,
-    LINE_FACT,
-    SINGLE_RUN,
-    bridged_credits,
-    credited_lines,
-    dated_invoices,
-    direct_credits,
-)
-from starload.plans.warehouse import LINE_IDS, Warehouse
+from starload.plans.increments import load_new_members
+from starload.plans.loads import load_extracted_sales, load_latest_members, load_once
+from starload.plans.model import CALENDAR, LINE_FACT, SINGLE_RUN
+from starload.plans.sales import bridged_credits, direct_credits, join_lines
+from starload.plans.warehouse import Warehouse
 from starload.sources.extracts import Extracts, extracted_between
 from starload.sources.folders import materialize, output_folder
 from starload.sources.layouts import BIGINT, DATE, Layout
@@ -69,7 +62,7 @@ def sales_fact_append(
     warehouse = Warehouse(spark, output_folder(spark, target_dir))
     for run in map(LoadRun, load_dates):
         load_new_members(source, warehouse, run)
-        lines = extracted_between(source.read("invoice_lines"), None, run.load_date).select(*LINE_IDS).distinct()
+        lines = extracted_between(source.read("invoice_lines"), None, run.load_date)
         invoices = extracted_between(source.read("invoices"), None, run.load_date)
         warehouse.sales.append(warehouse.resolve(lines, invoices, direct_credits(source.read("albums"))), run)
     return warehouse.sales.read().select(
@@ -86,10 +79,9 @@ def sales_fact_track_bridge(spark: SparkSession, source_dir: str, target_dir: st
     """Load a fact that finds each line's true artist through the track table and carries its own amount."""
     source = Extracts(spark, source_dir)
     warehouse = Warehouse(spark, output_folder(spark, target_dir), fact=LINE_FACT)
-    customers = source.customers(*CUSTOMER_DIM.attributes.values())
-    warehouse.load_dimensions(customers, source.artists(*ARTIST_DIM.attributes.values()), SINGLE_RUN)
+    load_latest_members(source, warehouse, SINGLE_RUN)
 
-    lines = warehouse.sales.not_yet_stored(source.lines("invoice_id", "track_id", "unit_price", "quantity"))
+    lines = warehouse.sales.not_yet_stored(source.read("invoice_lines"))
     credits = bridged_credits(source.read("tracks"), source.read("albums"))
     sales = warehouse.resolve(lines, source.read("invoices"), credits)
     warehouse.sales.append(sales.withColumn("line_amt", line_amount()), SINGLE_RUN)
@@ -129,9 +121,7 @@ def sales_fact_rekey_as_of(spark: SparkSession, source_dir: str, target_dir: str
         partial(catch_up, warehouse.customers, source, "customer_extracts"),
         partial(catch_up, warehouse.artists, source, "artist_extracts"),
     )
-    lines = warehouse.sales.not_yet_stored(source.lines("invoice_id", "track_id"))
-    credits = direct_credits(source.read("albums"))
-    warehouse.sales.append(warehouse.resolve(lines, source.read("invoices"), credits), SINGLE_RUN)
+    load_extracted_sales(source, warehouse, SINGLE_RUN)
     rekey_as_of_sale(warehouse)
 
     facts = _with_period(_with_period(warehouse.sales.read(), warehouse.artists), warehouse.customers)
@@ -149,20 +139,20 @@ def _with_period(facts: DataFrame, stored: StoredDimension) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number all invoice lines from 1 without gaps: load by load, then by invoice (nulls last) and line."""
-    lines = Extracts(spark, source_dir).lines("invoice_id", "extract_date")
-    order = ["extract_date", F.isnull("invoice_id"), "invoice_id", "invoice_line_id"]
-    return with_gapless_keys(lines, "sales_key", order)
+    lines = Extracts(spark, source_dir).read("invoice_lines").select("invoice_line_id", "invoice_id", "extract_date")
+    if hot_keys(lines, "invoice_line_id"):
+        lines = lines.distinct()
+    return with_gapless_keys(lines, "sales_key", ["extract_date", F.asc_nulls_last("invoice_id"), "invoice_line_id"])
 
 
 def invoice_total_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread each invoice's total over its lines, to the cent, in proportion to their absolute amounts."""
     source = Extracts(spark, source_dir)
     weight = F.zeroifnull(F.abs(cents("unit_price").cast("decimal(10,0)") * F.col("quantity")))
-    lines = source.lines("invoice_id", "unit_price", "quantity").where(F.isnotnull("invoice_id"))
+    lines = source.read("invoice_lines").where(F.isnotnull("invoice_id"))
     members = lines.select("invoice_line_id", "invoice_id", weight.alias("weight"))
     totals = source.invoices(cents("total").alias("units"))
-    huge_invoices = hot_keys(source.read("invoice_lines"), "invoice_id")
-    shares = allocate_units(members, totals, "invoice_id", "invoice_line_id", huge_invoices)
+    shares = allocate_units(members, totals, "invoice_id", "invoice_line_id", hot_keys(lines, "invoice_id"))
     return shares.select("invoice_line_id", "invoice_id", from_cents("share").alias("allocated_amt"))
 
 
@@ -186,19 +176,26 @@ def artist_month_summary_upsert(spark: SparkSession, source_dir: str, target_dir
 
 def _monthly_changes(source: Extracts, after: date | None) -> DataFrame:
     """What each load later than `after` adds to each artist's months."""
-    months = dated_invoices(
-        source, month_start("invoice_date").alias("month_start"), F.col("extract_date").alias("invoice_load")
+    lines, invoices = source.read("invoice_lines"), source.read("invoices").where(CALENDAR.covers("invoice_date"))
+    if after is not None:
+        lines, invoices = _touched_after(lines, invoices, after)
+    months = invoices.select(
+        "invoice_id", month_start("invoice_date").alias("month_start"), F.col("extract_date").alias("invoice_load")
     )
-    lines = credited_lines(source, "invoice_id", "unit_price", "quantity", "extract_date")
-    if after is None:
-        due = lookup(lines, months, "invoice_id")
-    else:
-        new_invoices = months.where(F.col("invoice_load") > after)
-        early_lines = rows_for_keys(lines.where(F.col("extract_date") <= after), new_invoices, "invoice_id")
-        due_lines = materialize(lines.where(F.col("extract_date") > after).unionByName(early_lines))
-        due = lookup(due_lines, rows_for_keys(months, due_lines, "invoice_id"), "invoice_id")
+    sales = join_lines(lines, direct_credits(source.read("albums")), months.dropDuplicates(["invoice_id"]))
     return (
-        due.groupBy("artist_id", "month_start", F.greatest("extract_date", "invoice_load").alias("last_load"))
+        sales.withColumn("last_load", F.greatest("extract_date", "invoice_load"))
+        .where(F.lit(True) if after is None else F.col("last_load") > after)
+        .groupBy("artist_id", "month_start", "last_load")
         .agg(F.count("*").alias("line_count"), sum_amounts(line_amount()).alias("revenue"))
         .withColumn("first_load", F.col("last_load"))
     )
+
+
+def _touched_after(lines: DataFrame, invoices: DataFrame, after: date) -> tuple[DataFrame, DataFrame]:
+    """The lines and invoices of later loads, with those of earlier ones that may be their partners."""
+    is_new = F.col("extract_date") > after
+    new_lines, new_invoices = lines.where(is_new), invoices.where(is_new)
+    early_lines = rows_for_keys(lines.where(~is_new), new_invoices, "invoice_id", allow_others=True)
+    early_invoices = earlier_partners(new_lines, new_invoices, invoices.where(~is_new), "invoice_id")
+    return new_lines.unionByName(early_lines), new_invoices.unionByName(early_invoices)

@@ -1,17 +1,12 @@
-"""The store's star schema, and the rules that say which invoice lines are sales."""
+"""The tables of the store's star schema."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from starload.functions.columns import ColumnOrName
 from starload.functions.money import AMOUNT, PRICE
 from starload.operators.calendar import Calendar
-from starload.operators.joins import lookup
 from starload.operators.scd2 import Detection, Dimension, LoadRun
-from starload.sources.extracts import Extracts
 from starload.sources.layouts import ARTIST, BIGINT, CUSTOMER, DATE, TEXT, TIMESTAMP, Layout
 
 CALENDAR = Calendar()
@@ -100,60 +95,3 @@ SALES_FACT = Layout(
 
 # The same fact with the track's own details and an amount that can be summed.
 LINE_FACT = SALES_FACT.extended(track_id=BIGINT, album_id=BIGINT, genre_id=BIGINT, line_amt=AMOUNT)
-
-
-def direct_credits(albums: DataFrame) -> DataFrame:
-    """The artist whom the standard load credits for each `track_id`.
-
-    That load stages no track table and takes the album whose id equals the track's. This finds
-    an album's lead track, misses its other tracks, and errs where a number was reissued.
-    """
-    return albums.where(F.isnotnull("artist_id")).select(F.col("album_id").alias("track_id"), "artist_id")
-
-
-def bridged_credits(tracks: DataFrame, albums: DataFrame) -> DataFrame:
-    """The true artist of each `track_id`, found through the track's own album, with album and genre."""
-    artists = albums.where(F.isnotnull("artist_id")).select("album_id", "artist_id")
-    return lookup(tracks.select("track_id", "album_id", "genre_id"), artists, "album_id")
-
-
-def dated_invoices(source: Extracts, *columns: ColumnOrName, calendar: Calendar = CALENDAR) -> DataFrame:
-    """One row per invoice dated within the calendar: its id and the given columns."""
-    return source.invoices(*columns, where=calendar.covers("invoice_date"))
-
-
-def purchases(source: Extracts, *columns: ColumnOrName, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The dated invoices that name a customer: invoice id, customer id and the given columns."""
-    return dated_invoices(source, "customer_id", *columns, calendar=calendar).where(F.isnotnull("customer_id"))
-
-
-def credited_lines(source: Extracts, *columns: str, known_artists_only: bool = False) -> DataFrame:
-    """One row per line that has a directly credited artist: its ids, `artist_id` and the given columns."""
-    credits = direct_credits(source.read("albums"))
-    if known_artists_only:
-        credits = lookup(credits, source.artists(), "artist_id", "left_semi")
-    return lookup(source.lines("track_id", *columns), credits, "track_id")
-
-
-def _invoice_artists(source: Extracts) -> DataFrame:
-    lines = source.read("invoice_lines").where(F.isnotnull("invoice_id")).select("invoice_id", "track_id")
-    return lookup(lines, direct_credits(source.read("albums")), "track_id").drop("track_id")
-
-
-def artist_baskets(source: Extracts) -> DataFrame:
-    """The distinct pairs of an `invoice_id` and an `artist_id` credited on one of its lines."""
-    return _invoice_artists(source).distinct()
-
-
-def artist_buyers(source: Extracts, invoices: DataFrame) -> DataFrame:
-    """The given invoices, repeated for the `artist_id` of each credited line and each copy of that line.
-
-    For uses that ignore repeats anyway, this saves the shuffle that would remove the copies.
-    """
-    return lookup(_invoice_artists(source), invoices, "invoice_id")
-
-
-def sales_per_invoice(source: Extracts) -> DataFrame:
-    """For each invoice id, the `line_count` of its lines whose artist is known."""
-    lines = credited_lines(source, "invoice_id", known_artists_only=True)
-    return lines.groupBy("invoice_id").agg(F.count("*").alias("line_count"))

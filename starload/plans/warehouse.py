@@ -11,11 +11,13 @@ from starload.functions.dates import date_key
 from starload.functions.text import full_name
 from starload.operators.calendar import Calendar, date_dimension, time_dimension
 from starload.operators.dimensions import StoredDimension, last_load, refuse_stale_load
-from starload.operators.joins import JoinType, lookup
+from starload.operators.joins import JoinType, lookup, rows_for_keys
 from starload.operators.keys import faulty_keys, fresh_key, greatest_key
 from starload.operators.scd2 import Dimension, LoadRun
 from starload.plans.model import ARTIST_DIM, CALENDAR, CUSTOMER_DIM, DATE_DIM, SALES_FACT, TIME_DIM
+from starload.plans.sales import join_lines
 from starload.session import in_parallel
+from starload.sources.folders import materialize
 from starload.sources.layouts import BIGINT, Layout
 from starload.sources.stored import StoredTable
 
@@ -51,8 +53,11 @@ class SalesFact:
         return self.table.read(lambda name: name == _WAITING).select(*LINE_IDS)
 
     def not_yet_stored(self, lines: DataFrame) -> DataFrame:
-        """Those of the distinct lines that are not facts already."""
-        return lines.join(self.read(), "invoice_line_id", "left_anti")
+        """Those of the lines that are not facts already."""
+        if not self.table.writes():
+            return lines
+        stored = rows_for_keys(self.read(), lines, "invoice_line_id", allow_others=True)
+        return materialize(lines.dropDuplicates(["invoice_line_id"]).join(stored, "invoice_line_id", "left_anti"))
 
     def append(self, sales: DataFrame, run: LoadRun) -> None:
         """Append resolved lines by column name; their key, source id and load time come by default."""
@@ -127,25 +132,26 @@ class Warehouse:
         in_parallel(self.spark, [*steps, self._load_dates, self._load_times])
 
     def invoice_headers(self, invoices: DataFrame) -> DataFrame:
-        """What a fact takes from its invoice, once per invoice whose day is in the date dimension."""
+        """What a fact takes from each invoice row that names a customer and a day in the date dimension."""
         headers = invoices.where(F.isnotnull("customer_id")).select(
             "invoice_id",
             "customer_id",
             date_key("invoice_date").alias("date_dim_key"),
             F.col("total").alias("total_sale_amt"),
         )
-        return lookup(headers, self.days("date_dim_key"), "date_dim_key", "left_semi").distinct()
+        return lookup(headers, self.days("date_dim_key"), "date_dim_key", "left_semi")
 
-    def resolve(
-        self, lines: DataFrame, invoices: DataFrame, credits: DataFrame, how: JoinType = "inner"
-    ) -> DataFrame:
-        """Give distinct lines their current customer, current artist and date keys.
+    def keyed_headers(self, invoices: DataFrame) -> DataFrame:
+        """The headers whose customer is known, once per invoice and with that customer's current key."""
+        return self.customers.with_current_key(self.invoice_headers(invoices)).dropDuplicates(["invoice_id"])
 
-        Keys are looked up per invoice and per track, so the lines, by far the largest input, pass
-        through only two joins. With `how="left"`, unresolved lines stay and have null keys.
+    def resolve(self, lines: DataFrame, invoices: DataFrame, credits: DataFrame, how: JoinType = "inner") -> DataFrame:
+        """Give each line, once, its current customer, current artist and date keys.
+
+        Keys are looked up per invoice and per track, so the lines pass through only two joins.
+        With `how="left"`, unresolved lines stay and have null keys.
         """
-        credited = lookup(lines, self.artists.with_current_key(credits), "track_id", how)
-        return lookup(credited, self.customers.with_current_key(self.invoice_headers(invoices)), "invoice_id", how)
+        return join_lines(lines, self.artists.with_current_key(credits), self.keyed_headers(invoices), how)
 
     def days(self, *columns: str) -> DataFrame:
         """Columns of the date dimension, with its key under the name that the fact uses."""

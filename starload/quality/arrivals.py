@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of
 from starload.operators.joins import lookup
+from starload.plans.sales import lines_by_invoice
 from starload.sources.extracts import Extracts
 
 
@@ -24,7 +25,7 @@ def extract_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     customers = source.read("customer_extracts").groupBy("customer_id").agg(F.min(load).alias("known_since"))
-    lines = source.lines("invoice_id", load.alias("line_load")).groupBy("invoice_id", "line_load").count()
+    lines = lines_by_invoice(source, load.alias("line_load")).groupBy("invoice_id", "line_load").count()
 
     pending = F.isnotnull("customer_id") & (F.isnull("known_since") | (F.col("known_since") > load))
     invoice_counts = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import differs
+from starload.operators.groups import once_each
 from starload.operators.history import mark_openings
 from starload.operators.periods import audit_versions
 from starload.operators.scd2 import Dimension
@@ -38,7 +39,7 @@ def _differences(left: str, right: str, names: Mapping[str, str]) -> Column:
 def missed_changes(extracts: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per column in which a member's last version differs from that member's latest extract."""
     key, values = dimension.business_key, F.struct(*dimension.attributes)
-    sightings = dimension.members(extracts, "extract_date").distinct()
+    sightings = once_each(dimension.members(extracts, "extract_date"), key, "extract_date")
     compared = (
         mark_openings(sightings, key, dimension.tracked, dimension.detection)
         .groupBy(key)
@@ -65,7 +66,7 @@ def column_changes(extracts: DataFrame, layout: Layout) -> DataFrame:
     """One row per key, extract and column whose value differs from that key's previous extract."""
     names = {name: name for name in layout.columns if name != layout.key}
     in_time = Window.partitionBy(layout.key).orderBy("extract_date")
-    steps = extracts.distinct().select(
+    steps = once_each(extracts, layout.key, "extract_date").select(
         layout.key,
         "extract_date",
         F.lag("extract_date").over(in_time).alias("previous_date"),

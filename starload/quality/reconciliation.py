@@ -9,7 +9,8 @@ from starload.functions.columns import first_match
 from starload.functions.dates import month_start
 from starload.functions.money import AMOUNT, amount_or_zero, line_amount, sum_amounts
 from starload.operators.joins import lookup
-from starload.plans.model import CALENDAR, bridged_credits, direct_credits, sales_per_invoice
+from starload.plans.model import CALENDAR
+from starload.plans.sales import bridged_credits, direct_credits, join_lines, lines_by_invoice, sales_per_invoice
 from starload.sources.extracts import Extracts
 from starload.sources.folders import output_folder
 from starload.sources.stored import publish
@@ -26,9 +27,7 @@ def fact_rejects(spark: SparkSession, source_dir: str, target_dir: str | None =
     dated = F.coalesce(CALENDAR.covers("invoice_date"), F.lit(False)).alias("dated")
     invoices = _mark_known(source.invoices("customer_id", dated), source.customers(), "customer_id", "has_customer")
     albums = _mark_known(source.read("albums"), source.artists(), "artist_id", "has_artist")
-
-    lines = source.lines("invoice_id", "track_id", "unit_price", "quantity")
-    lines = lookup(lines, albums.withColumn("track_id", F.col("album_id")), "track_id", "left")
+    tracks = albums.select(F.col("album_id").alias("track_id"), "album_id", "has_artist")
     reason = first_match(
         {
             "no_invoice": F.isnull("dated"),
@@ -38,7 +37,7 @@ def fact_rejects(spark: SparkSession, source_dir: str, target_dir: str | None =
             "no_date": ~F.col("dated"),
         }
     )
-    judged = lookup(lines, invoices, "invoice_id", "left").select(
+    judged = join_lines(source.read("invoice_lines"), tracks, invoices, "left").select(
         "invoice_line_id", "invoice_id", "track_id", reason.alias("reason"), line_amount().alias("line_amt")
     )
     return publish(judged.where(F.isnotnull("reason")), output_folder(spark, target_dir), "fact_rejects")
@@ -48,12 +47,11 @@ def invoice_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     """Find invoices whose total disagrees with their lines, invoices without lines, and the reverse."""
     source = Extracts(spark, source_dir)
     line_sums = (
-        source.lines("invoice_id", "unit_price", "quantity")
-        .where(F.isnotnull("invoice_id"))
+        lines_by_invoice(source, "unit_price", "quantity")
         .groupBy("invoice_id")
         .agg(
             F.count("*").alias("lines"),
-            F.count(line_amount()).alias("priced_lines"),
+            F.count_if(F.isnull("unit_price") | F.isnull("quantity")).alias("unpriced_lines"),
             F.sum(line_amount()).alias("amount"),
         )
     )
@@ -63,7 +61,7 @@ def invoice_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
             "no_invoice": F.isnull("invoiced"),
             "no_lines": F.isnull("lines"),
             "null_total": F.isnull("total"),
-            "null_line": F.col("priced_lines") < F.col("lines"),
+            "null_line": F.col("unpriced_lines") > 0,
             "mismatch": difference != 0,
         }
     )

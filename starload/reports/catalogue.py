@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from starload.functions.money import amount_or_zero, line_amount, ratio, sum_amounts
 from starload.operators.joins import lookup
 from starload.operators.ordered import group_sum, rows_before, sum_before, with_running
-from starload.plans.model import credited_lines, dated_invoices, direct_credits, purchases
+from starload.plans.sales import dated_invoices, direct_credits, join_lines, known_credits, purchases
 from starload.sources.extracts import Extracts
 
-_PRICED_LINE = ("invoice_id", "unit_price", "quantity")
-
 
 def _line_totals() -> list[Column]:
     return [F.count("*").alias("line_count"), sum_amounts(line_amount()).alias("revenue")]
@@ -26,7 +24,7 @@ def top_artists_by_country(spark: SparkSession, source_dir: str, chart_size: int
     source = Extracts(spark, source_dir)
     invoices = purchases(source, F.year("invoice_date").alias("year_num"))
     charts = lookup(invoices, source.customers("country"), "customer_id")
-    sales = lookup(credited_lines(source, *_PRICED_LINE, known_artists_only=True), charts, "invoice_id")
+    sales = join_lines(source.read("invoice_lines"), known_credits(source), charts)
     totals = sales.groupBy("country", "year_num", "artist_id").agg(*_line_totals())
     # Spark keeps each task's own leaders before this window's shuffle, so a large country stays cheap.
     best_first = Window.partitionBy("country", "year_num").orderBy(F.desc("revenue"), "artist_id")
@@ -38,7 +36,7 @@ def top_artists_by_country(spark: SparkSession, source_dir: str, chart_size: int
 def artist_quarterly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare each artist's quarterly revenue with the previous quarter and the same one a year before."""
     source = Extracts(spark, source_dir)
-    sales = lookup(credited_lines(source, *_PRICED_LINE), _invoice_quarters(source), "invoice_id")
+    sales = join_lines(source.read("invoice_lines"), direct_credits(source.read("albums")), _invoice_quarters(source))
     quarters = sales.groupBy("artist_id", "year_num", "quarter_num").agg(sum_amounts(line_amount()).alias("revenue"))
     in_time = Window.partitionBy("artist_id").orderBy("quarter_index")
 
@@ -59,9 +57,8 @@ def genre_share_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     source = Extracts(spark, source_dir)
     genres = source.read("genres")
     tracks = lookup(source.read("tracks").select("track_id", "genre_id"), genres, "genre_id", "left_semi")
-    lines = lookup(source.lines("track_id", *_PRICED_LINE), tracks, "track_id", "left")
-    sales = lookup(lines, _invoice_quarters(source), "invoice_id")
-    totals = sales.groupBy("year_num", "quarter_num", "genre_id").agg(*_line_totals())
+    lines = join_lines(source.read("invoice_lines"), tracks, _invoice_quarters(source), "left")
+    totals = lines.where(F.isnotnull("year_num")).groupBy("year_num", "quarter_num", "genre_id").agg(*_line_totals())
     share = ratio("revenue", F.sum("revenue").over(Window.partitionBy("year_num", "quarter_num")))
     return totals.join(genres, "genre_id", "left").select(
         "year_num", "quarter_num", "genre_id", "genre_name", "line_count", "revenue", share.alias("revenue_share")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from starload.functions.dates import day_of, month_start, months_apart
 from starload.functions.money import AMOUNT, amount_or_zero, ratio, sum_amounts
 from starload.operators.calendar import Calendar
+from starload.operators.groups import Groups, by_group_size, hot_keys
 from starload.operators.history import column_history, dimension_history, lookup_as_of
-from starload.operators.ordered import Running, by_group_size, hot_keys, max_before, rows_before, sum_before
+from starload.operators.ordered import max_before, rows_before, sum_before
 from starload.operators.ranking import with_quantile_scores, with_rank
-from starload.plans.model import CALENDAR, CUSTOMER_DIM, purchases
+from starload.plans.model import CALENDAR, CUSTOMER_DIM
+from starload.plans.sales import is_purchase, purchases
 from starload.sources.extracts import Extracts, last_load_date
 
 
@@ -129,14 +131,14 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place every invoice in its customer's history, with the days since the last and the spend so far."""
-    source = Extracts(spark, source_dir)
-    invoices, day = purchases(source, "invoice_date", "total"), day_of("invoice_date")
+    order, day = ["invoice_date", "invoice_id"], day_of("invoice_date")
+    invoices = Extracts(spark, source_dir).read("invoices").where(is_purchase()).select("customer_id", *order, "total")
     measures = {"earlier": rows_before(), "previous_day": max_before(day), "spent": sum_before("total")}
 
-    def history(chosen: Column, with_running: Running) -> DataFrame:
-        return with_running(invoices.where(chosen), measures, ["invoice_date", "invoice_id"])
+    def history(customers: Groups) -> DataFrame:
+        return customers.with_running(customers.once_each(invoices, *order), measures, order)
 
-    return by_group_size("customer_id", hot_keys(source.read("invoices"), "customer_id"), history).select(
+    return by_group_size("customer_id", hot_keys(invoices, "customer_id"), history).select(
         "invoice_id",
         "customer_id",
         (F.col("earlier") + 1).alias("purchase_no"),

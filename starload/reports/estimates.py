@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.money import cents, from_cents
-from starload.plans.model import artist_buyers, dated_invoices, purchases
+from starload.plans.sales import artist_buyers, dated_invoices, purchases
 from starload.sources.extracts import Extracts
 from starload.sources.folders import output_folder
 from starload.sources.stored import publish

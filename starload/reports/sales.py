@@ -11,7 +11,8 @@ from starload.functions.money import amount_or_zero, sum_amounts
 from starload.operators.calendar import date_dimension, time_dimension
 from starload.operators.joins import lookup
 from starload.plans.loads import load_once
-from starload.plans.model import CALENDAR, DATE_DIM, dated_invoices, purchases, sales_per_invoice
+from starload.plans.model import CALENDAR, DATE_DIM
+from starload.plans.sales import dated_invoices, purchases, sales_per_invoice
 from starload.plans.warehouse import Warehouse
 from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize

@@ -1,7 +1,7 @@
 """The store's source tables as its periodic extracts deliver them.
 
 Copies get retried, so any row that bears an `extract_date` may be present many times. Every
-method that counts rows once narrows them first and then takes `distinct`, which merges the
+method that counts rows once narrows them first and then aggregates them, which merges the
 copies inside each scan task before anything is shuffled.
 """
 
@@ -64,7 +64,10 @@ class Extracts:
     def invoices(self, *columns: ColumnOrName, where: Column | None = None) -> DataFrame:
         """One row per invoice that meets the condition: its id and the given columns."""
         rows = self.read("invoices")
-        return (rows if where is None else rows.where(where)).select("invoice_id", *columns).distinct()
+        rows = (rows if where is None else rows.where(where)).select("invoice_id", *columns)
+        # Grouping by the id alone readies the rows for a join on it, but Spark would have to sort text for that.
+        has_text = any(field.dataType == TEXT for field in rows.schema)
+        return rows.distinct() if has_text else rows.dropDuplicates(["invoice_id"])
 
     def lines(self, *columns: ColumnOrName) -> DataFrame:
         """One row per invoice line: its id and the given columns."""

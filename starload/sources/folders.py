@@ -1,10 +1,15 @@
 """Working folders on the file system that every executor can reach."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -30,16 +35,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and return a scan of them.
 
     This cuts lineage in a way that survives the loss of executors, and tells the planner the
-    rows' true size. The folder is made here and goes away when the application ends.
+    rows' true size. The folder is made here, and goes away with the enclosing `scratch_space` or
+    else when the application ends.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
     rows.write.parquet(folder)
     files, path = _locate(spark, folder)
     files.deleteOnExit(path)
+    _scratch_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_sorted(rows: DataFrame, *order_by: str, parts: int | None = None) -> DataFrame:
+    """Materialize rows in ranges of equal size, so that tasks can sum by the first column before they shuffle.
+
+    A value of the first column that has very many rows is divided by the next. Spark picks the number
+    of `parts` by their size, which is too few if every row is going to cause much work.
+    """
+    ranges = rows.repartitionByRange(parts, *order_by) if parts else rows.repartitionByRange(*order_by)
+    return materialize(ranges.sortWithinPartitions(*order_by))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free what a block materializes when the block ends, so that repeated loads don't fill the shared folder."""
+    made_here: list[str] = []
+    enclosing = _scratch_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(enclosing)
+        for folder in made_here:
+            files, path = _locate(spark, folder)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     files, path = _locate(spark, pattern)
@@ -60,5 +92,5 @@ def make_marker(spark: SparkSession, file: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -13,7 +13,10 @@ A table is the newest finished copy of each of its partitions. Nothing is rename
 so the same code is safe on object stores. A table takes one writer at a time.
 """
 
+import logging
 import re
+import time
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 from uuid import uuid4
@@ -23,8 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starload.sources.folders import find_paths, make_folder, make_marker
 from starload.sources.layouts import Layout, layout_of
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_FINISHED"
 _PARTITION = "part"
+_PREFIX = f"{_PARTITION}="
 _WHOLE = "all"
 
 
@@ -34,6 +40,13 @@ class Write(NamedTuple):
     number: int
     label: str
     folder: str
+    partitions: list[str]
+
+    @classmethod
+    def at(cls, folder: str, contents: list[str]) -> "Write":
+        number, label, _attempt = folder.rpartition("/")[2].split("_")
+        partitions = [name.removeprefix(_PREFIX) for name in contents if name.startswith(_PREFIX)]
+        return cls(int(number), label, folder, partitions)
 
 
 class StoredTable:
@@ -43,15 +56,15 @@ class StoredTable:
         self.spark = spark
         self.location = location
         self.layout = layout
+        self._seen_writes: list[Write] = []
 
     def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        found = []
-        for marker in find_paths(self.spark, f"{self.location}/*/{_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, label, _attempt = folder.rpartition("/")[2].split("_")
-            found.append(Write(int(number), label, folder))
-        return sorted(found)
+        """The finished writes, oldest first. They never change, so only newer ones are looked for again."""
+        writes = self._seen_writes or self._find_writes("*")
+        while writes and (newer := self._find_writes(_number_after(writes))):
+            writes = writes + newer
+        self._seen_writes = writes
+        return writes
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -59,22 +72,16 @@ class StoredTable:
 
     def next_number(self) -> str:
         """The next write's number, padded so that names made from it sort in time order."""
-        return f"{max((write.number for write in self.writes()), default=0) + 1:06d}"
+        return _number_after(self.writes())
 
     def partitions(self) -> dict[str, str]:
         """Each partition's name, with the folder of its newest finished copy."""
-        numbers = {write.folder: write.number for write in self.writes()}
-        copies = []
-        for path in find_paths(self.spark, f"{self.location}/*/{_PARTITION}=*"):
-            folder, _, name = path.rpartition(f"/{_PARTITION}=")
-            if folder in numbers:
-                copies.append((numbers[folder], name, path))
-        return {name: path for _, name, path in sorted(copies)}
+        return {name: f"{write.folder}/{_PREFIX}{name}" for write in self.writes() for name in write.partitions}
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned partition copies, for a retention job to expire between loads."""
         in_use = set(self.partitions().values())
-        copies = find_paths(self.spark, f"{self.location}/*/{_PARTITION}=*")
+        copies = find_paths(self.spark, f"{self.location}/*/{_PREFIX}*")
         return [path for path in copies if path not in in_use]
 
     def read(self, wanted: Callable[[str], bool] = lambda name: True) -> DataFrame:
@@ -104,14 +111,27 @@ class StoredTable:
         if not re.fullmatch(r"[A-Za-z0-9.-]+", label):
             raise ValueError(f"a label may hold only letters, digits, points and hyphens: {label!r}")
         folder = f"{self.location}/{self.next_number()}_{label}_{uuid4().hex[:8]}"
+        started = time.monotonic()
         if isinstance(partition, str):
-            self.layout.conform(rows).write.parquet(f"{folder}/{_PARTITION}={partition}")
+            self.layout.conform(rows).write.parquet(f"{folder}/{_PREFIX}{partition}")
         else:
             named = self.layout.conform(rows).withColumn(_PARTITION, partition)
             named.write.partitionBy(_PARTITION).parquet(folder)
         for name in emptied:
-            make_folder(self.spark, f"{folder}/{_PARTITION}={name}")
+            make_folder(self.spark, f"{folder}/{_PREFIX}{name}")
         make_marker(self.spark, f"{folder}/{_MARKER}")
+        logger.info("stored %s in %.1f s", folder, time.monotonic() - started)
+
+    def _find_writes(self, number_pattern: str) -> list[Write]:
+        contents = defaultdict(list)
+        for path in find_paths(self.spark, f"{self.location}/{number_pattern}_*/{{{_MARKER},{_PREFIX}*}}"):
+            folder, _, name = path.rpartition("/")
+            contents[folder].append(name)
+        return sorted(Write.at(folder, names) for folder, names in contents.items() if _MARKER in names)
+
+
+def _number_after(writes: list[Write]) -> str:
+    return f"{writes[-1].number + 1 if writes else 1:06d}"
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import yes_no
 from starload.operators.history import close_versions, mark_openings
-from starload.operators.joins import rows_for_keys
 from starload.operators.scd2 import DEFAULT_SOURCE_ID
-from starload.operators.upserts import replace_rows
+from starload.operators.upserts import revise_members
 from starload.plans.model import CUSTOMER_DIM
 from starload.sources.extracts import TABLES, Extracts
 from starload.sources.folders import output_folder
@@ -31,9 +30,8 @@ def stream_customer_scd2(
 
     def apply(batch: DataFrame, label: str) -> None:
         arrived = log.admit(batch, label)
-        stored = rows_for_keys(table.read(), arrived, "customer_id")
-        versions = _keyed_versions(log.rows_for(arrived))
-        replace_rows(table, stored, versions, label, ["customer_key"], partition=F.col("eff_start_date"))
+        versions = _keyed_versions(log.with_history(label))
+        revise_members(table, arrived, "customer_id", lambda _: versions, label, partition=F.col("eff_start_date"))
 
     run_feed(Extracts(spark, source_dir).stream("customer_extracts"), apply, f"{folder}/progress/customers", every)
     return table.read().select(

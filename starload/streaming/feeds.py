@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.operators.joins import rows_for_keys
+from starload.operators.joins import earlier_partners, rows_for_keys
 from starload.operators.keys import fresh_key, greatest_key
+from starload.sources.folders import scratch_space
 from starload.sources.layouts import BIGINT, Layout
 from starload.sources.stored import StoredTable
 
@@ -18,7 +19,12 @@ def start_feed(stream: DataFrame, apply: ApplyBatch, progress_dir: str, every: s
 
     With an interval such as "1 minute" the feed keeps running; without, it takes what has arrived and ends.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+
+    def take(batch: DataFrame, number: int) -> None:
+        with scratch_space(stream.sparkSession):
+            apply(batch, f"batch-{number}")
+
+    writer = stream.writeStream.foreachBatch(take)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", progress_dir).start()
 
@@ -53,12 +59,32 @@ class ArrivalLog:
         if not self.table.holds(label):
             unseen = batch.select(*self.layout.columns).distinct()
             if self.table.writes():
-                unseen = unseen.join(self.rows_for(batch), self.identity, "left_anti")
+                logged = rows_for_keys(self.table.read(), batch, self.layout.key, allow_others=True)
+                unseen = unseen.join(logged, self.identity, "left_anti")
             if self.numbered:
                 unseen = unseen.withColumn(self.numbered, fresh_key(greatest_key(self.table.read(), self.numbered)))
             self.table.append(unseen, label)
+        return self._arrived(label)
+
+    def with_history(self, label: str) -> DataFrame:
+        """A batch's new rows, and all earlier rows of the same keys."""
+        arrived = self._arrived(label)
+        if self._is_first(label):
+            return arrived
+        return arrived.unionByName(rows_for_keys(self._earlier(label), arrived, self.layout.key))
+
+    def partners(self, rows: DataFrame, label: str) -> DataFrame:
+        """A batch's new rows, and enough earlier ones to cover every logged key that the given rows name."""
+        arrived = self._arrived(label)
+        if self._is_first(label):
+            return arrived
+        return arrived.unionByName(earlier_partners(rows, arrived, self._earlier(label), self.layout.key))
+
+    def _arrived(self, label: str) -> DataFrame:
         return self.table.read(lambda name: name == label)
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The logged rows whose key occurs in the batch."""
-        return rows_for_keys(self.table.read(), batch, self.layout.key)
+    def _earlier(self, label: str) -> DataFrame:
+        return self.table.read(lambda name: name != label)
+
+    def _is_first(self, label: str) -> bool:
+        return self.table.writes()[0].label == label

@@ -2,23 +2,22 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of, month_start
 from starload.functions.money import AMOUNT, amount_or_zero, sum_amounts
-from starload.operators.joins import lookup, rows_for_keys
 from starload.operators.periods import merge_sessions
 from starload.operators.scd2 import LoadRun
-from starload.operators.upserts import add_to_summary, replace_rows
-from starload.plans.model import ARTIST_DIM, CALENDAR, CUSTOMER_DIM, SALES_FACT, SINGLE_RUN, direct_credits
+from starload.operators.upserts import add_to_summary, revise_members
+from starload.plans.loads import load_latest_members
+from starload.plans.model import CALENDAR, SALES_FACT, SINGLE_RUN
+from starload.plans.sales import direct_credits, join_lines
 from starload.plans.warehouse import LINE_IDS, Warehouse
-from starload.session import in_parallel
 from starload.sources.extracts import Extracts
 from starload.sources.folders import output_folder
-from starload.sources.layouts import BIGINT, DATE, INVOICE, INVOICE_LINE, TEXT, TIMESTAMP, Layout
+from starload.sources.layouts import BIGINT, DATE, INVOICE, TEXT, TIMESTAMP, Layout
 from starload.sources.stored import StoredTable
 from starload.streaming.feeds import ArrivalLog, run_feed
 
@@ -46,33 +45,30 @@ class SalesFeed:
     """Matches invoices with their lines, whichever comes first, and appends the facts to a warehouse."""
 
     def __init__(self, warehouse: Warehouse, albums: DataFrame):
-        spark, logs = warehouse.spark, f"{warehouse.folder}/arrivals"
         self.warehouse = warehouse
         self.credits = direct_credits(albums)
-        self.invoices = ArrivalLog(spark, f"{logs}/sales_invoices", _PURCHASE)
-        self.lines = ArrivalLog(spark, f"{logs}/sales_lines", INVOICE_LINE.narrowed(*LINE_IDS))
+        self.invoices = ArrivalLog(warehouse.spark, f"{warehouse.folder}/arrivals/sales_invoices", _PURCHASE)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Take a batch of both kinds of row. Only lines whose invoice has yet to come are kept waiting."""
-        warehouse = self.warehouse
-        if warehouse.sales.table.holds(label):
+        """Take a batch of both kinds of row. Only lines whose invoice has yet to come are kept waiting.
+
+        Lines need no log of their own: one that comes again is a fact, is waiting, or is dropped once more.
+        """
+        warehouse, sales = self.warehouse, self.warehouse.sales
+        if sales.table.holds(label):
             return
         is_line = F.isnotnull("invoice_line_id")
-        admissions = [
-            partial(self.lines.admit, batch.where(is_line), label),
-            partial(self.invoices.admit, batch.where(~is_line), label),
-        ]
-        new_lines, _ = in_parallel(warehouse.spark, admissions)
-
-        lines = new_lines.union(warehouse.sales.waiting())
-        invoices = self.invoices.rows_for(lines)
-        headers = warehouse.customers.with_current_key(warehouse.invoice_headers(invoices))
-        arrived = invoices.select("invoice_id", F.lit(True).alias("arrived")).join(headers, "invoice_id", "left")
-        credited = lookup(lines, warehouse.artists.with_current_key(self.credits), "track_id")
-        matched = lookup(credited, arrived, "invoice_id", "left")
+        self.invoices.admit(batch.where(~is_line), label)
+        lines = sales.not_yet_stored(batch.where(is_line).select(*LINE_IDS)).union(sales.waiting())
+
+        invoices = self.invoices.partners(lines, label)
+        arrived = invoices.select("invoice_id", F.lit(True).alias("arrived"))
+        headers = arrived.join(warehouse.keyed_headers(invoices), "invoice_id", "left")
+        matched = join_lines(lines, warehouse.artists.with_current_key(self.credits), headers, "left")
+        may_load = F.isnotnull("customer_key") | (F.isnull("arrived") & F.isnotnull("invoice_id"))
         now = datetime.now()
-        still_open = matched.where(F.isnotnull("customer_key") | F.isnull("arrived"))
-        warehouse.sales.append_or_hold(still_open, LoadRun(now.date(), load_time=now), label)
+        run = LoadRun(now.date(), load_time=now)
+        sales.append_or_hold(matched.where(F.isnotnull("artist_key") & may_load), run, label)
 
 
 def stream_sales_fact(
@@ -81,8 +77,7 @@ def stream_sales_fact(
     """Load the dimensions, then load the sales fact continuously from streams of invoices and lines."""
     source, folder = Extracts(spark, source_dir), output_folder(spark, target_dir)
     warehouse = Warehouse(spark, folder, fact=replace(SALES_FACT, name="streamed_sales_fact"))
-    customers = source.customers(*CUSTOMER_DIM.attributes.values())
-    warehouse.load_dimensions(customers, source.artists(*ARTIST_DIM.attributes.values()), SINGLE_RUN)
+    load_latest_members(source, warehouse, SINGLE_RUN)
 
     invoices = source.stream("invoices").select(*_PURCHASE.columns)
     both = invoices.unionByName(source.stream("invoice_lines").select(*LINE_IDS), allowMissingColumns=True)
@@ -131,10 +126,11 @@ def stream_purchase_sessions(
     def apply(batch: DataFrame, label: str) -> None:
         arrived = log.admit(batch, label)
         visits = arrived.select("customer_id", "invoice_date", "invoice_date", F.lit(1), amount_or_zero("total"))
-        stored = rows_for_keys(sessions.read(), arrived, "customer_id")
-        merged = merge_sessions(stored.union(visits), "customer_id", max_gap, sums=["invoice_count", "revenue"])
-        key = ["customer_id", "session_start"]
-        replace_rows(sessions, stored, merged, label, key, partition=month_start("session_start"))
+
+        def with_visits(stored: DataFrame) -> DataFrame:
+            return merge_sessions(stored.union(visits), "customer_id", max_gap, sums=["invoice_count", "revenue"])
+
+        revise_members(sessions, arrived, "customer_id", with_visits, label, partition=month_start("session_start"))
 
     invoices = _dated_invoice_stream(spark, source_dir, _PURCHASE).where(F.isnotnull("customer_id"))
     run_feed(invoices, apply, f"{folder}/progress/{SESSIONS.name}", every)

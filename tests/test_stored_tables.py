@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starload.sources.folders import materialize, shared_folder
+from starload.session import in_parallel
+from starload.sources.folders import find_paths, materialize, scratch_space, shared_folder
 from starload.sources.layouts import BIGINT, INVOICE, TEXT, Layout, LayoutError
 from starload.sources.stored import StoredTable
 from tests.support import SimulatedStop, data_files, rows_of, stop_before_finishing
@@ -64,6 +65,15 @@ def test_partitions_are_replaced_and_emptied_independently(table, things):
     assert rows_of(table.read(lambda name: name == "c")) == [(3, "c")]
 
 
+def test_a_reader_sees_what_another_writer_has_stored_since(spark, table, things):
+    reader = StoredTable(spark, table.location, THINGS)
+    for batches in (["a"], ["b", "c"]):
+        for label in batches:
+            table.append(things((1, label)), label)
+        assert rows_of(reader.read()) == rows_of(table.read())
+    assert [write.label for write in reader.writes()] == ["a", "b", "c"]
+
+
 def test_labels_cannot_leave_the_table_folder(table, things):
     with pytest.raises(ValueError, match="label"):
         table.append(things((1, "a")), "../elsewhere")
@@ -89,6 +99,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_space_frees_only_what_was_made_inside_it(spark):
+    before = materialize(spark.range(3))
+    with pytest.raises(SimulatedStop), scratch_space(spark):
+        inside = [materialize(before), *in_parallel(spark, [lambda: materialize(before)])]
+        raise SimulatedStop
+    assert not any(find_paths(spark, file) for rows in inside for file in rows.inputFiles())
+    assert before.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,14 +12,8 @@ from starload.jobs import JOBS
 from starload.operators.dimensions import StaleLoadError
 from starload.operators.scd2 import LoadRun
 from starload.plans.facts import rekey_as_of_sale, sales_fact_append
-from starload.plans.loads import (
-    due_runs,
-    load_increment,
-    load_new_sales,
-    load_once,
-    warehouse_from_landed_files,
-    warehouse_full_load,
-)
+from starload.plans.increments import due_runs, load_increment, load_new_sales
+from starload.plans.loads import load_once, warehouse_from_landed_files, warehouse_full_load
 from starload.plans.warehouse import IntegrityError, Warehouse
 from starload.sources.extracts import Extracts
 from tests.awkward_store import LOADS, awkward_tables
