@@ -2,13 +2,13 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType
-from typing import get_args, get_origin
+from typing import Literal, get_args, get_origin
 
-from starload.jobs import JOBS
-from starload.plans.loads import warehouse_from_database
+from starload.jobs import JOBS, OPERATIONS
 from starload.session import get_session
 from starload.sources.database import Connection
 
@@ -19,6 +19,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then write its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starload").setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
     result = job(get_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -28,8 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description="Load, check and query the store's warehouse.")
+    parser.add_argument("--quiet", action="store_true", help="don't log each table that is stored")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (warehouse_from_database, *JOBS.values()):
+    for job in (*OPERATIONS, *JOBS.values()):
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -42,16 +45,22 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     _session, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         declared, required = parameter.annotation, parameter.default is parameter.empty
-        kind = next((part for part in get_args(declared) if part is not NoneType), declared)
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            type=_PARSERS.get(kind, kind),
-            nargs="+" if get_origin(declared) is tuple else None,
             required=required,
             default=argparse.SUPPRESS,
             help=None if required or parameter.default is None else f"default: {_shown(parameter.default)}",
+            **_accepted_values(declared),
         )
 
 
+def _accepted_values(declared: type) -> dict:
+    """What argparse needs to read a plain or optional value, a tuple of values, or one of some choices."""
+    if get_origin(declared) is Literal:
+        return {"choices": get_args(declared)}
+    kind = next((part for part in get_args(declared) if part is not NoneType), declared)
+    return {"type": _PARSERS.get(kind, kind), "nargs": "+" if get_origin(declared) is tuple else None}
+
+
 def _shown(default: object) -> str:
     return " ".join(map(str, default)) if isinstance(default, tuple) else str(default)

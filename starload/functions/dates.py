@@ -4,6 +4,7 @@ Nothing here formats a timestamp or passes through an instant, so the session's
 and its daylight-saving gaps can never shift a sale.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -38,6 +39,12 @@ def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def neighbouring_day(day: ColumnOrName, days: Sequence[date], steps: int) -> Column:
+    """The day that stands some steps after (or before) this one in a list that holds it; null beyond the list."""
+    listed = F.lit(list(days)).cast("array<date>")
+    return F.get(listed, F.array_position(listed, as_column(day)).cast("int") - 1 + steps)
+
+
 def weekday_number(day: ColumnOrName) -> Column:
     """Sunday is 0 and Saturday 6."""
     return F.dayofweek(day) - 1

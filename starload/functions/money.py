@@ -1,5 +1,7 @@
 """Exact money arithmetic. Amounts stay decimal; only ratios become doubles."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -32,7 +34,7 @@ def cents(price: ColumnOrName) -> Column:
 
 def from_cents(whole_cents: ColumnOrName) -> Column:
     """The inverse of `cents`."""
-    return (as_column(whole_cents).cast("decimal(10,0)") / 100).cast(PRICE)
+    return (as_column(whole_cents).cast("decimal(10,0)") * Decimal("0.01")).cast(PRICE)
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -2,7 +2,7 @@
 
 from starload.learning import anomalies, forecast, recommendations, repeat_purchase, segments
 from starload.mining import baskets, identity
-from starload.plans import dimensions, facts, increments, loads, sampling, staging
+from starload.plans import dimensions, facts, increments, loads, operations, sampling, staging
 from starload.quality import arrivals, business_keys, drift, reconciliation
 from starload.reports import catalogue, customers, estimates, sales
 from starload.streaming import customers as customer_stream
@@ -42,6 +42,7 @@ JOBS_BY_TOPIC = {
         facts.sales_fact_append,
         facts.sales_fact_track_bridge,
         facts.sales_fact_rekey_as_of,
+        facts.invoice_fact,
         facts.surrogate_keys,
         facts.invoice_total_allocation,
         facts.artist_month_summary_upsert,
@@ -111,3 +112,14 @@ JOBS_BY_TOPIC = {
 }
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}
+
+# These work on a warehouse in a given folder, so they need more than a source folder, or none.
+OPERATIONS = (
+    loads.warehouse_from_database,
+    operations.warehouse_increment,
+    operations.warehouse_check,
+    operations.warehouse_history,
+    operations.warehouse_sql,
+    operations.warehouse_drop_repeated_facts,
+    operations.warehouse_unused_folders,
+)

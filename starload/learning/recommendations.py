@@ -95,7 +95,7 @@ def artist_recommendations(
     """Learn from the invoices dated before a day, store the model, and store a list for every buyer."""
     source, folder = Extracts(spark, source_dir), output_folder(spark, target_dir)
     earlier = (F.col("invoice_date") < moment(as_of)) & F.isnotnull("customer_id")
-    baskets = materialize(lookup(artist_baskets(source), source.invoices("customer_id", where=earlier), "invoice_id"))
+    baskets = materialize(artist_baskets(source, source.invoices("customer_id", where=earlier)))
     # With each customer's artists stored together, a task adds up their evidence before it is shuffled.
     pair = ["customer_id", "artist_id"]
     owned = materialize_sorted(baskets.select(*pair).distinct(), *pair, parts=shuffle_partitions(spark))

@@ -11,7 +11,7 @@ from starload.operators.groups import once_each
 from starload.operators.itemsets import frequent_itemsets
 from starload.operators.joins import lookup
 from starload.operators.similarity import similar_sets
-from starload.plans.sales import artist_baskets, artist_buyers
+from starload.plans.sales import artist_baskets
 from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize, materialize_sorted
 
@@ -62,6 +62,6 @@ def approx_similar_artists(
 ) -> DataFrame:
     """Find pairs of artists with largely the same buyers. The figures are exact; a rare pair may be missed."""
     source = Extracts(spark, source_dir)
-    buyers = artist_buyers(source, source.invoices("customer_id").dropna()).select("artist_id", "customer_id")
+    buyers = artist_baskets(source, source.invoices("customer_id").dropna()).select("artist_id", "customer_id")
     memberships = materialize_sorted(buyers.distinct().toDF("owner", "element"), "owner", "element")
     return similar_sets(memberships, min_buyers, min_jaccard).toDF("artist_a", "artist_b", "shared_buyers", "jaccard")

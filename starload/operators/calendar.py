@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starload.functions.columns import ColumnOrName, yes_no
 from starload.functions.dates import date_key, dated_within, month_start, on_weekend, weekday_number
 
+TimeGrain = Literal["minute", "second"]
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -60,7 +62,7 @@ def date_dimension(spark: SparkSession, calendar: Calendar) -> DataFrame:
     )
 
 
-def time_dimension(spark: SparkSession, grain: Literal["minute", "second"] = "minute") -> DataFrame:
+def time_dimension(spark: SparkSession, grain: TimeGrain = "minute") -> DataFrame:
     """One row per minute, labelled HH:MM, or per second, labelled HH:MM:SS. The key counts from midnight."""
     per_minute = {"minute": 1, "second": 60}[grain]
     tick = F.col("id")

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.history import dimension_history
+from starload.functions.columns import ColumnOrName
+from starload.operators.history import dimension_history, lookup_as_of, number_versions
 from starload.operators.joins import JoinType, lookup
 from starload.operators.keys import fresh_key, greatest_key
 from starload.operators.scd2 import DEFAULT_SOURCE_ID, Dimension, LoadRun, merge_snapshot
@@ -23,8 +24,8 @@ class StaleLoadError(ValueError):
 
 def last_load(table: StoredTable) -> date | None:
     """The date of the latest finished load of a table whose writes are labelled with load dates."""
-    writes = table.writes()
-    return date.fromisoformat(writes[-1].label) if writes else None
+    label = table.last_label()
+    return date.fromisoformat(label) if label else None
 
 
 def refuse_stale_load(table: StoredTable, run: LoadRun) -> None:
@@ -37,7 +38,7 @@ def refuse_stale_load(table: StoredTable, run: LoadRun) -> None:
 class StoredDimension:
     """The current versions in one partition, and those that each load closed in a partition per load.
 
-    A load reads and rewrites only the current versions, so its cost does not grow with history.
+    A load joins and rewrites only the current versions; of the others it reads just the keys.
     It stores them together with the ones it closes in one write, which a stop cannot split.
     """
 
@@ -55,18 +56,25 @@ class StoredDimension:
 
     def current(self) -> DataFrame:
         """The open versions, read without touching history."""
-        return self.table.read(lambda name: name == _CURRENT).drop("action")
+        return self.table.partition(_CURRENT).drop("action")
 
     def last_merge(self) -> DataFrame:
         """The versions that the latest load saw or opened, each with the `action` it took."""
         closed = [f"closed-{write.number:06d}" for write in self.table.writes()[-1:]]
-        return self.table.read(lambda name: name in (_CURRENT, *closed))
+        return self.table.partition(_CURRENT, *closed)
 
     def with_current_key(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
         """Add the surrogate key of each row's member as it is now."""
         key = self.dimension.business_key
         return lookup(rows, self.current().select(key, self.dimension.surrogate_key), key, how)
 
+    def with_key_as_of(self, rows: DataFrame, day: ColumnOrName) -> DataFrame:
+        """Add the surrogate key of each row's member as it was on the row's day; rows without one are left out."""
+        key, surrogate_key = self.dimension.business_key, self.dimension.surrogate_key
+        periods = self.read().select(key, surrogate_key, "eff_start_date", "eff_end_date")
+        found = lookup_as_of(rows, number_versions(periods, self.dimension), key, day)
+        return found.select(*rows.columns, surrogate_key)
+
     def merge(
         self, snapshot: DataFrame, run: LoadRun, *, reopen: bool = True, needed_keys: DataFrame | None = None
     ) -> None:
@@ -95,7 +103,7 @@ class StoredDimension:
         key, current = self.dimension.business_key, self.current()
         expired_today = self.read().where(F.col("eff_end_date") == run.load_date)
         stranded = expired_today.select(key).distinct().join(current, key, "left_anti")
-        successors = lookup(snapshot, stranded, key, "left_semi")
+        successors = lookup(snapshot.distinct(), stranded, key, "left_semi")
         opened = merge_snapshot(current.limit(0), successors, self.dimension, run, self._last_key())
         kept = current.withColumn("action", F.lit("unchanged"))
         self._store(kept.unionByName(opened.withColumn("action", F.lit("reopened"))), run.label)

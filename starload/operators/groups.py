@@ -45,6 +45,10 @@ class Groups(ABC):
     key: str
     chosen: Column
 
+    @abstractmethod
+    def thinned(self, rows: DataFrame, member: str) -> DataFrame:
+        """These groups' rows, with too few copies of any member left to unbalance a shuffle by some other key."""
+
     @abstractmethod
     def once_each(self, rows: DataFrame, *order_by: str) -> DataFrame:
         """These groups' rows without their copies. The order ends in a non-null id that only copies share."""
@@ -63,6 +67,9 @@ class Groups(ABC):
 class OrdinaryGroups(Groups):
     """Groups that fit a task many times over. All steps share one partitioning by the key."""
 
+    def thinned(self, rows, member):
+        return rows.where(self.chosen)
+
     def once_each(self, rows, *order_by):
         previous_id = F.lag(order_by[-1]).over(Window.partitionBy(self.key).orderBy(*order_by))
         marked = rows.where(self.chosen).withColumn("_is_first", differs(previous_id, order_by[-1]))
@@ -79,8 +86,11 @@ class OrdinaryGroups(Groups):
 class HotGroups(Groups):
     """The few groups that would swamp a task. No step partitions them by the key alone."""
 
+    def thinned(self, rows, member):
+        return self.once_each(rows, member)
+
     def once_each(self, rows, *order_by):
-        return rows.where(self.chosen).distinct()
+        return rows.where(self.chosen).dropDuplicates([self.key, order_by[-1]])
 
     def join(self, rows, table, how="inner"):
         one_row_per_hot_key = table.where(self.chosen & F.isnotnull(self.key))
@@ -99,10 +109,9 @@ def by_group_size(key: str, hot: Sequence, compute: Callable[[Groups], DataFrame
     return compute(OrdinaryGroups(key, ~is_hot)).unionByName(compute(HotGroups(key, is_hot)))
 
 
-def once_each(rows: DataFrame, key: str, member: str, hot: Sequence | None = None) -> DataFrame:
+def once_each(rows: DataFrame, key: str, member: str) -> DataFrame:
     """One of the copies of each key's `member`, in a shuffle that a later window, join or sum by the key reuses.
 
-    Unless the hot keys are given, the rows are read once more to find them.
+    The rows are read once more to find the hot keys, so they should come straight from a scan.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
-    return by_group_size(key, hot, lambda groups: groups.once_each(rows, member))
+    return by_group_size(key, hot_keys(rows, key), lambda groups: groups.once_each(rows, member))

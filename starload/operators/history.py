@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.columns import ColumnOrName, as_column, differs, yes_no
+from starload.functions.columns import ColumnOrName, as_column, differs, first_match, yes_no
+from starload.functions.dates import neighbouring_day
 from starload.functions.text import tracked_text
 from starload.operators.groups import once_each
 from starload.operators.joins import lookup
 from starload.operators.scd2 import Detection, Dimension
+from starload.sources.extracts import load_dates
 
 
 def mark_openings(sightings: DataFrame, key: str, tracked: Sequence[str], detection: Detection) -> DataFrame:
@@ -56,13 +58,38 @@ def column_history(extracts: DataFrame, key: str, column: str) -> DataFrame:
 
 def dimension_history(extracts: DataFrame, dimension: Dimension) -> DataFrame:
     """The versions that merging every extract in turn would leave, without keys or audit columns."""
-    if dimension.overwritten or dimension.closes_absent or dimension.infers_members:
+    if dimension.overwritten or dimension.infers_members:
         raise ValueError(f"{dimension.name} changes versions after opening them, so merge it load by load")
     members = dimension.members(extracts, "extract_date")
-    versions = derive_versions(members, dimension.business_key, dimension.tracked, dimension.detection)
+    if dimension.closes_absent:
+        versions = _versions_between_absences(members, dimension)
+    else:
+        versions = derive_versions(members, dimension.business_key, dimension.tracked, dimension.detection)
     return dimension.with_hash(versions).withColumn(dimension.current_flag, yes_no(F.isnull("eff_end_date")))
 
 
+def _versions_between_absences(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Versions that also end, with that `end_reason`, at the first load that lacks their member."""
+    if dimension.detection is Detection.COMPARE:
+        raise ValueError(f"{dimension.name} compares plainly and closes absent members, so merge it load by load")
+    key = dimension.business_key
+    in_time = Window.partitionBy(key).orderBy("extract_date")
+    next_load = neighbouring_day("extract_date", load_dates(members), 1)
+    turning_points = (
+        mark_openings(once_each(members, key, "extract_date"), key, dimension.tracked, dimension.detection)
+        .withColumn("deleted_on", F.when(differs(next_load, F.lead("extract_date").over(in_time)), next_load))
+        .withColumn("opens", F.col("opens") | F.lag("deleted_on").over(in_time).isNotNull())
+        .where(F.col("opens") | F.isnotnull("deleted_on"))
+    )
+    deleted_later = F.when(~F.lead("opens").over(in_time), F.lead("deleted_on").over(in_time))
+    openings = turning_points.withColumn("deleted_on", F.coalesce("deleted_on", deleted_later)).where("opens")
+    ending = {
+        "eff_end_date": F.coalesce("deleted_on", "eff_end_date"),
+        "end_reason": first_match({"deleted": F.isnotnull("deleted_on"), "changed": F.isnotnull("eff_end_date")}),
+    }
+    return close_versions(openings, key).withColumns(ending).drop("opens", "deleted_on")
+
+
 def number_versions(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """Add `version_no` to a stored dimension. Versions opened on the same day are ordered by key."""
     in_time = Window.partitionBy(dimension.business_key).orderBy("eff_start_date", dimension.surrogate_key)

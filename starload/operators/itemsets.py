@@ -12,7 +12,6 @@ from starload.operators.pairs import giant_bit, giant_groups, large_groups, tile
 from starload.sources.folders import materialize
 
 _MAX_GIANTS = 63
-_CONTEXT = ["basket", "prefix"]
 
 
 def frequent_itemsets(memberships: DataFrame, min_baskets: int, max_size: int) -> list[DataFrame]:
@@ -38,28 +37,30 @@ def frequent_itemsets(memberships: DataFrame, min_baskets: int, max_size: int) -
 
     # An occurrence says that a basket contains the frequent set of a prefix and one more member.
     # Members sort rarest first, so the popular items end sets and are not the root of many.
-    no_prefix = F.array().cast("array<bigint>").alias("prefix")
-    occurrences = proposing.select("basket", no_prefix, F.struct("baskets", "item", "giants").alias("member"))
-    large = large.select("*", no_prefix)
+    occurrences = proposing.select("basket", F.struct("baskets", "item", "giants").alias("member"))
+    basket_count = (F.count_if(bit == 0) + F.bit_count("member.giants")).alias("basket_count")
     for size in range(2, max_size + 1):
-        if size > 2:
-            occurrences = materialize(occurrences)
-            large = large_groups(occurrences, _CONTEXT)
-        candidates = _grow(occurrences, large)
-        basket_count = (F.count_if(bit == 0) + F.bit_count("member.giants")).alias("basket_count")
-        counted = candidates.groupBy("prefix", "member").agg(basket_count)
+        prefix = [f"item_{position}" for position in range(1, size)]
+        candidates = _grow(occurrences, prefix, large)
+        if 2 < size < max_size:
+            # These are read twice. Unlike the pairs, they are few enough that storing beats forming them again.
+            candidates = materialize(candidates)
+        counted = candidates.groupBy(*prefix, "member").agg(basket_count)
         frequent = materialize(counted.where(F.col("basket_count") >= min_baskets))
-        whole_set = F.sort_array(F.array_append("prefix", F.col("member.item")))
-        found.append(frequent.select(whole_set.alias("items"), "basket_count"))
-        occurrences = lookup(candidates, frequent, ["prefix", "member"], "left_semi")
+        found.append(frequent.select(F.sort_array(F.array(*prefix, "member.item")).alias("items"), "basket_count"))
+        if size < max_size:
+            occurrences = materialize(lookup(candidates, frequent, [*prefix, "member"], "left_semi"))
+            large = large_groups(occurrences, ["basket", *prefix])
     return found
 
 
-def _grow(occurrences: DataFrame, large: DataFrame) -> DataFrame:
-    """Unite each two frequent sets of a basket that differ only in their last member."""
+def _grow(occurrences: DataFrame, prefix: list[str], large: DataFrame) -> DataFrame:
+    """Unite each two frequent sets of a basket that differ only in their last member, the rarer joining the prefix."""
+    *shared, added = prefix
     shared_giants = F.col("first.giants").bitwiseAND(F.col("second.giants"))
-    return tiled_pairs(occurrences, _CONTEXT, "member", large).select(
+    return tiled_pairs(occurrences, ["basket", *shared], "member", large).select(
         "basket",
-        F.array_append("prefix", F.col("first.item")).alias("prefix"),
+        *shared,
+        F.col("first.item").alias(added),
         F.col("second").withField("giants", shared_giants).alias("member"),
     )

@@ -1,6 +1,6 @@
 """Surrogate keys: counters that continue above the keys already in use."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starload.functions.columns import ColumnOrName, bit_at
 from starload.session import small_table
 from starload.sources.folders import materialize
+from starload.sources.stored import StoredTable
 
 
 def greatest_key(rows: DataFrame, key: str) -> int:
@@ -15,6 +16,14 @@ def greatest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
+def last_appended_key(table: StoredTable, key: str, wanted: Callable[[str], bool] = lambda name: True) -> int:
+    """The greatest key of partitions whose keys grow as they are added. Only the newest with rows is scanned."""
+    for name in filter(wanted, reversed(table.partitions())):
+        if greatest := greatest_key(table.partition(name), key):
+            return greatest
+    return 0
+
+
 def fresh_key(after: int) -> Column:
     """Unique keys above `after`, with gaps, at the cost of no shuffle and no extra pass.
 

@@ -45,7 +45,7 @@ def add_to_summary(
     touched = _touched_partitions(table, changes, partition)
     keys = [name for name in table.layout.columns if name not in measures]
     combined = [combine(name).alias(name) for name, combine in measures.items()]
-    merged = table.read(touched.__contains__).unionByName(changes).groupBy(*keys).agg(*combined)
+    merged = table.partition(*touched).unionByName(changes).groupBy(*keys).agg(*combined)
     table.replace_partitions(merged, label, partition.cast("string"))
 
 
@@ -74,7 +74,7 @@ def revise_members(
     with cached(signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign != 0")) as changes:
         touched = _touched_partitions(table, changes, partition)
         removed = changes.where("sign < 0").select(F.struct(*columns).alias("removed"))
-        kept = table.read(touched.__contains__).join(removed, F.struct(*columns) == F.col("removed"), "left_anti")
+        kept = table.partition(*touched).join(removed, F.struct(*columns) == F.col("removed"), "left_anti")
         revised = kept.union(changes.where("sign > 0").drop("sign"))
         table.replace_partitions(few_files(revised, name), label, name, emptied=touched)
 

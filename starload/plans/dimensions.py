@@ -56,8 +56,9 @@ def artist_dim_null_safe(spark: SparkSession, source_dir: str, target_dir: str |
 def customer_dim_with_deletes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Keep customer history that closes those missing from an extract and reopens those who return."""
     dimension = replace(CUSTOMER_DIM, name="customer_dim_with_deletes", closes_absent=True)
-    versions = merge_all_extracts(Extracts(spark, source_dir), "customer_extracts", dimension, target_dir)
-    return versions.select(
+    stored = StoredDimension(spark, output_folder(spark, target_dir), dimension)
+    catch_up(stored, Extracts(spark, source_dir), "customer_extracts")
+    return stored.read().select(
         "customer_id", "eff_start_date", "eff_end_date", "end_reason", "is_active", "city", "country"
     )
 
@@ -127,9 +128,8 @@ def customer_latest_upsert(spark: SparkSession, source_dir: str, target_dir: str
     source = Extracts(spark, source_dir)
     layout = CUSTOMER.extended(inserted_on=DATE, updated_on=DATE)
     table = StoredTable(spark, f"{output_folder(spark, target_dir)}/customer_latest", layout)
-    extracts, latest = source.read("customer_extracts"), last_load(table)
-    for day in source.load_dates("customer_extracts"):
-        if latest is None or day > latest:
-            snapshot = extracted_on(extracts, day).select(*CUSTOMER.columns).dropDuplicates(["customer_id"])
-            table.replace(upsert_latest(table.read(), snapshot, "customer_id", day), day.isoformat())
+    extracts = source.read("customer_extracts")
+    for day in source.load_dates("customer_extracts", after=last_load(table)):
+        snapshot = extracted_on(extracts, day).select(*CUSTOMER.columns).dropDuplicates(["customer_id"])
+        table.replace(upsert_latest(table.read(), snapshot, "customer_id", day), day.isoformat())
     return table.read()

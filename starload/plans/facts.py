@@ -6,12 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import day_of, month_start
-from starload.functions.money import AMOUNT, cents, from_cents, line_amount, sum_amounts
+from starload.functions.dates import date_key, day_of, minute_of_day, month_start
+from starload.functions.money import AMOUNT, amount_or_zero, cents, from_cents, line_amount, sum_amounts
 from starload.operators.allocation import allocate_units
 from starload.operators.dimensions import StoredDimension, last_load
 from starload.operators.groups import hot_keys
-from starload.operators.history import lookup_as_of, number_versions
 from starload.operators.joins import earlier_partners, lookup, rows_for_keys
 from starload.operators.keys import with_gapless_keys
 from starload.operators.scd2 import LoadRun
@@ -19,8 +18,15 @@ from starload.operators.upserts import add_to_summary
 from starload.plans.dimensions import catch_up
 from starload.plans.increments import load_new_members
 from starload.plans.loads import load_extracted_sales, load_latest_members, load_once
-from starload.plans.model import CALENDAR, LINE_FACT, SINGLE_RUN
-from starload.plans.sales import bridged_credits, direct_credits, join_lines
+from starload.plans.model import CALENDAR, INVOICE_FACT, LINE_FACT, SINGLE_RUN
+from starload.plans.sales import (
+    bridged_credits,
+    direct_credits,
+    invoiced_lines,
+    join_lines,
+    lines_by_invoice,
+    purchases,
+)
 from starload.plans.warehouse import Warehouse
 from starload.sources.extracts import Extracts, extracted_between
 from starload.sources.folders import materialize, output_folder
@@ -106,10 +112,7 @@ def rekey_as_of_sale(warehouse: Warehouse) -> None:
     """
     facts = lookup(warehouse.sales.read(), warehouse.days("date_dim_key", "full_date"), "date_dim_key")
     for stored in (warehouse.artists, warehouse.customers):
-        member, key = stored.dimension.business_key, stored.dimension.surrogate_key
-        periods = stored.read().select(member, key, "eff_start_date", "eff_end_date")
-        facts = lookup_as_of(facts.drop(key), number_versions(periods, stored.dimension), member, "full_date")
-        facts = facts.drop("eff_start_date", "eff_end_date", "version_no")
+        facts = stored.with_key_as_of(facts.drop(stored.dimension.surrogate_key), "full_date")
     warehouse.sales.restate(facts)
 
 
@@ -132,14 +135,59 @@ def sales_fact_rekey_as_of(spark: SparkSession, source_dir: str, target_dir: str
 
 
 def _with_period(facts: DataFrame, stored: StoredDimension) -> DataFrame:
-    key, member = stored.dimension.surrogate_key, stored.dimension.source.name
-    periods = stored.read().select(key, "eff_start_date", "eff_end_date")
-    return lookup(facts, periods.toDF(key, f"{member}_start", f"{member}_end"), key)
+    """Follow the facts' key into a dimension, for the member's id and the version's start and end."""
+    key, member_id, member = stored.dimension.surrogate_key, stored.dimension.business_key, stored.dimension.source.name
+    periods = stored.read().select(key, member_id, "eff_start_date", "eff_end_date")
+    return lookup(facts.drop(member_id), periods.toDF(key, member_id, f"{member}_start", f"{member}_end"), key)
+
+
+def drop_repeated_facts(warehouse: Warehouse) -> None:
+    """Undo the doubling that plain appends cause: keep only the first fact of each invoice line, with its key."""
+    facts = warehouse.sales.read()
+    firsts = facts.groupBy("invoice_line_id").agg(F.min_by(F.struct("*"), "sales_key").alias("fact"))
+    warehouse.sales.restate(firsts.select("fact.*"))
+
+
+def invoice_fact(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Rebuild a fact of one row per purchase, whose total can be summed, and read it through its dimensions.
+
+    Unlike the sales fact it needs no album, has a time key, and points to the customer's version on the day of sale.
+    """
+    source = Extracts(spark, source_dir)
+    warehouse = Warehouse(spark, output_folder(spark, target_dir))
+    warehouse.run_dimension_steps(partial(catch_up, warehouse.customers, source, "customer_extracts"))
+
+    invoices = purchases(source, "invoice_date", F.col("total").alias("total_sale_amt"))
+    sums = lines_by_invoice(source).groupBy("invoice_id").agg(F.count("*"), F.sum(line_amount()))
+    summed = invoices.join(sums.toDF("invoice_id", "lines", "amount"), "invoice_id", "left")
+    derived = {
+        "date_dim_key": date_key("invoice_date"),
+        "time_dim_key": minute_of_day("invoice_date"),
+        "line_count": F.zeroifnull("lines"),
+        "line_sum": amount_or_zero("amount"),
+        "date_to_warehouse": SINGLE_RUN.timestamp,
+    }
+    table = StoredTable(spark, f"{warehouse.folder}/{INVOICE_FACT.name}", INVOICE_FACT)
+    table.replace(warehouse.customers.with_key_as_of(summed, day_of("invoice_date")).withColumns(derived))
+
+    dated = lookup(table.read(), warehouse.days("date_dim_key", "full_date"), "date_dim_key")
+    timed = lookup(dated, warehouse.times.read().withColumnRenamed("time_key", "time_dim_key"), "time_dim_key")
+    return _with_period(timed, warehouse.customers).select(
+        "invoice_id",
+        "customer_id",
+        "customer_start",
+        "full_date",
+        "time_24_hr",
+        "total_sale_amt",
+        "line_count",
+        "line_sum",
+    )
 
 
 def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number all invoice lines from 1 without gaps: load by load, then by invoice (nulls last) and line."""
     lines = Extracts(spark, source_dir).read("invoice_lines").select("invoice_line_id", "invoice_id", "extract_date")
+    # The sort brings a line's copies together anyway, but a mass of them must be merged before it.
     if hot_keys(lines, "invoice_line_id"):
         lines = lines.distinct()
     return with_gapless_keys(lines, "sales_key", ["extract_date", F.asc_nulls_last("invoice_id"), "invoice_line_id"])
@@ -149,7 +197,7 @@ def invoice_total_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spread each invoice's total over its lines, to the cent, in proportion to their absolute amounts."""
     source = Extracts(spark, source_dir)
     weight = F.zeroifnull(F.abs(cents("unit_price").cast("decimal(10,0)") * F.col("quantity")))
-    lines = source.read("invoice_lines").where(F.isnotnull("invoice_id"))
+    lines = invoiced_lines(source)
     members = lines.select("invoice_line_id", "invoice_id", weight.alias("weight"))
     totals = source.invoices(cents("total").alias("units"))
     shares = allocate_units(members, totals, "invoice_id", "invoice_line_id", hot_keys(lines, "invoice_id"))

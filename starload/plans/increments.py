@@ -79,7 +79,7 @@ def load_increment_with_placeholders(source: Extracts, warehouse: Warehouse, run
     warehouse.run_dimension_steps()
     with scratch_space(source.spark):
         open_lines, invoices = find_open_sales(source, warehouse, run)
-        headers = warehouse.invoice_headers(invoices).dropDuplicates(["invoice_id"])
+        headers = warehouse.invoice_headers(invoices)
         lines = materialize(join_lines(open_lines, direct_credits(source.read("albums")), headers, "left"))
         load_new_members(source, warehouse, run, needed=lines.dropna(subset=["customer_id", "artist_id"]))
         keyed = warehouse.customers.with_current_key(warehouse.artists.with_current_key(lines, "left"), "left")
@@ -111,9 +111,7 @@ def _is_due(warehouse: Warehouse, run: LoadRun) -> bool:
 
 def due_runs(source: Extracts, warehouse: Warehouse) -> list[LoadRun]:
     """A run for each extract date that the warehouse has not finished loading, oldest first."""
-    finished = warehouse.sales.last_load
-    days = source.load_dates(*EXTRACTED_TABLES)
-    return [LoadRun(day) for day in days if finished is None or day > finished]
+    return [LoadRun(day) for day in source.load_dates(*EXTRACTED_TABLES, after=warehouse.sales.last_load)]
 
 
 def warehouse_repeated_loads(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -38,6 +38,7 @@ DATE_DIM = Layout(
     not_null=("date_key", "full_date"),
 )
 
+# A row per minute or per second of the day. The label shows which: HH:MM or HH:MM:SS.
 TIME_DIM = Layout(
     "time_dim",
     {"time_key": INT, "hour_num": BIGINT, "minute_num": BIGINT, "time_24_hr": TEXT},
@@ -93,5 +94,21 @@ SALES_FACT = Layout(
     },
 )
 
-# The same fact with the track's own details and an amount that can be summed.
+# One row per invoice, so its total can be summed. It points to the time dimension too.
+INVOICE_FACT = Layout(
+    "invoice_fact",
+    {
+        "invoice_id": BIGINT,
+        "customer_key": BIGINT,
+        "date_dim_key": BIGINT,
+        "time_dim_key": INT,
+        "total_sale_amt": PRICE,
+        "line_count": BIGINT,
+        "line_sum": AMOUNT,
+        "date_to_warehouse": TIMESTAMP,
+    },
+    not_null=("invoice_id",),
+)
+
+# The sales fact with the track's own details and an amount that can be summed.
 LINE_FACT = SALES_FACT.extended(track_id=BIGINT, album_id=BIGINT, genre_id=BIGINT, line_amt=AMOUNT)

@@ -56,46 +56,45 @@ def join_lines(lines: DataFrame, tracks: DataFrame, invoices: DataFrame, how: Jo
     largest input, are shuffled by invoice, and before that by track only if there are too many to broadcast.
     """
     hot, track_count = in_parallel(lines.sparkSession, [partial(hot_keys, lines, "invoice_id"), tracks.count])
-    with_tracks = lookup(lines, broadcast_if_small(tracks, track_count), "track_id", how)
 
-    def with_invoices(groups: Groups) -> DataFrame:
+    def join(groups: Groups) -> DataFrame:
+        thinned = groups.thinned(lines, "invoice_line_id")
+        with_tracks = lookup(thinned, broadcast_if_small(tracks, track_count), "track_id", how)
         return groups.join(groups.once_each(with_tracks, "invoice_line_id"), invoices, how)
 
-    return by_group_size("invoice_id", hot, with_invoices)
+    return by_group_size("invoice_id", hot, join)
 
 
-def lines_by_invoice(source: Extracts, *columns: ColumnOrName, tracks: DataFrame | None = None) -> DataFrame:
-    """One row per line that names an invoice and, if given, one of the tracks, ready to be grouped by invoice."""
-    lines = _invoiced_lines(source)
-    wanted = lines if tracks is None else lookup(lines, tracks, "track_id", "left_semi")
-    narrowed = wanted.select("invoice_id", "invoice_line_id", *columns)
-    return once_each(narrowed, "invoice_id", "invoice_line_id", hot_keys(lines, "invoice_id"))
+def invoiced_lines(source: Extracts) -> DataFrame:
+    """The rows of the lines that name an invoice, copies included."""
+    return source.read("invoice_lines").where(F.isnotnull("invoice_id"))
+
+
+def lines_by_invoice(source: Extracts) -> DataFrame:
+    """One row per line that names an invoice, ready to be grouped by invoice."""
+    return once_each(invoiced_lines(source), "invoice_id", "invoice_line_id")
 
 
 def sales_per_invoice(source: Extracts) -> DataFrame:
     """For each invoice id, the `line_count` of its lines whose artist is known."""
-    lines = lines_by_invoice(source, tracks=known_credits(source))
+    lines = _credit_once(invoiced_lines(source), known_credits(source), "invoice_line_id")
     return lines.groupBy("invoice_id").agg(F.count("*").alias("line_count"))
 
 
-def artist_baskets(source: Extracts) -> DataFrame:
-    """The distinct pairs of an `invoice_id` and an `artist_id` credited on one of its lines."""
-    hot = hot_keys(_invoiced_lines(source), "invoice_id")
-    return once_each(_invoice_artists(source), "invoice_id", "artist_id", hot)
+def artist_baskets(source: Extracts, invoices: DataFrame | None = None) -> DataFrame:
+    """The distinct pairs of an `invoice_id` and an `artist_id` credited on one of its lines.
 
-
-def artist_buyers(source: Extracts, invoices: DataFrame) -> DataFrame:
-    """The given invoices, repeated for the `artist_id` of each credited line and each copy of that line.
-
-    For uses that ignore repeats anyway, this saves the work of removing the copies.
+    Given one row per invoice, only the pairs of those invoices are returned, with their columns.
     """
-    return lookup(_invoice_artists(source), invoices, "invoice_id")
+    return _credit_once(invoiced_lines(source), direct_credits(source.read("albums")), "artist_id", invoices)
 
 
-def _invoiced_lines(source: Extracts) -> DataFrame:
-    return source.read("invoice_lines").where(F.isnotnull("invoice_id"))
+def _credit_once(lines: DataFrame, credits: DataFrame, member: str, invoices: DataFrame | None = None) -> DataFrame:
+    """The distinct pairs of an `invoice_id` and a `member` among the credited lines, joined to any given invoices."""
 
+    def pairs(groups: Groups) -> DataFrame:
+        credited = lookup(groups.thinned(lines, "invoice_line_id"), credits, "track_id")
+        distinct = groups.once_each(credited.select("invoice_id", member), member)
+        return distinct if invoices is None else groups.join(distinct, invoices)
 
-def _invoice_artists(source: Extracts) -> DataFrame:
-    credited = lookup(_invoiced_lines(source), direct_credits(source.read("albums")), "track_id")
-    return credited.select("invoice_id", "artist_id")
+    return by_group_size("invoice_id", hot_keys(lines, "invoice_id"), pairs)

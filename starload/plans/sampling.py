@@ -28,14 +28,15 @@ def customer_sample_extract(
     source, sample = Extracts(spark, source_dir), Extracts(spark, output_folder(spark, target_dir))
 
     def keep(table: str, rows: DataFrame) -> DataFrame:
-        rows.select(*TABLES[table].columns).distinct().write.parquet(sample.path(table))
+        rows.select(*TABLES[table].columns).write.parquet(sample.path(table))
         return sample.read(table)
 
     chosen = is_chosen("customer_id", share, seed)
-    extracts = keep("customer_extracts", source.read("customer_extracts").where(chosen))
-    their_invoices = lookup(source.read("invoices").where(chosen), sample.customers(), "customer_id", "left_semi")
+    extracts = keep("customer_extracts", source.read("customer_extracts").where(chosen).distinct())
+    chosen_invoices = source.read("invoices").where(chosen).distinct()
+    their_invoices = lookup(chosen_invoices, sample.customers(), "customer_id", "left_semi")
     invoices = keep("invoices", their_invoices).select("invoice_id", "customer_id")
-    lines = keep("invoice_lines", lookup(source.read("invoice_lines"), invoices, "invoice_id", "left_semi"))
+    lines = keep("invoice_lines", lookup(source.read("invoice_lines").distinct(), invoices, "invoice_id", "left_semi"))
 
     counted = {
         "extract_count": extracts,

@@ -4,15 +4,15 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import date_key
 from starload.functions.text import full_name
-from starload.operators.calendar import Calendar, date_dimension, time_dimension
+from starload.operators.calendar import Calendar, TimeGrain, date_dimension, time_dimension
 from starload.operators.dimensions import StoredDimension, last_load, refuse_stale_load
-from starload.operators.joins import JoinType, lookup, rows_for_keys
-from starload.operators.keys import faulty_keys, fresh_key, greatest_key
+from starload.operators.joins import JoinType, broadcast_if_small, lookup, rows_for_keys
+from starload.operators.keys import faulty_keys, fresh_key, last_appended_key
 from starload.operators.scd2 import Dimension, LoadRun
 from starload.plans.model import ARTIST_DIM, CALENDAR, CUSTOMER_DIM, DATE_DIM, SALES_FACT, TIME_DIM
 from starload.plans.sales import join_lines
@@ -46,11 +46,11 @@ class SalesFact:
         return last_load(self.table)
 
     def read(self) -> DataFrame:
-        return self.table.read(lambda name: name != _WAITING).select(*self.layout.columns)
+        return self.table.read(_holds_facts).select(*self.layout.columns)
 
     def waiting(self) -> DataFrame:
         """The ids of the lines that the latest load could not resolve."""
-        return self.table.read(lambda name: name == _WAITING).select(*LINE_IDS)
+        return self.table.partition(_WAITING).select(*LINE_IDS)
 
     def not_yet_stored(self, lines: DataFrame) -> DataFrame:
         """Those of the lines that are not facts already."""
@@ -71,28 +71,22 @@ class SalesFact:
 
     def restate(self, facts: DataFrame) -> None:
         """Replace all stored facts at once with revised ones, which bring their own keys."""
-        stored = [name for name in self.table.partitions() if name != _WAITING]
-        revised = self.table.layout.conform(facts, {"track_id": F.lit(None)})
-        self.table.replace_partitions(revised, self.table.writes()[-1].label, self._next_partition(), stored)
+        stored = [name for name in self.table.partitions() if _holds_facts(name)]
+        if stored:
+            revised = self.table.layout.conform(facts, {"track_id": F.lit(None)})
+            self.table.replace_partitions(revised, self.table.last_label(), self._next_partition(), stored)
 
     def _next_partition(self) -> str:
         return f"sales-{self.table.next_number()}"
 
     def _completed(self, sales: DataFrame, run: LoadRun) -> DataFrame:
         defaults = {
-            "sales_key": fresh_key(self._last_key()),
+            "sales_key": fresh_key(last_appended_key(self.table, "sales_key", _holds_facts)),
             "source_id": F.col("invoice_id"),
             "date_to_warehouse": run.timestamp,
         }
         return self.table.layout.conform(sales, defaults)
 
-    def _last_key(self) -> int:
-        """Keys grow from load to load, so only the newest partition with any rows is scanned."""
-        for name in sorted(self.table.partitions().keys() - {_WAITING}, reverse=True):
-            if key := greatest_key(self.table.read(name.__eq__), "sales_key"):
-                return key
-        return 0
-
 
 class Warehouse:
     """The five tables under one folder. All state is in those tables, none in this object."""
@@ -102,6 +96,7 @@ class Warehouse:
         spark: SparkSession,
         folder: str,
         calendar: Calendar = CALENDAR,
+        time_grain: TimeGrain = "minute",
         customer_dim: Dimension = CUSTOMER_DIM,
         artist_dim: Dimension = ARTIST_DIM,
         fact: Layout = SALES_FACT,
@@ -109,6 +104,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.calendar = calendar
+        self.time_grain = time_grain
         self.dates = StoredTable(spark, f"{folder}/{DATE_DIM.name}", DATE_DIM)
         self.times = StoredTable(spark, f"{folder}/{TIME_DIM.name}", TIME_DIM)
         self.customers = StoredDimension(spark, folder, customer_dim)
@@ -132,18 +128,18 @@ class Warehouse:
         in_parallel(self.spark, [*steps, self._load_dates, self._load_times])
 
     def invoice_headers(self, invoices: DataFrame) -> DataFrame:
-        """What a fact takes from each invoice row that names a customer and a day in the date dimension."""
+        """What a fact takes from its invoice, once per invoice with a customer and a day in the date dimension."""
         headers = invoices.where(F.isnotnull("customer_id")).select(
             "invoice_id",
             "customer_id",
             date_key("invoice_date").alias("date_dim_key"),
             F.col("total").alias("total_sale_amt"),
         )
-        return lookup(headers, self.days("date_dim_key"), "date_dim_key", "left_semi")
+        return lookup(headers, self.days("date_dim_key"), "date_dim_key", "left_semi").dropDuplicates(["invoice_id"])
 
     def keyed_headers(self, invoices: DataFrame) -> DataFrame:
-        """The headers whose customer is known, once per invoice and with that customer's current key."""
-        return self.customers.with_current_key(self.invoice_headers(invoices)).dropDuplicates(["invoice_id"])
+        """The headers whose customer is known, with that customer's current key."""
+        return self.customers.with_current_key(self.invoice_headers(invoices))
 
     def resolve(self, lines: DataFrame, invoices: DataFrame, credits: DataFrame, how: JoinType = "inner") -> DataFrame:
         """Give each line, once, its current customer, current artist and date keys.
@@ -155,7 +151,8 @@ class Warehouse:
 
     def days(self, *columns: str) -> DataFrame:
         """Columns of the date dimension, with its key under the name that the fact uses."""
-        return self.dates.read().withColumnRenamed("date_key", "date_dim_key").select(*columns)
+        days = self.dates.read().withColumnRenamed("date_key", "date_dim_key").select(*columns)
+        return broadcast_if_small(days, self.calendar.days)
 
     def describe(self, facts: DataFrame) -> DataFrame:
         """Follow the facts' keys to their day, artist and customer. An old fact keeps its old versions."""
@@ -181,6 +178,11 @@ class Warehouse:
             "SALES_FACT": self.sales.read(),
         }
 
+    def create_views(self) -> None:
+        """Make the five tables, as they are now, known to `spark.sql` under their names."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
+
     def verify(self) -> None:
         """Raise `IntegrityError` unless every key that is stored or pointed to is stored exactly once."""
         tables = self.tables()
@@ -194,12 +196,12 @@ class Warehouse:
 
     def _load_dates(self) -> None:
         label = f"{self.calendar.first_day}.{self.calendar.days}"
-        if [write.label for write in self.dates.writes()[-1:]] != [label]:
+        if self.dates.last_label() != label:
             self.dates.replace(date_dimension(self.spark, self.calendar), label)
 
     def _load_times(self) -> None:
-        if not self.times.writes():
-            self.times.replace(time_dimension(self.spark))
+        if self.times.last_label() != self.time_grain:
+            self.times.replace(time_dimension(self.spark, self.time_grain), self.time_grain)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -210,5 +212,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts).orderBy("table_name")
 
 
-def _start(name: str):
+def _holds_facts(partition: str) -> bool:
+    return partition != _WAITING
+
+
+def _start(name: str) -> Column:
     return F.col("eff_start_date").alias(name)

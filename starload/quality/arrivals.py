@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import day_of
+from starload.functions.dates import day_of, neighbouring_day
 from starload.operators.joins import lookup
 from starload.plans.sales import lines_by_invoice
 from starload.sources.extracts import Extracts
@@ -16,8 +16,7 @@ def extract_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     source = Extracts(spark, source_dir)
     load = F.col("extract_date")
-    loads = F.lit(source.load_dates("invoices")).cast("array<date>")
-    previous_load = F.get(loads, F.array_position(loads, load).cast("int") - 2)
+    previous_load = neighbouring_day(load, source.load_dates("invoices"), -1)
 
     invoices = (
         source.read("invoices")
@@ -25,7 +24,7 @@ def extract_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     customers = source.read("customer_extracts").groupBy("customer_id").agg(F.min(load).alias("known_since"))
-    lines = lines_by_invoice(source, load.alias("line_load")).groupBy("invoice_id", "line_load").count()
+    lines = lines_by_invoice(source).groupBy("invoice_id", load.alias("line_load")).count()
 
     pending = F.isnotnull("customer_id") & (F.isnull("known_since") | (F.col("known_since") > load))
     invoice_counts = (

@@ -47,7 +47,7 @@ def invoice_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
     """Find invoices whose total disagrees with their lines, invoices without lines, and the reverse."""
     source = Extracts(spark, source_dir)
     line_sums = (
-        lines_by_invoice(source, "unit_price", "quantity")
+        lines_by_invoice(source)
         .groupBy("invoice_id")
         .agg(
             F.count("*").alias("lines"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.money import cents, from_cents
-from starload.plans.sales import artist_buyers, dated_invoices, purchases
+from starload.plans.sales import artist_baskets, dated_invoices, purchases
 from starload.sources.extracts import Extracts
 from starload.sources.folders import output_folder
 from starload.sources.stored import publish
@@ -27,7 +27,7 @@ def approx_buyers_rollup(spark: SparkSession, source_dir: str, target_dir: str |
     A sketch is stored per artist and year; the overall figures come from merging those alone.
     """
     source = Extracts(spark, source_dir)
-    sales = artist_buyers(source, purchases(source, F.year("invoice_date").alias("year_num")))
+    sales = artist_baskets(source, purchases(source, F.year("invoice_date").alias("year_num")))
     sketches = sales.groupBy("artist_id", "year_num").agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
     yearly = publish(sketches, output_folder(spark, target_dir), "artist_buyer_sketches")
     overall = yearly.groupBy("artist_id").agg(F.hll_union_agg("buyers").alias("buyers"))

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
-# No result depends on these settings. The adaptive ones let Spark split a join's hot keys; the
-# factor is low because Spark compares compressed sizes, and a hot key compresses very well.
+# No result depends on these settings.
 DEFAULT_SETTINGS = {
+    # Split a join's hot keys. The factor is low because Spark compares compressed sizes, and a hot key compresses well.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Load after load runs the same plans, so keep their generated code, compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

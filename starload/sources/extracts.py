@@ -52,14 +52,10 @@ class Extracts:
         # The file source takes a single file only if it is named by a pattern; braces make one.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
-    def load_dates(self, *tables: str) -> list[date]:
-        """The days on which any of the tables was extracted, oldest first: one value per load."""
+    def load_dates(self, *tables: str, after: date | None = None) -> list[date]:
+        """The days on which any of the tables was extracted, oldest first; only those `after` a day, if given."""
         days = reduce(DataFrame.union, [self.read(table).select("extract_date") for table in tables])
-        return sorted(row.extract_date for row in days.distinct().collect())
-
-    def last_extract(self, table: str) -> DataFrame:
-        """The rows of the table's most recent extract."""
-        return last_extract(self.read(table))
+        return load_dates(days if after is None else days.where(F.col("extract_date") > after))
 
     def invoices(self, *columns: ColumnOrName, where: Column | None = None) -> DataFrame:
         """One row per invoice that meets the condition: its id and the given columns."""
@@ -90,6 +86,11 @@ def latest_rows(extracts: DataFrame, key: str, *columns: str) -> DataFrame:
     return extracts.groupBy(key).agg(latest).select(key, "latest.*")
 
 
+def load_dates(extracts: DataFrame) -> list[date]:
+    """The extract dates, oldest first: one value per load, however many rows there are."""
+    return sorted(day for (day,) in extracts.select("extract_date").distinct().collect())
+
+
 def last_load_date(extracts: DataFrame) -> date | None:
     """The greatest extract date; None if there are no rows."""
     return extracts.agg(F.max("extract_date")).first()[0]

@@ -70,6 +70,11 @@ class StoredTable:
         """Whether a write with this label has finished."""
         return any(write.label == label for write in self.writes())
 
+    def last_label(self) -> str | None:
+        """The label of the latest finished write, if there is one."""
+        writes = self.writes()
+        return writes[-1].label if writes else None
+
     def next_number(self) -> str:
         """The next write's number, padded so that names made from it sort in time order."""
         return _number_after(self.writes())
@@ -91,6 +96,10 @@ class StoredTable:
             return self.spark.createDataFrame([], self.layout.schema).limit(0)
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
+    def partition(self, *names: str) -> DataFrame:
+        """Scan the partitions with these names."""
+        return self.read(lambda name: name in names)
+
     def replace(self, rows: DataFrame, label: str = _WHOLE) -> None:
         """Make the rows the table's whole contents."""
         self.replace_partitions(rows, label, _WHOLE, emptied=self.partitions())

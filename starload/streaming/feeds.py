@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.operators.joins import earlier_partners, rows_for_keys
-from starload.operators.keys import fresh_key, greatest_key
+from starload.operators.keys import fresh_key, last_appended_key
 from starload.sources.folders import scratch_space
 from starload.sources.layouts import BIGINT, Layout
 from starload.sources.stored import StoredTable
@@ -62,27 +62,24 @@ class ArrivalLog:
                 logged = rows_for_keys(self.table.read(), batch, self.layout.key, allow_others=True)
                 unseen = unseen.join(logged, self.identity, "left_anti")
             if self.numbered:
-                unseen = unseen.withColumn(self.numbered, fresh_key(greatest_key(self.table.read(), self.numbered)))
+                unseen = unseen.withColumn(self.numbered, fresh_key(last_appended_key(self.table, self.numbered)))
             self.table.append(unseen, label)
-        return self._arrived(label)
+        return self.table.partition(label)
 
     def with_history(self, label: str) -> DataFrame:
         """A batch's new rows, and all earlier rows of the same keys."""
-        arrived = self._arrived(label)
+        arrived = self.table.partition(label)
         if self._is_first(label):
             return arrived
         return arrived.unionByName(rows_for_keys(self._earlier(label), arrived, self.layout.key))
 
     def partners(self, rows: DataFrame, label: str) -> DataFrame:
         """A batch's new rows, and enough earlier ones to cover every logged key that the given rows name."""
-        arrived = self._arrived(label)
+        arrived = self.table.partition(label)
         if self._is_first(label):
             return arrived
         return arrived.unionByName(earlier_partners(rows, arrived, self._earlier(label), self.layout.key))
 
-    def _arrived(self, label: str) -> DataFrame:
-        return self.table.read(lambda name: name == label)
-
     def _earlier(self, label: str) -> DataFrame:
         return self.table.read(lambda name: name != label)
 

@@ -21,6 +21,13 @@ def test_options_are_typed_like_the_jobs_parameters():
     assert (options.source_dir, options.load_dates) == ("in", [date(2024, 1, 1), date(2024, 2, 1)])
 
 
+def test_an_option_with_choices_takes_no_other_value():
+    command = ["warehouse_full_load", "--source-dir", "in", "--time-grain"]
+    assert cli.build_parser().parse_args([*command, "second"]).time_grain == "second"
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([*command, "hour"])
+
+
 def test_a_connection_comes_from_a_file(tmp_path):
     # The credentials are made up for the test.
     secret = tmp_path / "connection.json"

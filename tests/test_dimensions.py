@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -67,6 +67,18 @@ def test_merged_and_derived_history_follow_the_rules(spark, tmp_path_factory, de
     assert all(earlier < later for earlier, later in pairwise([0, *keys]))
 
 
+@pytest.mark.parametrize("detection", [Detection.HASH, Detection.NULL_SAFE])
+def test_derived_history_closes_absent_members_as_merging_does(spark, tmp_path, detection):
+    dimension = replace(ARTIST_DIM, detection=detection, closes_absent=True)
+    every_history = enumerate(product(["absent", None, "", "x"], repeat=len(DAYS)))
+    rows = [(artist, *seen) for artist, names in every_history for seen in zip(names, DAYS, strict=True)]
+    extracts = spark.createDataFrame([row for row in rows if "absent" not in row] * 2, TABLES["artist_extracts"].schema)
+    stored = StoredDimension(spark, str(tmp_path), dimension)
+    stored.merge_extracts(extracts, DAYS)
+    columns = [*PERIOD, "end_reason", "is_current"]
+    assert rows_of(dimension_history(extracts, dimension), *columns) == rows_of(stored.read(), *columns)
+
+
 def test_a_load_keeps_stored_keys_audit_columns_and_files(artists, snapshot, tmp_path):
     artists.merge(snapshot((1, "x"), (2, "x")), LoadRun(DAYS[0], "FIRST", datetime(2024, 1, 1, 6, 30)))
     artists.merge(snapshot((1, "y")), LoadRun(DAYS[1], "SECOND"))

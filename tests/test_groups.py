@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators import joins
-from starload.operators.groups import by_group_size, hot_keys, once_each
+from starload.operators.groups import by_group_size, hot_keys
 from starload.operators.joins import earlier_partners, lookup, rows_for_keys
 from starload.plans.sales import join_lines
 from tests.support import rows_of
@@ -34,7 +34,7 @@ def test_the_choice_of_hot_keys_changes_no_row(spark, hot, how):
     table = spark.createDataFrame([(1, "a"), (2, "b"), (4, "c"), (None, "d")], "key long, name string")
     names = {1: "a", 2: "b"}
 
-    assert rows_of(once_each(rows, "key", "member", hot)) == members
+    assert rows_of(by_group_size("key", hot, lambda groups: groups.once_each(rows, "member"))) == members
     joined = by_group_size("key", hot, lambda groups: groups.join(groups.once_each(rows, "member"), table, how))
     expected = [(key, member, names.get(key)) for key, member in members if how == "left" or key in names]
     assert rows_of(joined) == expected

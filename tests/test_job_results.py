@@ -1,6 +1,9 @@
 """Every job against its statement in SQL: on the sample store, an awkward one, and an empty one."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from starload.jobs import JOBS
 from starload.specifications import fixed_columns_sql
@@ -8,14 +11,46 @@ from tests.support import assert_as_stated
 
 STATED = [name for name, job in JOBS.items() if fixed_columns_sql(job)]
 
+# Joins without a key, Python functions, and windows over a whole table.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Everything that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
 
-@pytest.mark.parametrize("store", ["small_store", "awkward_store", "empty_store"])
+
+@pytest.mark.parametrize("store", ["awkward_store", "empty_store"])
 @pytest.mark.parametrize("name", STATED)
 def test_result_is_as_stated(spark, request, name, store):
     folder = request.getfixturevalue(store)
     assert_as_stated(JOBS[name], JOBS[name](spark, folder), folder)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_sample_result_is_as_stated_and_every_plan_scales(spark, small_store, written, capsys, name):
+    result = JOBS[name](spark, small_store)
+    for frame in [*written, result]:
+        frame.explain()
+    assert not UNSCALABLE.search(capsys.readouterr().out)
+    if name in STATED:
+        assert_as_stated(JOBS[name], result, small_store)
+
+
+@pytest.mark.parametrize("query", ["SELECT rank() OVER (ORDER BY id) FROM range(9)", "FROM range(9), range(9)"])
+def test_unscalable_plans_are_recognized(spark, capsys, query):
+    spark.sql(query).explain()
+    assert UNSCALABLE.search(capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATED))
 def test_other_jobs_find_nothing_in_an_empty_store(spark, empty_store, name):
     assert JOBS[name](spark, empty_store).collect() == []
