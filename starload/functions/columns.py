@@ -1,5 +1,6 @@
 """Small helpers for writing column expressions."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
@@ -36,6 +37,19 @@ def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     return ~F.equal_null(left, right)
 
 
+def computed_once(**columns: Column) -> Column:
+    """A generator of the named columns, for costly expressions that later steps use more than once.
+
+    Spark pushes a filter through a projection by copying the projected expressions, but not through a generator.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
+def nested_literal(value: object, kind: str) -> Column:
+    """A constant of a nested type, written as lists and dictionaries."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def bit_at(position: Column) -> Column:
     """The 64-bit number in which only the bit at a position from 0 to 63 is set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

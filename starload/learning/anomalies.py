@@ -13,6 +13,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.columns import computed_once
 from starload.operators.joins import lookup
 from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize, output_folder
@@ -51,7 +52,7 @@ def learn_profiles(traits: DataFrame) -> DataFrame:
     """Each customer's number of invoices, the moments of their magnitudes, and their invoices per day part."""
     moments = [
         F.struct(
-            F.count(name).alias("count"), F.sum(name).alias("sum"), F.sum(_squared(F.col(name))).alias("squares")
+            F.count(name).alias("count"), F.sum(name).alias("sum"), F.sum(F.col(name) ** 2).alias("squares")
         ).alias(f"{name}_moments")
         for name in _MAGNITUDES
     ]
@@ -71,7 +72,7 @@ def learn_places(traits: DataFrame, customer_extracts: DataFrame) -> DataFrame:
 def measure_surprise(traits: DataFrame, profiles: DataFrame, places: DataFrame) -> DataFrame:
     """Each invoice with the surprise of its amount, quantity, timing and place; 0 where that is unknown."""
     store = traits.agg(
-        *[F.array(F.avg(name), F.avg(_squared(F.col(name)))).alias(name) for name in _MAGNITUDES],
+        *[F.array(F.avg(name), F.avg(F.col(name) ** 2)).alias(name) for name in _MAGNITUDES],
         F.array(*[F.count_if(F.col("day_part") == part) + 1 for part in _DAY_PARTS]).alias("day_parts"),
     ).first()
     part = F.col("day_part")
@@ -83,8 +84,8 @@ def measure_surprise(traits: DataFrame, profiles: DataFrame, places: DataFrame)
         "place": -F.log(place_chance),
     }
     compared = lookup(lookup(traits, profiles, "customer_id"), places, ["customer_id", "place"], "left")
-    named = [F.abs(F.zeroifnull(surprise)).alias(f"{name}_surprise") for name, surprise in surprises.items()]
-    return compared.select("invoice_id", "customer_id", "invoice_date", "total", *named)
+    named = {f"{name}_surprise": F.abs(F.zeroifnull(surprise)) for name, surprise in surprises.items()}
+    return compared.select("invoice_id", "customer_id", "invoice_date", "total", computed_once(**named))
 
 
 def _chance(alike: Column, prior_chance: Column | float) -> Column:
@@ -97,12 +98,8 @@ def _magnitude_surprise(name: str, store_mean: float | None, store_square: float
     value, moments = F.col(name), F.col(f"{name}_moments")
     others = moments["count"] - 1 + PRIOR_INVOICES
     mean = (moments["sum"] - value + PRIOR_INVOICES * F.lit(store_mean)) / others
-    square = (moments["squares"] - _squared(value) + PRIOR_INVOICES * F.lit(store_square)) / others
-    return F.when(value > mean, _squared(value - mean) / F.greatest(square - _squared(mean), F.lit(MIN_VARIANCE)) / 2)
-
-
-def _squared(value: Column) -> Column:
-    return value * value
+    square = (moments["squares"] - value**2 + PRIOR_INVOICES * F.lit(store_square)) / others
+    return F.when(value > mean, (value - mean) ** 2 / F.greatest(square - mean**2, F.lit(MIN_VARIANCE)) / 2)
 
 
 def unusual_invoices(

@@ -6,9 +6,10 @@ model it never has to set every customer against every artist.
 """
 
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import moment
@@ -24,9 +25,13 @@ from starload.sources.stored import publish
 # What it takes for a pair of artists to be a rule. Confidence is measured as if the first artist
 # had been on some more invoices alone, which holds back rules of rarely sold artists.
 MIN_RULE_BASKETS = 3
-MIN_CONFIDENCE = 0.01
+MIN_CONFIDENCE = 0.02
 PRIOR_BASKETS = 10
 
+# Scores are added up as whole points, whose sum is the same in any order, so the lists are repeatable.
+_POINTS_PER_UNIT = 10**9
+_ALREADY_OWNED = -(2**62)
+
 _RANKS_PER_ARRAY = 4096
 
 
@@ -44,8 +49,7 @@ def learn_rules(baskets: DataFrame) -> DataFrame:
     directed = pairs.select(F.explode(F.array("items", F.reverse("items"))).alias("rule"), "basket_count")
     rules = directed.select(F.col("rule")[0].alias("bought"), F.col("rule")[1].alias("artist_id"), "basket_count")
     bought = singles.select(F.col("items")[0].alias("bought"), F.col("basket_count").alias("bought_count"))
-    # A decimal adds up the same in any order, which keeps the lists repeatable.
-    confidence = (F.col("basket_count") / (F.col("bought_count") + PRIOR_BASKETS)).cast("decimal(7,6)")
+    confidence = F.col("basket_count") / (F.col("bought_count") + PRIOR_BASKETS)
     measured = lookup(rules, bought, "bought").select("bought", "artist_id", confidence.alias("confidence"))
     return measured.where(F.col("confidence") >= MIN_CONFIDENCE)
 
@@ -58,24 +62,28 @@ def learn_popularity(owned: DataFrame) -> DataFrame:
 
 def recommend(model: ArtistModel, owned: DataFrame, list_size: int) -> DataFrame:
     """Each customer's best artists among those they don't own, from distinct (customer_id, artist_id) rows."""
-    rules = lookup(model.rules, model.popularity.drop("buyers"), "artist_id")
+    rules = model.rules.select("bought", "artist_id", _points(F.col("confidence")))
     bought = owned.withColumnRenamed("artist_id", "bought")
-    by_rule = lookup(bought, broadcast_if_small(rules, model.rules.count()), "bought").drop("bought")
-    evidence = by_rule.unionByName(_popular_enough(model, owned, list_size), allowMissingColumns=True)
+    evidence = [
+        lookup(bought, broadcast_if_small(rules, rules.count()), "bought"),
+        _popular_enough(model, owned, list_size).select("*", _points(MIN_CONFIDENCE / (1 + F.col("popularity_rank")))),
+        owned.withColumn("points", F.lit(_ALREADY_OWNED)),
+    ]
     candidates = (
-        evidence.unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+        reduce(DataFrame.union, [rows.select("customer_id", "artist_id", "points") for rows in evidence])
         .groupBy("customer_id", "artist_id")
-        .agg(
-            (F.zeroifnull(F.sum("confidence")) + MIN_CONFIDENCE / (1 + F.min("popularity_rank"))).alias("score"),
-            F.count("owned").alias("owned"),
-        )
-        .where(F.col("owned") == 0)
+        .agg((F.sum("points") / _POINTS_PER_UNIT).alias("score"))
+        .where(F.col("score") > 0)
     )
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "artist_id"))
     listed = candidates.withColumn("list_position", position).where(F.col("list_position") <= list_size)
     return listed.select("customer_id", "list_position", "artist_id", "score")
 
 
+def _points(score: Column) -> Column:
+    return F.ceil(score * _POINTS_PER_UNIT).alias("points")
+
+
 def _popular_enough(model: ArtistModel, owned: DataFrame, list_size: int) -> DataFrame:
     """For a customer with n artists, the n + `list_size` most popular: no other can get in without a rule."""
     depths = owned.groupBy("customer_id").agg((F.count("*") + list_size).alias("depth"))

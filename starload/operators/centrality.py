@@ -12,7 +12,7 @@ from starload.operators.joins import broadcast_if_small, lookup
 from starload.operators.keys import fresh_key
 from starload.operators.pairs import giant_bit, giant_groups, large_groups, tiled_pairs
 from starload.session import in_parallel, small_table
-from starload.sources.folders import materialize, materialize_sorted
+from starload.sources.folders import materialize
 
 # Items fall into at most 2**8 classes by the giant baskets that hold them.
 _MAX_GIANTS = 8
@@ -67,12 +67,10 @@ def _store_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     from_hubs = in_giants.withColumns({"sender": F.explode("hubs"), "weight": F.lit(1)})
     own_part = in_giants.withColumns({"sender": F.col("node"), "weight": -F.size("hubs")})
     inflows = over_links.drop("neighbour").unionByName(from_hubs).unionByName(own_part)
-    edges = (
-        inflows.withColumn("receiver", F.explode("receivers"))
-        .groupBy("receiver", F.col("sender").alias("node"))
-        .agg(F.sum(F.col("weight") / F.col("strength")).alias("share"))
-    )
-    return materialize_sorted(edges, "receiver", "node")
+    shares = inflows.select(F.explode("receivers"), "sender", F.col("weight") / F.col("strength"))
+    # With a receiver's edges stored together, each step adds them up before it shuffles.
+    by_receiver = shares.toDF("receiver", "node", "share").repartitionByRange("receiver", "node")
+    return materialize(by_receiver.groupBy("receiver", "node").agg(F.sum("share").alias("share")))
 
 
 def _both_directions(pairs: DataFrame) -> DataFrame:

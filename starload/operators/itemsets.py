@@ -42,8 +42,7 @@ def frequent_itemsets(memberships: DataFrame, min_baskets: int, max_size: int) -
     for size in range(2, max_size + 1):
         prefix = [f"item_{position}" for position in range(1, size)]
         candidates = _grow(occurrences, prefix, large)
-        if 2 < size < max_size:
-            # These are read twice. Unlike the pairs, they are few enough that storing beats forming them again.
+        if size < max_size:
             candidates = materialize(candidates)
         counted = candidates.groupBy(*prefix, "member").agg(basket_count)
         frequent = materialize(counted.where(F.col("basket_count") >= min_baskets))

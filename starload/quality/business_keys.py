@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.columns import ColumnOrName, first_match
+from starload.functions.columns import first_match
 from starload.operators.joins import lookup
 from starload.sources.extracts import Extracts
 from starload.sources.layouts import STAGED_LAYOUTS
-from starload.sources.records import VALID, judge_records, typed_values
+from starload.sources.records import VALID, judge_records, normalized_fields, with_fields
 from starload.sources.staging import RECORD_ORIGIN, RecordStage
 from starload.sources.stored import publish
 
@@ -22,8 +22,7 @@ def key_problems(records: DataFrame) -> DataFrame:
     Records are the same variant if their `record_values` are. The `problem` is 'null_key',
     else 'conflict' for several variants, else 'repeat'.
     """
-    # Grouping by a digest keeps the records' text out of the shuffle.
-    variants = records.groupBy(*_KEY, F.unhex(F.sha2("record_values", 256))).agg(
+    variants = records.groupBy(*_KEY, "record_values").agg(
         F.count("*").alias("records"), F.min("record_id").alias("record_id")
     )
     keys = variants.groupBy(*_KEY).agg(
@@ -45,11 +44,8 @@ def key_problems(records: DataFrame) -> DataFrame:
 def landed_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the null, repeated and conflicting ids among valid landed records, compared as typed values."""
     valid = judge_records(Extracts(spark, source_dir).read("landed_records")).where(F.col("verdict") == VALID)
-    values = [
-        F.when(F.col("source_table") == layout.name, _as_json(*typed_values(layout))) for layout in STAGED_LAYOUTS
-    ]
-    business_id = F.get("fields", 0).try_cast("bigint")
-    return key_problems(valid.withColumns({"business_id": business_id, "record_values": F.coalesce(*values)}))
+    compared = {"business_id": F.get("fields", 0).try_cast("bigint"), "record_values": normalized_fields()}
+    return key_problems(with_fields(valid).withColumns(compared))
 
 
 def quarantine_bad_keys(stage: RecordStage, folder: str) -> dict[str, DataFrame]:
@@ -60,7 +56,7 @@ def quarantine_bad_keys(stage: RecordStage, folder: str) -> dict[str, DataFrame]
             stage.staged(layout).select(
                 *RECORD_ORIGIN,
                 F.col(layout.key).alias("business_id"),
-                _as_json(*layout.columns).alias("record_values"),
+                F.array(*[F.col(name).cast("string") for name in layout.columns]).alias("record_values"),
             )
             for layout in STAGED_LAYOUTS
         ],
@@ -72,7 +68,3 @@ def quarantine_bad_keys(stage: RecordStage, folder: str) -> dict[str, DataFrame]
     return {
         layout.name: stage.staged(layout).join(quarantined, "record_id", "left_anti") for layout in STAGED_LAYOUTS
     }
-
-
-def _as_json(*columns: ColumnOrName) -> Column:
-    return F.to_json(F.struct(*columns))

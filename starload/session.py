@@ -1,6 +1,5 @@
 """Starting a Spark session, and running independent steps side by side in it."""
 
-import json
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -10,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.columns import nested_literal
+
 Result = TypeVar("Result")
 
 # No result depends on these settings.
@@ -43,8 +44,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few literal rows as a DataFrame. Unlike `createDataFrame`, reading it starts no Python workers."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
-    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(nested_literal(list(rows), f"array<struct<{schema}>>")))
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

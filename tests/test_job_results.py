@@ -1,6 +1,8 @@
 """Every job against its statement in SQL: on the sample store, an awkward one, and an empty one."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -9,48 +11,61 @@ from starload.jobs import JOBS
 from starload.specifications import fixed_columns_sql
 from tests.support import assert_as_stated
 
-STATED = [name for name, job in JOBS.items() if fixed_columns_sql(job)]
+STORES = ("small_store", "awkward_store", "empty_store")
 
 # Joins without a key, Python functions, and windows over a whole table.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
 
 
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """Everything that is written as Parquet during the test."""
-    frames, write = [], DataFrameWriter.parquet
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def plans() -> Iterator[list[str]]:
+    """The plans of everything that the jobs write or return."""
+    seen, write = [], DataFrameWriter.parquet
 
     def record(writer: DataFrameWriter, path: str) -> None:
-        frames.append(writer._df)
+        seen.append(plan_of(writer._df))
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return frames
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield seen
+
 
+@pytest.fixture(scope="module")
+def checks(spark, request, plans) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run a few at a time: on stores this small, one job leaves most cores idle."""
+    folders = {store: request.getfixturevalue(store) for store in STORES}
 
-@pytest.mark.parametrize("store", ["awkward_store", "empty_store"])
-@pytest.mark.parametrize("name", STATED)
-def test_result_is_as_stated(spark, request, name, store):
-    folder = request.getfixturevalue(store)
-    assert_as_stated(JOBS[name], JOBS[name](spark, folder), folder)
+    def check(name: str, store: str) -> None:
+        job = JOBS[name]
+        result = job(spark, folders[store])
+        plans.append(plan_of(result))
+        if fixed_columns_sql(job):
+            assert_as_stated(job, result, folders[store])
+        elif store == "empty_store":
+            assert result.collect() == []
 
+    cases = [item.callspec.params for item in request.session.items if item.function is test_result_is_as_stated]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["store"]): pool.submit(check, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("store", STORES)
 @pytest.mark.parametrize("name", JOBS)
-def test_sample_result_is_as_stated_and_every_plan_scales(spark, small_store, written, capsys, name):
-    result = JOBS[name](spark, small_store)
-    for frame in [*written, result]:
-        frame.explain()
-    assert not UNSCALABLE.search(capsys.readouterr().out)
-    if name in STATED:
-        assert_as_stated(JOBS[name], result, small_store)
+def test_result_is_as_stated(checks, name, store):
+    checks[name, store].result()
 
 
-@pytest.mark.parametrize("query", ["SELECT rank() OVER (ORDER BY id) FROM range(9)", "FROM range(9), range(9)"])
-def test_unscalable_plans_are_recognized(spark, capsys, query):
-    spark.sql(query).explain()
-    assert UNSCALABLE.search(capsys.readouterr().out)
+def test_every_plan_scales(checks, plans):
+    wait(checks.values())
+    assert [plan for plan in plans if UNSCALABLE.search(plan)] == []
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATED))
-def test_other_jobs_find_nothing_in_an_empty_store(spark, empty_store, name):
-    assert JOBS[name](spark, empty_store).collect() == []
+@pytest.mark.parametrize("query", ["SELECT rank() OVER (ORDER BY id) FROM range(9)", "FROM range(9), range(9)"])
+def test_unscalable_plans_are_recognized(spark, query):
+    assert UNSCALABLE.search(plan_of(spark.sql(query)))
