@@ -9,8 +9,11 @@ from types import NoneType
 from typing import Literal, get_args, get_origin
 
 from starload.jobs import JOBS, OPERATIONS
+from starload.operators.dimensions import StaleLoadError
+from starload.plans.warehouse import IntegrityError
 from starload.session import get_session
 from starload.sources.database import Connection
+from starload.sources.layouts import LayoutError
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Connection: Connection.from_file}
 
@@ -21,7 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starload").setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
-    result = job(get_session(), **options)
+    try:
+        result = job(get_session(), **options)
+    except (FileNotFoundError, IntegrityError, LayoutError, StaleLoadError) as refusal:
+        raise SystemExit(f"starload: {refusal}") from refusal
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -28,6 +28,15 @@ class Calendar:
     def spanning(cls, first_day: date, last_day: date) -> "Calendar":
         return cls(first_day, (last_day - first_day).days + 1)
 
+    @classmethod
+    def from_label(cls, label: str) -> "Calendar":
+        first_day, days = label.split(".")
+        return cls(date.fromisoformat(first_day), int(days))
+
+    @property
+    def label(self) -> str:
+        return f"{self.first_day}.{self.days}"
+
     @property
     def last_day(self) -> date:
         return self.first_day + timedelta(days=self.days - 1)

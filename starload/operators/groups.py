@@ -7,7 +7,7 @@ groups count as hot decides only how evenly the work is shared; every row is pro
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.columns import ColumnOrName, differs
 from starload.operators.joins import JoinType
-from starload.operators.ordered import Measure, with_running
+from starload.operators.ordered import Measures, with_running
 from starload.session import shuffle_partitions
 
 logger = logging.getLogger(__name__)
@@ -58,27 +58,25 @@ class Groups(ABC):
         """Join rows of these groups to a table that has at most one row per key."""
 
     @abstractmethod
-    def with_running(
-        self, rows: DataFrame, measures: Mapping[str, Measure], order_by: Sequence[ColumnOrName]
-    ) -> DataFrame:
+    def with_running(self, rows: DataFrame, measures: Measures, order_by: Sequence[ColumnOrName]) -> DataFrame:
         """Add a column for each measure to rows of these groups, which the order must tell apart."""
 
 
 class OrdinaryGroups(Groups):
     """Groups that fit a task many times over. All steps share one partitioning by the key."""
 
-    def thinned(self, rows, member):
+    def thinned(self, rows: DataFrame, member: str) -> DataFrame:
         return rows.where(self.chosen)
 
-    def once_each(self, rows, *order_by):
+    def once_each(self, rows: DataFrame, *order_by: str) -> DataFrame:
         previous_id = F.lag(order_by[-1]).over(Window.partitionBy(self.key).orderBy(*order_by))
         marked = rows.where(self.chosen).withColumn("_is_first", differs(previous_id, order_by[-1]))
         return marked.where("_is_first").drop("_is_first")
 
-    def join(self, rows, table, how="inner"):
+    def join(self, rows: DataFrame, table: DataFrame, how: JoinType = "inner") -> DataFrame:
         return rows.join(table.hint("merge"), self.key, how)
 
-    def with_running(self, rows, measures, order_by):
+    def with_running(self, rows: DataFrame, measures: Measures, order_by: Sequence[ColumnOrName]) -> DataFrame:
         window = Window.partitionBy(self.key).orderBy(*order_by)
         return rows.withColumns({name: each.merge(F.lit(None), each.over(window)) for name, each in measures.items()})
 
@@ -86,17 +84,17 @@ class OrdinaryGroups(Groups):
 class HotGroups(Groups):
     """The few groups that would swamp a task. No step partitions them by the key alone."""
 
-    def thinned(self, rows, member):
+    def thinned(self, rows: DataFrame, member: str) -> DataFrame:
         return self.once_each(rows, member)
 
-    def once_each(self, rows, *order_by):
+    def once_each(self, rows: DataFrame, *order_by: str) -> DataFrame:
         return rows.where(self.chosen).dropDuplicates([self.key, order_by[-1]])
 
-    def join(self, rows, table, how="inner"):
+    def join(self, rows: DataFrame, table: DataFrame, how: JoinType = "inner") -> DataFrame:
         one_row_per_hot_key = table.where(self.chosen & F.isnotnull(self.key))
         return rows.join(F.broadcast(one_row_per_hot_key), self.key, how)
 
-    def with_running(self, rows, measures, order_by):
+    def with_running(self, rows: DataFrame, measures: Measures, order_by: Sequence[ColumnOrName]) -> DataFrame:
         return with_running(rows, measures, order_by, [self.key])
 
 
@@ -105,7 +103,7 @@ def by_group_size(key: str, hot: Sequence, compute: Callable[[Groups], DataFrame
     if not hot:
         return compute(OrdinaryGroups(key, F.lit(True)))
     is_hot = F.col(key).isin([value for value in hot if value is not None])
-    is_hot = F.isnull(key) | is_hot if None in hot else F.isnotnull(key) & is_hot
+    is_hot = (F.isnull(key) | is_hot) if None in hot else (F.isnotnull(key) & is_hot)
     return compute(OrdinaryGroups(key, ~is_hot)).unionByName(compute(HotGroups(key, is_hot)))
 
 

@@ -31,6 +31,9 @@ class Measure:
         return self.aggregate(self.value if value is None else value).over(frame)
 
 
+Measures = Mapping[str, Measure]
+
+
 def sum_before(value: ColumnOrName) -> Measure:
     """The sum over the group's earlier rows; 0 for its first."""
     return Measure(as_column(value), F.sum, lambda carried, own: F.zeroifnull(carried) + F.zeroifnull(own))
@@ -52,7 +55,7 @@ def group_sum(value: ColumnOrName) -> Measure:
 
 
 def with_running(
-    rows: DataFrame, measures: Mapping[str, Measure], order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
+    rows: DataFrame, measures: Measures, order_by: Sequence[ColumnOrName], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add a column for each measure, spreading every large group over many tasks.
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.columns import differs
-from starload.operators.joins import rows_for_keys
 from starload.sources.stored import StoredTable
 
 
@@ -49,15 +48,14 @@ def add_to_summary(
     table.replace_partitions(merged, label, partition.cast("string"))
 
 
-def revise_members(
+def revise_rows(
     table: StoredTable,
-    batch: DataFrame,
-    key: str,
+    affected: Callable[[DataFrame], DataFrame],
     revise: Callable[[DataFrame], DataFrame],
     label: str,
     partition: Column,
 ) -> None:
-    """Replace the stored rows of the batch's keys by `revise(those rows)`, exactly once.
+    """Replace the stored rows that `affected` picks by what `revise` makes of them, exactly once.
 
     Only partitions in which some row differs are rewritten. No two stored rows are equal, and
     `partition` must have a bounded number of values, such as the months.
@@ -69,7 +67,7 @@ def revise_members(
         table.replace_partitions(few_files(revise(table.read()), name), label, name)
         return
     columns = list(table.layout.columns)
-    old = rows_for_keys(table.read(), batch, key).select(*columns)
+    old = affected(table.read()).select(*columns)
     signed = revise(old).select(*columns, F.lit(1).alias("sign")).union(old.withColumn("sign", F.lit(-1)))
     with cached(signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign != 0")) as changes:
         touched = _touched_partitions(table, changes, partition)

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import date_key, day_of, minute_of_day, month_start
+from starload.functions.dates import date_key, day_of, minute_of_day, month_start, second_of_day
 from starload.functions.money import AMOUNT, amount_or_zero, cents, from_cents, line_amount, sum_amounts
 from starload.operators.allocation import allocate_units
 from starload.operators.dimensions import StoredDimension, last_load
@@ -157,12 +157,13 @@ def invoice_fact(spark: SparkSession, source_dir: str, target_dir: str | None =
     warehouse = Warehouse(spark, output_folder(spark, target_dir))
     warehouse.run_dimension_steps(partial(catch_up, warehouse.customers, source, "customer_extracts"))
 
-    invoices = purchases(source, "invoice_date", F.col("total").alias("total_sale_amt"))
+    invoices = purchases(source, "invoice_date", F.col("total").alias("total_sale_amt"), calendar=warehouse.calendar)
     sums = lines_by_invoice(source).groupBy("invoice_id").agg(F.count("*"), F.sum(line_amount()))
     summed = invoices.join(sums.toDF("invoice_id", "lines", "amount"), "invoice_id", "left")
+    time_key = minute_of_day if warehouse.time_grain == "minute" else second_of_day
     derived = {
         "date_dim_key": date_key("invoice_date"),
-        "time_dim_key": minute_of_day("invoice_date"),
+        "time_dim_key": time_key("invoice_date"),
         "line_count": F.zeroifnull("lines"),
         "line_sum": amount_or_zero("amount"),
         "date_to_warehouse": SINGLE_RUN.timestamp,

@@ -11,6 +11,8 @@ from starload.plans.warehouse import IntegrityError, Warehouse, row_counts
 from starload.quality.drift import damaged_members
 from starload.session import small_table
 from starload.sources.extracts import Extracts
+from starload.sources.landing import deliveries
+from starload.sources.stored import unused_folders_under
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
@@ -59,9 +61,7 @@ def warehouse_drop_repeated_facts(spark: SparkSession, warehouse_dir: str) -> Da
 
 
 def warehouse_unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """List the five tables' superseded and abandoned folders, which a retention job may expire between loads."""
-    warehouse = open_warehouse(spark, warehouse_dir)
-    tables = [warehouse.dates, warehouse.times]
-    tables += [stored.table for stored in (warehouse.customers, warehouse.artists, warehouse.sales)]
-    unused = [{"folder": folder} for table in tables for folder in table.unused_folders()]
-    return small_table(spark, unused, "folder string")
+    """List the landed files and the superseded or abandoned writes, which a retention job may expire between loads."""
+    folder = open_warehouse(spark, warehouse_dir).folder
+    unused = [*deliveries(spark, f"{folder}/landing/*"), *unused_folders_under(spark, folder)]
+    return small_table(spark, [{"folder": path} for path in unused], "folder string")

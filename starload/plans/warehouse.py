@@ -89,27 +89,30 @@ class SalesFact:
 
 
 class Warehouse:
-    """The five tables under one folder. All state is in those tables, none in this object."""
+    """The five tables under one folder. All state is in those tables, none in this object.
+
+    Unless a calendar or a time grain is given, the warehouse keeps the one that it has stored.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        calendar: Calendar = CALENDAR,
-        time_grain: TimeGrain = "minute",
+        calendar: Calendar | None = None,
+        time_grain: TimeGrain | None = None,
         customer_dim: Dimension = CUSTOMER_DIM,
         artist_dim: Dimension = ARTIST_DIM,
         fact: Layout = SALES_FACT,
     ):
         self.spark = spark
         self.folder = folder
-        self.calendar = calendar
-        self.time_grain = time_grain
         self.dates = StoredTable(spark, f"{folder}/{DATE_DIM.name}", DATE_DIM)
         self.times = StoredTable(spark, f"{folder}/{TIME_DIM.name}", TIME_DIM)
         self.customers = StoredDimension(spark, folder, customer_dim)
         self.artists = StoredDimension(spark, folder, artist_dim)
         self.sales = SalesFact(spark, folder, fact)
+        self.calendar = calendar or Calendar.from_label(self.dates.last_label() or CALENDAR.label)
+        self.time_grain = time_grain or self.times.last_label() or "minute"
 
     def refuse_stale_load(self, run: LoadRun) -> None:
         """Raise `StaleLoadError`, before anything is written, if a dimension holds a later load."""
@@ -195,9 +198,8 @@ class Warehouse:
             raise IntegrityError(f"the warehouse at {self.folder} is damaged: {examples}")
 
     def _load_dates(self) -> None:
-        label = f"{self.calendar.first_day}.{self.calendar.days}"
-        if self.dates.last_label() != label:
-            self.dates.replace(date_dimension(self.spark, self.calendar), label)
+        if self.dates.last_label() != self.calendar.label:
+            self.dates.replace(date_dimension(self.spark, self.calendar), self.calendar.label)
 
     def _load_times(self) -> None:
         if self.times.last_label() != self.time_grain:

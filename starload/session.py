@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +32,13 @@ DEFAULT_SETTINGS = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the default settings; `spark-submit` picks the master unless one is given."""
-    builder = SparkSession.builder.appName("starload").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """Return a session. The given settings win over those of `spark-submit`, and both over the defaults."""
+    chosen = dict(settings or {})
+    # What `spark-submit` was told can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    submitted = SparkConf()
+    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if not submitted.contains(name)}
+    builder = SparkSession.builder.appName("starload").config(map=defaults | chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -143,6 +143,14 @@ def _number_after(writes: list[Write]) -> str:
     return f"{writes[-1].number + 1 if writes else 1:06d}"
 
 
+def unused_folders_under(spark: SparkSession, folder: str) -> list[str]:
+    """The unused folders of every table that lies in a folder or in one of its subfolders."""
+    markers = [marker for table in ("*", "*/*") for marker in find_paths(spark, f"{folder}/{table}/*/{_MARKER}")]
+    locations = sorted({marker.rsplit("/", 2)[0] for marker in markers})
+    tables = [StoredTable(spark, location, Layout("unread", {})) for location in locations]
+    return [unused for table in tables for unused in table.unused_folders()]
+
+
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the named table in the folder with the rows, and return a scan of it."""
     table = StoredTable(rows.sparkSession, f"{folder}/{name}", layout_of(name, rows))

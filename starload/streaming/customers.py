@@ -1,12 +1,15 @@
 """The customer dimension, kept from a stream of extract rows in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import yes_no
 from starload.operators.history import close_versions, mark_openings
+from starload.operators.joins import rows_for_keys
 from starload.operators.scd2 import DEFAULT_SOURCE_ID
-from starload.operators.upserts import revise_members
+from starload.operators.upserts import revise_rows
 from starload.plans.model import CUSTOMER_DIM
 from starload.sources.extracts import TABLES, Extracts
 from starload.sources.folders import output_folder
@@ -29,9 +32,9 @@ def stream_customer_scd2(
     table = StoredTable(spark, f"{folder}/streamed_customer_dim", CUSTOMER_DIM.layout)
 
     def apply(batch: DataFrame, label: str) -> None:
-        arrived = log.admit(batch, label)
+        of_these_customers = partial(rows_for_keys, batch=log.admit(batch, label), key="customer_id")
         versions = _keyed_versions(log.with_history(label))
-        revise_members(table, arrived, "customer_id", lambda _: versions, label, partition=F.col("eff_start_date"))
+        revise_rows(table, of_these_customers, lambda _: versions, label, partition=F.col("eff_start_date"))
 
     run_feed(Extracts(spark, source_dir).stream("customer_extracts"), apply, f"{folder}/progress/customers", every)
     return table.read().select(

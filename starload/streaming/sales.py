@@ -2,15 +2,17 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import day_of, month_start
+from starload.functions.dates import day_of, moment, month_start
 from starload.functions.money import AMOUNT, amount_or_zero, sum_amounts
+from starload.operators.joins import rows_for_keys
 from starload.operators.periods import merge_sessions
 from starload.operators.scd2 import LoadRun
-from starload.operators.upserts import add_to_summary, revise_members
+from starload.operators.upserts import add_to_summary, revise_rows
 from starload.plans.loads import load_latest_members
 from starload.plans.model import CALENDAR, SALES_FACT, SINGLE_RUN
 from starload.plans.sales import direct_credits, join_lines
@@ -130,13 +132,24 @@ def stream_purchase_sessions(
         def with_visits(stored: DataFrame) -> DataFrame:
             return merge_sessions(stored.union(visits), "customer_id", max_gap, sums=["invoice_count", "revenue"])
 
-        revise_members(sessions, arrived, "customer_id", with_visits, label, partition=month_start("session_start"))
+        within_reach = partial(_sessions_near, invoices=arrived, max_gap=max_gap)
+        revise_rows(sessions, within_reach, with_visits, label, partition=month_start("session_start"))
 
     invoices = _dated_invoice_stream(spark, source_dir, _PURCHASE).where(F.isnotnull("customer_id"))
     run_feed(invoices, apply, f"{folder}/progress/{SESSIONS.name}", every)
     return sessions.read()
 
 
+def _sessions_near(sessions: DataFrame, invoices: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The sessions that the invoices could extend or join. The scan skips the files of other times."""
+    earliest, latest = invoices.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    if earliest is None:
+        return sessions.limit(0)
+    since, until = moment(earliest - max_gap), moment(latest + max_gap)
+    in_time = (F.col("session_end") >= since) & (F.col("session_start") <= until)
+    return rows_for_keys(sessions.where(in_time), invoices, "customer_id")
+
+
 def _dated_invoice_stream(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
     invoices = Extracts(spark, source_dir).stream("invoices")
     return invoices.where(CALENDAR.covers("invoice_date")).select(*layout.columns)

@@ -40,3 +40,9 @@ def test_a_job_writes_its_result(spark, small_store, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda: spark)
     cli.main(["latest_sales", "--source-dir", small_store, "--count", "3", "--result-dir", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+
+
+def test_a_refused_command_exits_with_its_reason(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    with pytest.raises(SystemExit, match="there is no warehouse"):
+        cli.main(["warehouse_check", "--warehouse-dir", str(tmp_path)])

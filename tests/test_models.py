@@ -47,9 +47,11 @@ def test_every_buyer_gets_ten_new_artists_or_all_that_remain(spark, request, sto
         assert len(lists[customer]) == min(10, len(candidates - artists))
 
 
-def test_recommendations_beat_the_bestseller_list(spark, large_store):
-    owned = artists_bought(large_store, "invoice_date < '2024-07-01'")
-    later = artists_bought(large_store, "invoice_date >= '2024-07-01'")
+@pytest.mark.parametrize(("store", "margin"), [("medium_store", 1.0), ("large_store", 1.5)])
+def test_recommendations_beat_the_bestseller_list(spark, request, store, margin):
+    folder = request.getfixturevalue(store)
+    owned = artists_bought(folder, "invoice_date < '2024-07-01'")
+    later = artists_bought(folder, "invoice_date >= '2024-07-01'")
     buyers = Counter(artist for artists in owned.values() for artist in artists)
     charts = sorted(buyers, key=lambda artist: (-buyers[artist], artist))
     bestsellers = {
@@ -60,7 +62,7 @@ def test_recommendations_beat_the_bestseller_list(spark, large_store):
     def hits(lists: dict[int, list[int]]) -> int:
         return sum(len(later[customer].intersection(artists)) for customer, artists in lists.items())
 
-    assert hits(recommended_lists(spark, large_store)) >= 1.5 * hits(bestsellers)
+    assert hits(recommended_lists(spark, folder)) >= margin * hits(bestsellers)
 
 
 @pytest.mark.parametrize("store", ["small_store", "medium_store", "large_store"])

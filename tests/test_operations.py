@@ -7,9 +7,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from starload.operators.calendar import Calendar
 from starload.operators.scd2 import LoadRun
 from starload.plans import operations
-from starload.plans.facts import sales_fact_append
+from starload.plans.facts import invoice_fact, sales_fact_append
+from starload.plans.staging import copy_to_staging
 from starload.plans.warehouse import IntegrityError, Warehouse
 from starload.sources.layouts import ARTIST
 from tests.awkward_store import LOADS
@@ -81,7 +83,19 @@ def test_repair_keeps_the_first_fact_of_each_line(spark, awkward_store, tmp_path
     assert sorted(sales.read().collect()) == sorted(firsts.values())
 
 
-def test_the_time_dimension_follows_the_chosen_grain(spark, own_copy):
-    warehouse = Warehouse(spark, own_copy, time_grain="second")
-    warehouse.run_dimension_steps()
-    assert rows_of(warehouse.times.read())[-1] == (86_399, 23, 59, "23:59:59")
+def test_landed_files_and_replaced_staging_tables_are_unused(spark, own_copy):
+    for _ in range(2):
+        copy_to_staging(spark.createDataFrame([(1, "x")], ARTIST.schema), ARTIST, own_copy)
+    unused = rows_of(operations.warehouse_unused_folders(spark, own_copy))
+    assert sum("/landing/" in folder for (folder,) in unused) == 2
+    assert sum("/staging/" in folder for (folder,) in unused) == 1
+
+
+def test_later_jobs_keep_a_chosen_calendar_and_time_grain(spark, awkward_store, tmp_path):
+    leap_year = Calendar(date(2024, 1, 1), 366)
+    Warehouse(spark, str(tmp_path), leap_year, "second").run_dimension_steps()
+    sql = """SELECT invoice_id, strftime(invoice_date, '%H:%M:%S')
+             FROM dated_invoices SEMI JOIN customer_extracts USING (customer_id) WHERE year_num = 2024"""
+    facts = invoice_fact(spark, awkward_store, str(tmp_path))
+    assert rows_of(facts, "invoice_id", "time_24_hr") == ask(awkward_store, sql)
+    assert Warehouse(spark, str(tmp_path)).calendar == leap_year

@@ -60,7 +60,9 @@ def test_a_late_invoice_bridges_sessions_across_a_new_year(spark, tmp_path):
     assert len(deliver(a=midnight - half_hour, b=midnight + half_hour)) == 2
     just_too_late = midnight + 2 * half_hour + timedelta(microseconds=1)
     expected = [(midnight - half_hour, midnight + half_hour, 3), (just_too_late, just_too_late, 1)]
+    assert deliver(c=midnight) == expected[:1]
     assert deliver(c=midnight, d=just_too_late) == expected
+    assert deliver(d=just_too_late) == expected
 
 
 def test_late_extracts_reshape_history_without_losing_a_key(spark, tmp_path):
