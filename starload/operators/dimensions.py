@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from starload.functions.columns import ColumnOrName
 from starload.operators.history import dimension_history, lookup_as_of, number_versions
 from starload.operators.joins import JoinType, lookup
 from starload.operators.keys import fresh_key, greatest_key
-from starload.operators.scd2 import DEFAULT_SOURCE_ID, Dimension, LoadRun, merge_snapshot
+from starload.operators.scd2 import DEFAULT_SOURCE_ID, Dimension, LoadRun, SnapshotMerger
 from starload.sources.extracts import extracted_on, last_load_date
 from starload.sources.layouts import TEXT
 from starload.sources.stored import StoredTable
@@ -78,10 +79,10 @@ class StoredDimension:
     def merge(
         self, snapshot: DataFrame, run: LoadRun, *, reopen: bool = True, needed_keys: DataFrame | None = None
     ) -> None:
-        """Merge a snapshot as `merge_snapshot` describes. Merging it again changes nothing."""
+        """Merge a snapshot as `SnapshotMerger.merge` describes. Merging it again changes nothing."""
         refuse_stale_load(self.table, run)
-        merged = merge_snapshot(
-            self.current(), snapshot, self.dimension, run, self._last_key(), reopen=reopen, needed_keys=needed_keys
+        merged = self._merger.merge(
+            self.current(), snapshot, run, self._last_key(), reopen=reopen, needed_keys=needed_keys
         )
         self._store(merged, run.label)
 
@@ -104,7 +105,7 @@ class StoredDimension:
         expired_today = self.read().where(F.col("eff_end_date") == run.load_date)
         stranded = expired_today.select(key).distinct().join(current, key, "left_anti")
         successors = lookup(snapshot.distinct(), stranded, key, "left_semi")
-        opened = merge_snapshot(current.limit(0), successors, self.dimension, run, self._last_key())
+        opened = self._merger.merge(current.limit(0), successors, run, self._last_key())
         kept = current.withColumn("action", F.lit("unchanged"))
         self._store(kept.unionByName(opened.withColumn("action", F.lit("reopened"))), run.label)
 
@@ -122,6 +123,10 @@ class StoredDimension:
             }
             self._store(dimension_history(extracts, self.dimension).withColumns(stamp), latest.isoformat())
 
+    @cached_property
+    def _merger(self) -> SnapshotMerger:
+        return SnapshotMerger(self.dimension)
+
     def _last_key(self) -> int:
         return greatest_key(self.table.read(), self.dimension.surrogate_key) if self.table.writes() else 0
 

@@ -6,7 +6,7 @@ however often those were copied.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starload.functions.columns import ColumnOrName, as_column, differs, first_match, yes_no
@@ -25,7 +25,7 @@ def mark_openings(sightings: DataFrame, key: str, tracked: Sequence[str], detect
     return sightings.withColumn("opens", first | _changed(tracked, detection, in_time))
 
 
-def _changed(tracked: Sequence[str], detection: Detection, in_time) -> Column:
+def _changed(tracked: Sequence[str], detection: Detection, in_time: WindowSpec) -> Column:
     if detection is not Detection.COMPARE:
         state = tracked_text(tracked) if detection is Detection.HASH else F.struct(*tracked)
         return differs(state, F.lag(state).over(in_time))

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from enum import Enum
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +47,7 @@ class Detection(Enum):
     NULL_SAFE = "column by column, where null differs from every value"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Dimension:
     """A type 2 dimension over a source table, whose id is the business key.
 
@@ -105,37 +104,46 @@ class Dimension:
         return members.withColumn("row_hash", row_hash(self.tracked))
 
 
-def merge_snapshot(
-    current: DataFrame,
-    snapshot: DataFrame,
-    dimension: Dimension,
-    run: LoadRun,
-    last_key: int,
-    *,
-    reopen: bool = True,
-    needed_keys: DataFrame | None = None,
-) -> DataFrame:
-    """Merge a snapshot of the source into the current versions, with a single join.
-
-    Returns those versions as the load leaves them, and the versions that it opens. `action` says
-    what happened to each: 'inserted', 'inferred' or 'reopened' to a new one; 'expired', 'deleted',
-    'resolved', 'overwritten', 'unchanged' or 'absent' to an old one. With `reopen` off, changed
-    members are only expired. Each of `needed_keys` that is otherwise unknown gets a placeholder.
-    """
-    key = dimension.business_key
-    matched = current.alias("old").join(one_row_per_member(snapshot, dimension).alias("new"), key, "full")
-    if needed_keys is not None:
-        if not dimension.infers_members:
-            raise ValueError(f"{dimension.name} has no room for placeholders")
-        matched = matched.join(needed_keys.select(key).dropna().distinct(), key, "full")
-
-    acted = matched.withColumn("action", _action(dimension))
-    if reopen:
-        replaced = F.when(F.col("action") == "expired", F.lit(["expired", "reopened"]))
-        acted = acted.withColumn("action", F.explode(replaced.otherwise(F.array("action"))))
-
-    stamp = F.struct(fresh_key(last_key), F.lit(run.load_date), F.lit(run.source_id), run.timestamp)
-    return acted.withColumn("run", stamp.cast(_RUN_STAMP)).select(key, *_merged_columns(dimension), "action")
+class SnapshotMerger:
+    """Merges snapshots into one dimension. Its expressions are slow to build, so keep it from load to load."""
+
+    def __init__(self, dimension: Dimension):
+        self.dimension = dimension
+        self._action = _action(dimension)
+        updates = _updates(dimension)
+        self._columns = [update.otherwise(F.col(f"old.{name}")).alias(name) for name, update in updates.items()]
+
+    def merge(
+        self,
+        current: DataFrame,
+        snapshot: DataFrame,
+        run: LoadRun,
+        last_key: int,
+        *,
+        reopen: bool = True,
+        needed_keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """Merge a snapshot of the source into the current versions, with a single join.
+
+        Returns those versions as the load leaves them, and the versions that it opens. `action` says
+        what happened to each: 'inserted', 'inferred' or 'reopened' to a new one; 'expired', 'deleted',
+        'resolved', 'overwritten', 'unchanged' or 'absent' to an old one. With `reopen` off, changed
+        members are only expired. Each of `needed_keys` that is otherwise unknown gets a placeholder.
+        """
+        dimension, key = self.dimension, self.dimension.business_key
+        matched = current.alias("old").join(one_row_per_member(snapshot, dimension).alias("new"), key, "full")
+        if needed_keys is not None:
+            if not dimension.infers_members:
+                raise ValueError(f"{dimension.name} has no room for placeholders")
+            matched = matched.join(needed_keys.select(key).dropna().distinct(), key, "full")
+
+        acted = matched.withColumn("action", self._action)
+        if reopen:
+            replaced = F.when(F.col("action") == "expired", F.lit(["expired", "reopened"]))
+            acted = acted.withColumn("action", F.explode(replaced.otherwise(F.array("action"))))
+
+        stamp = F.struct(fresh_key(last_key), F.lit(run.load_date), F.lit(run.source_id), run.timestamp)
+        return acted.withColumn("run", stamp.cast(_RUN_STAMP)).select(key, *self._columns, "action")
 
 
 def one_row_per_member(snapshot: DataFrame, dimension: Dimension) -> DataFrame:
@@ -156,8 +164,6 @@ def _has_changed(dimension: Dimension) -> Column:
     return any_of(F.col(f"old.{name}") != F.col(f"new.{name}") for name in compared)
 
 
-# These expressions are slow to build and the same in every load of a dimension.
-@lru_cache
 def _action(dimension: Dimension) -> Column:
     unseen, missing = F.isnull(dimension.surrogate_key), F.isnull("in_snapshot")
     return first_match(
@@ -173,11 +179,6 @@ def _action(dimension: Dimension) -> Column:
     )
 
 
-@lru_cache
-def _merged_columns(dimension: Dimension) -> list[Column]:
-    return [update.otherwise(F.col(f"old.{name}")).alias(name) for name, update in _updates(dimension).items()]
-
-
 def _updates(dimension: Dimension) -> dict[str, Column]:
     """For each stored column, the actions that set it and the values they give it."""
     action, today = F.col("action"), F.col("run.load_date")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of
 from starload.operators.dimensions import StoredDimension
-from starload.operators.joins import earlier_partners
+from starload.operators.joins import earlier_partners, lookup
 from starload.operators.scd2 import LoadRun
 from starload.plans.model import ARTIST_DIM, CUSTOMER_DIM
 from starload.plans.sales import direct_credits, join_lines
@@ -97,9 +97,11 @@ def find_open_sales(source: Extracts, warehouse: Warehouse, run: LoadRun) -> Ope
     invoices = extracted_between(all_invoices, since, run.load_date)
     if since is None:
         return OpenSales(lines, invoices)
-    lines = lines.union(warehouse.sales.waiting())
-    earlier = earlier_partners(lines, invoices, extracted_between(all_invoices, None, since), "invoice_id")
-    return OpenSales(lines, invoices.unionByName(earlier))
+    waiting = warehouse.sales.waiting()
+    # Most waiting lines lack an album, and until they have one their invoices are of no use.
+    hopeful = lines.unionByName(lookup(waiting, direct_credits(source.read("albums")), "track_id", "left_semi"))
+    earlier = earlier_partners(hopeful, invoices, extracted_between(all_invoices, None, since), "invoice_id")
+    return OpenSales(lines.union(waiting), invoices.unionByName(earlier))
 
 
 def _is_due(warehouse: Warehouse, run: LoadRun) -> bool:

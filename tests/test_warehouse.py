@@ -12,7 +12,7 @@ from starload.jobs import JOBS
 from starload.operators.dimensions import StaleLoadError
 from starload.operators.scd2 import LoadRun
 from starload.plans.facts import rekey_as_of_sale, sales_fact_append
-from starload.plans.increments import due_runs, load_increment, load_new_sales
+from starload.plans.increments import due_runs, find_open_sales, load_increment, load_new_sales
 from starload.plans.loads import load_once, warehouse_from_landed_files, warehouse_full_load
 from starload.plans.warehouse import IntegrityError, Warehouse
 from starload.sources.extracts import Extracts
@@ -102,6 +102,23 @@ def test_a_stopped_run_resumes_and_a_finished_one_does_nothing(spark, source, tm
         run(FIRST)
 
 
+def test_an_old_invoice_is_fetched_only_once_its_waiting_line_has_an_album(spark, tmp_path):
+    tables = {
+        "artist_extracts": {"artist_id": 10},
+        "customer_extracts": {"customer_id": 1},
+        "invoices": {"invoice_id": 1, "customer_id": 1, "invoice_date": datetime(2006, 1, 15)},
+        "invoice_lines": {"invoice_line_id": 5, "invoice_id": 1, "track_id": 100},
+    }
+    folder = write_source(tmp_path, **{name: [row | {"extract_date": FIRST}] for name, row in tables.items()})
+    source, warehouse = Extracts(spark, folder), Warehouse(spark, str(tmp_path / "warehouse"))
+    load_increment(source, warehouse, LoadRun(FIRST))
+    assert find_open_sales(source, warehouse, LoadRun(SECOND)).invoices.isEmpty()
+
+    write_source(tmp_path, albums=[{"album_id": 100, "artist_id": 10}])
+    load_increment(source, warehouse, LoadRun(SECOND))
+    assert rows_of(warehouse.sales.read(), "invoice_line_id") == [(5,)]
+
+
 def test_facts_cannot_be_loaded_ahead_of_their_dimensions(source, warehouse):
     with pytest.raises(ValueError, match="dimensions must hold"):
         load_new_sales(source, warehouse, LoadRun(FIRST))
