@@ -1,7 +1,7 @@
 """Working folders on the file system that every executor can reach."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -38,9 +38,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows' true size. The folder is made here, and goes away with the enclosing `scratch_space` or
     else when the application ends.
     """
+    return _write_scratch(rows, _scratch_folders.get([]))
+
+
+def materialize_step(spark: SparkSession, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize what `step(*arguments)` returns, and free whatever the step materialized on its way."""
+    enclosing = _scratch_folders.get([])
+    with scratch_space(spark):
+        return _write_scratch(step(*arguments), enclosing)
+
+
+def _write_scratch(rows: DataFrame, owner: list[str]) -> DataFrame:
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
-    _scratch_folders.get([]).append(folder)
+    owner.append(folder)
     rows.write.parquet(folder)
     files, path = _locate(spark, folder)
     files.deleteOnExit(path)
