@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from starload.llm.batches import expand, offsets_of, run_starts, scramble
 from starload.llm.blocks import BLOCK_BYTES, deal_into_blocks, owners_of, slots_of
+from starload.llm.link_groups import link_groups
 from starload.llm.selection import keep_once
 from starload.llm.words import Words
-from starload.operators.components import connected_components
-from starload.operators.joins import broadcast_if_small, lookup, rows_for_keys
+from starload.operators.joins import broadcast_if_small, lookup
 from starload.sources.folders import materialize
 
 _SHINGLE = np.dtype([("key", np.uint32), ("documents", np.uint32)])
@@ -167,10 +167,9 @@ def _components(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = profiles.join(broadcast_if_small(copies, copies.count()), ["doc_id", "digest"], "left_anti")
 
     to_leaders = _verified(_leader_candidates(distinct, similarity), profiles, similarity)
-    groups = materialize(connected_components(to_leaders.unionByName(copies.drop("digest"))).drop("size"))
+    groups = link_groups(to_leaders.unionByName(copies.drop("digest")))
     candidates = _candidates_across(_with_component(distinct.drop("words"), groups), similarity)
-    across = materialize(_verified(candidates, profiles, similarity))
-    return groups if across.isEmpty() else materialize(connected_components(across.union(groups)).drop("size"))
+    return link_groups(_verified(candidates, profiles, similarity).union(groups))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -243,7 +242,10 @@ def _verified(candidates: DataFrame, profiles: DataFrame, similarity: Similarity
             yield pa.array([similarity.slack(len(a & b), len(a) + len(b)) >= 0 for a, b in sets], pa.bool_())
 
     pairs = with_texts = materialize(candidates)
+    if not (count := pairs.count()):
+        return pairs
     for key, name in (("doc_id", "words"), ("other_id", "other_words")):
         texts = profiles.select(F.col("doc_id").alias(key), F.col("words").cast("binary").alias(name))
-        with_texts = lookup(with_texts, rows_for_keys(texts, pairs, key), key)
+        wanted = lookup(texts, broadcast_if_small(pairs.select(key), count), key, "left_semi")
+        with_texts = lookup(with_texts, wanted, key)
     return with_texts.where(link("words", "other_words")).select("doc_id", "other_id")
