@@ -75,8 +75,9 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     patterns = rules.select(rule, "verdict", "priority", pattern.otherwise(F.concat(rule, F.lit("*"))).alias("pattern"))
     choices = materialize(patterns.withColumn("token", F.explode(_tokens(F.col("pattern"), _WHOLE_RULE_TOKEN))))
     used = lookup(tokens, choices.select("token").distinct(), "token", "left_semi").groupBy("token").count()
-    rarity = F.struct(F.zeroifnull("count"), -F.length("token"), "token")
-    rarest = lookup(choices, used, "token", "left").groupBy(*patterns.columns).agg(F.min(rarity)["token"].alias("token"))
+    rarity = F.struct(F.col("token") == _ANY_URL, F.zeroifnull("count"), -F.length("token"), "token")
+    by_rule = lookup(choices, used, "token", "left").groupBy(*patterns.columns)
+    rarest = by_rule.agg(F.min(rarity)["token"].alias("token"))
     return materialize(rarest.withColumn("expression", _expression(F.col("pattern"))).drop("pattern"))
 
 
