@@ -79,7 +79,8 @@ class Blocks:
 
 def deal_into_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Deal whole documents at random into blocks of about `block_bytes`. Null texts become empty."""
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
     row_overhead = 16
     total = rows.agg(F.sum(F.octet_length("text") + row_overhead)).first()[0] or 0
     count = max(docs.sparkSession.sparkContext.defaultParallelism, total // block_bytes + 1)

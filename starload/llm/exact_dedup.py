@@ -52,7 +52,8 @@ def misra_gries(items: DataFrame, counters: int) -> DataFrame:
     heaviest_first = Window.partitionBy("share").orderBy(F.desc("weight"))
     whole_share = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     while True:
-        merged = summaries.groupBy((F.col("share") % shares).alias("share"), "item").agg(F.sum("weight").alias("weight"))
+        share = (F.col("share") % shares).alias("share")
+        merged = summaries.groupBy(share, "item").agg(F.sum("weight").alias("weight"))
         decrement = F.zeroifnull(F.nth_value("weight", counters + 1).over(whole_share))
         summaries = merged.withColumn("weight", F.col("weight") - decrement).where("weight > 0")
         if shares == 1:

@@ -123,7 +123,8 @@ class _Prefixes:
         joined = pc.if_else(can_link, words.joined(), None)
         digests = [text and hashlib.sha256(text).digest() for text in joined.cast(pa.binary()).to_pylist()]
         columns = {"size": sizes, "matches": matches, "prefix": pa.ListArray.from_arrays(bounds, entries)}
-        return pa.table({"doc_id": block["doc_id"], **columns, "words": joined, "digest": pa.array(digests, pa.binary())})
+        columns |= {"words": joined, "digest": pa.array(digests, pa.binary())}
+        return pa.table({"doc_id": block["doc_id"], **columns})
 
     def _cheapest_matches(self, row, extension, postings, sizes, least_overlap) -> np.ndarray:
         """How many shared prefix tokens each document should ask for, at one more token of prefix for each."""
@@ -224,7 +225,8 @@ def _enough_matches(met: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that meet on as many tokens as the probe asks for, each early enough in both lists for a link."""
     most_shared = F.least("rest", "other_rest") + F.col("matches") - 1
     in_time = similarity.slack(F.least(most_shared, "size", "other_size"), F.col("size") + F.col("other_size")) >= 0
-    counted = met.where(in_time & (F.col("doc_id") != F.col("other_id"))).groupBy("doc_id", "other_id", "matches").count()
+    matching = met.where(in_time & (F.col("doc_id") != F.col("other_id")))
+    counted = matching.groupBy("doc_id", "other_id", "matches").count()
     return counted.where("count >= matches").select("doc_id", "other_id")
 
 

@@ -70,7 +70,8 @@ def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_copie
         F.count("*").alias("members"), F.sum("size").alias("words"), F.sum(size * size).alias("squares")
     )
     longest_first = F.sort_array(F.collect_list(F.struct("length_class", "members", "words", "squares")), asc=False)
-    sources = materialize(classes.groupBy("origin").agg(F.sum("words").alias("source_size"), longest_first.alias("strata")))
+    by_source = classes.groupBy("origin")
+    sources = materialize(by_source.agg(F.sum("words").alias("source_size"), longest_first.alias("strata")))
     strata = materialize(_allocate_draws(_with_target(_with_weight(sources, weights), share, max_copies)))
 
     contenders = lookup(sizes, strata.where("draws > 0"), _STRATUM)
@@ -131,7 +132,8 @@ def _allocate_draws(sources: DataFrame) -> DataFrame:
     allocated = sources.withColumn("draws", F.aggregate("strata", nothing, allocate)["draws"])
     per_source = ["origin", "source_size", "target"]
     strata = allocated.select(*per_source, F.inline(F.arrays_zip("strata", "draws")))
-    return strata.select(*per_source, "strata.length_class", "strata.words", "draws", F.floor(rate).alias("whole_copies"))
+    whole_copies = F.floor(rate).alias("whole_copies")
+    return strata.select(*per_source, "strata.length_class", "strata.words", "draws", whole_copies)
 
 
 def _pareto_rank(seed: int) -> Column:

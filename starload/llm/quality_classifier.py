@@ -68,7 +68,7 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20
 def drop_low_quality(
     docs: DataFrame, trusted_ids: DataFrame, min_score: float, sample_rows: int = 20_000, seed: int = 0
 ) -> DataFrame:
-    """The rows whose `score_quality` is `min_score` or more, with all their columns unchanged. Texts aren't shuffled."""
+    """The rows whose `score_quality` is `min_score` or more, with all their columns. Texts aren't shuffled."""
     model = fit_model(with_listed(_described(docs), trusted_ids, "trusted"), sample_rows, seed)
     rows = _with_features(docs.select(F.struct("*").alias("row"), "text"))
     return rows.where(model.score(F.col("features")) >= min_score).select("row.*")

@@ -34,7 +34,8 @@ SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "b
 
 # Addresses that hold no prose: gambling hosts, administration and shop pages, and downloads.
 URL_PATTERNS = dict.fromkeys(
-    ("casino.*", "poker.*", "*/wp-admin/", "*/wp-login.php", "*/cgi-bin/", "*/checkout/", "*/*.exe$", "*/*.zip$"), "block"
+    ("casino.*", "poker.*", "*/wp-admin/", "*/wp-login.php", "*/cgi-bin/", "*/checkout/", "*/*.exe$", "*/*.zip$"),
+    "block",
 )
 
 
@@ -63,7 +64,8 @@ def trusted_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document's quality, learning only from good documents that aren't held out."""
-    scores = score_quality(read_table(spark, source_dir, "documents"), trusted_ids(spark, source_dir).where(~held_out()))
+    docs = read_table(spark, source_dir, "documents")
+    scores = score_quality(docs, trusted_ids(spark, source_dir).where(~held_out()))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -122,7 +124,8 @@ def byte_bpe(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = N
     @F.arrow_udf("string")
     def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
     rank_file = tokenizer_file(RANK_FILE, tokenizer_dir)
     return encode(read_table(spark, source_dir, "documents"), rank_file).select(

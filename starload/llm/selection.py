@@ -19,7 +19,8 @@ def keep_once(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
 
     `verdicts` has a row for each document and two columns: its value of `key`, and whether it is kept.
     """
-    by_key = verdicts.toDF("key", "kept").groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    outcome = [F.bool_or("kept").alias("kept"), F.count("*").alias("rows")]
+    by_key = verdicts.toDF("key", "kept").groupBy("key").agg(*outcome)
     exceptions = materialize(by_key.where("NOT kept OR rows > 1").drop("rows"))
     count, any_repeated = exceptions.agg(F.count("*"), F.bool_or("kept")).first()
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))

@@ -158,7 +158,7 @@ class _Search:
         return _Runs(*map(np.concatenate, zip(*found)))
 
     def _candidates(self, padded: np.ndarray, runs: _Runs, routes: np.ndarray) -> Iterator[_Runs]:
-        """In small portions, the runs whose anchor other documents share. Those of hot anchors come window by window."""
+        """In small portions, the runs whose anchor other documents share; for hot anchors, window by window."""
         route = routes[np.unique(runs.slot, return_inverse=True)[1]]
         shared, hot = runs[route == _SHARED], runs[route == _HOT]
         for first in range(0, len(shared.start), _CONTEXTS_AT_ONCE):

@@ -93,7 +93,8 @@ def count_tokens(docs: DataFrame, model_file: str, broadcast_pre_tokens: int = 1
     profiles = materialize(profiles.withColumn("row", F.monotonically_increasing_id()))
     rare = profiles.select("row", F.inline("rare"))
     pieces = rare.select("pre_token").distinct().withColumn("pieces", count_pieces("pre_token"))
-    rest = lookup(rare, pieces, "pre_token").groupBy("row").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rest"))
+    by_row = lookup(rare, pieces, "pre_token").groupBy("row")
+    rest = by_row.agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rest"))
     n_tokens = (F.col("n_tokens") + F.zeroifnull("rest")).alias("n_tokens")
     return profiles.join(rest, "row", "left").select("doc_id", "n_bytes", n_tokens)
 
