@@ -4,13 +4,15 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextFunction = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray]]
 
 
@@ -19,11 +21,18 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand over texts in small batches, of which each task holds several, unless it names a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * SLICE_BYTES))
+
+
 def with_text_columns(docs: DataFrame, prepare: Callable[[], TextFunction], columns: str) -> DataFrame:
     """Add the declared columns, which replace any of the same name.
 
     Each task calls `prepare` once, and the function that this returns once for each slice of its texts.
     """
+    limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 

@@ -8,9 +8,9 @@ token before, else tries shorter ones, and steps back where none fits. No positi
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from math import inf
 from pathlib import Path
 
@@ -29,7 +29,7 @@ from starload.llm.batches import byte_view, with_text_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_TOKEN = -1
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 _REMEMBERED_CHARS = 4 << 20
 
 
@@ -89,8 +89,8 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self._vocabulary, self._remembered_chars = vocabulary, 0
-        self._merges = {pair: rank for rank, pair in vocabulary.halves.items()}
-        self.compatible = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
+        merges = {pair: rank for rank, pair in vocabulary.halves.items()}
+        self.compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_compatible, vocabulary.halves, merges))
 
     def __missing__(self, match: str) -> bytes:
         self._remembered_chars += len(match)
@@ -126,18 +126,56 @@ class Encoder(dict):
                 token, length = longest[position]
         return tokens
 
-    def _compatible(self, left: int, right: int) -> bool:
-        """Undo the merges at the border, latest first, and see whether one across it would have come earlier."""
-        halves, undone = self._vocabulary.halves, inf
-        while self._merges.get((left, right), inf) >= undone:
-            if left in halves and (left > right or right not in halves):
-                undone, left = left, halves[left][1]
-            elif right in halves:
-                # Of two merges of equal rank the left one comes first, which here is the one across the border.
-                undone, right = right + 1, halves[right][0]
-            else:
-                return True
-        return False
+
+def _compatible(halves: dict, merges: dict, left: int, right: int) -> bool:
+    """Undo the merges at the border, latest first, and see whether one across it would have come earlier."""
+    undone = inf
+    while merges.get((left, right), inf) >= undone:
+        if left in halves and (left > right or right not in halves):
+            undone, left = left, halves[left][1]
+        elif right in halves:
+            # Of two merges of equal rank the left one comes first, which here is the one across the border.
+            undone, right = right + 1, halves[right][0]
+        else:
+            return True
+    return False
+
+
+class Decoder:
+    """Turns lists of ids into the bytes that they spell; a null list, a null id or an unknown id gives null."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._known, self._spellings = pa.array(ranks.values(), pa.int64()), pa.array(ranks.keys(), pa.binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        tokens = self._spellings.take(pc.index_in(lists.flatten(), self._known))
+        offsets = np.append(0, pc.list_value_length(lists).fill_null(0)).cumsum().astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+
+
+class Codec:
+    """What one task encodes and decodes its slices of texts with."""
+
+    def __init__(self, vocabulary: Vocabulary, split_pattern: str):
+        self._packed_ids, self._split = Encoder(vocabulary).__getitem__, regex.compile(split_pattern).findall
+        self.decode = Decoder({token.encode("latin-1"): rank for token, rank in vocabulary.ranks.items()})
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        packed = [b"".join(map(self._packed_ids, self._split(text, concurrent=False))) for text in texts.to_pylist()]
+        data, offsets = byte_view(pa.array(packed, pa.large_binary()))
+        return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view(np.int32))
+
+
+def with_codec(
+    docs: DataFrame,
+    rank_file: str,
+    step: Callable[[Codec, pa.Array], Mapping],
+    columns: str,
+    split_pattern: str = SPLIT_PATTERN,
+) -> DataFrame:
+    """Add the columns that `step(codec, texts)` makes, for work that needn't move the ids out of their task."""
+    tables = docs.sparkSession.sparkContext.broadcast(vars(prepare_vocabulary(read_ranks(rank_file))))
+    return with_text_columns(docs, lambda: partial(step, Codec(Vocabulary(**tables.value), split_pattern)), columns)
 
 
 def encode(docs: DataFrame, rank_file: str, split_pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -145,35 +183,21 @@ def encode(docs: DataFrame, rank_file: str, split_pattern: str = SPLIT_PATTERN)
 
     Null and empty texts give no ids, and time is linear even in a text without a single break. Every row is
     returned, repeated ones too, with its other columns; an earlier `token_ids` is replaced. Nothing is
-    shuffled, and only the driver reads the rank file. The split pattern must have no capturing group.
+    shuffled, and executors needn't see the rank file. The split pattern must have no capturing group.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(vars(prepare_vocabulary(read_ranks(rank_file))))
-
-    def prepare():
-        packed_ids, split = Encoder(Vocabulary(**tables.value)).__getitem__, regex.compile(split_pattern).findall
-
-        def encode_slice(texts: pa.Array) -> dict:
-            packed = [b"".join(map(packed_ids, split(text))) for text in texts.to_pylist()]
-            data, offsets = byte_view(pa.array(packed, pa.large_binary()))
-            return {"token_ids": pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view(np.int32))}
 
-        return encode_slice
+    def token_ids(codec: Codec, texts: pa.Array) -> dict:
+        return {"token_ids": codec.encode(texts)}
 
-    return with_text_columns(docs, prepare, "token_ids array<int>")
+    return with_codec(docs, rank_file, token_ids, "token_ids array<int>", split_pattern)
 
 
 def decode(token_ids: ColumnOrName, rank_file: str) -> Column:
     """The bytes that an array of ids spells; null if the array is null or holds a null or unknown id."""
-    ranks = read_ranks(rank_file)
-    known, spellings = pa.array(ranks.values(), pa.int64()), pa.array(ranks.keys(), pa.binary())
+    decoder = Decoder(read_ranks(rank_file))
 
     @F.arrow_udf("binary")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for first in range(0, len(batch), 512):
-                lists = batch[first : first + 512]
-                tokens = spellings.take(pc.index_in(lists.flatten(), known))
-                offsets = np.append(0, pc.list_value_length(lists).fill_null(0)).cumsum().astype(np.int32)
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+        return (decoder(batch[first : first + 512]) for batch in batches for first in range(0, len(batch), 512))
 
     return spell(token_ids)

@@ -6,13 +6,12 @@ and `pages.parquet` (page_id, url). Tokenizer files are looked for in the folder
 
 import hashlib
 import os
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.byte_bpe import decode, encode
+from starload.llm.byte_bpe import Codec, with_codec
 from starload.llm.exact_dedup import find_copies
 from starload.llm.jaccard_join import similar_components
 from starload.llm.language_id import identify_languages, sample_references
@@ -120,20 +119,18 @@ def token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None
 
 def byte_bpe(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return with_codec(docs, tokenizer_file(RANK_FILE, tokenizer_dir), _round_trip, columns).drop("text")
 
-    @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
-    rank_file = tokenizer_file(RANK_FILE, tokenizer_dir)
-    return encode(read_table(spark, source_dir, "documents"), rank_file).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2(decode("token_ids", rank_file), 256).alias("decoded_sha256"),
-    )
+def _round_trip(codec: Codec, texts: pa.Array) -> dict:
+    lists = codec.encode(texts)
+    return {
+        "n_tokens": lists.value_lengths(),
+        "ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],
+        "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in codec.decode(lists).to_pylist()],
+    }
 
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
