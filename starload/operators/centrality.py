@@ -1,23 +1,19 @@
 """Weighted PageRank on the graph in which items are linked by the baskets they share.
 
-The iteration keeps, for each node, what it `sent` along every unit of link weight. The links inside
-the largest baskets are never formed. Each of those gets a hub, an extra node that holds the sum of
-what its members send, and a member receives that sum less its own part.
+The iteration keeps, for each item, what it `sent` along every unit of link weight. The links inside
+large baskets are never formed. Each of those acts as a hub that holds the sum of what its members
+send, and a member receives that sum less its own part.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.columns import bit_at
 from starload.operators.joins import broadcast_if_small, lookup
 from starload.operators.keys import fresh_key
-from starload.operators.pairs import giant_bit, giant_groups, large_groups, tiled_pairs
-from starload.session import in_parallel, small_table
-from starload.sources.folders import materialize
-
-# Items fall into at most 2**8 classes by the giant baskets that hold them.
-_MAX_GIANTS = 8
-
-_STEPS_PER_WRITE = 2
+from starload.operators.pairs import large_groups, tiled_pairs
+from starload.session import in_parallel, shuffle_partitions
+from starload.sources.folders import materialize, materialize_sorted
 
 
 def basket_pagerank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -26,76 +22,82 @@ def basket_pagerank(memberships: DataFrame, iterations: int, damping: float) ->
     Takes distinct, materialized rows of a whole-number `basket` and `item`. A link weighs as much as
     the number of shared baskets.
     """
-    spark, large = memberships.sparkSession, large_groups(memberships, ["basket"])
-    bit = giant_bit("basket", giant_groups(large, "basket", _MAX_GIANTS))
-    pairs = tiled_pairs(memberships.where(bit == 0), ["basket"], "item", large)
-    links = _both_directions(materialize(pairs.groupBy("first", "second").count()))
-    in_giants = materialize(memberships.where(bit != 0).groupBy("item").agg(F.bit_or(bit).alias("giants")))
-    nodes = materialize(_number_nodes(_describe_nodes(links, in_giants)))
-
-    node_count = nodes.count()
-    even_start = nodes.select(F.explode("receivers"), 1 / (node_count * F.col("strength").cast("double")))
-    start, edges = in_parallel(spark, [lambda: materialize(_add_up(even_start)), lambda: _store_edges(links, nodes)])
-    restart = start.withColumn("sent", (1 - damping) * F.col("sent"))
-    passed_on = damping * F.col("share") * F.col("sent")
-    state = start
-    for step in range(1, iterations + 1):
-        received = lookup(edges, broadcast_if_small(state, node_count), "node").select("receiver", passed_on)
-        state = _add_up(received.union(restart))
-        if step % _STEPS_PER_WRITE == 0:
-            state = materialize(state)
+    large = large_groups(memberships, ["basket"])
+    links, spokes = in_parallel(
+        memberships.sparkSession,
+        [
+            lambda: _store_links(lookup(memberships, large, "basket", "left_anti"), large),
+            lambda: materialize(lookup(memberships, large, "basket")),
+        ],
+    )
+    nodes = materialize(_describe_nodes(links, spokes))
+    node_count, hub_count = nodes.count(), large.count()
+
+    state = start = nodes.select("item", (1 / (node_count * F.col("strength").cast("double"))).alias("sent"))
+    # A link of negative weight to itself cancels what an item gets back from its own hubs.
+    own_parts = nodes.select("item", "item", -F.col("hubs"))
+    for _ in range(iterations):
+        known = broadcast_if_small(state, node_count)
+        over_links = lookup(links.union(own_parts), known.withColumnRenamed("item", "neighbour"), "neighbour")
+        hubs = lookup(spokes, known, "item").groupBy("basket").agg(F.sum("sent").alias("sent"))
+        from_hubs = lookup(spokes, broadcast_if_small(hubs, hub_count), "basket").select(start.columns)
+        received = from_hubs.union(over_links.select("item", F.col("weight") * F.col("sent")))
+        score = (1 - damping) / max(1, node_count) + damping * F.sum("sent")
+        by_item = received.unionByName(nodes.select("item", "strength"), allowMissingColumns=True).groupBy("item")
+        state = materialize(by_item.agg((score / F.max("strength")).alias("sent")))
     score = (F.col("sent") * F.col("strength")).alias("score")
-    return nodes.join(state, "node").select("item", "neighbour_count", score)
-
-
-def _add_up(amounts: DataFrame) -> DataFrame:
-    return amounts.toDF("node", "sent").groupBy("node").agg(F.sum("sent").alias("sent"))
-
-
-def _number_nodes(items: DataFrame) -> DataFrame:
-    """Give items positive `node` numbers and their `hubs` negative ones. What reaches an item reaches its hubs."""
-    hubs = F.array(*[F.when(F.getbit("giants", F.lit(giant)) == 1, -1 - giant) for giant in range(_MAX_GIANTS)])
-    numbered = items.withColumns({"node": fresh_key(0), "hubs": F.array_compact(hubs).cast("array<bigint>")})
-    return numbered.withColumn("receivers", F.array_append("hubs", F.col("node")))
-
-
-def _store_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The `share` of what a `node` sends in one step that its `receiver` sends in the next, before damping."""
-    senders = nodes.select(F.col("item").alias("neighbour"), F.col("node").alias("sender"))
-    over_links = lookup(lookup(links, senders, "neighbour"), nodes, "item")
-    in_giants = nodes.where(F.size("hubs") > 0)
-    from_hubs = in_giants.withColumns({"sender": F.explode("hubs"), "weight": F.lit(1)})
-    own_part = in_giants.withColumns({"sender": F.col("node"), "weight": -F.size("hubs")})
-    inflows = over_links.drop("neighbour").unionByName(from_hubs).unionByName(own_part)
-    shares = inflows.select(F.explode("receivers"), "sender", F.col("weight") / F.col("strength"))
-    # With a receiver's edges stored together, each step adds them up before it shuffles.
-    by_receiver = shares.toDF("receiver", "node", "share").repartitionByRange("receiver", "node")
-    return materialize(by_receiver.groupBy("receiver", "node").agg(F.sum("share").alias("share")))
-
-
-def _both_directions(pairs: DataFrame) -> DataFrame:
-    forward = pairs.toDF("item", "neighbour", "weight")
-    return forward.union(forward.select("neighbour", "item", "weight"))
-
-
-def _describe_nodes(links: DataFrame, in_giants: DataFrame) -> DataFrame:
-    """Each linked item's giant bits, total link weight (`strength`) and number of neighbours."""
-    class_sizes = in_giants.groupBy("giants").count().collect()
-    reach = [
-        {
-            "giants": bits,
-            "strength": sum(size * (bits & other).bit_count() for other, size in class_sizes) - bits.bit_count(),
-            "neighbour_count": sum(size for other, size in class_sizes if bits & other) - 1,
-        }
-        for bits, _ in class_sizes
-    ]
-    columns = ["giants", "strength", "neighbour_count"]
-    classes = small_table(links.sparkSession, reach, ", ".join(f"{name} bigint" for name in columns))
-    through_giants = in_giants.join(F.broadcast(classes), "giants").select("item", *columns)
-
-    # A linked item is a further neighbour only if no giant holds both.
-    ends = lookup(links, in_giants, "item", "left")
-    ends = lookup(ends, in_giants.toDF("neighbour", "their_giants"), "neighbour", "left")
-    further = F.zeroifnull(F.col("giants").bitwiseAND(F.col("their_giants"))) == 0
-    through_links = ends.select("item", F.lit(0), "weight", further.cast("bigint"))
-    return through_giants.union(through_links).groupBy("item").agg(*[F.sum(name).alias(name) for name in columns])
+    return nodes.join(state, "item").select("item", "neighbour_count", score)
+
+
+def _store_links(in_small: DataFrame, large: DataFrame) -> DataFrame:
+    """Links in both directions. With an item's links stored together, each step adds them up before it shuffles."""
+    pairs = tiled_pairs(in_small, ["basket"], "item", large.limit(0)).groupBy("first", "second").count()
+    forward = materialize(pairs).toDF("item", "neighbour", "weight")
+    return materialize_sorted(forward.union(forward.select("neighbour", "item", "weight")), "item", "neighbour")
+
+
+def _describe_nodes(links: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Each linked item's number of `hubs`, total link weight (`strength`) and number of neighbours."""
+    members = _number_members(spokes)
+    reach = _reach(spokes, members)
+    reached = reach.groupBy("kind").agg((F.sum(F.bit_count("bits")) - 1).alias("others"))
+    through_hubs = lookup(members, reached, "kind").select("item", "hubs", "strength", "others")
+
+    # A linked item is a further neighbour only if no large basket holds both.
+    ends = lookup(links, members.select("item", "kind"), "item", "left")
+    ends = lookup(ends, members.select(F.col("item").alias("neighbour"), "word", "bit"), "neighbour", "left")
+    further = F.zeroifnull(F.col("bits").bitwiseAND(F.col("bit"))) == 0
+    in_both = F.isnotnull("kind") & F.isnotnull("word")
+    tested = lookup(ends.where(in_both), reach, ["kind", "word"], "left").unionByName(ends.where(~in_both), True)
+    through_links = tested.select("item", F.lit(0), "weight", further.cast("bigint"))
+
+    columns = ["hubs", "strength", "neighbour_count"]
+    parts = through_hubs.union(through_links).toDF("item", *columns)
+    return parts.groupBy("item").agg(*[F.sum(name).alias(name) for name in columns])
+
+
+def _number_members(spokes: DataFrame) -> DataFrame:
+    """Give each item of a large basket a `bit` in a `word`. Items of one `kind` are in the same such baskets."""
+
+    def fingerprint(seed: int) -> Column:
+        return F.bit_xor(F.xxhash64(F.lit(seed), "basket"))
+
+    members = spokes.groupBy("item").agg(
+        F.min("basket").alias("first_basket"),
+        F.array(fingerprint(0), fingerprint(1)).alias("kind"),
+        F.count("*").alias("hubs"),
+        F.sum(F.col("size") - 1).alias("strength"),
+    )
+    order = ["first_basket", "kind", "item"]
+    ordered = members.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(ordered.withColumn("slot", fresh_key(0)))
+    return numbered.withColumns({"word": F.shiftright("slot", 6), "bit": bit_at(F.col("slot") % 64)})
+
+
+def _reach(spokes: DataFrame, members: DataFrame) -> DataFrame:
+    """For each kind, the union of its baskets as a bitmap, so 64 neighbours at a time and once for all its items."""
+    placed = lookup(spokes, members, "item")
+    words = materialize(placed.groupBy("basket", "word").agg(F.bit_or("bit").alias("bits")))
+    kinds = placed.select("kind", "basket").distinct().repartition(shuffle_partitions(spokes.sparkSession), "kind")
+    united = lookup(kinds, broadcast_if_small(words, words.count()), "basket")
+    return united.groupBy("kind", "word").agg(F.bit_or("bits").alias("bits"))

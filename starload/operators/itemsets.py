@@ -4,15 +4,17 @@ MLlib's FP-growth has no size limit and holds each basket and each item's condit
 task, so a few huge baskets defeat it. Here nothing larger than two tiles is ever in one place.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.columns import bit_at
 from starload.operators.joins import lookup
-from starload.operators.pairs import giant_bit, giant_groups, large_groups, tiled_pairs
+from starload.operators.pairs import giant_groups, large_groups, tiled_pairs
+from starload.session import small_table
 from starload.sources.folders import materialize
 
-_MAX_GIANTS = 63
-
 
 def frequent_itemsets(memberships: DataFrame, min_baskets: int, max_size: int) -> list[DataFrame]:
     """For each size from 1 to `max_size`, the sets of items that at least `min_baskets` baskets contain.
@@ -23,43 +25,71 @@ def frequent_itemsets(memberships: DataFrame, min_baskets: int, max_size: int) -
     if min_baskets < 1:
         raise ValueError("a frequent set must be in at least one basket")
     large = large_groups(memberships, ["basket"])
-    giants = giant_groups(large, "basket", _MAX_GIANTS)
-    bit = giant_bit("basket", giants)
-    items = memberships.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("giants"))
-    items = materialize(items.where(F.col("baskets") >= min_baskets))
+    ranks = [{"basket": basket, "rank": rank} for rank, basket in enumerate(giant_groups(large, "basket"))]
+    giants = F.broadcast(small_table(memberships.sparkSession, ranks, "basket bigint, rank int"))
+    in_giants = memberships.join(giants, "basket")
+    items = memberships.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    items = materialize(items.join(_masks(in_giants, len(ranks)), "item", "left").fillna({"giants": 0}))
     found = [items.select(F.array("item").alias("items"), F.col("baskets").alias("basket_count"))]
 
     # Giants are counted through their bits, so they need only propose the sets that no ordinary basket
     # has. Such a set is proposed by the smallest giant that holds it, where each of its items is in
     # `min_baskets - 1` larger giants too. All other items leave the giants, and the largest go empty.
-    in_larger_giants = F.bit_count(F.col("giants").bitwiseAND(bit - 1))
-    proposing = lookup(memberships, items, "item").where((bit == 0) | (in_larger_giants >= min_baskets - 1))
+    place = F.row_number().over(Window.partitionBy("item").orderBy("rank"))
+    from_giants = in_giants.withColumn("place", place).where(F.col("place") >= min_baskets)
+    ordinary = memberships.join(giants, "basket", "left_anti").select("basket", "item", F.lit(True).alias("ordinary"))
+    proposing = lookup(ordinary.union(from_giants.select("basket", "item", F.lit(False))), items, "item")
 
     # An occurrence says that a basket contains the frequent set of a prefix and one more member.
     # Members sort rarest first, so the popular items end sets and are not the root of many.
-    occurrences = proposing.select("basket", F.struct("baskets", "item", "giants").alias("member"))
-    basket_count = (F.count_if(bit == 0) + F.bit_count("member.giants")).alias("basket_count")
+    member = F.struct("baskets", "item", "giants", "ordinary").alias("member")
+    occurrences = materialize(proposing.select("basket", member))
     for size in range(2, max_size + 1):
         prefix = [f"item_{position}" for position in range(1, size)]
         candidates = _grow(occurrences, prefix, large)
+        frequent = materialize(_frequent(candidates, [*prefix, "item"], items, min_baskets))
+        found.append(frequent.select(F.sort_array(F.array(*prefix, "item")).alias("items"), "basket_count"))
         if size < max_size:
-            candidates = materialize(candidates)
-        counted = candidates.groupBy(*prefix, "member").agg(basket_count)
-        frequent = materialize(counted.where(F.col("basket_count") >= min_baskets))
-        found.append(frequent.select(F.sort_array(F.array(*prefix, "member.item")).alias("items"), "basket_count"))
-        if size < max_size:
-            occurrences = materialize(lookup(candidates, frequent, [*prefix, "member"], "left_semi"))
+            # Candidates are formed a second time, so that only those of frequent sets are ever stored.
+            occurrences = materialize(lookup(candidates, frequent, [*prefix, "item"], "left_semi").drop("item"))
             large = large_groups(occurrences, ["basket", *prefix])
     return found
 
 
+def _masks(in_giants: DataFrame, giant_count: int) -> DataFrame:
+    """Each item's number of `giants`, and its `mask`: a bit for each giant, in as many 64-bit words as that takes."""
+    rank = F.col("rank")
+    by_word = in_giants.groupBy("item", F.shiftright(rank, 6).alias("word"))
+    words = by_word.agg(F.bit_or(bit_at(rank % 64)).alias("bits"))
+    sparse = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("mask")
+    dense = F.transform(F.sequence(F.lit(0), F.lit(giant_count // 64)), lambda word: F.zeroifnull(F.col("mask")[word]))
+    return words.groupBy("item").agg(F.sum(F.bit_count("bits")).alias("giants"), sparse).withColumn("mask", dense)
+
+
+def _frequent(candidates: DataFrame, columns: list[str], items: DataFrame, min_baskets: int) -> DataFrame:
+    """Count each set's ordinary baskets. Where giants could make up the rest, add those that all its masks share."""
+    counted = candidates.groupBy(*columns, "member.giants").agg(F.count_if("member.ordinary").alias("ordinary"))
+    hopeful = counted.where(F.col("ordinary") + F.col("giants") >= min_baskets)
+    for column in columns:
+        masks = items.where("giants > 0").select("item", "mask").toDF(column, f"{column}_mask")
+        hopeful = lookup(hopeful, masks, column, "left")
+    shared = reduce(_common_bits, [F.col(f"{column}_mask") for column in columns])
+    in_giants = F.zeroifnull(F.aggregate(shared, F.lit(0), lambda count, bits: count + F.bit_count(bits)))
+    totals = hopeful.select(*columns, (F.col("ordinary") + in_giants).alias("basket_count"))
+    return totals.where(F.col("basket_count") >= min_baskets)
+
+
+def _common_bits(one: Column, other: Column) -> Column:
+    return F.zip_with(one, other, lambda left, right: left.bitwiseAND(right))
+
+
 def _grow(occurrences: DataFrame, prefix: list[str], large: DataFrame) -> DataFrame:
     """Unite each two frequent sets of a basket that differ only in their last member, the rarer joining the prefix."""
     *shared, added = prefix
-    shared_giants = F.col("first.giants").bitwiseAND(F.col("second.giants"))
     return tiled_pairs(occurrences, ["basket", *shared], "member", large).select(
         "basket",
         *shared,
         F.col("first.item").alias(added),
-        F.col("second").withField("giants", shared_giants).alias("member"),
+        F.col("second.item").alias("item"),
+        F.col("second").withField("giants", F.least("first.giants", "second.giants")).alias("member"),
     )

@@ -1,16 +1,14 @@
 """Working with pairs of a group's members when some groups are far too large for that.
 
-Two devices keep the cost down, and both are exact. The very largest groups, the giants, are set
-aside: membership in each becomes one bit on the item, and what two items share there is the AND of
-their bits. Any other large group is cut into tiles, so that no join key holds more than two tiles.
+Two devices keep the cost down, and both are exact. The very largest groups, the giants, can be set aside
+and counted in another way. Any other large group is cut into tiles, so that no join key holds more than two.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.columns import bit_at
 from starload.operators.joins import lookup
 from starload.sources.folders import materialize
 
@@ -23,15 +21,18 @@ def large_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return materialize(sizes.where(F.col("size") > TILE_SIZE))
 
 
-def giant_groups(large: DataFrame, group: str, at_most: int) -> list[int]:
-    """The ids of the largest of the large groups."""
-    return [row[group] for row in large.orderBy(F.desc("size"), group).take(at_most)]
-
+def giant_groups(large: DataFrame, group: str, at_most: int | None = None) -> list[int]:
+    """The ids of the largest of the large groups, largest first.
 
-def giant_bit(group: str, giants: Sequence[int]) -> Column:
-    """The bit that stands for a row's group if it is one of at most 63 giants, else 0. Larger groups come first."""
-    position = F.array_position(F.lit(list(giants)).cast("array<bigint>"), F.col(group)) - 1
-    return F.when(F.col(group).isin(list(giants)), bit_at(position)).otherwise(0)
+    By default these are the g groups that have g members or more each. So g is at most the square root
+    of all memberships, and no other large group has more than g members.
+    """
+    if at_most is None:
+        at_most = larger = 0
+        for size, count in sorted(large.groupBy("size").count().collect(), reverse=True):
+            larger += count
+            at_most = max(at_most, min(size, larger))
+    return [row[group] for row in large.orderBy(F.desc("size"), group).take(at_most)]
 
 
 def tiled_pairs(members: DataFrame, group: Sequence[str], member: str, large: DataFrame) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from starload.functions.money import ratio
 from starload.operators.joins import lookup
-from starload.operators.pairs import giant_bit, giant_groups, large_groups, tiled_pairs
+from starload.operators.pairs import giant_groups, large_groups, tiled_pairs
 from starload.sources.folders import materialize
 
-# There are enough bands for a pair at the threshold to agree in this many on average. Large sets are
-# costly to measure and need four agreements, which misses about one such pair in three hundred and
-# far fewer of the closer ones. Small sets agree a little less often, and need only two.
+# There are enough bands for a pair at the threshold to agree in the first number of them on average. Every pair
+# with the second number of agreements is measured, which misses about one such pair in five thousand.
 _EXPECTED_AGREEMENTS = 11
-_LARGE_PAIR_SIZE = 100
+_NEEDED_AGREEMENTS = 2
 
 _BANDS_PER_ROW = 16
 _PINNED_ELEMENTS = 3
@@ -36,7 +35,6 @@ def similar_sets(memberships: DataFrame, min_size: int, min_jaccard: float) -> D
 
     agreeing = tiled_pairs(buckets, ["bucket"], "member", large_groups(buckets, ["bucket"]))
     comparable = agreeing.where(ratio("first.size", "second.size") >= min_jaccard)
-    agreements_needed = F.when(F.col("sizes") >= _LARGE_PAIR_SIZE, 4).otherwise(2)
     candidates = materialize(
         comparable.groupBy(
             F.col("first.owner").alias("smaller"),
@@ -44,7 +42,7 @@ def similar_sets(memberships: DataFrame, min_size: int, min_jaccard: float) -> D
             (F.col("first.size") + F.col("second.size")).alias("sizes"),
         )
         .count()
-        .where(F.col("count") >= agreements_needed)
+        .where(F.col("count") >= _NEEDED_AGREEMENTS)
     )
 
     probes = lookup(memberships.withColumnRenamed("owner", "smaller"), candidates, "smaller")
@@ -70,7 +68,7 @@ def _buckets(memberships: DataFrame, bands: int, common: Sequence[int], min_size
     """
     rows = memberships.withColumns(
         {
-            "sign": F.when(giant_bit("element", common) != 0, -(2**63)).otherwise(0),
+            "sign": F.when(F.col("element").isin(list(common)), -(2**63)).otherwise(0),
             "row": F.explode(F.lit(list(range(ceil(bands / _BANDS_PER_ROW))))),
         }
     )

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from starload.mining.baskets import approx_similar_artists, artist_influence_rank
+from starload.operators import centrality, itemsets
 from starload.operators.centrality import basket_pagerank
 from starload.operators.components import connected_components
 from starload.operators.itemsets import frequent_itemsets
@@ -85,6 +86,26 @@ def test_a_basket_of_the_whole_catalogue_is_counted_but_never_expanded(spark):
     assert_same_rows(rows_of(ranks.groupBy("neighbour_count").sum("score")), [(99_999, 1.0)])
 
 
+def test_two_hundred_large_baskets_are_exact_and_store_no_pairs(spark, monkeypatch):
+    stored = []
+
+    def record(rows):
+        stored.append(kept := materialize(rows))
+        return kept
+
+    for module in (centrality, itemsets):
+        monkeypatch.setattr(module, "materialize", record)
+    random = Random(0)
+    baskets = [set(random.sample(range(3_000), 200)) | {-1 - number % 3, -4 - number % 2} for number in range(200)]
+    members = memberships(spark, baskets)
+
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    _, pairs, _ = frequent_itemsets(members, min_baskets=15, max_size=3)
+    assert rows_of(pairs) == sorted((list(pair), count) for pair, count in counts.items() if count >= 15)
+    assert_same_rows(rows_of(basket_pagerank(members, 1, 0.85)), plain_pagerank(baskets, 1))
+    assert max(rows.count() for rows in stored) <= sum(map(len, baskets))
+
+
 @pytest.mark.parametrize("giants", [0, 3, 11])
 def test_pagerank_is_the_same_with_giant_baskets_set_aside(spark, giants):
     baskets = random_baskets(giants)
