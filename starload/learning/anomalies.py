@@ -14,22 +14,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.columns import computed_once
+from starload.functions.dates import moment
+from starload.operators.groups import Groups, by_group_size, hot_keys
 from starload.operators.joins import lookup
+from starload.operators.ordered import max_before
+from starload.plans.model import CALENDAR
 from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize, output_folder
 from starload.sources.stored import publish
 
 PRIOR_INVOICES = 10
-HOURS_PER_DAY_PART = 4
+PRIOR_PAUSES = 3
+
+# Invoices less than this apart belong to one visit.
+MIN_PAUSE_HOURS = 1
 
 # The least variance of a logarithm that is assumed, so that very regular buyers may vary a little.
 MIN_VARIANCE = 0.15
 
-# The assumed chance that a customer gives some particular billing place that is not on their file.
+# The assumed chance that a customer who has never done so bills to a place that is neither on file nor used again.
 STRANGE_PLACE_CHANCE = 0.001
 
 _MAGNITUDES = ("amount", "quantity")
-_DAY_PARTS = range(24 // HOURS_PER_DAY_PART)
+_HOURS = range(24)
 
 
 def _place(country: str, city: str) -> Column:
@@ -38,26 +45,44 @@ def _place(country: str, city: str) -> Column:
 
 
 def invoice_traits(source: Extracts) -> DataFrame:
-    """Per invoice with a customer: the logarithms of its amount and largest quantity, its day part and place."""
+    """Per invoice with a customer: the logarithms of its amount and largest quantity, its hour, `pause` and place.
+
+    The pause is the number of hours since the customer's previous visit, for invoices dated within the calendar.
+    """
     place = _place("billing_country", "billing_city").alias("place")
     invoices = source.invoices("customer_id", "invoice_date", "total", place, where=F.isnotnull("customer_id"))
     largest = F.max(F.abs(F.col("quantity").cast("double")))
     quantities = source.read("invoice_lines").groupBy("invoice_id").agg(F.log1p(largest).alias("quantity"))
-    return invoices.join(quantities, "invoice_id", "left").withColumns(
-        {"amount": F.log1p(F.abs("total")), "day_part": (F.hour("invoice_date") / HOURS_PER_DAY_PART).cast("int")}
-    )
+    hours = F.timestamp_diff("SECOND", moment(CALENDAR.first_day), "invoice_date") / 3600
+    derived = {"amount": F.log1p(F.abs("total")), "hour": F.hour("invoice_date")}
+    timed = invoices.withColumns(derived).withColumn("time", F.when(CALENDAR.covers("invoice_date"), hours))
+    traits = materialize(timed.join(quantities, "invoice_id", "left"))
+
+    def with_previous(groups: Groups) -> DataFrame:
+        own = traits.where(groups.chosen)
+        return groups.with_running(own, {"previous": max_before("time")}, ["time", "invoice_id"])
 
+    gap = F.col("time") - F.col("previous")
+    ordered = by_group_size("customer_id", hot_keys(traits, "customer_id"), with_previous)
+    return ordered.withColumn("pause", F.when(gap >= MIN_PAUSE_HOURS, gap)).drop("time", "previous")
 
-def learn_profiles(traits: DataFrame) -> DataFrame:
-    """Each customer's number of invoices, the moments of their magnitudes, and their invoices per day part."""
+
+def learn_profiles(traits: DataFrame, places: DataFrame) -> DataFrame:
+    """Each customer's invoices in all and per hour, the moments of their magnitudes and pauses, and `one_offs`."""
     moments = [
         F.struct(
             F.count(name).alias("count"), F.sum(name).alias("sum"), F.sum(F.col(name) ** 2).alias("squares")
         ).alias(f"{name}_moments")
-        for name in _MAGNITUDES
+        for name in (*_MAGNITUDES, "pause")
     ]
-    day_parts = F.array(*[F.count_if(F.col("day_part") == part) for part in _DAY_PARTS])
-    return traits.groupBy("customer_id").agg(F.count("*").alias("invoices"), *moments, day_parts.alias("day_parts"))
+    hours = F.array(*[F.count_if(F.col("hour") == hour) for hour in _HOURS])
+    habits = traits.groupBy("customer_id").agg(F.count("*").alias("invoices"), *moments, hours.alias("hours"))
+    one_offs = places.groupBy("customer_id").agg(F.count_if(_is_one_off()).alias("one_offs"))
+    return habits.join(one_offs, "customer_id", "left")
+
+
+def _is_one_off() -> Column:
+    return (F.col("billed") == 1) & ~F.col("on_file")
 
 
 def learn_places(traits: DataFrame, customer_extracts: DataFrame) -> DataFrame:
@@ -73,15 +98,14 @@ def measure_surprise(traits: DataFrame, profiles: DataFrame, places: DataFrame)
     """Each invoice with the surprise of its amount, quantity, timing and place; 0 where that is unknown."""
     store = traits.agg(
         *[F.array(F.avg(name), F.avg(F.col(name) ** 2)).alias(name) for name in _MAGNITUDES],
-        F.array(*[F.count_if(F.col("day_part") == part) + 1 for part in _DAY_PARTS]).alias("day_parts"),
+        F.array(*[F.count_if(F.col("hour") == hour) + 1 for hour in _HOURS]).alias("hours"),
+        F.avg("pause").alias("pause"),
     ).first()
-    part = F.col("day_part")
-    store_share = F.get(F.lit(store.day_parts), part) / sum(store.day_parts)
-    place_chance = F.when(F.col("on_file"), F.lit(1.0)).otherwise(_chance(F.col("billed"), STRANGE_PLACE_CHANCE))
+    store_share = F.get(F.lit(store.hours), "hour") / sum(store.hours)
     surprises = {
         **{name: _magnitude_surprise(name, *store[name]) for name in _MAGNITUDES},
-        "timing": -F.log(_chance(F.get("day_parts", part), store_share)),
-        "place": -F.log(place_chance),
+        "timing": F.greatest(-F.log(_chance(F.get("hours", "hour"), store_share)), _pause_surprise(store.pause)),
+        "place": F.when(_is_one_off(), -F.log(_chance(F.col("one_offs"), STRANGE_PLACE_CHANCE))),
     }
     compared = lookup(lookup(traits, profiles, "customer_id"), places, ["customer_id", "place"], "left")
     named = {f"{name}_surprise": F.abs(F.zeroifnull(surprise)) for name, surprise in surprises.items()}
@@ -93,6 +117,13 @@ def _chance(alike: Column, prior_chance: Column | float) -> Column:
     return (alike - 1 + PRIOR_INVOICES * prior_chance) / (F.col("invoices") - 1 + PRIOR_INVOICES)
 
 
+def _pause_surprise(store_mean: float | None) -> Column:
+    """How unlikely so long a pause is at the customer's rate of visits, which few pauses leave uncertain."""
+    pause, moments = F.col("pause"), F.col("pause_moments")
+    other_hours = moments["sum"] - pause + PRIOR_PAUSES * F.lit(store_mean)
+    return (moments["count"] - 1 + PRIOR_PAUSES) * F.log1p(pause / other_hours)
+
+
 def _magnitude_surprise(name: str, store_mean: float | None, store_square: float | None) -> Column:
     """Half the squared z-score of a value above the customer's usual; a small purchase alarms nobody."""
     value, moments = F.col(name), F.col(f"{name}_moments")
@@ -107,12 +138,14 @@ def unusual_invoices(
 ) -> DataFrame:
     """Store customer profiles, and the invoices with an odd amount, quantity, timing or billing place.
 
+    Timing is odd at an hour when the customer doesn't buy, or after a long dormancy. A place is odd if it is
+    used just once and isn't on file, unless the customer has a habit of such places.
     `reasons` names each aspect whose chance is at most `max_chance`; `score` adds up all surprises.
     """
     source, folder = Extracts(spark, source_dir), output_folder(spark, target_dir)
     traits = materialize(invoice_traits(source))
-    profiles = publish(learn_profiles(traits), folder, "customer_profiles")
     places = publish(learn_places(traits, source.read("customer_extracts")), folder, "customer_places")
+    profiles = publish(learn_profiles(traits, places), folder, "customer_profiles")
 
     surprises = {aspect: F.col(f"{aspect}_surprise") for aspect in (*_MAGNITUDES, "timing", "place")}
     reasons = [F.when(surprise >= -log(max_chance), aspect) for aspect, surprise in surprises.items()]

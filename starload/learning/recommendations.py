@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import moment
 from starload.operators.itemsets import frequent_itemsets
-from starload.operators.joins import broadcast_if_small, lookup
+from starload.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from starload.operators.keys import with_gapless_keys
 from starload.plans.sales import artist_baskets
 from starload.session import in_parallel, shuffle_partitions
@@ -25,7 +25,6 @@ from starload.sources.stored import publish
 # What it takes for a pair of artists to be a rule. Confidence is measured as if the first artist
 # had been on some more invoices alone, which holds back rules of rarely sold artists.
 MIN_RULE_BASKETS = 3
-MIN_CONFIDENCE = 0.02
 PRIOR_BASKETS = 10
 
 # Scores are added up as whole points, whose sum is the same in any order, so the lists are repeatable.
@@ -42,7 +41,7 @@ class ArtistModel(NamedTuple):
     popularity: DataFrame
 
 
-def learn_rules(baskets: DataFrame) -> DataFrame:
+def learn_rules(baskets: DataFrame, min_confidence: float) -> DataFrame:
     """Rules in both directions from the distinct pairs of an `invoice_id` and an `artist_id`."""
     memberships = baskets.select("invoice_id", "artist_id").toDF("basket", "item")
     singles, pairs = frequent_itemsets(memberships, MIN_RULE_BASKETS, max_size=2)
@@ -51,7 +50,7 @@ def learn_rules(baskets: DataFrame) -> DataFrame:
     bought = singles.select(F.col("items")[0].alias("bought"), F.col("basket_count").alias("bought_count"))
     confidence = F.col("basket_count") / (F.col("bought_count") + PRIOR_BASKETS)
     measured = lookup(rules, bought, "bought").select("bought", "artist_id", confidence.alias("confidence"))
-    return measured.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return measured.where(F.col("confidence") >= min_confidence)
 
 
 def learn_popularity(owned: DataFrame) -> DataFrame:
@@ -60,13 +59,13 @@ def learn_popularity(owned: DataFrame) -> DataFrame:
     return with_gapless_keys(buyers, "popularity_rank", [F.desc("buyers"), "artist_id"])
 
 
-def recommend(model: ArtistModel, owned: DataFrame, list_size: int) -> DataFrame:
+def recommend(model: ArtistModel, owned: DataFrame, list_size: int, min_confidence: float) -> DataFrame:
     """Each customer's best artists among those they don't own, from distinct (customer_id, artist_id) rows."""
     rules = model.rules.select("bought", "artist_id", _points(F.col("confidence")))
     bought = owned.withColumnRenamed("artist_id", "bought")
     evidence = [
         lookup(bought, broadcast_if_small(rules, rules.count()), "bought"),
-        _popular_enough(model, owned, list_size).select("*", _points(MIN_CONFIDENCE / (1 + F.col("popularity_rank")))),
+        _popular_enough(model, owned, list_size).select("*", _points(min_confidence / (1 + F.col("popularity_rank")))),
         owned.withColumn("points", F.lit(_ALREADY_OWNED)),
     ]
     candidates = (
@@ -90,7 +89,10 @@ def _popular_enough(model: ArtistModel, owned: DataFrame, list_size: int) -> Dat
     runs = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ARRAY))))
     rank = F.explode(F.sequence("start", F.least("depth", F.col("start") + (_RANKS_PER_ARRAY - 1))))
     ranks = runs.select("customer_id", rank.alias("popularity_rank"))
-    return lookup(ranks, model.popularity.drop("buyers"), "popularity_rank")
+    # Every customer asks for the first ranks, which are therefore broadcast. Few ask for any beyond them.
+    popularity, is_early = model.popularity.drop("buyers"), F.col("popularity_rank") <= BROADCAST_ROWS
+    early = ranks.join(F.broadcast(popularity.where(is_early)), "popularity_rank")
+    return early.union(lookup(ranks.where(~is_early), popularity.where(~is_early), "popularity_rank"))
 
 
 def artist_recommendations(
@@ -99,8 +101,12 @@ def artist_recommendations(
     target_dir: str | None = None,
     as_of: date = date(2024, 7, 1),
     list_size: int = 10,
+    min_confidence: float = 0.02,
 ) -> DataFrame:
-    """Learn from the invoices dated before a day, store the model, and store a list for every buyer."""
+    """Learn from the invoices dated before a day, store the model, and store a list for every buyer.
+
+    The default `min_confidence` of a rule was chosen by learning from sales before 2024 and testing on its first half.
+    """
     source, folder = Extracts(spark, source_dir), output_folder(spark, target_dir)
     earlier = (F.col("invoice_date") < moment(as_of)) & F.isnotnull("customer_id")
     baskets = materialize(artist_baskets(source, source.invoices("customer_id", where=earlier)))
@@ -108,8 +114,8 @@ def artist_recommendations(
     pair = ["customer_id", "artist_id"]
     owned = materialize_sorted(baskets.select(*pair).distinct(), *pair, parts=shuffle_partitions(spark))
     fitting = [
-        lambda: publish(learn_rules(baskets), folder, "artist_rules"),
+        lambda: publish(learn_rules(baskets, min_confidence), folder, "artist_rules"),
         lambda: publish(learn_popularity(owned), folder, "artist_popularity"),
     ]
     model = ArtistModel(*in_parallel(spark, fitting))
-    return publish(recommend(model, owned, list_size), folder, "artist_recommendations")
+    return publish(recommend(model, owned, list_size, min_confidence), folder, "artist_recommendations")

@@ -19,19 +19,18 @@ from starload.sources.extracts import Extracts
 from starload.sources.folders import materialize, output_folder
 from starload.sources.stored import publish
 
-TRAINING_PERIODS = 2
 RECENT_DAYS = (90, 182, 365)
 
 _INTERCEPT = "intercept"
 
 
-def customer_states(invoices: DataFrame, as_of: date, horizon_months: int) -> DataFrame:
+def customer_states(invoices: DataFrame, as_of: date, horizon_months: int, training_periods: int) -> DataFrame:
     """Each customer's history at the cut-off and at earlier ones, `periods_back` horizons before it.
 
     `bought_again` tells whether they bought within one horizon from that cut-off; all other
     columns look only at the days before it.
     """
-    periods_back = F.explode(F.lit(list(range(TRAINING_PERIODS + 1))))
+    periods_back = F.explode(F.lit(list(range(training_periods + 1))))
     months_back = F.col("periods_back") * horizon_months
     cutoff, end = (F.add_months(F.lit(as_of), offset - months_back) for offset in (0, horizon_months))
     day = F.col("day")
@@ -92,13 +91,15 @@ def repeat_purchase_scores(
     target_dir: str | None = None,
     as_of: date = date(2024, 7, 1),
     horizon_months: int = 6,
+    training_periods: int = 2,
 ) -> DataFrame:
     """Score each buyer's `probability` of buying in the months after a day, next to whether they did.
 
-    Nothing dated on or after that day reaches the model, not even as a label.
+    Nothing dated on or after that day reaches the model, not even as a label. It learns from all customers as they
+    stood at each of `training_periods` earlier cut-offs, which bounds its labelled rows to that many per customer.
     """
     invoices = purchases(Extracts(spark, source_dir), day_of("invoice_date").alias("day"))
-    states = materialize(customer_states(invoices, as_of, horizon_months))
+    states = materialize(customer_states(invoices, as_of, horizon_months, training_periods))
     weights = learn_weights(states.where(F.col("periods_back") > 0))
     model = publish(weights, output_folder(spark, target_dir), "repeat_purchase_model")
     return states.where(F.col("periods_back") == 0).select(

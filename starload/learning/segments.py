@@ -41,7 +41,7 @@ def learn_segments(habits: DataFrame, segments: int, seed: int = 0) -> DataFrame
 
 
 def _cluster(points: DataFrame, count: int, seed: int) -> list[list[float]]:
-    """Centres for distinct, weighted points. A run that leaves a cluster empty is started again."""
+    """Centres for distinct, weighted points. A run that leaves a cluster empty is started again, a few times."""
     some = points.take(count + 1)
     if len(some) <= count:
         return [row.point for row in some]
@@ -49,8 +49,8 @@ def _cluster(points: DataFrame, count: int, seed: int) -> list[list[float]]:
     for attempt in range(_ATTEMPTS):
         model = KMeans(k=count, weightCol="customers", maxIter=100, tol=0.005, seed=seed + attempt).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise RuntimeError(f"k-means left a segment empty in each of {_ATTEMPTS} runs; ask for fewer than {count}")
 
 
 def assign_segments(habits: DataFrame, model: DataFrame) -> DataFrame:

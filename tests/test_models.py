@@ -8,6 +8,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from starload.learning.anomalies import unusual_invoices
@@ -153,6 +154,38 @@ def test_planted_oddities_are_flagged_and_habits_are_not(spark, tmp_path):
     assert rows_of(unusual_invoices(spark, source), "invoice_id", "reasons") == planted
 
 
+def test_oddities_planted_in_the_sample_store_are_found(spark, medium_store, tmp_path):
+    names = ("invoices", "invoice_lines", "customer_extracts")
+    tables = {name: pq.read_table(f"{medium_store}/{name}.parquet").to_pylist() for name in names}
+    sql = """SELECT count(*) AS invoices, customer_id, max(invoice_date) FROM dated_invoices
+             WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING invoices >= 20"""
+    *regulars, (reseller_invoices, reseller, _) = ask(medium_store, sql)
+    planted = {}
+    for key, (_, customer, latest) in enumerate(regulars, start=10**15):
+        aspect = planted[key] = ("amount", "quantity", "timing", "place")[key % 4]
+        oddities = {
+            "amount": {"total": Decimal(2_000)},
+            "timing": {"invoice_date": latest + timedelta(days=730)},
+            "place": {"billing_city": "Far Away"},
+        }
+        usual = {"invoice_id": key, "customer_id": customer, "invoice_date": latest + timedelta(days=1)}
+        tables["invoices"].append(usual | oddities.get(aspect, {}))
+        tables["invoice_lines"].append({"invoice_id": key, "quantity": 60 if aspect == "quantity" else 1})
+
+    flagged = unusual_invoices(spark, write_source(tmp_path, **tables)).collect()
+    found = Counter(planted[row.invoice_id] for row in flagged if planted.get(row.invoice_id) in row.reasons.split(","))
+    assert all(found[aspect] >= 0.8 * count for aspect, count in Counter(planted.values()).items()), found
+    others = Counter(row.customer_id for row in flagged if row.invoice_id not in planted)
+    assert others[reseller] <= 0.02 * reseller_invoices and others.total() <= 0.02 * len(tables["invoices"])
+
+
+def test_a_model_with_an_empty_segment_is_refused(spark, small_store, monkeypatch):
+    monkeypatch.setattr("starload.learning.segments._ATTEMPTS", 1)
+    monkeypatch.setattr("pyspark.ml.clustering.ClusteringSummary.clusterSizes", [9, 9, 9, 9, 0])
+    with pytest.raises(RuntimeError, match="left a segment empty"):
+        customer_segments(spark, small_store)
+
+
 def test_awkward_invoices_get_finite_scores(spark, awkward_store):
     scores = rows_of(unusual_invoices(spark, awkward_store, max_chance=1), "score")
     assert scores and all(0 <= score < np.inf for (score,) in scores)
