@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("starload").setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
     try:
         result = job(get_session(), **options)
-    except (FileNotFoundError, IntegrityError, LayoutError, StaleLoadError) as refusal:
+    except (FileExistsError, FileNotFoundError, IntegrityError, LayoutError, StaleLoadError) as refusal:
         raise SystemExit(f"starload: {refusal}") from refusal
     if result_dir:
         result.write.parquet(result_dir)
@@ -61,7 +61,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def _accepted_values(declared: type) -> dict:
-    """What argparse needs to read a plain or optional value, a tuple of values, or one of some choices."""
+    """What argparse needs to read a plain or optional value, a tuple of values, a switch, or one of some choices."""
+    if declared is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if get_origin(declared) is Literal:
         return {"choices": get_args(declared)}
     kind = next((part for part in get_args(declared) if part is not NoneType), declared)

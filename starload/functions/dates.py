@@ -29,6 +29,12 @@ def date_key(timestamp: ColumnOrName) -> Column:
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_from_key(key: ColumnOrName) -> Column:
+    """The day that a key of the date dimension stands for."""
+    number = as_column(key)
+    return F.make_date(F.floor(number / 10_000), F.floor(number / 100) % 100, number % 100)
+
+
 def month_start(timestamp: ColumnOrName) -> Column:
     """The first day of the timestamp's month."""
     return F.trunc(day_of(timestamp), "month")

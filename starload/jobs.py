@@ -13,6 +13,7 @@ JOBS_BY_TOPIC = {
     "Warehouse loads": (
         loads.warehouse_full_load,
         increments.warehouse_repeated_loads,
+        increments.warehouse_publish_tables,
         loads.warehouse_from_landed_files,
         increments.inferred_dimension_members,
     ),
@@ -120,6 +121,10 @@ OPERATIONS = (
     operations.warehouse_check,
     operations.warehouse_history,
     operations.warehouse_sql,
+    operations.warehouse_sales_by,
+    operations.warehouse_publish,
+    operations.warehouse_compact,
+    operations.warehouse_undo,
     operations.warehouse_drop_repeated_facts,
     operations.warehouse_unused_folders,
 )

@@ -1,5 +1,6 @@
 """A stored type 2 dimension, loaded one snapshot at a time."""
 
+import re
 from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.columns import ColumnOrName
+from starload.operators.groups import hot_keys_for, lookup_hot_apart
 from starload.operators.history import dimension_history, lookup_as_of, number_versions
 from starload.operators.joins import JoinType, lookup
-from starload.operators.keys import fresh_key, greatest_key
+from starload.operators.keys import KeyCounter, close_gaps, fresh_key
 from starload.operators.scd2 import DEFAULT_SOURCE_ID, Dimension, LoadRun, SnapshotMerger
 from starload.sources.extracts import extracted_on, last_load_date
 from starload.sources.layouts import TEXT
@@ -23,10 +25,30 @@ class StaleLoadError(ValueError):
     """A load is dated before one that is already stored."""
 
 
+def stored_loads(table: StoredTable) -> list[date]:
+    """The load dates that a table's writes are labelled with, oldest first. A step back undoes all later ones."""
+    loads = []
+    for write in table.writes():
+        if re.fullmatch(r"\d{4}-\d\d-\d\d", write.label):
+            day = date.fromisoformat(write.label)
+            while loads and loads[-1] >= day:
+                loads.pop()
+            loads.append(day)
+    return [day for day in loads if day > date.min]
+
+
 def last_load(table: StoredTable) -> date | None:
-    """The date of the latest finished load of a table whose writes are labelled with load dates."""
-    label = table.last_label()
-    return date.fromisoformat(label) if label else None
+    """The date of a table's latest finished load."""
+    return max(stored_loads(table), default=None)
+
+
+def undone_load(table: StoredTable, load_date: date) -> tuple[set[str], str | None]:
+    """The partitions written since a load began and the label that undoes it; nothing unless it is the latest load."""
+    *_, previous, latest = [date.min, date.min, *stored_loads(table)]
+    if latest != load_date:
+        return set(), None
+    first = [write.label for write in table.writes()].index(load_date.isoformat())
+    return {name for write in table.writes()[first:] for name in write.partitions}, previous.isoformat()
 
 
 def refuse_stale_load(table: StoredTable, run: LoadRun) -> None:
@@ -39,13 +61,14 @@ def refuse_stale_load(table: StoredTable, run: LoadRun) -> None:
 class StoredDimension:
     """The current versions in one partition, and those that each load closed in a partition per load.
 
-    A load joins and rewrites only the current versions; of the others it reads just the keys.
+    A load joins and rewrites only the current versions, and reads no older history.
     It stores them together with the ones it closes in one write, which a stop cannot split.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dimension: Dimension):
         self.dimension = dimension
         self.table = StoredTable(spark, f"{folder}/{dimension.name}", dimension.layout.extended(action=TEXT))
+        self._keys = KeyCounter(self.table, dimension.surrogate_key)
 
     @property
     def last_load(self) -> date | None:
@@ -64,26 +87,36 @@ class StoredDimension:
         closed = [f"closed-{write.number:06d}" for write in self.table.writes()[-1:]]
         return self.table.partition(_CURRENT, *closed)
 
-    def with_current_key(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
-        """Add the surrogate key of each row's member as it is now."""
+    def with_current_key(self, rows: DataFrame, how: JoinType = "inner", sampled: DataFrame | None = None) -> DataFrame:
+        """Add the surrogate key of each row's member as it is now. Hot members are sought in any `sampled` rows."""
         key = self.dimension.business_key
-        return lookup(rows, self.current().select(key, self.dimension.surrogate_key), key, how)
+        keys = self.current().select(key, self.dimension.surrogate_key)
+        return lookup_hot_apart(rows, keys, key, [] if sampled is None else hot_keys_for(keys, sampled, key), how)
 
-    def with_key_as_of(self, rows: DataFrame, day: ColumnOrName) -> DataFrame:
-        """Add the surrogate key of each row's member as it was on the row's day; rows without one are left out."""
+    def with_key_as_of(self, rows: DataFrame, day: ColumnOrName, how: JoinType = "inner") -> DataFrame:
+        """Add the surrogate key of each row's member as it was on the row's day."""
         key, surrogate_key = self.dimension.business_key, self.dimension.surrogate_key
         periods = self.read().select(key, surrogate_key, "eff_start_date", "eff_end_date")
-        found = lookup_as_of(rows, number_versions(periods, self.dimension), key, day)
+        found = lookup_as_of(rows, number_versions(periods, self.dimension), key, day, how)
         return found.select(*rows.columns, surrogate_key)
 
     def merge(
-        self, snapshot: DataFrame, run: LoadRun, *, reopen: bool = True, needed_keys: DataFrame | None = None
+        self,
+        snapshot: DataFrame,
+        run: LoadRun,
+        *,
+        reopen: bool = True,
+        needed_keys: DataFrame | None = None,
+        one_per_key: bool = False,
     ) -> None:
         """Merge a snapshot as `SnapshotMerger.merge` describes. Merging it again changes nothing."""
         refuse_stale_load(self.table, run)
+        dimension, last_key = self.dimension, self._keys.last()
         merged = self._merger.merge(
-            self.current(), snapshot, run, self._last_key(), reopen=reopen, needed_keys=needed_keys
+            self.current(), snapshot, run, last_key, reopen=reopen, needed_keys=needed_keys, one_per_key=one_per_key
         )
+        if run.gapless_keys:
+            merged = close_gaps(merged, dimension.surrogate_key, [dimension.business_key], last_key)
         self._store(merged, run.label)
 
     def merge_extracts(
@@ -105,7 +138,7 @@ class StoredDimension:
         expired_today = self.read().where(F.col("eff_end_date") == run.load_date)
         stranded = expired_today.select(key).distinct().join(current, key, "left_anti")
         successors = lookup(snapshot.distinct(), stranded, key, "left_semi")
-        opened = self._merger.merge(current.limit(0), successors, run, self._last_key())
+        opened = self._merger.merge(current.limit(0), successors, run, self._keys.last())
         kept = current.withColumn("action", F.lit("unchanged"))
         self._store(kept.unionByName(opened.withColumn("action", F.lit("reopened"))), run.label)
 
@@ -123,14 +156,26 @@ class StoredDimension:
             }
             self._store(dimension_history(extracts, self.dimension).withColumns(stamp), latest.isoformat())
 
+    def undo(self, load_date: date) -> DataFrame:
+        """Back out the latest load if it has that date. Returns the versions changed, as 'removed' or 'reopened'."""
+        dimension = self.dimension
+        if dimension.overwritten or dimension.infers_members:
+            raise ValueError(f"{dimension.name} changes versions in place, which can't be undone")
+        partitions, label = undone_load(self.table, load_date)
+        versions = self.table.partition(*partitions)
+        opened, closed = F.col("eff_start_date") == load_date, F.col("eff_end_date") == load_date
+        if label:
+            reset = {dimension.current_flag: "Y", "eff_end_date": None, "end_reason": None, "action": "reopened"}
+            names = reset.keys() & versions.columns
+            restored = {name: F.when(closed, reset[name]).otherwise(F.col(name)) for name in names}
+            self._store(versions.where(~opened).withColumns(restored), label, partitions)
+        return versions.where(opened | closed).withColumn("action", F.when(opened, "removed").otherwise("reopened"))
+
     @cached_property
     def _merger(self) -> SnapshotMerger:
         return SnapshotMerger(self.dimension)
 
-    def _last_key(self) -> int:
-        return greatest_key(self.table.read(), self.dimension.surrogate_key) if self.table.writes() else 0
-
-    def _store(self, versions: DataFrame, label: str) -> None:
+    def _store(self, versions: DataFrame, label: str, emptied: Iterable[str] = ()) -> None:
         is_open = F.col(self.dimension.current_flag) == "Y"
         partition = F.when(is_open, _CURRENT).otherwise(f"closed-{self.table.next_number()}")
-        self.table.replace_partitions(versions, label, partition, emptied=[_CURRENT])
+        self.table.replace_partitions(versions, label, partition, [_CURRENT, *emptied], self._keys.note())

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import ColumnOrName, differs
-from starload.operators.joins import JoinType
+from starload.operators.joins import JoinType, lookup
 from starload.operators.ordered import Measures, with_running
 from starload.session import shuffle_partitions
 
@@ -38,6 +38,13 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return hot
 
 
+def hot_keys_for(table: DataFrame, rows: DataFrame, key: str) -> list:
+    """The rows' `hot_keys`, if they matter for a join with a stored table: none if Spark will broadcast that."""
+    size = table._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return [] if int(str(size)) <= limit else hot_keys(rows, key)
+
+
 @dataclass(frozen=True)
 class Groups(ABC):
     """Those groups of a key that meet a condition, with the way of working that suits their size."""
@@ -107,6 +114,13 @@ def by_group_size(key: str, hot: Sequence, compute: Callable[[Groups], DataFrame
     return compute(OrdinaryGroups(key, ~is_hot)).unionByName(compute(HotGroups(key, is_hot)))
 
 
+def lookup_hot_apart(rows: DataFrame, table: DataFrame, key: str, hot: Sequence, how: JoinType = "inner") -> DataFrame:
+    """Join to a table of one row per key. Rows of hot keys are joined where they lie, in any session."""
+    if not hot:
+        return lookup(rows, table, key, how)
+    return by_group_size(key, hot, lambda groups: groups.join(rows.where(groups.chosen), table, how))
+
+
 def once_each(rows: DataFrame, key: str, member: str) -> DataFrame:
     """One of the copies of each key's `member`, in a shuffle that a later window, join or sum by the key reuses.
 

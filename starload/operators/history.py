@@ -13,7 +13,7 @@ from starload.functions.columns import ColumnOrName, as_column, differs, first_m
 from starload.functions.dates import neighbouring_day
 from starload.functions.text import tracked_text
 from starload.operators.groups import once_each
-from starload.operators.joins import lookup
+from starload.operators.joins import JoinType, lookup
 from starload.operators.scd2 import Detection, Dimension
 from starload.sources.extracts import load_dates
 
@@ -96,13 +96,15 @@ def number_versions(stored: DataFrame, dimension: Dimension) -> DataFrame:
     return stored.withColumn("version_no", F.row_number().over(in_time))
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, key: str, day: ColumnOrName) -> DataFrame:
+def lookup_as_of(
+    rows: DataFrame, versions: DataFrame, key: str, day: ColumnOrName, how: JoinType = "inner"
+) -> DataFrame:
     """Join each row to its member's version on that day. A first version also covers all earlier days.
 
-    Rows without a day or a member are left out. This is an equi-join that tests each of a
-    member's few versions, so a member with very many rows is split like any other hot key.
+    Rows without a day are left out, and so are those without a member unless `how` is "left". This is an
+    equi-join that tests each of a member's few versions, so a hot member is split like any other hot key.
     """
     day = as_column(day)
-    started = (F.col("version_no") == 1) | (F.col("eff_start_date") <= day)
+    started = (F.zeroifnull("version_no") <= 1) | (F.col("eff_start_date") <= day)
     not_ended = F.isnull("eff_end_date") | (day < F.col("eff_end_date"))
-    return lookup(rows.where(day.isNotNull()), versions, key).where(started & not_ended)
+    return lookup(rows.where(day.isNotNull()), versions, key, how).where(started & not_ended)

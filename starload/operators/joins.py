@@ -31,24 +31,28 @@ def _forget_partitioning(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Ask for a broadcast of narrow rows if their measured count allows one; else leave it to a shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
 
 
-def rows_for_keys(history: DataFrame, batch: DataFrame, key: str, *, allow_others: bool = False) -> DataFrame:
+def rows_for_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose key occurs in a batch.
 
     The batch's key range reaches the scan, which skips files of older ids, and a small batch is
-    broadcast, so the history is not shuffled for it. A caller that joins the two anyway can
-    `allow_others` to stay, and then no batch causes a shuffle.
+    broadcast, so the history is not shuffled for it.
     """
     low, high, count = batch.agg(F.min(key), F.max(key), F.count(key)).first()
     in_range = history.where(F.col(key).between(F.lit(low), F.lit(high)))
     keys = batch.select(key).dropna()
-    if count <= BROADCAST_ROWS:
+    if fits_broadcast(count):
         return in_range.join(F.broadcast(keys), key, "left_semi")
-    return in_range if allow_others else lookup(in_range, keys.distinct(), key, "left_semi")
+    return lookup(in_range, keys.distinct(), key, "left_semi")
 
 
 def earlier_partners(rows: DataFrame, new_partners: DataFrame, history: DataFrame, key: str) -> DataFrame:
@@ -58,4 +62,4 @@ def earlier_partners(rows: DataFrame, new_partners: DataFrame, history: DataFram
     """
     mentions = rows.select(key, F.lit(False).alias("found")).union(new_partners.select(key, F.lit(True)))
     sought = mentions.groupBy(key).agg(F.bool_or("found").alias("found")).where("NOT found")
-    return rows_for_keys(history, materialize(sought.select(key)), key, allow_others=True)
+    return rows_for_keys(history, materialize(sought.select(key)), key)

@@ -1,6 +1,6 @@
 """Surrogate keys: counters that continue above the keys already in use."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,12 +16,27 @@ def greatest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
-def last_appended_key(table: StoredTable, key: str, wanted: Callable[[str], bool] = lambda name: True) -> int:
-    """The greatest key of partitions whose keys grow as they are added. Only the newest with rows is scanned."""
-    for name in filter(wanted, reversed(table.partitions())):
-        if greatest := greatest_key(table.partition(name), key):
-            return greatest
-    return 0
+class KeyCounter:
+    """The greatest key that a table has ever held.
+
+    Each write notes the greatest key before it, so that only the rows of the latest write need to be scanned.
+    """
+
+    def __init__(self, table: StoredTable, key: str):
+        self._table, self._key = table, key
+        self._known = (0, 0)
+
+    def last(self) -> int:
+        writes = self._table.writes()
+        if self._known[0] != len(writes):
+            before = writes[-1].notes.get(self._key)
+            recent = self._table.read() if before is None else self._table.partition(*writes[-1].partitions)
+            self._known = len(writes), max(int(before or 0), greatest_key(recent, self._key))
+        return self._known[1]
+
+    def note(self) -> dict[str, str]:
+        """The note for the table's next write."""
+        return {self._key: str(self.last())}
 
 
 def fresh_key(after: int) -> Column:
@@ -50,6 +65,14 @@ def with_gapless_keys(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName
     return counted.join(per_task, "_task").select(*rows.columns, (F.col(key) + F.col("_offset")).alias(key))
 
 
+def close_gaps(rows: DataFrame, key: str, order_by: Sequence[str], after: int) -> DataFrame:
+    """Renumber the rows that got a `fresh_key` above `after` without gaps, in the given order."""
+    stored, is_fresh = materialize(rows), F.zeroifnull(key) > after
+    fresh = stored.where(is_fresh).withColumnRenamed(key, "_with_gaps")
+    renumbered = with_gapless_keys(fresh, key, [*order_by, "_with_gaps"], after).drop("_with_gaps")
+    return stored.where(~is_fresh).unionByName(renumbered)
+
+
 def faulty_keys(stored: DataFrame, pointers: DataFrame, at_most: int) -> list[Row]:
     """Examples of (table, key, rows) for keys that are null or not stored exactly once; none if all is well.
 

@@ -24,11 +24,20 @@ _RUN_STAMP = "struct<fresh_key: bigint, load_date: date, source_id: string, load
 
 @dataclass(frozen=True)
 class LoadRun:
-    """What one load stamps on its rows. The load time defaults to the load date's midnight."""
+    """What one load stamps on its rows. The load time defaults to the load date's midnight.
+
+    With `gapless_keys`, new surrogate keys count on one by one, which costs a sort of the new rows.
+    """
 
     load_date: date
     source_id: str = DEFAULT_SOURCE_ID
     load_time: datetime | None = None
+    gapless_keys: bool = False
+
+    @classmethod
+    def on(cls, load_date: date | None, source_id: str = DEFAULT_SOURCE_ID, gapless_keys: bool = False) -> "LoadRun":
+        """The run of a given date, or else of today."""
+        return cls(load_date or date.today(), source_id, gapless_keys=gapless_keys)
 
     @property
     def label(self) -> str:
@@ -122,6 +131,7 @@ class SnapshotMerger:
         *,
         reopen: bool = True,
         needed_keys: DataFrame | None = None,
+        one_per_key: bool = False,
     ) -> DataFrame:
         """Merge a snapshot of the source into the current versions, with a single join.
 
@@ -129,9 +139,12 @@ class SnapshotMerger:
         what happened to each: 'inserted', 'inferred' or 'reopened' to a new one; 'expired', 'deleted',
         'resolved', 'overwritten', 'unchanged' or 'absent' to an old one. With `reopen` off, changed
         members are only expired. Each of `needed_keys` that is otherwise unknown gets a placeholder.
+        A snapshot that is known to have `one_per_key` is spared the search for copies and conflicts.
         """
         dimension, key = self.dimension, self.dimension.business_key
-        matched = current.alias("old").join(one_row_per_member(snapshot, dimension).alias("new"), key, "full")
+        members = dimension.members(snapshot) if one_per_key else one_row_per_member(snapshot, dimension)
+        new = dimension.with_hash(members).withColumn("in_snapshot", F.lit(True))
+        matched = current.alias("old").join(new.alias("new"), key, "full")
         if needed_keys is not None:
             if not dimension.infers_members:
                 raise ValueError(f"{dimension.name} has no room for placeholders")
@@ -153,8 +166,7 @@ def one_row_per_member(snapshot: DataFrame, dimension: Dimension) -> DataFrame:
     extremes = dimension.members(snapshot).groupBy(key).agg(F.min(values).alias("low"), F.max(values).alias("high"))
     fault = F.format_string(f"the snapshot for {dimension.name} has a null or conflicting key: %s", key)
     checked = F.when(key.isNull() | differs("low", "high"), F.raise_error(fault)).otherwise(F.col("low"))
-    members = extremes.select(key, checked.alias("member")).select(key, "member.*")
-    return dimension.with_hash(members).withColumn("in_snapshot", F.lit(True))
+    return extremes.select(key, checked.alias("member")).select(key, "member.*")
 
 
 def _has_changed(dimension: Dimension) -> Column:

@@ -11,14 +11,14 @@ from starload.functions.money import AMOUNT, amount_or_zero, cents, from_cents,
 from starload.operators.allocation import allocate_units
 from starload.operators.dimensions import StoredDimension, last_load
 from starload.operators.groups import hot_keys
-from starload.operators.joins import earlier_partners, lookup, rows_for_keys
+from starload.operators.joins import JoinType, earlier_partners, lookup, rows_for_keys
 from starload.operators.keys import with_gapless_keys
 from starload.operators.scd2 import LoadRun
 from starload.operators.upserts import add_to_summary
 from starload.plans.dimensions import catch_up
 from starload.plans.increments import load_new_members
 from starload.plans.loads import load_extracted_sales, load_latest_members, load_once
-from starload.plans.model import CALENDAR, INVOICE_FACT, LINE_FACT, SINGLE_RUN
+from starload.plans.model import CALENDAR, INVOICE_FACT, LINE_FACT, UNKNOWN_MEMBER
 from starload.plans.sales import (
     bridged_credits,
     direct_credits,
@@ -59,6 +59,7 @@ def sales_fact_append(
     source_dir: str,
     target_dir: str | None = None,
     load_dates: tuple[date, ...] = (date(2024, 1, 1), date(2025, 1, 1)),
+    gapless_keys: bool = False,
 ) -> DataFrame:
     """On each load date, append every sale known by then to one fact table, continuing its keys.
 
@@ -66,7 +67,7 @@ def sales_fact_append(
     """
     source = Extracts(spark, source_dir)
     warehouse = Warehouse(spark, output_folder(spark, target_dir))
-    for run in map(LoadRun, load_dates):
+    for run in [LoadRun(day, gapless_keys=gapless_keys) for day in load_dates]:
         load_new_members(source, warehouse, run)
         lines = extracted_between(source.read("invoice_lines"), None, run.load_date)
         invoices = extracted_between(source.read("invoices"), None, run.load_date)
@@ -81,16 +82,18 @@ def sales_fact_append(
     )
 
 
-def sales_fact_track_bridge(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def sales_fact_track_bridge(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, load_date: date | None = None
+) -> DataFrame:
     """Load a fact that finds each line's true artist through the track table and carries its own amount."""
-    source = Extracts(spark, source_dir)
+    source, run = Extracts(spark, source_dir), LoadRun.on(load_date)
     warehouse = Warehouse(spark, output_folder(spark, target_dir), fact=LINE_FACT)
-    load_latest_members(source, warehouse, SINGLE_RUN)
+    load_latest_members(source, warehouse, run)
 
     lines = warehouse.sales.not_yet_stored(source.read("invoice_lines"))
     credits = bridged_credits(source.read("tracks"), source.read("albums"))
     sales = warehouse.resolve(lines, source.read("invoices"), credits)
-    warehouse.sales.append(sales.withColumn("line_amt", line_amount()), SINGLE_RUN)
+    warehouse.sales.append(sales.withColumn("line_amt", line_amount()), run)
     return warehouse.sales.read().select(
         "sales_key",
         "invoice_line_id",
@@ -116,7 +119,9 @@ def rekey_as_of_sale(warehouse: Warehouse) -> None:
     warehouse.sales.restate(facts)
 
 
-def sales_fact_rekey_as_of(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def sales_fact_rekey_as_of(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, load_date: date | None = None
+) -> DataFrame:
     """Load facts against current versions, restate them as of each sale, and show which were `rekeyed`."""
     source = Extracts(spark, source_dir)
     warehouse = Warehouse(spark, output_folder(spark, target_dir))
@@ -124,7 +129,7 @@ def sales_fact_rekey_as_of(spark: SparkSession, source_dir: str, target_dir: str
         partial(catch_up, warehouse.customers, source, "customer_extracts"),
         partial(catch_up, warehouse.artists, source, "artist_extracts"),
     )
-    load_extracted_sales(source, warehouse, SINGLE_RUN)
+    load_extracted_sales(source, warehouse, LoadRun.on(load_date))
     rekey_as_of_sale(warehouse)
 
     facts = _with_period(_with_period(warehouse.sales.read(), warehouse.artists), warehouse.customers)
@@ -134,24 +139,20 @@ def sales_fact_rekey_as_of(spark: SparkSession, source_dir: str, target_dir: str
     )
 
 
-def _with_period(facts: DataFrame, stored: StoredDimension) -> DataFrame:
-    """Follow the facts' key into a dimension, for the member's id and the version's start and end."""
-    key, member_id, member = stored.dimension.surrogate_key, stored.dimension.business_key, stored.dimension.source.name
-    periods = stored.read().select(key, member_id, "eff_start_date", "eff_end_date")
-    return lookup(facts.drop(member_id), periods.toDF(key, member_id, f"{member}_start", f"{member}_end"), key)
+def _with_period(facts: DataFrame, stored: StoredDimension, how: JoinType = "inner") -> DataFrame:
+    """Follow the facts' key into a dimension, for the version's start and end."""
+    key, member = stored.dimension.surrogate_key, stored.dimension.source.name
+    periods = stored.read().select(key, "eff_start_date", "eff_end_date")
+    return lookup(facts, periods.toDF(key, f"{member}_start", f"{member}_end"), key, how)
 
 
-def drop_repeated_facts(warehouse: Warehouse) -> None:
-    """Undo the doubling that plain appends cause: keep only the first fact of each invoice line, with its key."""
-    facts = warehouse.sales.read()
-    firsts = facts.groupBy("invoice_line_id").agg(F.min_by(F.struct("*"), "sales_key").alias("fact"))
-    warehouse.sales.restate(firsts.select("fact.*"))
-
-
-def invoice_fact(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def invoice_fact(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, load_date: date | None = None
+) -> DataFrame:
     """Rebuild a fact of one row per purchase, whose total can be summed, and read it through its dimensions.
 
     Unlike the sales fact it needs no album, has a time key, and points to the customer's version on the day of sale.
+    A purchase by a customer whom no extract has gets the key of the unknown member, so totals are complete.
     """
     source = Extracts(spark, source_dir)
     warehouse = Warehouse(spark, output_folder(spark, target_dir))
@@ -162,18 +163,19 @@ def invoice_fact(spark: SparkSession, source_dir: str, target_dir: str | None =
     summed = invoices.join(sums.toDF("invoice_id", "lines", "amount"), "invoice_id", "left")
     time_key = minute_of_day if warehouse.time_grain == "minute" else second_of_day
     derived = {
+        "customer_key": F.coalesce("customer_key", F.lit(UNKNOWN_MEMBER)),
         "date_dim_key": date_key("invoice_date"),
         "time_dim_key": time_key("invoice_date"),
         "line_count": F.zeroifnull("lines"),
         "line_sum": amount_or_zero("amount"),
-        "date_to_warehouse": SINGLE_RUN.timestamp,
+        "date_to_warehouse": LoadRun.on(load_date).timestamp,
     }
     table = StoredTable(spark, f"{warehouse.folder}/{INVOICE_FACT.name}", INVOICE_FACT)
-    table.replace(warehouse.customers.with_key_as_of(summed, day_of("invoice_date")).withColumns(derived))
+    table.replace(warehouse.customers.with_key_as_of(summed, day_of("invoice_date"), "left").withColumns(derived))
 
     dated = lookup(table.read(), warehouse.days("date_dim_key", "full_date"), "date_dim_key")
     timed = lookup(dated, warehouse.times.read().withColumnRenamed("time_key", "time_dim_key"), "time_dim_key")
-    return _with_period(timed, warehouse.customers).select(
+    return _with_period(timed, warehouse.customers, "left").select(
         "invoice_id",
         "customer_id",
         "customer_start",
@@ -245,6 +247,6 @@ def _touched_after(lines: DataFrame, invoices: DataFrame, after: date) -> tuple[
     """The lines and invoices of later loads, with those of earlier ones that may be their partners."""
     is_new = F.col("extract_date") > after
     new_lines, new_invoices = lines.where(is_new), invoices.where(is_new)
-    early_lines = rows_for_keys(lines.where(~is_new), new_invoices, "invoice_id", allow_others=True)
+    early_lines = rows_for_keys(lines.where(~is_new), new_invoices, "invoice_id")
     early_invoices = earlier_partners(new_lines, new_invoices, invoices.where(~is_new), "invoice_id")
     return new_lines.unionByName(early_lines), new_invoices.unionByName(early_invoices)

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +14,12 @@ from starload.operators.joins import earlier_partners, lookup
 from starload.operators.scd2 import LoadRun
 from starload.plans.model import ARTIST_DIM, CUSTOMER_DIM
 from starload.plans.sales import direct_credits, join_lines
-from starload.plans.warehouse import LINE_IDS, Warehouse
-from starload.session import in_parallel
+from starload.plans.stored_sales import INVOICE_COLUMNS, LINE_IDS, Released
+from starload.plans.warehouse import PUBLICATION, Warehouse
+from starload.session import in_parallel, small_table
 from starload.sources.extracts import Extracts, extracted_between, latest_rows
 from starload.sources.folders import materialize, output_folder, scratch_space
+from starload.sources.manifests import read_published
 
 logger = logging.getLogger(__name__)
 
@@ -25,10 +27,11 @@ EXTRACTED_TABLES = ("customer_extracts", "artist_extracts", "invoices", "invoice
 
 
 class OpenSales(NamedTuple):
-    """A run's new and waiting lines, and the invoices that they may belong to. Both may hold copies."""
+    """A run's new and released lines, and the invoices that they may belong to. Both may hold copies."""
 
     lines: DataFrame
     invoices: DataFrame
+    released: Released | None = None
 
 
 def load_increment(source: Extracts, warehouse: Warehouse, run: LoadRun) -> None:
@@ -36,12 +39,15 @@ def load_increment(source: Extracts, warehouse: Warehouse, run: LoadRun) -> None
 
     Every table knows its own last load, so a run that stopped resumes where it was, and one that
     finished does nothing when run again. A date before the latest stored load is refused.
+
+    After any other kind of load, or an undo, the warehouse doesn't know which extracts it has seen. The next
+    run then goes through all of them once and adds what is missing, so that no line is lost or doubled.
     """
     if not _is_due(warehouse, run):
         return
     with scratch_space(source.spark):
         steps = [partial(step, source, warehouse, run) for step in (load_new_members, find_open_sales)]
-        _, open_sales = in_parallel(source.spark, steps)
+        _, open_sales, _ = in_parallel(source.spark, [*steps, warehouse.sales.keys.last])
         load_new_sales(source, warehouse, run, open_sales)
 
 
@@ -49,11 +55,12 @@ def load_new_members(source: Extracts, warehouse: Warehouse, run: LoadRun, neede
     """The first half of a run: all four dimensions. Unknown members that `needed` names get placeholders."""
 
     def merge(stored: StoredDimension, table: str) -> None:
-        if (since := stored.last_load) != run.load_date:
+        if stored.last_load != run.load_date:
             dimension = stored.dimension
+            since = stored.last_load if warehouse.sales.complete_through(warehouse.calendar) else None
             fresh = extracted_between(source.read(table), since, run.load_date)
             snapshot = latest_rows(fresh, dimension.business_key, *dimension.attributes.values())
-            stored.merge(snapshot, run, needed_keys=needed)
+            stored.merge(snapshot, run, needed_keys=needed, one_per_key=True)
 
     warehouse.refuse_stale_load(run)
     warehouse.run_dimension_steps(
@@ -67,9 +74,9 @@ def load_new_sales(source: Extracts, warehouse: Warehouse, run: LoadRun, open_sa
     if not warehouse.customers.last_load == warehouse.artists.last_load == run.load_date:
         raise ValueError(f"the dimensions must hold the load of {run.load_date} before its facts are loaded")
     if warehouse.sales.last_load != run.load_date:
-        lines, invoices = open_sales or find_open_sales(source, warehouse, run)
-        credits = direct_credits(source.read("albums"))
-        warehouse.sales.append_or_hold(warehouse.resolve(lines, invoices, credits, "left"), run)
+        lines, invoices, released = open_sales or find_open_sales(source, warehouse, run)
+        keyed = warehouse.resolve(lines, invoices, direct_credits(source.read("albums")), "left")
+        warehouse.sales.append_or_hold(keyed, run, released, run.label, complete=warehouse.calendar)
 
 
 def load_increment_with_placeholders(source: Extracts, warehouse: Warehouse, run: LoadRun) -> None:
@@ -78,30 +85,44 @@ def load_increment_with_placeholders(source: Extracts, warehouse: Warehouse, run
         return
     warehouse.run_dimension_steps()
     with scratch_space(source.spark):
-        open_lines, invoices = find_open_sales(source, warehouse, run)
+        open_lines, invoices, released = find_open_sales(source, warehouse, run)
         headers = warehouse.invoice_headers(invoices)
         lines = materialize(join_lines(open_lines, direct_credits(source.read("albums")), headers, "left"))
         load_new_members(source, warehouse, run, needed=lines.dropna(subset=["customer_id", "artist_id"]))
         keyed = warehouse.customers.with_current_key(warehouse.artists.with_current_key(lines, "left"), "left")
-        warehouse.sales.append_or_hold(keyed, run)
+        warehouse.sales.append_or_hold(keyed, run, released, run.label, complete=warehouse.calendar)
 
 
 def find_open_sales(source: Extracts, warehouse: Warehouse, run: LoadRun) -> OpenSales:
-    """Gather what a run has to resolve.
+    """Gather what a run has to resolve: its new lines, and the held ones whose invoice, track or customer has come.
 
-    Of the invoices of earlier loads, only those that a late or waiting line names are taken, so
-    the joins of a run grow with the run and not with all history.
+    Of the invoices of earlier loads, only those that a late line names are taken. History is
+    scanned for these few keys, but what a run shuffles and writes follows its new rows.
     """
-    since, all_invoices = warehouse.sales.last_load, source.read("invoices")
+    sales, all_invoices = warehouse.sales, source.read("invoices")
+    since = sales.complete_through(warehouse.calendar)
     lines = extracted_between(source.read("invoice_lines"), since, run.load_date).select(*LINE_IDS)
-    invoices = extracted_between(all_invoices, since, run.load_date)
+    invoices = extracted_between(all_invoices, since, run.load_date).select(*INVOICE_COLUMNS)
+    if since is None or not sales.has_only_increments():
+        lines = sales.not_yet_stored(lines)
     if since is None:
         return OpenSales(lines, invoices)
-    waiting = warehouse.sales.waiting()
-    # Most waiting lines lack an album, and until they have one their invoices are of no use.
-    hopeful = lines.unionByName(lookup(waiting, direct_credits(source.read("albums")), "track_id", "left_semi"))
-    earlier = earlier_partners(hopeful, invoices, extracted_between(all_invoices, None, since), "invoice_id")
-    return OpenSales(lines.union(waiting), invoices.unionByName(earlier))
+
+    def known(stored: StoredDimension, table: str) -> DataFrame:
+        key = stored.dimension.business_key
+        fresh = extracted_between(source.read(table), since, run.load_date)
+        return stored.current().select(key).union(fresh.select(key))
+
+    tracks = direct_credits(source.read("albums"))
+    if not warehouse.artists.dimension.infers_members:
+        tracks = lookup(tracks, known(warehouse.artists, "artist_extracts").distinct(), "artist_id", "left_semi")
+    history = extracted_between(all_invoices, None, since).select(*INVOICE_COLUMNS)
+    searches = [
+        partial(earlier_partners, lines, invoices, history, "invoice_id"),
+        partial(sales.release, invoices, tracks, known(warehouse.customers, "customer_extracts")),
+    ]
+    earlier, released = in_parallel(source.spark, searches)
+    return OpenSales(lines.unionByName(released.lines), invoices.union(earlier).union(released.invoices), released)
 
 
 def _is_due(warehouse: Warehouse, run: LoadRun) -> bool:
@@ -140,6 +161,32 @@ def warehouse_repeated_loads(spark: SparkSession, source_dir: str, target_dir: s
     )
 
 
+def warehouse_publish_tables(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load and publish the warehouse for each extract date, and count what an outside reader then sees."""
+    source, counts = Extracts(spark, source_dir), []
+    warehouse = Warehouse(spark, output_folder(spark, target_dir))
+    if warehouse.sales.last_load:
+        warehouse.publish()
+    for run in due_runs(source, warehouse):
+        load_increment(source, warehouse, run)
+        warehouse.publish()
+        counts += [{"load_date": run.label, **row} for row in _published_counts(spark, warehouse.folder)]
+    return small_table(spark, counts, "load_date date, table_name string, row_count bigint, current_rows bigint")
+
+
+def _published_counts(spark: SparkSession, folder: str) -> list[dict]:
+    tables = {name.upper(): rows for name, rows in read_published(spark, folder, PUBLICATION).items()}
+    ends = [
+        rows.select(F.lit(name), "eff_end_date" if "eff_end_date" in rows.columns else F.lit(None))
+        for name, rows in tables.items()
+    ]
+    counted = reduce(DataFrame.union, ends).toDF("table", "ended").groupBy("table").agg(F.count("*"), F.count("ended"))
+    counts = dict.fromkeys(tables, (0, 0)) | {name: (rows, ended) for name, rows, ended in counted.collect()}
+    return [
+        {"table_name": name, "row_count": rows, "current_rows": rows - ended} for name, (rows, ended) in counts.items()
+    ]
+
+
 def load_history(warehouse: Warehouse) -> DataFrame:
     """For each versioned table and the fact, the rows that each load added and how many are still current."""
 

@@ -1,18 +1,16 @@
 """The tables of the store's star schema."""
 
-from datetime import date
-
 from pyspark.sql.types import IntegerType
 
 from starload.functions.money import AMOUNT, PRICE
 from starload.operators.calendar import Calendar
-from starload.operators.scd2 import Detection, Dimension, LoadRun
+from starload.operators.scd2 import Detection, Dimension
 from starload.sources.layouts import ARTIST, BIGINT, CUSTOMER, DATE, TEXT, TIMESTAMP, Layout
 
 CALENDAR = Calendar()
 
-# The run that a job stamps on a warehouse it loads just once, unless it is given another.
-SINGLE_RUN = LoadRun(date(2025, 1, 1))
+# What a fact holds in place of the key of a member that no extract has. Real keys are positive.
+UNKNOWN_MEMBER = 0
 
 INT = IntegerType()
 
@@ -38,12 +36,13 @@ DATE_DIM = Layout(
     not_null=("date_key", "full_date"),
 )
 
-# A row per minute or per second of the day. The label shows which: HH:MM or HH:MM:SS.
+# A row per minute of the day, labelled HH:MM, or a row per second, labelled HH:MM:SS.
 TIME_DIM = Layout(
     "time_dim",
     {"time_key": INT, "hour_num": BIGINT, "minute_num": BIGINT, "time_24_hr": TEXT},
     not_null=("time_key",),
 )
+TIME_DIMS = {"minute": TIME_DIM, "second": TIME_DIM.extended(second_num=BIGINT)}
 
 # The support representative is stored but not tracked, and contact details are neither.
 CUSTOMER_DIM = Dimension(
@@ -106,6 +105,7 @@ INVOICE_FACT = Layout(
         "line_count": BIGINT,
         "line_sum": AMOUNT,
         "date_to_warehouse": TIMESTAMP,
+        "customer_id": BIGINT,
     },
     not_null=("invoice_id",),
 )

@@ -4,14 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.operators.calendar import Calendar
 from starload.operators.scd2 import DEFAULT_SOURCE_ID, LoadRun
-from starload.plans.facts import drop_repeated_facts
 from starload.plans.increments import load_history, load_increment
-from starload.plans.warehouse import IntegrityError, Warehouse, row_counts
+from starload.plans.maintenance import drop_repeated_facts, repeated_lines, undo_load
+from starload.plans.warehouse import PUBLICATION, IntegrityError, Warehouse, row_counts
 from starload.quality.drift import damaged_members
+from starload.reports.sales import sales_by
 from starload.session import small_table
 from starload.sources.extracts import Extracts
 from starload.sources.landing import deliveries
+from starload.sources.manifests import read_published, register_views
 from starload.sources.stored import unused_folders_under
 
 
@@ -24,18 +27,27 @@ def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
 
 
 def warehouse_increment(
-    spark: SparkSession, source_dir: str, target_dir: str, load_date: date, source_id: str = DEFAULT_SOURCE_ID
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    load_date: date | None = None,
+    source_id: str = DEFAULT_SOURCE_ID,
+    gapless_keys: bool = False,
 ) -> DataFrame:
-    """Run, resume or repeat the load of one date, and count each table's rows. This is the job to schedule."""
+    """Run, resume or repeat the load of one date (today by default), publish it, and count each table's rows."""
     warehouse = Warehouse(spark, target_dir.rstrip("/"))
-    load_increment(Extracts(spark, source_dir), warehouse, LoadRun(load_date, source_id))
+    load_increment(Extracts(spark, source_dir), warehouse, LoadRun.on(load_date, source_id, gapless_keys))
+    warehouse.publish()
     return row_counts(warehouse.tables())
 
 
 def warehouse_check(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Fail on a repeated or dangling key or a member with a broken history; else count each table's rows."""
+    """Fail on a repeated or dangling key, a repeated line or a broken history; else count each table's rows."""
     warehouse = open_warehouse(spark, warehouse_dir)
     warehouse.verify()
+    if repeated := repeated_lines(warehouse):
+        examples = ", ".join(f"line {line} has {facts} facts" for line, facts in repeated.items())
+        raise IntegrityError(f"the warehouse at {warehouse.folder} repeats invoice lines: {examples}")
     for stored in (warehouse.customers, warehouse.artists):
         if damaged := damaged_members(stored.read(), stored.dimension.business_key).first():
             raise IntegrityError(f"{stored.dimension.name} at {warehouse.folder} is damaged: {damaged.asDict()}")
@@ -57,9 +69,49 @@ def warehouse_drop_repeated_facts(spark: SparkSession, warehouse_dir: str) -> Da
     """Repair a fact table that plain appends have doubled, keeping each line's first fact; count each table's rows."""
     warehouse = open_warehouse(spark, warehouse_dir)
     drop_repeated_facts(warehouse)
+    warehouse.publish()
     return row_counts(warehouse.tables())
 
 
+def warehouse_compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the pieces of the fact that loads have left into a folder per month of sale; count each table's rows."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    warehouse.sales.compact()
+    warehouse.publish()
+    return row_counts(warehouse.tables())
+
+
+def warehouse_undo(spark: SparkSession, warehouse_dir: str, load_date: date) -> DataFrame:
+    """Back out the latest load, named by its date, and list the facts and versions that were removed or reopened."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    changes = undo_load(warehouse, load_date)
+    warehouse.publish()
+    return changes
+
+
+def warehouse_publish(spark: SparkSession, warehouse_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the five tables in a manifest, and as views in a catalog database if one is named; count their rows."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    if not warehouse.publish():
+        raise IntegrityError(f"the warehouse at {warehouse.folder} has an unfinished load; resume or undo it first")
+    if database:
+        register_views(spark, warehouse.folder, PUBLICATION, database)
+    return row_counts(read_published(spark, warehouse.folder, PUBLICATION))
+
+
+def warehouse_sales_by(
+    spark: SparkSession,
+    warehouse_dir: str,
+    attributes: tuple[str, ...] = ("year_num", "month_num"),
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Report the stored sales, or those of a range of days, by any columns of the date dimension."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    days = Calendar.spanning(first_day or warehouse.calendar.first_day, last_day or warehouse.calendar.last_day)
+    return sales_by(warehouse, attributes, days).orderBy(*attributes)
+
+
 def warehouse_unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List the landed files and the superseded or abandoned writes, which a retention job may expire between loads."""
     folder = open_warehouse(spark, warehouse_dir).folder

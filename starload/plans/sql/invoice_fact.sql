@@ -7,4 +7,4 @@ FROM dated_invoices i
 LEFT JOIN (
     SELECT invoice_id, count(*) AS line_count, sum(line_amt) AS line_sum FROM single_lines GROUP BY invoice_id
 ) USING (invoice_id)
-WHERE i.customer_id IN (SELECT customer_id FROM customer_extracts)
+WHERE i.customer_id IS NOT NULL

@@ -1,7 +1,6 @@
 """The stored star schema: four dimensions and the sales fact."""
 
 from collections.abc import Mapping
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,84 +9,27 @@ from pyspark.sql import functions as F
 from starload.functions.dates import date_key
 from starload.functions.text import full_name
 from starload.operators.calendar import Calendar, TimeGrain, date_dimension, time_dimension
-from starload.operators.dimensions import StoredDimension, last_load, refuse_stale_load
-from starload.operators.joins import JoinType, broadcast_if_small, lookup, rows_for_keys
-from starload.operators.keys import faulty_keys, fresh_key, last_appended_key
+from starload.operators.dimensions import StoredDimension, refuse_stale_load
+from starload.operators.groups import hot_keys_for, lookup_hot_apart
+from starload.operators.joins import JoinType, broadcast_if_small, lookup
+from starload.operators.keys import faulty_keys
 from starload.operators.scd2 import Dimension, LoadRun
-from starload.plans.model import ARTIST_DIM, CALENDAR, CUSTOMER_DIM, DATE_DIM, SALES_FACT, TIME_DIM
+from starload.plans.model import ARTIST_DIM, CALENDAR, CUSTOMER_DIM, DATE_DIM, SALES_FACT, TIME_DIM, TIME_DIMS
 from starload.plans.sales import join_lines
+from starload.plans.stored_sales import SalesFact
 from starload.session import in_parallel
-from starload.sources.folders import materialize
-from starload.sources.layouts import BIGINT, Layout
+from starload.sources.layouts import Layout
+from starload.sources.manifests import write_manifest
 from starload.sources.stored import StoredTable
 
-LINE_IDS = ("invoice_line_id", "invoice_id", "track_id")
-
-_WAITING = "waiting"
+# The name under which the five tables are published together.
+PUBLICATION = "warehouse"
 
 
 class IntegrityError(RuntimeError):
     """A stored warehouse has a repeated surrogate key, or a fact key that leads nowhere."""
 
 
-class SalesFact:
-    """The stored facts, in a partition per load, and the lines still waiting to become facts.
-
-    A load stores its facts and the new waiting list in one write, so a stop can neither lose a
-    line nor leave it in both places.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout):
-        self.layout = layout
-        self.table = StoredTable(spark, f"{folder}/{layout.name}", layout.extended(track_id=BIGINT))
-
-    @property
-    def last_load(self) -> date | None:
-        return last_load(self.table)
-
-    def read(self) -> DataFrame:
-        return self.table.read(_holds_facts).select(*self.layout.columns)
-
-    def waiting(self) -> DataFrame:
-        """The ids of the lines that the latest load could not resolve."""
-        return self.table.partition(_WAITING).select(*LINE_IDS)
-
-    def not_yet_stored(self, lines: DataFrame) -> DataFrame:
-        """Those of the lines that are not facts already."""
-        if not self.table.writes():
-            return lines
-        stored = rows_for_keys(self.read(), lines, "invoice_line_id", allow_others=True)
-        return materialize(lines.dropDuplicates(["invoice_line_id"]).join(stored, "invoice_line_id", "left_anti"))
-
-    def append(self, sales: DataFrame, run: LoadRun) -> None:
-        """Append resolved lines by column name; their key, source id and load time come by default."""
-        self.table.replace_partitions(self._completed(sales, run), run.label, self._next_partition())
-
-    def append_or_hold(self, lines: DataFrame, run: LoadRun, label: str | None = None) -> None:
-        """Append the lines that have both dimension keys, and make the others the waiting list."""
-        resolved = F.isnotnull("customer_key") & F.isnotnull("artist_key")
-        partition = F.when(resolved, self._next_partition()).otherwise(_WAITING)
-        self.table.replace_partitions(self._completed(lines, run), label or run.label, partition, [_WAITING])
-
-    def restate(self, facts: DataFrame) -> None:
-        """Replace all stored facts at once with revised ones, which bring their own keys."""
-        stored = [name for name in self.table.partitions() if _holds_facts(name)]
-        if stored:
-            revised = self.table.layout.conform(facts, {"track_id": F.lit(None)})
-            self.table.replace_partitions(revised, self.table.last_label(), self._next_partition(), stored)
-
-    def _next_partition(self) -> str:
-        return f"sales-{self.table.next_number()}"
-
-    def _completed(self, sales: DataFrame, run: LoadRun) -> DataFrame:
-        defaults = {
-            "sales_key": fresh_key(last_appended_key(self.table, "sales_key", _holds_facts)),
-            "source_id": F.col("invoice_id"),
-            "date_to_warehouse": run.timestamp,
-        }
-        return self.table.layout.conform(sales, defaults)
-
-
 class Warehouse:
     """The five tables under one folder. All state is in those tables, none in this object.
 
@@ -113,6 +55,7 @@ class Warehouse:
         self.sales = SalesFact(spark, folder, fact)
         self.calendar = calendar or Calendar.from_label(self.dates.last_label() or CALENDAR.label)
         self.time_grain = time_grain or self.times.last_label() or "minute"
+        self.times.layout = TIME_DIMS[self.time_grain]
 
     def refuse_stale_load(self, run: LoadRun) -> None:
         """Raise `StaleLoadError`, before anything is written, if a dimension holds a later load."""
@@ -140,9 +83,9 @@ class Warehouse:
         )
         return lookup(headers, self.days("date_dim_key"), "date_dim_key", "left_semi").dropDuplicates(["invoice_id"])
 
-    def keyed_headers(self, invoices: DataFrame) -> DataFrame:
-        """The headers whose customer is known, with that customer's current key."""
-        return self.customers.with_current_key(self.invoice_headers(invoices))
+    def keyed_headers(self, invoices: DataFrame, how: JoinType = "inner") -> DataFrame:
+        """The headers with their customer's current key."""
+        return self.customers.with_current_key(self.invoice_headers(invoices), how, sampled=invoices)
 
     def resolve(self, lines: DataFrame, invoices: DataFrame, credits: DataFrame, how: JoinType = "inner") -> DataFrame:
         """Give each line, once, its current customer, current artist and date keys.
@@ -150,15 +93,18 @@ class Warehouse:
         Keys are looked up per invoice and per track, so the lines pass through only two joins.
         With `how="left"`, unresolved lines stay and have null keys.
         """
-        return join_lines(lines, self.artists.with_current_key(credits), self.keyed_headers(invoices), how)
+        return join_lines(lines, self.artists.with_current_key(credits), self.keyed_headers(invoices, how), how)
 
     def days(self, *columns: str) -> DataFrame:
         """Columns of the date dimension, with its key under the name that the fact uses."""
         days = self.dates.read().withColumnRenamed("date_key", "date_dim_key").select(*columns)
         return broadcast_if_small(days, self.calendar.days)
 
-    def describe(self, facts: DataFrame) -> DataFrame:
-        """Follow the facts' keys to their day, artist and customer. An old fact keeps its old versions."""
+    def describe(self, facts: DataFrame, few: bool = False) -> DataFrame:
+        """Follow the facts' keys to their day, artist and customer. An old fact keeps its old versions.
+
+        Unless the facts are known to be `few`, they are sampled for hot members of a large dimension.
+        """
         artists = self.artists.read().select("artist_key", "artist_id", "artist_name", _start("artist_start"))
         customers = self.customers.read().select(
             "customer_key",
@@ -168,8 +114,10 @@ class Warehouse:
             "country",
             _start("customer_start"),
         )
-        dated = lookup(facts.drop("customer_id", "artist_id"), self.days("*"), "date_dim_key")
-        return lookup(lookup(dated, artists, "artist_key"), customers, "customer_key")
+        described = lookup(facts.drop("customer_id", "artist_id"), self.days("*"), "date_dim_key")
+        for members, key in ((artists, "artist_key"), (customers, "customer_key")):
+            described = lookup_hot_apart(described, members, key, [] if few else hot_keys_for(members, facts, key))
+        return described
 
     def tables(self) -> dict[str, DataFrame]:
         """Scans of all five tables, by upper-case name. Each has its surrogate key first."""
@@ -186,6 +134,20 @@ class Warehouse:
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
 
+    def publish(self) -> bool:
+        """Name the files of all five tables in one manifest for other tools, unless a load is unfinished."""
+        members, facts = self.customers.last_load, self.sales.last_load
+        is_streamed = self.sales.table.last_label() not in (None, str(facts))
+        if members != self.artists.last_load or (members != facts and not is_streamed):
+            return False
+        generated = (self.dates, self.times)
+        tables = {table.layout.name: (table.layout.schema, table.partitions().values()) for table in generated}
+        for stored in (self.customers, self.artists):
+            tables[stored.dimension.name] = stored.dimension.layout.schema, stored.table.partitions().values()
+        tables[self.sales.layout.name] = self.sales.layout.schema, self.sales.folders()
+        write_manifest(self.spark, self.folder, PUBLICATION, tables)
+        return True
+
     def verify(self) -> None:
         """Raise `IntegrityError` unless every key that is stored or pointed to is stored exactly once."""
         tables = self.tables()

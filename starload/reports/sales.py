@@ -1,15 +1,17 @@
 """Sales through the star schema, and by calendar, clock and place."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import yes_no
-from starload.functions.dates import day_of, minute_of_day, on_weekend, second_of_day
+from starload.functions.dates import date_key, day_of, minute_of_day, on_weekend, second_of_day
 from starload.functions.money import amount_or_zero, sum_amounts
-from starload.operators.calendar import date_dimension, time_dimension
+from starload.operators.calendar import Calendar, date_dimension, time_dimension
 from starload.operators.joins import lookup
+from starload.operators.scd2 import LoadRun
 from starload.plans.loads import load_once
 from starload.plans.model import CALENDAR, DATE_DIM
 from starload.plans.sales import dated_invoices, purchases, sales_per_invoice
@@ -27,7 +29,7 @@ def most_recent_sales(warehouse: Warehouse, count: int = 10) -> DataFrame:
     newest_first = [F.desc("date_dim_key"), "invoice_id", "invoice_line_id"]
     winners = warehouse.sales.read().orderBy(*newest_first).limit(count)
     return (
-        warehouse.describe(winners)
+        warehouse.describe(winners, few=True)
         .orderBy(*newest_first)
         .select(
             "invoice_line_id",
@@ -42,14 +44,18 @@ def most_recent_sales(warehouse: Warehouse, count: int = 10) -> DataFrame:
     )
 
 
-def latest_sales(spark: SparkSession, source_dir: str, target_dir: str | None = None, count: int = 10) -> DataFrame:
+def latest_sales(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, count: int = 10, load_date: date | None = None
+) -> DataFrame:
     """Prove the star end to end: load it, and read the latest sales with their date, artist and customer."""
-    return most_recent_sales(load_once(Extracts(spark, source_dir), target_dir), count)
+    return most_recent_sales(load_once(Extracts(spark, source_dir), target_dir, LoadRun.on(load_date)), count)
 
 
-def sales_star(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def sales_star(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, load_date: date | None = None
+) -> DataFrame:
     """Load the star, join the whole fact to its dimensions, and publish one wide table for reporting tools."""
-    warehouse = load_once(Extracts(spark, source_dir), target_dir)
+    warehouse = load_once(Extracts(spark, source_dir), target_dir, LoadRun.on(load_date))
     wide = warehouse.describe(warehouse.sales.read()).select(
         "invoice_line_id",
         "invoice_id",
@@ -69,24 +75,44 @@ def sales_star(spark: SparkSession, source_dir: str, target_dir: str | None = No
     return publish(wide, warehouse.folder, "sales_star")
 
 
-def sales_by(source: Extracts, attributes: Sequence[str]) -> DataFrame:
-    """Invoices, sales and revenue by any columns of the date dimension, each invoice's total counted once."""
-    invoices = purchases(source, day_of("invoice_date").alias("full_date"), "total")
-    known = lookup(invoices, source.customers(), "customer_id", "left_semi")
-    daily = (
-        known.join(sales_per_invoice(source), "invoice_id")
-        .groupBy("full_date")
-        .agg(F.count("*").alias("invoices"), F.sum("line_count").alias("lines"), F.sum("total").alias("total"))
-    )
-    return (
-        daily.join(date_dimension(source.spark, CALENDAR), "full_date")
-        .groupBy(*attributes)
-        .agg(
-            F.sum("invoices").alias("invoice_count"),
-            F.sum("lines").alias("line_count"),
-            sum_amounts("total").alias("revenue"),
-        )
+def sales_by(sales: Warehouse | Extracts, attributes: Sequence[str], days: Calendar | None = None) -> DataFrame:
+    """Invoices, sales and revenue by any columns of the date dimension, each invoice's total counted once.
+
+    A stored warehouse is read by itself, and also tells the `first_load` and `last_load` that added to each row.
+    Extracts are resolved as a load would. `days` narrows the report to a range of days of sale.
+    """
+    measures = [F.sum(name).alias(name) for name in ("invoice_count", "line_count")]
+    measures += [sum_amounts("total").alias("revenue")]
+    if isinstance(sales, Warehouse):
+        daily = lookup(_stored_daily_sales(sales, days or sales.calendar), sales.days("*"), "date_dim_key")
+        daily = daily.withColumnRenamed("date_dim_key", "date_key")
+        measures += [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
+    else:
+        calendar = days or CALENDAR
+        daily = _extracted_daily_sales(sales, calendar).join(date_dimension(sales.spark, calendar), "date_key")
+    return daily.groupBy(*attributes).agg(*measures)
+
+
+def _stored_daily_sales(warehouse: Warehouse, days: Calendar) -> DataFrame:
+    loaded = day_of("date_to_warehouse")
+    invoices = (
+        warehouse.sales.sold_between(days.first_day, days.last_day)
+        .groupBy("date_dim_key", "invoice_id", F.col("total_sale_amt").alias("total"))
+        .agg(F.count("*").alias("line_count"), F.min(loaded).alias("first_load"), F.max(loaded).alias("last_load"))
     )
+    loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
+    return _by_day(invoices, "date_dim_key", *loads)
+
+
+def _extracted_daily_sales(source: Extracts, days: Calendar) -> DataFrame:
+    invoices = purchases(source, date_key("invoice_date").alias("date_key"), "total", calendar=days)
+    known = lookup(invoices, source.customers(), "customer_id", "left_semi")
+    return _by_day(known.join(sales_per_invoice(source), "invoice_id"), "date_key")
+
+
+def _by_day(invoices: DataFrame, key: str, *more: Column) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("line_count", "total")]
+    return invoices.groupBy(key).agg(F.count("*").alias("invoice_count"), *sums, *more)
 
 
 def sales_by_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -89,6 +89,12 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    files, path = _locate(spark, pattern)
+    return bool(files.globStatus(path))
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     files, path = _locate(spark, folder)
@@ -102,6 +108,23 @@ def make_marker(spark: SparkSession, file: str) -> None:
     files.create(path, False).close()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file, which appears under its name only once it is whole."""
+    files, path = _locate(spark, file)
+    _files, draft = _locate(spark, f"{file.rpartition('/')[0]}/_draft-{uuid4().hex}")
+    with closing(files.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if files.exists(path) or not files.rename(draft, path):
+        raise OSError(f"cannot create {file}")
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The contents of a small file."""
+    files, path = _locate(spark, file)
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

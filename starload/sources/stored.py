@@ -17,7 +17,7 @@ import logging
 import re
 import time
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -25,28 +25,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starload.sources.folders import find_paths, make_folder, make_marker
 from starload.sources.layouts import Layout, layout_of
+from starload.sources.manifests import files_in, published_files, write_manifest
 
 logger = logging.getLogger(__name__)
 
 _MARKER = "_FINISHED"
+_NOTE = "_note."
 _PARTITION = "part"
 _PREFIX = f"{_PARTITION}="
 _WHOLE = "all"
 
 
 class Write(NamedTuple):
-    """One finished write. Its label says which load or batch it stored."""
+    """One finished write. Its label says which load or batch it stored, and its notes what the next must know."""
 
     number: int
     label: str
     folder: str
     partitions: list[str]
+    notes: dict[str, str]
 
     @classmethod
     def at(cls, folder: str, contents: list[str]) -> "Write":
         number, label, _attempt = folder.rpartition("/")[2].split("_")
         partitions = [name.removeprefix(_PREFIX) for name in contents if name.startswith(_PREFIX)]
-        return cls(int(number), label, folder, partitions)
+        notes = dict(name.removeprefix(_NOTE).split(".", 1) for name in contents if name.startswith(_NOTE))
+        return cls(int(number), label, folder, partitions, notes)
 
 
 class StoredTable:
@@ -75,6 +79,11 @@ class StoredTable:
         writes = self.writes()
         return writes[-1].label if writes else None
 
+    def last_note(self, name: str) -> str | None:
+        """A note of the latest finished write, if it has one of that name."""
+        writes = self.writes()
+        return writes[-1].notes.get(name) if writes else None
+
     def next_number(self) -> str:
         """The next write's number, padded so that names made from it sort in time order."""
         return _number_after(self.writes())
@@ -93,7 +102,7 @@ class StoredTable:
         """Scan the partitions whose names are wanted. A table never written is empty."""
         folders = [folder for name, folder in self.partitions().items() if wanted(name)]
         if not folders:
-            return self.spark.createDataFrame([], self.layout.schema).limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<{self.layout.schema.simpleString()}>)) LIMIT 0")
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
     def partition(self, *names: str) -> DataFrame:
@@ -110,7 +119,12 @@ class StoredTable:
             self.replace_partitions(rows, label, label)
 
     def replace_partitions(
-        self, rows: DataFrame, label: str, partition: Column | str, emptied: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        label: str,
+        partition: Column | str,
+        emptied: Iterable[str] = (),
+        notes: Mapping[str, str] | None = None,
     ) -> None:
         """Replace some partitions in one step, leaving the files of all others untouched.
 
@@ -128,12 +142,14 @@ class StoredTable:
             named.write.partitionBy(_PARTITION).parquet(folder)
         for name in emptied:
             make_folder(self.spark, f"{folder}/{_PREFIX}{name}")
+        for name, value in (notes or {}).items():
+            make_folder(self.spark, f"{folder}/{_NOTE}{name}.{value}")
         make_marker(self.spark, f"{folder}/{_MARKER}")
         logger.info("stored %s in %.1f s", folder, time.monotonic() - started)
 
     def _find_writes(self, number_pattern: str) -> list[Write]:
         contents = defaultdict(list)
-        for path in find_paths(self.spark, f"{self.location}/{number_pattern}_*/{{{_MARKER},{_PREFIX}*}}"):
+        for path in find_paths(self.spark, f"{self.location}/{number_pattern}_*/{{{_MARKER},{_NOTE}*,{_PREFIX}*}}"):
             folder, _, name = path.rpartition("/")
             contents[folder].append(name)
         return sorted(Write.at(folder, names) for folder, names in contents.items() if _MARKER in names)
@@ -144,15 +160,17 @@ def _number_after(writes: list[Write]) -> str:
 
 
 def unused_folders_under(spark: SparkSession, folder: str) -> list[str]:
-    """The unused folders of every table that lies in a folder or in one of its subfolders."""
+    """The unused folders of every table that lies in a folder or in one of its subfolders, unless still published."""
     markers = [marker for table in ("*", "*/*") for marker in find_paths(spark, f"{folder}/{table}/*/{_MARKER}")]
     locations = sorted({marker.rsplit("/", 2)[0] for marker in markers})
     tables = [StoredTable(spark, location, Layout("unread", {})) for location in locations]
-    return [unused for table in tables for unused in table.unused_folders()]
+    published = published_files(spark, folder)
+    return [unused for table in tables for unused in table.unused_folders() if files_in(unused) not in published]
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the named table in the folder with the rows, and return a scan of it."""
+    """Replace the named table in the folder with the rows, name its files in a manifest, and return a scan of it."""
     table = StoredTable(rows.sparkSession, f"{folder}/{name}", layout_of(name, rows))
     table.replace(rows)
+    write_manifest(table.spark, folder, name, {name: (table.layout.schema, table.partitions().values())})
     return table.read()

@@ -1,21 +1,20 @@
 """The customer dimension, kept from a stream of extract rows in any order."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import yes_no
 from starload.operators.history import close_versions, mark_openings
-from starload.operators.joins import rows_for_keys
+from starload.operators.joins import broadcast_if_small, lookup, rows_for_keys
 from starload.operators.scd2 import DEFAULT_SOURCE_ID
 from starload.operators.upserts import revise_rows
 from starload.plans.model import CUSTOMER_DIM
 from starload.sources.extracts import TABLES, Extracts
-from starload.sources.folders import output_folder
+from starload.sources.folders import materialize, output_folder
 from starload.sources.stored import StoredTable
 from starload.streaming.feeds import ArrivalLog, run_feed
 
+_CURRENT = "current"
 _SIGHTING = TABLES["customer_extracts"].narrowed("customer_id", *CUSTOMER_DIM.attributes.values(), "extract_date")
 
 
@@ -24,30 +23,54 @@ def stream_customer_scd2(
 ) -> DataFrame:
     """Maintain the type 2 customer dimension from streamed extract rows, fitting late ones into history.
 
-    A late extract can split a version or move its start, so all extracts are logged, and each batch
-    derives the versions of just its own customers again.
+    Rows that come in order are merged with the current versions alone. A late extract can split a version or
+    move its start, so all extracts are logged, and the history of just the customers with a late row is replayed.
     """
     folder = output_folder(spark, target_dir)
     log = ArrivalLog(spark, f"{folder}/arrivals/customers", _SIGHTING, ("extract_date",), numbered="customer_key")
     table = StoredTable(spark, f"{folder}/streamed_customer_dim", CUSTOMER_DIM.layout)
 
     def apply(batch: DataFrame, label: str) -> None:
-        of_these_customers = partial(rows_for_keys, batch=log.admit(batch, label), key="customer_id")
-        versions = _keyed_versions(log.with_history(label))
-        revise_rows(table, of_these_customers, lambda _: versions, label, partition=F.col("eff_start_date"))
+        arrived, earlier = log.admit(batch, label), log.earlier(label)
+        sightings = _members(arrived)
+        late = arrived.limit(0)
+        if table.writes():
+            late = _late_customers(arrived, earlier)
+            current = table.partition(_CURRENT).withColumnRenamed("eff_start_date", "extract_date")
+            in_order = lookup(current, broadcast_if_small(late, late.count()), "customer_id", "left_anti")
+            replayed = _members(rows_for_keys(earlier, late, "customer_id"))
+            sightings = sightings.union(in_order.select(sightings.columns)).union(replayed)
+
+        def affected(versions: DataFrame) -> DataFrame:
+            closed = rows_for_keys(versions.where("is_active = 'N'"), late, "customer_id")
+            return table.partition(_CURRENT).unionByName(closed)
 
-    run_feed(Extracts(spark, source_dir).stream("customer_extracts"), apply, f"{folder}/progress/customers", every)
+        partition = F.coalesce(F.col("eff_end_date").cast("string"), F.lit(_CURRENT))
+        revise_rows(table, affected, lambda _: _keyed_versions(sightings), label, partition)
+
+    run_feed(Extracts(spark, source_dir).stream("customer_extracts"), apply, folder, "customers", every)
     return table.read().select(
         "customer_id", "eff_start_date", "eff_end_date", "is_active", "city", "country", "row_hash"
     )
 
 
-def _keyed_versions(sightings: DataFrame) -> DataFrame:
+def _members(rows: DataFrame) -> DataFrame:
+    return CUSTOMER_DIM.members(rows, "extract_date", "customer_key")
+
+
+def _late_customers(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Those with a new row older than a logged one. The scan skips all extracts older than the batch's oldest."""
+    oldest = arrived.agg(F.min("extract_date")).first()[0]
+    recent = earlier.where(F.col("extract_date") > F.lit(oldest))
+    newer = recent.groupBy("customer_id").agg(F.max("extract_date").alias("seen"))
+    return materialize(arrived.join(newer, "customer_id").where("extract_date < seen").select("customer_id").distinct())
+
+
+def _keyed_versions(members: DataFrame) -> DataFrame:
     """Versions keyed by the arrival number of the first-logged extract that each covers.
 
     More extracts can split a version but never merge two, so a key once stored is never lost.
     """
-    members = CUSTOMER_DIM.members(sightings, "extract_date", "customer_key")
     marked = mark_openings(members, "customer_id", CUSTOMER_DIM.tracked, CUSTOMER_DIM.detection)
     version = F.count_if("opens").over(Window.partitionBy("customer_id").orderBy("extract_date"))
     first_logged = F.min("customer_key").over(Window.partitionBy("customer_id", "version"))

@@ -1,27 +1,40 @@
 """Running a stream into stored tables."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.operators.joins import earlier_partners, rows_for_keys
-from starload.operators.keys import fresh_key, last_appended_key
-from starload.sources.folders import scratch_space
+from starload.operators.keys import KeyCounter, fresh_key
+from starload.sources.folders import has_match, make_marker, read_text, scratch_space
 from starload.sources.layouts import BIGINT, Layout
 from starload.sources.stored import StoredTable
 
 ApplyBatch = Callable[[DataFrame, str], None]
 
 
-def start_feed(stream: DataFrame, apply: ApplyBatch, progress_dir: str, every: str | None = None) -> StreamingQuery:
+class CheckpointMismatchError(RuntimeError):
+    """A stream's checkpoint is not the one that filled its tables."""
+
+
+def start_feed(
+    stream: DataFrame, apply: ApplyBatch, folder: str, name: str, every: str | None = None
+) -> StreamingQuery:
     """Hand each micro-batch to `apply` with a label, which stays the same if a restart repeats the batch.
 
     With an interval such as "1 minute" the feed keeps running; without, it takes what has arrived and ends.
+    Labels mean something only under one checkpoint, so a feed whose checkpoint was lost, replaced or rolled
+    back fails with `CheckpointMismatchError` before it touches a table.
     """
+    spark, progress_dir = stream.sparkSession, f"{folder}/progress/{name}"
 
     def take(batch: DataFrame, number: int) -> None:
-        with scratch_space(stream.sparkSession):
+        query_id = json.loads(read_text(spark, f"{progress_dir}/metadata"))["id"]
+        _claim_batch(spark, f"{folder}/feeds/{name}", query_id, number)
+        with scratch_space(spark):
             apply(batch, f"batch-{number}")
 
     writer = stream.writeStream.foreachBatch(take)
@@ -29,9 +42,22 @@ def start_feed(stream: DataFrame, apply: ApplyBatch, progress_dir: str, every: s
     return writer.option("checkpointLocation", progress_dir).start()
 
 
-def run_feed(stream: DataFrame, apply: ApplyBatch, progress_dir: str, every: str | None = None) -> None:
+def run_feed(stream: DataFrame, apply: ApplyBatch, folder: str, name: str, every: str | None = None) -> None:
     """Start a feed and wait for its end."""
-    start_feed(stream, apply, progress_dir, every).awaitTermination()
+    start_feed(stream, apply, folder, name, every).awaitTermination()
+
+
+def _claim_batch(spark: SparkSession, claims: str, query_id: str, number: int) -> None:
+    """Record beside the tables that a query begins a batch, which must be their latest batch or the next."""
+    previous, this, following = (has_match(spark, f"{claims}/{query_id}/{number + step}") for step in (-1, 0, 1))
+    is_first = number == 0 and not has_match(spark, f"{claims}/*/0")
+    if following or not (previous or this or is_first):
+        raise CheckpointMismatchError(
+            f"batch {number} of query {query_id} does not continue {claims}; "
+            "restore the stream's progress folder, or load into a new folder"
+        )
+    if not this:
+        make_marker(spark, f"{claims}/{query_id}/{number}")
 
 
 class ArrivalLog:
@@ -59,28 +85,26 @@ class ArrivalLog:
         if not self.table.holds(label):
             unseen = batch.select(*self.layout.columns).distinct()
             if self.table.writes():
-                logged = rows_for_keys(self.table.read(), batch, self.layout.key, allow_others=True)
-                unseen = unseen.join(logged, self.identity, "left_anti")
+                logged = self.table.read()
+                for name in self.identity[1:]:
+                    logged = logged.where(F.col(name).between(*map(F.lit, batch.agg(F.min(name), F.max(name)).first())))
+                unseen = unseen.join(rows_for_keys(logged, batch, self.layout.key), self.identity, "left_anti")
+            notes = {}
             if self.numbered:
-                unseen = unseen.withColumn(self.numbered, fresh_key(last_appended_key(self.table, self.numbered)))
-            self.table.append(unseen, label)
+                numbers = KeyCounter(self.table, self.numbered)
+                unseen, notes = unseen.withColumn(self.numbered, fresh_key(numbers.last())), numbers.note()
+            self.table.replace_partitions(unseen, label, label, notes=notes)
         return self.table.partition(label)
 
-    def with_history(self, label: str) -> DataFrame:
-        """A batch's new rows, and all earlier rows of the same keys."""
-        arrived = self.table.partition(label)
-        if self._is_first(label):
-            return arrived
-        return arrived.unionByName(rows_for_keys(self._earlier(label), arrived, self.layout.key))
-
     def partners(self, rows: DataFrame, label: str) -> DataFrame:
         """A batch's new rows, and enough earlier ones to cover every logged key that the given rows name."""
         arrived = self.table.partition(label)
         if self._is_first(label):
             return arrived
-        return arrived.unionByName(earlier_partners(rows, arrived, self._earlier(label), self.layout.key))
+        return arrived.unionByName(earlier_partners(rows, arrived, self.earlier(label), self.layout.key))
 
-    def _earlier(self, label: str) -> DataFrame:
+    def earlier(self, label: str) -> DataFrame:
+        """The rows of all other batches."""
         return self.table.read(lambda name: name != label)
 
     def _is_first(self, label: str) -> bool:

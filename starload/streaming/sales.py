@@ -1,7 +1,6 @@
 """The sales fact, daily revenue and shopping sessions, kept from streams of invoices and lines."""
 
-from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,13 @@ from starload.operators.joins import rows_for_keys
 from starload.operators.periods import merge_sessions
 from starload.operators.scd2 import LoadRun
 from starload.operators.upserts import add_to_summary, revise_rows
-from starload.plans.loads import load_latest_members
-from starload.plans.model import CALENDAR, SALES_FACT, SINGLE_RUN
+from starload.plans.loads import SNAPSHOT_TABLES, load_latest_members
+from starload.plans.model import CALENDAR
 from starload.plans.sales import direct_credits, join_lines
-from starload.plans.warehouse import LINE_IDS, Warehouse
+from starload.plans.stored_sales import INVOICE_COLUMNS, LINE_IDS, Released
+from starload.plans.warehouse import Warehouse
 from starload.sources.extracts import Extracts
-from starload.sources.folders import output_folder
+from starload.sources.folders import output_folder, scratch_space
 from starload.sources.layouts import BIGINT, DATE, INVOICE, TEXT, TIMESTAMP, Layout
 from starload.sources.stored import StoredTable
 from starload.streaming.feeds import ArrivalLog, run_feed
@@ -39,51 +39,75 @@ SESSIONS = Layout(
     },
 )
 
-_PURCHASE = INVOICE.narrowed("invoice_id", "customer_id", "invoice_date", "total")
+_PURCHASE = INVOICE.narrowed(*INVOICE_COLUMNS)
 _BILLING = INVOICE.narrowed("invoice_id", "billing_country", "invoice_date", "total")
 
 
 class SalesFeed:
-    """Matches invoices with their lines, whichever comes first, and appends the facts to a warehouse."""
+    """Matches invoices with their lines, whichever comes first, and appends the facts to a warehouse.
 
-    def __init__(self, warehouse: Warehouse, albums: DataFrame):
-        self.warehouse = warehouse
-        self.credits = direct_credits(albums)
+    A line whose invoice, album, artist or customer has yet to come is held until it does.
+    """
+
+    def __init__(self, source: Extracts, warehouse: Warehouse, load_date: date | None = None):
+        self.source, self.warehouse, self.load_date = source, warehouse, load_date
         self.invoices = ArrivalLog(warehouse.spark, f"{warehouse.folder}/arrivals/sales_invoices", _PURCHASE)
+        self._merged_files: set[str] | None = None
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Take a batch of both kinds of row. Only lines whose invoice has yet to come are kept waiting.
+    def resume(self) -> None:
+        """Bring the dimensions up to date, and load the held lines that this resolves."""
+        self._refresh_members()
+        with scratch_space(self.source.spark):
+            released = self._release(self.invoices.table.partition())
+            if released and not released.lines.isEmpty():
+                lines = self.warehouse.sales.not_yet_stored(released.lines)
+                self._store(lines, released.invoices, released, "resumed")
 
-        Lines need no log of their own: one that comes again is a fact, is waiting, or is dropped once more.
-        """
-        warehouse, sales = self.warehouse, self.warehouse.sales
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Take a batch of both kinds of row. Lines need no log: one that comes again is a fact or is held."""
+        sales, is_line = self.warehouse.sales, F.isnotnull("invoice_line_id")
         if sales.table.holds(label):
             return
-        is_line = F.isnotnull("invoice_line_id")
-        self.invoices.admit(batch.where(~is_line), label)
-        lines = sales.not_yet_stored(batch.where(is_line).select(*LINE_IDS)).union(sales.waiting())
-
+        self._refresh_members()
+        released = self._release(self.invoices.admit(batch.where(~is_line), label))
+        lines = batch.where(is_line).select(*LINE_IDS)
         invoices = self.invoices.partners(lines, label)
-        arrived = invoices.select("invoice_id", F.lit(True).alias("arrived"))
-        headers = arrived.join(warehouse.keyed_headers(invoices), "invoice_id", "left")
-        matched = join_lines(lines, warehouse.artists.with_current_key(self.credits), headers, "left")
-        may_load = F.isnotnull("customer_key") | (F.isnull("arrived") & F.isnotnull("invoice_id"))
-        now = datetime.now()
-        run = LoadRun(now.date(), load_time=now)
-        sales.append_or_hold(matched.where(F.isnotnull("artist_key") & may_load), run, label)
+        if released:
+            lines, invoices = lines.union(released.lines), invoices.unionByName(released.invoices)
+        self._store(sales.not_yet_stored(lines), invoices, released, label)
+
+    def _refresh_members(self) -> None:
+        files = {file for table in SNAPSHOT_TABLES for file in self.source.read(table).inputFiles()}
+        if files != self._merged_files:
+            load_latest_members(self.source, self.warehouse, LoadRun.on(self.load_date))
+            self._merged_files = files
+
+    def _release(self, new_invoices: DataFrame) -> Released | None:
+        tracks = self.warehouse.artists.with_current_key(direct_credits(self.source.read("albums")))
+        return self.warehouse.sales.release(new_invoices, tracks, self.warehouse.customers.current())
+
+    def _store(self, lines: DataFrame, invoices: DataFrame, released: Released | None, label: str) -> None:
+        run = LoadRun(self.load_date) if self.load_date else LoadRun(date.today(), load_time=datetime.now())
+        keyed = self.warehouse.resolve(lines, invoices, direct_credits(self.source.read("albums")), "left")
+        self.warehouse.sales.append_or_hold(keyed, run, released, label)
 
 
 def stream_sales_fact(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    every: str | None = None,
+    load_date: date | None = None,
 ) -> DataFrame:
-    """Load the dimensions, then load the sales fact continuously from streams of invoices and lines."""
+    """Load the sales fact continuously from streams of invoices and lines, merging new members on the way."""
     source, folder = Extracts(spark, source_dir), output_folder(spark, target_dir)
-    warehouse = Warehouse(spark, folder, fact=replace(SALES_FACT, name="streamed_sales_fact"))
-    load_latest_members(source, warehouse, SINGLE_RUN)
+    warehouse = Warehouse(spark, folder)
+    feed = SalesFeed(source, warehouse, load_date)
+    feed.resume()
 
-    invoices = source.stream("invoices").select(*_PURCHASE.columns)
+    invoices = source.stream("invoices").select(*INVOICE_COLUMNS)
     both = invoices.unionByName(source.stream("invoice_lines").select(*LINE_IDS), allowMissingColumns=True)
-    run_feed(both, SalesFeed(warehouse, source.read("albums")).apply, f"{folder}/progress/sales_fact", every)
+    run_feed(both, feed.apply, folder, "sales_fact", every)
     return warehouse.sales.read().select(
         "invoice_line_id", "invoice_id", "customer_id", "artist_id", "date_dim_key", "total_sale_amt"
     )
@@ -108,7 +132,7 @@ def stream_daily_sales(
         add_to_summary(summary, changes, label, measures, partition=F.year("full_date"))
 
     invoices = _dated_invoice_stream(spark, source_dir, _BILLING)
-    run_feed(invoices, apply, f"{folder}/progress/{DAILY_SALES.name}", every)
+    run_feed(invoices, apply, folder, DAILY_SALES.name, every)
     return summary.read()
 
 
@@ -136,7 +160,7 @@ def stream_purchase_sessions(
         revise_rows(sessions, within_reach, with_visits, label, partition=month_start("session_start"))
 
     invoices = _dated_invoice_stream(spark, source_dir, _PURCHASE).where(F.isnotnull("customer_id"))
-    run_feed(invoices, apply, f"{folder}/progress/{SESSIONS.name}", every)
+    run_feed(invoices, apply, folder, SESSIONS.name, every)
     return sessions.read()
 
 

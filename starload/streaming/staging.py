@@ -33,7 +33,7 @@ def stream_landed_to_stage(
             stage.load(batch, label)
         report.append(_count_verdicts(stage.verdicts(label)), label)
 
-    run_feed(Extracts(spark, source_dir).stream("landed_records"), apply, f"{folder}/progress/staging", every)
+    run_feed(Extracts(spark, source_dir).stream("landed_records"), apply, folder, "staging", every)
     totals = [F.sum(name).alias(name) for name in _COUNTS]
     return report.read().groupBy(*_FILE).agg(*totals, F.min("first_bad_record_id").alias("first_bad_record_id"))
 

@@ -40,19 +40,25 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+def sample_store(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_store() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_store("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_store() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_store("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_store() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_store("sf0.1")
 
 
 @pytest.fixture(scope="session")

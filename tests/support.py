@@ -1,6 +1,7 @@
 """Building source folders, and comparing Spark's results with DuckDB's."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
@@ -76,9 +77,18 @@ def assert_as_stated(job: Callable, result: DataFrame, folder: str) -> None:
     expected = open_source(folder).sql(specifications.fixed_columns_sql(job))
     if specifications.result_sql(job):
         assert result.columns == list(expected.columns)
+    types = dict(result.dtypes)
+    for name, stated in zip(expected.columns, expected.types, strict=True):
+        assert _kind(types[name]) == _kind(stated), f"{name} is {types[name]} and should be {stated}"
     assert_same_rows(rows_of(result, *expected.columns), expected.fetchall())
 
 
+def _kind(column_type: object) -> str:
+    """A type in terms that both engines share. They widen whole numbers and decimals by different rules."""
+    name = re.sub(r"decimal\(\d+,", "decimal(", str(column_type).lower())
+    return "integer" if "int" in name else {"varchar": "string", "timestamp_ntz": "timestamp"}.get(name, name)
+
+
 def stop_before_finishing(monkeypatch, table: str) -> None:
     """Make the next write to a table stop when its files are written but not yet marked finished."""
     make_marker = stored.make_marker

@@ -1,10 +1,12 @@
 """Working on a stored warehouse: scheduled loads, checks, SQL, repair and retention."""
 
+import json
 import shutil
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 
 from starload.operators.calendar import Calendar
@@ -13,9 +15,11 @@ from starload.plans import operations
 from starload.plans.facts import invoice_fact, sales_fact_append
 from starload.plans.staging import copy_to_staging
 from starload.plans.warehouse import IntegrityError, Warehouse
+from starload.reports.sales import sales_by, sales_star
+from starload.sources.extracts import Extracts
 from starload.sources.layouts import ARTIST
 from tests.awkward_store import LOADS
-from tests.support import ask, rows_of
+from tests.support import SimulatedStop, ask, data_files, in_order, rows_of, stop_before_finishing
 
 
 @pytest.fixture(scope="module")
@@ -79,8 +83,14 @@ def test_repair_keeps_the_first_fact_of_each_line(spark, awkward_store, tmp_path
     firsts = {fact.invoice_line_id: fact for fact in doubled}
     assert len(firsts) < len(doubled)
 
+    with pytest.raises(IntegrityError, match="has 2 facts"):
+        operations.warehouse_check(spark, str(tmp_path))
     operations.warehouse_drop_repeated_facts(spark, str(tmp_path))
     assert sorted(sales.read().collect()) == sorted(firsts.values())
+    operations.warehouse_check(spark, str(tmp_path))
+    files = data_files(tmp_path)
+    operations.warehouse_drop_repeated_facts(spark, str(tmp_path))
+    assert data_files(tmp_path) == files
 
 
 def test_landed_files_and_replaced_staging_tables_are_unused(spark, own_copy):
@@ -95,7 +105,81 @@ def test_later_jobs_keep_a_chosen_calendar_and_time_grain(spark, awkward_store,
     leap_year = Calendar(date(2024, 1, 1), 366)
     Warehouse(spark, str(tmp_path), leap_year, "second").run_dimension_steps()
     sql = """SELECT invoice_id, strftime(invoice_date, '%H:%M:%S')
-             FROM dated_invoices SEMI JOIN customer_extracts USING (customer_id) WHERE year_num = 2024"""
+             FROM dated_invoices WHERE customer_id IS NOT NULL AND year_num = 2024"""
     facts = invoice_fact(spark, awkward_store, str(tmp_path))
     assert rows_of(facts, "invoice_id", "time_24_hr") == ask(awkward_store, sql)
     assert Warehouse(spark, str(tmp_path)).calendar == leap_year
+
+
+def read_from_outside(folder: str | Path, name: str) -> dict[str, list[tuple]]:
+    """The published tables as DuckDB reads them, knowing only the manifest's place."""
+    entries = map(json.loads, max(Path(folder, "published", name).glob("*.json")).read_text().splitlines())
+    tables = {}
+    for entry in entries:
+        rows = duckdb.read_parquet(entry["files"]).select(*entry["columns"]).fetchall() if entry["files"] else []
+        tables[entry["table"].upper()] = in_order(rows)
+    return tables
+
+
+def contents(spark, folder: str) -> dict[str, list[tuple]]:
+    return {name: rows_of(rows) for name, rows in Warehouse(spark, folder).tables().items()}
+
+
+def test_other_tools_see_each_row_once(spark, own_copy):
+    manifests = sorted(Path(own_copy).glob("published/warehouse/*.json"))
+    assert len(manifests) == 2 and read_from_outside(own_copy, "warehouse") == contents(spark, own_copy)
+    spark.sql("CREATE DATABASE published")
+    for _ in range(2):
+        operations.warehouse_publish(spark, own_copy, "published")
+    assert len(list(Path(own_copy).glob("published/warehouse/*.json"))) == 3
+    for name, rows in read_from_outside(own_copy, "warehouse").items():
+        assert rows_of(spark.table(f"published.{name}")) == rows
+
+
+def test_the_wide_table_has_each_sale_once_after_two_runs(spark, awkward_store, tmp_path):
+    for _ in range(2):
+        wide = sales_star(spark, awkward_store, str(tmp_path))
+    assert read_from_outside(tmp_path, "sales_star") == {"SALES_STAR": rows_of(wide)}
+    assert rows_of(wide, "invoice_line_id") == ask(awkward_store, "SELECT invoice_line_id FROM sales")
+
+
+def test_compaction_changes_no_fact_and_lets_a_month_skip_the_others(spark, awkward_store, own_copy, monkeypatch):
+    sales = Warehouse(spark, own_copy).sales
+    before = rows_of(sales.read())
+    stop_before_finishing(monkeypatch, "sales_fact")
+    with pytest.raises(SimulatedStop):
+        sales.compact()
+    assert rows_of(sales.read()) == before
+
+    operations.warehouse_compact(spark, own_copy)
+    [(sold,)] = ask(awkward_store, "SELECT max(invoice_day) FROM sales")
+    one_month = sales.sold_between(sold.replace(day=1), sold)
+    assert {Path(file).parent.name for file in one_month.inputFiles()} == {f"part=month-{sold:%Y%m}"}
+    assert 0 < one_month.count() < len(before)
+    operations.warehouse_increment(spark, awkward_store, own_copy, date(2030, 1, 1))
+    assert rows_of(sales.read()) == before
+
+
+def test_a_report_on_the_stored_fact_equals_one_on_the_extracts(spark, awkward_store, loaded):
+    from_extracts = sales_by(Extracts(spark, awkward_store), ["date_key", "is_weekend"])
+    stored = operations.warehouse_sales_by(spark, loaded, ("date_key", "is_weekend"))
+    assert rows_of(stored, *from_extracts.columns) == rows_of(from_extracts)
+
+
+def test_an_undone_load_leaves_no_trace_and_can_be_run_again(spark, awkward_store, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    operations.warehouse_increment(spark, awkward_store, folder, LOADS[1])
+    before = contents(spark, folder)
+    counts = operations.warehouse_increment(spark, awkward_store, folder, LOADS[3]).collect()
+    operations.warehouse_compact(spark, folder)
+
+    stop_before_finishing(monkeypatch, "artist_dim")
+    with pytest.raises(SimulatedStop):
+        operations.warehouse_undo(spark, folder, LOADS[3])
+    Warehouse(spark, folder).verify()
+    with pytest.raises(IntegrityError, match="unfinished"):
+        operations.warehouse_publish(spark, folder)
+    operations.warehouse_undo(spark, folder, LOADS[3])
+    assert operations.warehouse_undo(spark, folder, LOADS[3]).isEmpty()
+    assert read_from_outside(folder, "warehouse") == before
+    assert operations.warehouse_increment(spark, awkward_store, folder, LOADS[3]).collect() == counts

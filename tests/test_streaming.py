@@ -1,13 +1,16 @@
 """Streams must end the same whatever the order of arrival, the batching, and the stops in between."""
 
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starload.plans.model import CUSTOMER_DIM
+from starload.plans.operations import warehouse_check
 from starload.sources.extracts import Extracts
 from starload.sources.stored import StoredTable
+from starload.streaming import customers
 from starload.streaming.customers import stream_customer_scd2
 from starload.streaming.feeds import run_feed
 from starload.streaming.sales import stream_daily_sales, stream_purchase_sessions, stream_sales_fact
@@ -21,7 +24,7 @@ from tests.support import assert_as_stated, rows_of, stop_before_finishing, writ
     [
         (stream_landed_to_stage, ["landed_records"], "invoice"),
         (stream_customer_scd2, ["customer_extracts"], "streamed_customer_dim"),
-        (stream_sales_fact, ["invoices", "invoice_lines"], "streamed_sales_fact"),
+        (stream_sales_fact, ["invoices", "invoice_lines"], "sales_fact"),
         (stream_daily_sales, ["invoices"], "daily_sales"),
         (stream_purchase_sessions, ["invoices"], "purchase_sessions"),
     ],
@@ -38,13 +41,43 @@ def test_shuffled_arrivals_and_a_stop_change_nothing(spark, tmp_path, monkeypatc
         else:
             assert_as_stated(job, job(spark, source, target), source)
 
+    without_checkpoint = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(StreamingQueryException, match="CheckpointMismatchError"):
+        job(spark, source, str(without_checkpoint))
+
+
+def test_a_streamed_sale_is_loaded_once_its_customer_comes(spark, tmp_path):
+    extracted, target = {"extract_date": date(2024, 1, 1)}, str(tmp_path / "target")
+    source = write_source(
+        tmp_path / "source",
+        albums=[{"album_id": 100, "artist_id": 10}],
+        artist_extracts=[{"artist_id": 10} | extracted],
+        invoices=[{"invoice_id": 1, "customer_id": 7, "invoice_date": datetime(2023, 5, 1)}],
+        invoice_lines=[{"invoice_line_id": 5, "invoice_id": 1, "track_id": 100}],
+    )
+    assert stream_sales_fact(spark, source, target).isEmpty()
+    write_source(tmp_path / "source", customer_extracts=[{"customer_id": 7} | extracted])
+    assert rows_of(stream_sales_fact(spark, source, target), "invoice_line_id", "date_dim_key") == [(5, 20230501)]
+    assert dict(warehouse_check(spark, target).collect())["SALES_FACT"] == 1
+
+
+def test_extracts_that_come_in_order_do_not_replay_the_log(spark, tmp_path, monkeypatch):
+    derive, sizes = customers._keyed_versions, []
+    monkeypatch.setattr(customers, "_keyed_versions", lambda rows: sizes.append(rows.count()) or derive(rows))
+    for day in range(1, 5):
+        rows = [{"customer_id": key, "city": str(day // key), "extract_date": date(2024, 1, day)} for key in (1, 2, 9)]
+        source = write_source(tmp_path / "source", customer_extracts=rows)
+        versions = stream_customer_scd2(spark, source, str(tmp_path / "target"))
+    assert sizes == [3, 6, 6, 6]
+    assert_as_stated(stream_customer_scd2, versions, source)
+
 
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
     for genre in range(3):
         source = write_source(tmp_path / "source", genres=[{"genre_id": genre}])
     sizes = {}
     stream = Extracts(spark, source).stream("genres", batch_bytes=1)
-    run_feed(stream, lambda batch, label: sizes.update({label: batch.count()}), str(tmp_path / "progress"))
+    run_feed(stream, lambda batch, label: sizes.update({label: batch.count()}), str(tmp_path), "genres")
     assert sizes == {"batch-0": 1, "batch-1": 1, "batch-2": 1}
 
 

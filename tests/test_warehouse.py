@@ -102,7 +102,7 @@ def test_a_stopped_run_resumes_and_a_finished_one_does_nothing(spark, source, tm
         run(FIRST)
 
 
-def test_an_old_invoice_is_fetched_only_once_its_waiting_line_has_an_album(spark, tmp_path):
+def test_a_line_without_an_album_is_left_alone_until_it_has_one(spark, tmp_path):
     tables = {
         "artist_extracts": {"artist_id": 10},
         "customer_extracts": {"customer_id": 1},
@@ -129,7 +129,7 @@ def test_facts_cannot_be_loaded_ahead_of_their_dimensions(source, warehouse):
     [("sales_key", "SALES_FACT key -1 has 4 rows"), ("artist_key", "ARTIST_DIM key -1 has 0 rows")],
 )
 def test_verification_finds_repeated_and_dangling_keys(source, tmp_path, column, complaint):
-    warehouse = load_once(source, str(tmp_path))
+    warehouse = load_once(source, str(tmp_path), LoadRun(SECOND))
     warehouse.sales.restate(warehouse.sales.read().withColumn(column, F.lit(-1)))
     with pytest.raises(IntegrityError, match=complaint):
         warehouse.verify()
