@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup
 from starload.sources.extracts import TABLES, Extracts
-from starload.sources.folders import output_folder
+from starload.sources.folders import has_match, make_folder, output_folder
 
 
 def is_chosen(key: str, share: float, seed: int) -> Column:
@@ -23,12 +23,20 @@ def customer_sample_extract(
 ) -> DataFrame:
     """Write a repeatable sample of customers with all their extracts, invoices and lines, and count them.
 
-    The three tables go to a new folder laid out like the source, so other jobs can read it as theirs.
+    The three tables go to a folder laid out like the source, so other jobs can read it as theirs. A rerun adds
+    only the rows that the folder lacks. A folder that holds anything but this same sample is refused.
     """
     source, sample = Extracts(spark, source_dir), Extracts(spark, output_folder(spark, target_dir))
+    identity = f"{sample.folder}/_sample-{share}-{seed}"
+    if has_match(spark, f"{sample.folder}/*") and not has_match(spark, identity):
+        raise FileExistsError(f"{sample.folder} holds something other than the sample of share {share} and seed {seed}")
+    make_folder(spark, identity)
 
     def keep(table: str, rows: DataFrame) -> DataFrame:
-        rows.select(*TABLES[table].columns).write.parquet(sample.path(table))
+        layout = TABLES[table]
+        if has_match(spark, sample.path(table)):
+            rows = rows.join(sample.read(table), [layout.key, "extract_date"], "left_anti")
+        rows.select(*layout.columns).write.mode("append").parquet(sample.path(table))
         return sample.read(table)
 
     chosen = is_chosen("customer_id", share, seed)

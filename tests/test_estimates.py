@@ -79,3 +79,10 @@ def test_a_sample_holds_everything_about_its_customers(spark, awkward_store, tmp
         written = spark.read.parquet(str(tmp_path / f"{table}.parquet"))
         assert written.schema == TABLES[table].schema
         assert written.count() == sum(row[position] for row in sampled)
+
+
+def test_a_sample_can_be_rerun_but_not_mixed_with_another(spark, small_store, tmp_path):
+    first, again = (rows_of(customer_sample_extract(spark, small_store, str(tmp_path))) for _ in range(2))
+    assert first == again
+    with pytest.raises(FileExistsError):
+        customer_sample_extract(spark, small_store, str(tmp_path), seed=1)
