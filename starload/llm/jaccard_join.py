@@ -18,11 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.batches import expand, offsets_of, run_starts, scramble
+from starload.llm.batches import expand, limit_batches, offsets_of, run_starts, scramble
 from starload.llm.blocks import BLOCK_BYTES, deal_into_blocks, owners_of, slots_of
 from starload.llm.link_groups import link_groups
 from starload.llm.selection import keep_once
@@ -33,6 +32,7 @@ from starload.sources.folders import materialize
 _SHINGLE = np.dtype([("key", np.uint32), ("documents", np.uint32)])
 _PROFILE = """doc_id bigint, size bigint, matches bigint, prefix array<struct<token: bigint, rest: bigint>>,
     words string, digest binary"""
+_PAIR = ("doc_id", "other_id")
 
 # The cost of verifying one shingle of a candidate, where reading one posting costs 1.
 _VERIFY_COST = 0.25
@@ -68,15 +68,30 @@ def similar_components(
     the same id are one node. Other columns are ignored, and an empty table gives no rows. Shingles are
     counted and ordered by a 64-bit hash, and every link is verified on the words themselves.
     """
-    blocks = deal_into_blocks(docs, block_bytes)
-    prefixes = _Prefixes(similarity, blocks.count)
-    frequencies = blocks.ask(prefixes.count_shingles, _SHINGLE, _document_frequencies)
-    profiles = materialize(blocks.apply(prefixes.profile, _PROFILE, frequencies))
-    components = _components(profiles.dropna(subset=["doc_id", "digest"]), similarity)
+    profiles = _profiles(docs, similarity, block_bytes)
+    distinct, copies = _collapse_copies(profiles)
+    to_leaders = _verified(_leader_candidates(distinct, similarity), profiles, similarity)
+    groups = link_groups(to_leaders.select(*_PAIR).union(copies))
+    candidates = _candidates_across(_with_component(distinct, groups), similarity)
+    components = link_groups(_verified(candidates, profiles, similarity).select(*_PAIR).union(groups))
     placed = _with_component(profiles.select("doc_id", "size"), components)
     return placed.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, and the copies that these texts stand for, read as in `similar_components`.
+
+    A link has `doc_id`, `other_id` and their `jaccard`, where each id is the least with its words. A copy has its
+    `doc_id` and that least `other_id`. Near copies have quadratically many links; components avoid listing them.
+    """
+    profiles = _profiles(docs, similarity, block_bytes)
+    distinct, copies = _collapse_copies(profiles)
+    candidates = _candidates_across(distinct.withColumn("component", F.col("doc_id")), similarity)
+    return _verified(candidates, profiles, similarity).distinct(), copies
+
+
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each of the `similar_components`, unchanged. A repeated row stays once."""
     verdicts = similar_components(docs, similarity).select("doc_id", F.equal_null("doc_id", "component_id"))
@@ -139,9 +154,7 @@ class _Prefixes:
     def _shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The row and the hash of each distinct shingle of each text."""
         width = self.similarity.shingle_words
-        vocabulary = words.vocabulary.cast(pa.binary()).to_pylist()
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-        word_hashes = np.pad(word_hashes[words.ids], (0, width))
+        word_hashes = np.pad(words.hashes(), (0, width))
         rows, place = expand(np.maximum(words.counts - width + 1, words.counts > 0))
         starts, available = words.offsets[rows] + place, words.counts[rows]
         tokens = np.zeros(len(rows), np.uint64)
@@ -160,17 +173,21 @@ def _document_frequencies(shingles: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount(kind, shingles["documents"]), np.iinfo(np.uint32).max).astype(np.uint32)[kind]
 
 
-def _components(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each `node` that has a link."""
-    ids = profiles.select("doc_id", "digest")
+def _profiles(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    blocks = deal_into_blocks(docs, block_bytes)
+    prefixes = _Prefixes(similarity, blocks.count)
+    frequencies = blocks.ask(prefixes.count_shingles, _SHINGLE, _document_frequencies)
+    return materialize(blocks.apply(prefixes.profile, _PROFILE, frequencies))
+
+
+def _collapse_copies(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The prefixes of the documents that could link, one for each sequence of words, and the ids of their copies."""
+    linkable = profiles.dropna(subset=["doc_id", "digest"]).drop("words")
+    ids = linkable.select("doc_id", "digest")
     originals = ids.groupBy("digest").agg(F.min("doc_id").alias("other_id"))
     copies = materialize(lookup(ids, originals, "digest").where("doc_id != other_id"))
-    distinct = profiles.join(broadcast_if_small(copies, copies.count()), ["doc_id", "digest"], "left_anti")
-
-    to_leaders = _verified(_leader_candidates(distinct, similarity), profiles, similarity)
-    groups = link_groups(to_leaders.unionByName(copies.drop("digest")))
-    candidates = _candidates_across(_with_component(distinct.drop("words"), groups), similarity)
-    return link_groups(_verified(candidates, profiles, similarity).union(groups))
+    distinct = linkable.join(broadcast_if_small(copies, copies.count()), ["doc_id", "digest"], "left_anti")
+    return distinct, copies.select(*_PAIR)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -231,23 +248,26 @@ def _enough_matches(met: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidate pairs that link, judged on their words."""
+    """The candidate pairs that link, with their `jaccard`, judged on their words."""
 
-    def shingles(text: bytes) -> set:
-        words = text.split(b" ")
+    def shingles(text: pa.Scalar) -> set:
+        words = text.as_py().split(b" ")
         return set(zip(*[words[step:] for step in range(min(similarity.shingle_words, len(words)))]))
 
-    @F.arrow_udf("boolean")
-    def link(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, other_texts in batches:
-            sets = ((shingles(one.as_py()), shingles(other.as_py())) for one, other in zip(texts, other_texts))
-            yield pa.array([similarity.slack(len(a & b), len(a) + len(b)) >= 0 for a, b in sets], pa.bool_())
+    def measure(one: set, other: set) -> float | None:
+        shared, sizes = len(one & other), len(one) + len(other)
+        return shared / (sizes - shared) if similarity.slack(shared, sizes) >= 0 else None
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            measures = map(measure, map(shingles, batch["doc_id_words"]), map(shingles, batch["other_id_words"]))
+            yield batch.select(_PAIR).append_column("jaccard", pa.array(measures, pa.float64())).drop_null()
 
+    limit_batches(candidates.sparkSession)
     pairs = with_texts = materialize(candidates)
-    if not (count := pairs.count()):
-        return pairs
-    for key, name in (("doc_id", "words"), ("other_id", "other_words")):
-        texts = profiles.select(F.col("doc_id").alias(key), F.col("words").cast("binary").alias(name))
-        wanted = lookup(texts, broadcast_if_small(pairs.select(key), count), key, "left_semi")
+    count = pairs.count()
+    texts = profiles.dropna(subset="words").select("doc_id", F.col("words").cast("binary"))
+    for key in _PAIR:
+        wanted = lookup(texts.toDF(key, f"{key}_words"), broadcast_if_small(pairs.select(key), count), key, "left_semi")
         with_texts = lookup(with_texts, wanted, key)
-    return with_texts.where(link("words", "other_words")).select("doc_id", "other_id")
+    return with_texts.mapInArrow(verify, "doc_id bigint, other_id bigint, jaccard double")

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from starload.llm.batches import offsets_of, window_fits
 
@@ -23,6 +24,11 @@ class Words:
         self.counts = np.bincount(self.text_of, minlength=len(texts))
         self.offsets = offsets_of(self.counts)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, which is the same in every task."""
+        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Add up a whole number for each word."""
         return np.diff(offsets_of(values)[self.offsets])

@@ -6,22 +6,34 @@ from random import Random
 import pytest
 
 from starload.llm import jaccard_join, queries
-from starload.llm.jaccard_join import Similarity, drop_near_copies, similar_components
+from starload.llm.jaccard_join import Similarity, drop_near_copies, similar_components, similar_pairs
 from starload.llm.link_groups import link_groups
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
 from tests.support import rows_of
 
 
+def plain_sets(rows: list[tuple], width: int = 5) -> dict[int, set]:
+    words = {doc_id: (text or "").encode().lower().split() for doc_id, text in rows}
+    return {
+        doc_id: {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
+        for doc_id, own in words.items()
+    }
+
+
+def plain_links(sets: dict[int, set], percent: int = 80) -> list[tuple]:
+    return [
+        (one, other, shared / len(a | b))
+        for (one, a), (other, b) in combinations(sets.items(), 2)
+        if (shared := len(a & b)) and 100 * shared >= percent * (len(a) + len(b) - shared)
+    ]
+
+
 def plain_components(rows: list[tuple], similarity: Similarity = Similarity()) -> list[tuple]:
-    sets, width = {}, similarity.shingle_words
-    for doc_id, text in rows:
-        words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+    sets = plain_sets(rows, similarity.shingle_words)
     component = {doc_id: doc_id for doc_id in sets}
-    for (one, a), (other, b) in combinations(sets.items(), 2):
-        if (shared := len(a & b)) and 100 * shared >= similarity.percent * (len(a) + len(b) - shared):
-            low, high = sorted((component[one], component[other]))
-            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+    for one, other, _jaccard in plain_links(sets, similarity.percent):
+        low, high = sorted((component[one], component[other]))
+        component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets)
 
 
@@ -60,6 +72,14 @@ def test_the_full_search_alone_misses_no_link(spark, monkeypatch):
     assert rows_of(similar_components(documents(spark, texts))) == plain_components(list(enumerate(texts)))
 
 
+def test_pairs_are_all_links_between_different_texts(spark):
+    texts = list(dict.fromkeys(filter(None, families(4))))
+    links, copies = similar_pairs(documents(spark, [*texts, texts[5].upper()]))
+    found = sorted((*sorted(pair), jaccard) for *pair, jaccard in links.collect())
+    assert found == plain_links(plain_sets(enumerate(texts)))
+    assert rows_of(copies) == [(len(texts), 5)]
+
+
 def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     verified, counts = jaccard_join._verified, []
 
