@@ -6,12 +6,12 @@ drives this estimate below zero, so training keeps it non-negative, after Kiryo
 learning with non-negative risk estimator" (2017). The prior comes from the purest range of scores, after
 Garg et al., "Mixture proportion estimation and PU learning" (2021).
 
-The features describe a text's form and not its vocabulary, so one model serves all languages.
+The features are a text's form (kinds of bytes, repetition) and its hashed words, so they suit any language.
 """
 
 import logging
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.batches import byte_view, window_fits, with_text_columns
+from starload.llm.batches import byte_view, cut_bytes, window_fits, with_text_columns
 from starload.llm.selection import with_listed
 from starload.llm.words import Words
 from starload.sources.folders import materialize
@@ -29,12 +29,16 @@ logger = logging.getLogger(__name__)
 # Kinds of bytes. All others, which are small letters and the bytes of other scripts, form one more kind.
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, " \t", "\n\r", ".,;:'\"-()", "!?", "#$%&*+/<=>@[\\]^_`{|}~")
 _KIND_COUNT = len(_BYTE_KINDS) + 1
-_FEATURE_COUNT = _KIND_COUNT**2 + 2
+_FORM_FEATURES, _WORD_BUCKETS = _KIND_COUNT**2 + 2, 128
+_FEATURE_COUNT = _FORM_FEATURES + _WORD_BUCKETS
 
 # Added to a text's length, so that a few bytes or words don't make a large share.
 _PADDING_BYTES, _PADDING_WORDS = 60, 10
 
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 400, 0.1, 1e-5
+_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.1, 1e-5
+
+# Divided by the number of trusted documents, the further decay of weights that could memorise single texts.
+_CAUTION = 0.2
 
 
 @dataclass(frozen=True)
@@ -44,15 +48,14 @@ class QualityModel:
     weights: np.ndarray
     prior: float
 
-    def margin(self, features: Column) -> Column:
-        *slopes, bias = self.weights.tolist()
-        return F.aggregate(F.zip_with(features, F.lit(slopes), lambda x, w: x * w), F.lit(bias), lambda a, b: a + b)
+    def margins(self, features: pa.Array) -> np.ndarray:
+        return _unpacked(features) @ self.weights
 
-    def score(self, features: Column) -> Column:
-        return 1 / (1 + F.exp(-self.margin(features)))
+    def scores(self, features: pa.Array) -> np.ndarray:
+        return _sigmoid(self.margins(features))
 
 
-def score_quality(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20_000, seed: int = 0) -> DataFrame:
+def score_quality(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = 10_000, seed: int = 0) -> DataFrame:
     """For each row: `doc_id` and a `score` of its whole `text` from 0 to 1, higher for text like the trusted.
 
     `trusted_ids` lists the `doc_id`s of known good documents. The weights are fitted on at most `sample_rows` of
@@ -62,20 +65,24 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, sample_rows: int = 20
     """
     described = _described(docs)
     model = fit_model(with_listed(described, trusted_ids, "trusted"), sample_rows, seed)
-    return described.select("doc_id", model.score(F.col("features")).alias("score"))
+    return described.select("doc_id", _of_features(model.scores, "double").alias("score"))
 
 
 def drop_low_quality(
-    docs: DataFrame, trusted_ids: DataFrame, min_score: float, sample_rows: int = 20_000, seed: int = 0
+    docs: DataFrame, trusted_ids: DataFrame, min_score: float, sample_rows: int = 10_000, seed: int = 0
 ) -> DataFrame:
     """The rows whose `score_quality` is `min_score` or more, with all their columns. Texts aren't shuffled."""
     model = fit_model(with_listed(_described(docs), trusted_ids, "trusted"), sample_rows, seed)
-    rows = _with_features(docs.select(F.struct("*").alias("row"), "text"))
-    return rows.where(model.score(F.col("features")) >= min_score).select("row.*")
+
+    def score(texts: pa.Array) -> dict:
+        return {"score": model.scores(_packed(text_features(texts)))}
+
+    rows = with_text_columns(docs.select(F.struct("*").alias("row"), "text"), lambda: score, "score double")
+    return rows.where(F.col("score") >= min_score).select("row.*")
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """The roots of the shares of each pair of byte kinds, of words that echo the last, and of words in repeats."""
+    """Roots of shares: of each pair of byte kinds, of words that echo the last or repeat, and of each word bucket."""
     kind_of = np.zeros(256, np.uint8)
     for kind, members in enumerate(_BYTE_KINDS, start=1):
         kind_of[list(members.encode())] = kind
@@ -88,8 +95,11 @@ def text_features(texts: pa.Array) -> np.ndarray:
     words = Words(texts)
     echoes = (words.ids == np.roll(words.ids, -1)) & window_fits(words.offsets, 2)
     repeats = np.column_stack([words.sum_by_text(echoes), words.sum_by_text(words.in_repeated_window(3))])
+    cells = words.text_of * _WORD_BUCKETS + (words.hashes() % np.uint64(_WORD_BUCKETS)).astype(np.int64)
+    buckets = np.bincount(cells, minlength=len(texts) * _WORD_BUCKETS).reshape(len(texts), -1)
     byte_shares = pair_counts / (np.diff(offsets) + _PADDING_BYTES)[:, None]
-    return np.sqrt(np.hstack([byte_shares, repeats / (words.counts + _PADDING_WORDS)[:, None]]), dtype=np.float32)
+    word_shares = np.hstack([repeats, buckets]) / (words.counts + _PADDING_WORDS)[:, None]
+    return np.sqrt(np.hstack([byte_shares, word_shares]))
 
 
 def fit_model(rows: DataFrame, sample_rows: int, seed: int) -> QualityModel:
@@ -99,14 +109,28 @@ def fit_model(rows: DataFrame, sample_rows: int, seed: int) -> QualityModel:
         return QualityModel(np.zeros(_FEATURE_COUNT + 1), prior=0.5)
     positives = _sample(rows.where("trusted"), trusted, sample_rows, seed)
     unlabelled = _sample(rows, total, sample_rows, seed)
+    # Trusted texts that the ranking was fitted on would rank too high, and make the prior seem too low.
+    ranking, unseen = fit_ranking(positives[::2], unlabelled), positives[min(1, len(positives) - 1) :: 2]
+    prior = _class_prior(rows, total, QualityModel(ranking, prior=0.5), unseen @ ranking)
+    logger.info("estimated that %.1f%% of %d documents are like the trusted ones", 100 * prior, total)
+    return QualityModel(minimise_risk(positives, unlabelled, prior, ranking), prior)
 
-    def tell_apart(weights: np.ndarray) -> np.ndarray:
+
+def fit_ranking(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+    """Logistic weights that tell trusted from unlabelled text. They order texts well, but don't say where to cut."""
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
         return _mean(unlabelled, _sigmoid(unlabelled @ weights)) - _mean(positives, _sigmoid(-(positives @ weights)))
 
-    ranking = _descend(tell_apart, np.zeros(positives.shape[1]))
-    prior = _class_prior(rows, total, QualityModel(ranking, prior=0.5), positives @ ranking)
-    logger.info("estimated that %.1f%% of %d documents are like the trusted ones", 100 * prior, total)
-    return QualityModel(_descend(lambda weights: risk_gradient(weights, positives, unlabelled, prior), ranking), prior)
+    return _descend(gradient, np.zeros(positives.shape[1]), _CAUTION / len(positives))
+
+
+def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, ranking: np.ndarray) -> np.ndarray:
+    """The weights of least non-negative risk, starting from the ranking cut where the prior suggests."""
+    start = ranking.copy()
+    start[-1] -= np.quantile(unlabelled @ ranking, 1 - prior)
+    decay = _WEIGHT_DECAY + np.repeat([0, _CAUTION / len(positives)], [_FORM_FEATURES, _WORD_BUCKETS])
+    return _descend(lambda weights: risk_gradient(weights, positives, unlabelled, prior), start, decay)
 
 
 def risk_gradient(weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
@@ -125,10 +149,9 @@ def _class_prior(rows: DataFrame, total: int, ranking: QualityModel, positive_ma
     Lower cuts overstate it and higher ones are noisier, so the cut with the least upper confidence bound is taken.
     """
     cuts = np.unique(np.quantile(positive_margins, np.arange(0, 0.9, 0.01), method="lower")) - 1e-6
-    margins = rows.select(ranking.margin(F.col("features")).alias("margin"))
-    passed = F.size(F.filter(F.lit(cuts.tolist()), lambda cut: cut <= F.col("margin")))
+    passed = _of_features(lambda features: np.searchsorted(cuts, ranking.margins(features), "right"), "bigint")
     histogram = np.zeros(len(cuts) + 1)
-    for cuts_passed, count in margins.groupBy(passed).count().collect():
+    for cuts_passed, count in rows.select(passed.alias("passed")).groupBy("passed").count().collect():
         histogram[cuts_passed] = count
     all_above = 1 - np.cumsum(histogram)[:-1] / total
     positives_above = (positive_margins >= cuts[:, None]).mean(axis=1)
@@ -137,35 +160,48 @@ def _class_prior(rows: DataFrame, total: int, ranking: QualityModel, positive_ma
     return float(min(1.0, all_above[best] / positives_above[best]))
 
 
-def _with_features(docs: DataFrame) -> DataFrame:
-    def describe(texts: pa.Array) -> dict:
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * _FEATURE_COUNT
-        return {"features": pa.ListArray.from_arrays(offsets, text_features(texts).ravel())}
+def _packed(features: np.ndarray) -> pa.Array:
+    """Each text's features as one binary value in half precision, which Spark moves far faster than an array."""
+    return cut_bytes(features.astype("<f2"), np.arange(len(features) + 1) * 2 * _FEATURE_COUNT)
+
+
+def _unpacked(features: pa.Array) -> np.ndarray:
+    """Packed features as a matrix, with a column of ones for the bias."""
+    return np.column_stack([byte_view(features)[0].view("<f2").reshape(-1, _FEATURE_COUNT), np.ones(len(features))])
 
-    return with_text_columns(docs, lambda: describe, "features array<float>")
+
+def _of_features(function: Callable[[pa.Array], np.ndarray], kind: str) -> Column:
+    @F.arrow_udf(kind)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(function(features)) for features in batches)
+
+    return apply("features")
 
 
 def _described(docs: DataFrame) -> DataFrame:
-    return materialize(_with_features(docs.select("doc_id", "text")).drop("text"))
+    def describe(texts: pa.Array) -> dict:
+        return {"features": _packed(text_features(texts))}
+
+    described = with_text_columns(docs.select("doc_id", "text"), lambda: describe, "features binary")
+    return materialize(described.drop("text"))
 
 
 def _sample(rows: DataFrame, count: int, most: int, seed: int) -> np.ndarray:
-    """The features of at most so many rows, picked by hash, with a column of ones for the bias."""
+    """The features of at most so many rows, picked by hash."""
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "features"), F.lit(count))
     for candidates in (rows.where(lot < most), rows):
         # The first pick is empty only if all rows are copies of a few, which share their lots.
         features = candidates.orderBy(lot, "features").limit(most).select("features").toArrow()["features"]
         if len(features):
             break
-    matrix = features.combine_chunks().flatten().to_numpy().reshape(len(features), -1)
-    return np.column_stack([matrix, np.ones(len(matrix))])
+    return _unpacked(features.combine_chunks())
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Full-batch Adam with a falling rate and a slight pull of all weights but the bias towards zero."""
+def _descend(gradient: Callable, weights: np.ndarray, decay: float | np.ndarray) -> np.ndarray:
+    """Full-batch Adam with a falling rate and a pull of all weights but the bias towards zero."""
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + _WEIGHT_DECAY * np.append(weights[:-1], 0)
+        slope = gradient(weights) + np.append(decay * weights[:-1], 0)
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.999 * scale + 0.001 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.999**step)) + 1e-8)
         weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction

@@ -44,6 +44,14 @@ def test_the_class_prior_follows_the_corpus(spark, caplog, good, bad):
     assert caplog.records[-1].args[0] == pytest.approx(good / 10, abs=4)
 
 
+def test_junk_can_be_told_by_its_words_alone(spark):
+    random, good_words = Random(0), prose(Random(1), 40).split()
+    vocabularies = [good_words] * 1_500 + [[word[::-1] for word in good_words]] * 500
+    docs = documents(spark, [" ".join(random.choices(words, k=80)) for words in vocabularies])
+    kept = drop_low_quality(docs, spark.range(0, 1_500, 2).toDF("doc_id"), min_score=0.3)
+    assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in range(1_500)]
+
+
 def test_training_turns_back_where_the_risk_on_bad_text_is_negative():
     positives, unlabelled, weights = np.array([[1.0]]), np.array([[-1.0]]), np.array([1.0])
     onward, back = (risk_gradient(weights, positives, unlabelled, prior) for prior in (0.1, 0.9))
