@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.columns import ColumnOrName, differs
-from starload.operators.joins import JoinType, lookup
+from starload.operators.joins import JoinType, has_small_files, lookup
 from starload.operators.ordered import Measures, with_running
 from starload.session import shuffle_partitions
 
@@ -40,9 +40,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 def hot_keys_for(table: DataFrame, rows: DataFrame, key: str) -> list:
     """The rows' `hot_keys`, if they matter for a join with a stored table: none if Spark will broadcast that."""
-    size = table._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return [] if int(str(size)) <= limit else hot_keys(rows, key)
+    return [] if has_small_files(table) else hot_keys(rows, key)
 
 
 @dataclass(frozen=True)

@@ -36,6 +36,18 @@ def fits_broadcast(row_count: int) -> bool:
     return row_count <= BROADCAST_ROWS
 
 
+def has_small_files(rows: DataFrame) -> bool:
+    """Whether all that the rows are read from is within the session's limit for broadcasts. This runs no job."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether narrow rows, no more than their files hold, may be broadcast. They are counted only if in doubt."""
+    return has_small_files(rows) or fits_broadcast(rows.count())
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Ask for a broadcast of narrow rows if their measured count allows one; else leave it to a shuffle."""
     return F.broadcast(rows) if fits_broadcast(row_count) else rows

@@ -115,7 +115,7 @@ def find_open_sales(source: Extracts, warehouse: Warehouse, run: LoadRun) -> Ope
 
     tracks = direct_credits(source.read("albums"))
     if not warehouse.artists.dimension.infers_members:
-        tracks = lookup(tracks, known(warehouse.artists, "artist_extracts").distinct(), "artist_id", "left_semi")
+        tracks = lookup(tracks, known(warehouse.artists, "artist_extracts"), "artist_id", "left_semi")
     history = extracted_between(all_invoices, None, since).select(*INVOICE_COLUMNS)
     searches = [
         partial(earlier_partners, lines, invoices, history, "invoice_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.functions.columns import ColumnOrName
 from starload.operators.calendar import Calendar
 from starload.operators.groups import Groups, by_group_size, hot_keys, lookup_hot_apart, once_each
-from starload.operators.joins import JoinType, broadcast_if_small, fits_broadcast, lookup
+from starload.operators.joins import JoinType, lookup, may_broadcast
 from starload.plans.model import CALENDAR
 from starload.session import in_parallel
 from starload.sources.extracts import Extracts
@@ -56,12 +56,13 @@ def join_lines(lines: DataFrame, tracks: DataFrame, invoices: DataFrame, how: Jo
     largest input, are shuffled by invoice, and before that by track only if there are too many to broadcast.
     The lines of hot invoices and hot tracks stay out of the shuffle by that id.
     """
-    hot, track_count = in_parallel(lines.sparkSession, [partial(hot_keys, lines, "invoice_id"), tracks.count])
-    hot_tracks = [] if fits_broadcast(track_count) else hot_keys(lines, "track_id")
+    measures = [partial(hot_keys, lines, "invoice_id"), partial(may_broadcast, tracks)]
+    hot, few_tracks = in_parallel(lines.sparkSession, measures)
+    tracks, hot_tracks = (F.broadcast(tracks), []) if few_tracks else (tracks, hot_keys(lines, "track_id"))
 
     def join(groups: Groups) -> DataFrame:
         thinned = groups.thinned(lines, "invoice_line_id")
-        with_tracks = lookup_hot_apart(thinned, broadcast_if_small(tracks, track_count), "track_id", hot_tracks, how)
+        with_tracks = lookup_hot_apart(thinned, tracks, "track_id", hot_tracks, how)
         return groups.join(groups.once_each(with_tracks, "invoice_line_id"), invoices, how)
 
     return by_group_size("invoice_id", hot, join)

@@ -22,7 +22,7 @@ from starload.functions.columns import first_match
 from starload.functions.dates import date_key, day_from_key, day_of
 from starload.operators.calendar import Calendar
 from starload.operators.dimensions import last_load, undone_load
-from starload.operators.joins import broadcast_if_small, lookup, rows_for_keys
+from starload.operators.joins import lookup, may_broadcast, rows_for_keys
 from starload.operators.keys import KeyCounter, close_gaps, fresh_key
 from starload.operators.scd2 import LoadRun
 from starload.session import in_parallel
@@ -110,7 +110,8 @@ class SalesFact:
         def for_members() -> tuple[DataFrame, DataFrame]:
             ids = self._awaited_ids(lists[-1].partitions, tracks, customers)
             found, held = ids.where("found"), self.table.read(lambda name: name.startswith(_HELD_FOR_MEMBER))
-            due = lookup(held, broadcast_if_small(found, found.count()), _AWAITED).where("held_in >= since")
+            met = lookup(held, F.broadcast(found) if may_broadcast(found) else found, _AWAITED)
+            due = met.where("held_in >= since")
             return due, ids.where("NOT found").select(*_AWAITED, F.col("since").alias("held_in"))
 
         def for_invoices() -> DataFrame:
