@@ -1,3 +1,3 @@
 """Load, check and query a music store's dimensional warehouse with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
