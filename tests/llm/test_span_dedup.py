@@ -67,7 +67,8 @@ def test_removal_equals_brute_force(spark, length, block_bytes):
     assert in_order(as_plain) == plain_removal(rows, length)
 
 
-def test_the_sample_corpus_equals_brute_force(spark, medium_store):
+def test_the_sample_corpus_equals_brute_force_when_worked_in_small_portions(spark, medium_store, monkeypatch):
+    monkeypatch.setattr("starload.llm.span_dedup._CONTEXTS_AT_ONCE", 1_000)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in plain_removal(sample_texts(medium_store), 50)
