@@ -183,7 +183,8 @@ def encode(docs: DataFrame, rank_file: str, split_pattern: str = SPLIT_PATTERN)
 
     Null and empty texts give no ids, and time is linear even in a text without a single break. Every row is
     returned, repeated ones too, with its other columns; an earlier `token_ids` is replaced. Nothing is
-    shuffled, and executors needn't see the rank file. The split pattern must have no capturing group.
+    shuffled, and executors needn't see the rank file. The split pattern must have no capturing group, and
+    knows letters and digits by the Unicode version of the `regex` package.
     """
 
     def token_ids(codec: Codec, texts: pa.Array) -> dict:
