@@ -15,7 +15,7 @@ from starload.sources.folders import materialize
 # Every run of white space but a lone space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
-_MERGED_AT_ONCE = 64
+_MERGED_AT_ONCE = 16
 
 
 def text_digest(text: Column) -> Column:
@@ -48,12 +48,15 @@ def misra_gries(items: DataFrame, counters: int) -> DataFrame:
     "Mergeable summaries" (2012). The columns are `item` and `weight`, a lower bound of its count.
     """
     shares = shuffle_partitions(items.sparkSession)
-    summaries = items.toDF("item").select("item", F.lit(1).alias("weight"), F.spark_partition_id().alias("share"))
+    # A task's rows of one item go to one share, so that they are counted before they are shuffled.
+    dealt = F.hash(F.spark_partition_id(), "item").alias("share")
+    summaries = items.toDF("item").select("item", F.lit(1).alias("weight"), dealt)
     heaviest_first = Window.partitionBy("share").orderBy(F.desc("weight"))
     whole_share = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     while True:
-        share = (F.col("share") % shares).alias("share")
+        share = F.pmod("share", shares).alias("share")
         merged = summaries.groupBy(share, "item").agg(F.sum("weight").alias("weight"))
+        merged = merged.repartitionById(shares, "share")
         decrement = F.zeroifnull(F.nth_value("weight", counters + 1).over(whole_share))
         summaries = merged.withColumn("weight", F.col("weight") - decrement).where("weight > 0")
         if shares == 1:
