@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starload.llm.batches import byte_view, offsets_of, text_slices, whole_text, window_fits, with_text_columns
 from starload.llm.selection import with_listed

@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, model_file: str, broadcast_pre_tokens: int = 1
 
     No begin or end token is counted, and the names of special tokens are ordinary text. Null and empty texts
     count 0. Repeated rows and rows without an id are each returned with their own count. Other columns are
-    ignored, and an empty table gives no rows. Only the driver reads the model file. No result depends on
+    ignored, and an empty table gives no rows. Executors needn't see the model file. No result depends on
     `broadcast_pre_tokens`, the most pre-tokens that are broadcast, of up to 48 bytes each.
     """
     context = docs.sparkSession.sparkContext
