@@ -28,6 +28,16 @@ from starload.llm.batches import byte_view, with_text_columns
 # Contractions, words, numbers, other characters, and white space: the matches that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were assigned after Unicode 16. tiktoken splits texts as if they were unassigned.
+_RECENT_LETTERS = """0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+    187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_RECENT_DIGITS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+_RECENT = "[" + regex.sub(r"\s*(\w+)", r"\\x{\1}", f"{_RECENT_LETTERS} {_RECENT_DIGITS}") + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 _NO_TOKEN = -1
 _REMEMBERED_PAIRS = 1 << 17
 _REMEMBERED_CHARS = 4 << 20
@@ -157,14 +167,21 @@ class Codec:
     """What one task encodes and decodes its slices of texts with."""
 
     def __init__(self, vocabulary: Vocabulary, split_pattern: str):
-        self._packed_ids, self._split = Encoder(vocabulary).__getitem__, regex.compile(split_pattern).findall
+        self._packed_ids, self._pattern = Encoder(vocabulary).__getitem__, regex.compile(split_pattern)
         self.decode = Decoder({token.encode("latin-1"): rank for token, rank in vocabulary.ranks.items()})
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(self._packed_ids, self._split(text, concurrent=False))) for text in texts.to_pylist()]
+        split = map(self._split, texts.to_pylist(), pc.match_substring_regex(texts, _RECENT).to_pylist())
+        packed = [b"".join(map(self._packed_ids, matches)) for matches in split]
         data, offsets = byte_view(pa.array(packed, pa.large_binary()))
         return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), data.view(np.int32))
 
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return self._pattern.findall(text, concurrent=False)
+        masked = pc.replace_substring_regex(text, _RECENT, _NEVER_ASSIGNED).as_py()
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
 
 def with_codec(
     docs: DataFrame,
@@ -184,7 +201,7 @@ def encode(docs: DataFrame, rank_file: str, split_pattern: str = SPLIT_PATTERN)
     Null and empty texts give no ids, and time is linear even in a text without a single break. Every row is
     returned, repeated ones too, with its other columns; an earlier `token_ids` is replaced. Nothing is
     shuffled, and executors needn't see the rank file. The split pattern must have no capturing group, and
-    knows letters and digits by the Unicode version of the `regex` package.
+    knows the letters and digits of Unicode 16, as tiktoken does.
     """
 
     def token_ids(codec: Codec, texts: pa.Array) -> dict:

@@ -1,18 +1,20 @@
 """Token counts and byte-level BPE against the tokenizer libraries."""
 
 import hashlib
+import sys
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from starload.llm import queries
-from starload.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode, encode, prepare_vocabulary, read_ranks
+from starload.llm.byte_bpe import SPLIT_PATTERN, Codec, Encoder, decode, encode, prepare_vocabulary, read_ranks
 from starload.llm.queries import PIECE_MODEL, RANK_FILE, tokenizer_file
 from starload.llm.token_counts import PieceCounter, count_tokens
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
@@ -72,6 +74,15 @@ def test_backtracking_equals_merging(encoders, text):
     assert ours.ids_of(text.encode().decode("latin-1")) == theirs.encode_ordinary(text)
 
 
+def test_every_letter_digit_and_space_splits_as_in_the_library():
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The contraction stays whole after a letter or digit, while any other character takes its apostrophe.
+    texts = ["'s ".join(characters[first : first + 50]) + "'s" for first in range(0, len(characters), 50)]
+    codec = Codec(prepare_vocabulary(read_ranks(tokenizer_file(RANK_FILE))), SPLIT_PATTERN)
+    ours, theirs = codec.encode(pa.array(texts)).to_pylist(), map(library().encode_ordinary, texts)
+    assert [text for text, one, other in zip(texts, ours, theirs, strict=True) if one != other] == []
+
+
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark):
     rank_file, theirs = tokenizer_file(RANK_FILE), library()
     encoded = encode(with_clashing_columns(documents(spark, TEXTS, IDS)), rank_file)
