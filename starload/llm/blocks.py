@@ -17,13 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.batches import byte_view, cut_bytes, offsets_of, run_starts
+from starload.operators.joins import broadcast_if_small, lookup
+from starload.session import shuffle_partitions
+from starload.sources.folders import materialize
 
 BLOCK_BYTES = 4 << 20
 
+_ROW_OVERHEAD = 16
+
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents in `count` blocks; there are as many owners. A block is an Arrow table of `doc_id` and `text`."""
+    """Documents in `count` blocks; there are as many owners.
+
+    A block is an Arrow table of `doc_id`, `text` and `repeat`, which numbers the rows that are equal in both from 0.
+    """
 
     rows: DataFrame
     count: int
@@ -78,13 +86,33 @@ class Blocks:
 
 
 def deal_into_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal whole documents at random into blocks of about `block_bytes`. Null texts become empty."""
+    """Deal whole documents at random into blocks of about `block_bytes`. Null texts become empty.
+
+    The repeats of a row go round the blocks in turn, so that no number of them overfills one.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
-    row_overhead = 16
-    total = rows.agg(F.sum(F.octet_length("text") + row_overhead)).first()[0] or 0
+    rows = rows.withColumns({"repeat": F.lit(0).cast("bigint"), "lot": F.xxhash64("doc_id", "text")})
+    size = F.sum(F.octet_length("text") + _ROW_OVERHEAD).alias("size")
+    lots = rows.groupBy("lot").agg(size, (F.count("*") > 1).alias("shared"))
+    total, shared = lots.agg(F.zeroifnull(F.sum("size")), F.count_if("shared")).first()
+    if shared:
+        shared_lots = broadcast_if_small(materialize(lots.where("shared").select("lot")), shared)
+        repeats = _numbered(lookup(rows, shared_lots, "lot", "left_semi").drop("repeat"))
+        rows = lookup(rows, shared_lots, "lot", "left_anti").unionByName(repeats)
     count = max(docs.sparkSession.sparkContext.defaultParallelism, total // block_bytes + 1)
-    return Blocks(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")), count)
+    block = (F.pmod("lot", count) + F.col("repeat")) % count
+    return Blocks(rows.select("doc_id", "text", "repeat", block.cast("int").alias("block")), count)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number equal rows as `repeat`. They are counted, and made again in portions of the root of their count."""
+    counted = rows.groupBy(*rows.columns).count()
+    last, portion = F.col("count") - 1, F.ceil(F.sqrt("count"))
+    portions = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, portion)))
+    spread = portions.repartition(shuffle_partitions(rows.sparkSession), "lot", "first")
+    numbers = F.sequence("first", F.least(F.col("first") + portion - 1, last))
+    return spread.select(*rows.columns, F.explode(numbers).alias("repeat"))
 
 
 def slots_of(hashes: np.ndarray, owner_count: int) -> np.ndarray:

@@ -114,7 +114,8 @@ class _Prefixes:
         """Each document's size and prefix. `rest` counts the shingles from a token to the end of the list.
 
         Tokens that no other document holds are left out. A document whose shortest prefix has
-        only such tokens can't link, and gets no prefix, `words` or `digest`.
+        only such tokens can't link, and gets no prefix, `words` or `digest`. Nor do the repeats of a row,
+        which share the links of its first occurrence.
         """
         words = Words(pc.ascii_lower(block["text"].combine_chunks()))
         rows, tokens = self._shingles(words)
@@ -128,7 +129,7 @@ class _Prefixes:
         rest = shared_counts[row] - place
 
         least_overlap = -(-sizes * self.similarity.percent // 100)
-        can_link = (shared_counts >= least_overlap) & (sizes > 0)
+        can_link = (shared_counts >= least_overlap) & (sizes > 0) & (block["repeat"].to_numpy() == 0)
         extension = least_overlap[row] - rest
         matches = self._cheapest_matches(row, extension, frequency[shared] - 1, sizes, least_overlap)
         listed = can_link[row] & (extension < self.similarity.max_matches)

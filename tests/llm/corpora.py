@@ -29,7 +29,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for results or along the way, and one that needs quoting.
 CLASHING_NAMES = """row key kept digest text_hash block size copies origin features score trusted words component
-    token_ids n_tokens lang_pred host path rule verdict address token page count a.b""".split()
+    token_ids n_tokens lang_pred host path rule verdict address token page count repeat lot a.b""".split()
 
 
 def prose(random: Random, words: int, syllables: Sequence[str] = SYLLABLES) -> str:

@@ -97,6 +97,21 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(counts) < 10 * 600
 
 
+def test_repeated_rows_add_no_links_to_verify(spark, monkeypatch):
+    verified, counts = jaccard_join._verified, []
+
+    def count_links(*given):
+        links = verified(*given)
+        counts.append(links.count())
+        return links
+
+    monkeypatch.setattr(jaccard_join, "_verified", count_links)
+    original = prose(Random(5), 54)
+    docs = documents(spark, [original, f"{original} more"] * 100, [1, 2] * 100)
+    assert rows_of(similar_components(docs)) == [(1, 50, 1)] * 100 + [(2, 51, 1)] * 100
+    assert sum(counts) <= 2
+
+
 def test_the_sample_corpus_equals_all_pairs(spark, medium_store):
     assert rows_of(queries.jaccard_join(spark, medium_store)) == plain_components(sample_texts(medium_store))
 
