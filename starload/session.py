@@ -27,15 +27,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
+# A JVM that Python starts takes itself for an interactive shell, and would draw progress bars into the log.
+_QUIET_CONSOLE = {"spark.ui.showConsoleProgress": "false"}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. The given settings win over those of `spark-submit`, and both over the defaults."""
     chosen = dict(settings or {})
     # What `spark-submit` was told can be read only once the JVM is up.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((_QUIET_CONSOLE | chosen).items())))
     submitted = SparkConf()
     defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if not submitted.contains(name)}
     builder = SparkSession.builder.appName("starload").config(map=defaults | chosen)
