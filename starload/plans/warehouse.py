@@ -176,9 +176,5 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts).orderBy("table_name")
 
 
-def _holds_facts(partition: str) -> bool:
-    return partition != _WAITING
-
-
 def _start(name: str) -> Column:
     return F.col("eff_start_date").alias(name)
