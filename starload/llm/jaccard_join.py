@@ -26,7 +26,7 @@ from starload.llm.blocks import BLOCK_BYTES, deal_into_blocks, owners_of, slots_
 from starload.llm.link_groups import link_groups
 from starload.llm.selection import keep_once
 from starload.llm.words import Words
-from starload.operators.joins import broadcast_if_small, lookup
+from starload.operators.joins import broadcast_if_small, lookup, rows_for_keys
 from starload.sources.folders import materialize
 
 _SHINGLE = np.dtype([("key", np.uint32), ("documents", np.uint32)])
@@ -266,9 +266,7 @@ def _verified(candidates: DataFrame, profiles: DataFrame, similarity: Similarity
 
     limit_batches(candidates.sparkSession)
     pairs = with_texts = materialize(candidates)
-    count = pairs.count()
     texts = profiles.dropna(subset="words").select("doc_id", F.col("words").cast("binary"))
     for key in _PAIR:
-        wanted = lookup(texts.toDF(key, f"{key}_words"), broadcast_if_small(pairs.select(key), count), key, "left_semi")
-        with_texts = lookup(with_texts, wanted, key)
+        with_texts = lookup(with_texts, rows_for_keys(texts.toDF(key, f"{key}_words"), pairs, key), key)
     return with_texts.mapInArrow(verify, "doc_id bigint, other_id bigint, jaccard double")

@@ -8,6 +8,7 @@ import pytest
 from starload.llm import jaccard_join, queries
 from starload.llm.jaccard_join import Similarity, drop_near_copies, similar_components, similar_pairs
 from starload.llm.link_groups import link_groups
+from starload.operators import joins
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
 from tests.support import rows_of
 
@@ -112,6 +113,26 @@ def test_repeated_rows_add_no_links_to_verify(spark, monkeypatch):
     assert sum(counts) <= 2
 
 
+def test_a_leader_is_asked_for_once_when_pairs_are_too_many_to_broadcast(spark, monkeypatch):
+    lookup, most_mentions = joins.lookup, []
+
+    # Spark can't split the second side of a semi-join, so a key repeated there fills one task.
+    def count_mentions(rows, table, on, how="inner"):
+        if how == "left_semi":
+            most_mentions.append(max(row["count"] for row in table.groupBy(on).count().collect()))
+        return lookup(rows, table, on, how)
+
+    for module in (joins, jaccard_join):
+        monkeypatch.setattr(module, "lookup", count_mentions)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    leader = prose(Random(6), 54)
+    profiles = documents(spark, [leader, *[f"{leader} {n}" for n in range(1, 100)]]).toDF("doc_id", "words")
+    candidates = spark.range(1, 100).selectExpr("id AS doc_id", "0L AS other_id")
+    links = jaccard_join._verified(candidates, profiles, Similarity())
+    assert rows_of(links) == [(doc_id, 0, 50 / 51) for doc_id in range(1, 100)]
+    assert most_mentions == [1, 1]
+
+
 def test_the_sample_corpus_equals_all_pairs(spark, medium_store):
     assert rows_of(queries.jaccard_join(spark, medium_store)) == plain_components(sample_texts(medium_store))
 
