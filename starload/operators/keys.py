@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starload.functions.columns import ColumnOrName, bit_at
-from starload.session import small_table
-from starload.sources.folders import materialize
+from starload.session import small_table, tasks_for
+from starload.sources.folders import in_ranges, materialize
 from starload.sources.stored import StoredTable
 
 
@@ -56,20 +56,30 @@ def with_gapless_keys(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName
     every task counts its own rows; one offset per task then closes the gaps between their counts.
     """
     ordered = rows.repartitionByRange(*order_by).distinct().sortWithinPartitions(*order_by)
+    return _count_through(ordered, key, after)
+
+
+def number_rows(rows: DataFrame, key: str, order_by: Sequence[str], after: int, at_most: int) -> DataFrame:
+    """Like `with_gapless_keys`, but copies stay and ties fall in any order. `at_most` only sizes the sort's tasks."""
+    ranges = in_ranges(rows, *order_by, parts=tasks_for(rows.sparkSession, at_most))
+    return _count_through(ranges.sortWithinPartitions(*order_by), key, after)
+
+
+def _count_through(ordered: DataFrame, key: str, after: int) -> DataFrame:
     counted = materialize(ordered.withColumns({"_task": F.spark_partition_id(), key: F.monotonically_increasing_id()}))
     offsets, next_key = [], after + 1
     for task, first, size in sorted(counted.groupBy("_task").agg(F.min(key), F.count("*")).collect()):
         offsets.append({"_task": task, "_offset": next_key - first})
         next_key += size
-    per_task = F.broadcast(small_table(rows.sparkSession, offsets, "_task int, _offset bigint"))
-    return counted.join(per_task, "_task").select(*rows.columns, (F.col(key) + F.col("_offset")).alias(key))
+    per_task = F.broadcast(small_table(ordered.sparkSession, offsets, "_task int, _offset bigint"))
+    return counted.join(per_task, "_task").select(*ordered.columns, (F.col(key) + F.col("_offset")).alias(key))
 
 
 def close_gaps(rows: DataFrame, key: str, order_by: Sequence[str], after: int) -> DataFrame:
     """Renumber the rows that got a `fresh_key` above `after` without gaps, in the given order."""
     stored, is_fresh = materialize(rows), F.zeroifnull(key) > after
     fresh = stored.where(is_fresh).withColumnRenamed(key, "_with_gaps")
-    renumbered = with_gapless_keys(fresh, key, [*order_by, "_with_gaps"], after).drop("_with_gaps")
+    renumbered = number_rows(fresh, key, [*order_by, "_with_gaps"], after, stored.count()).drop("_with_gaps")
     return stored.where(~is_fresh).unionByName(renumbered)
 
 
@@ -77,18 +87,20 @@ def faulty_keys(stored: DataFrame, pointers: DataFrame, at_most: int) -> list[Ro
     """Examples of (table, key, rows) for keys that are null or not stored exactly once; none if all is well.
 
     Both inputs have a table name and a key. Counter keys come in runs, so the check shuffles one
-    64-bit word per 64 neighbouring keys, and looks at single keys only to describe a failure.
+    64-bit word per 64 neighbouring keys, and looks at the single keys of only a few faulty words.
     """
     keys = stored.withColumn("stored", F.lit(True)).union(pointers.withColumn("stored", F.lit(False)))
     keys = keys.toDF("table", "key", "stored")
-    bit = bit_at(F.col("key").bitwiseAND(63))
-    words = keys.groupBy("table", F.shiftright("key", 6).alias("word")).agg(
+    word, bit = F.shiftright("key", 6), bit_at(F.col("key").bitwiseAND(63))
+    words = keys.groupBy("table", word.alias("word")).agg(
         F.count_if("stored").alias("rows"),
         F.bit_or(F.when(F.col("stored"), bit).otherwise(0)).alias("present"),
         F.bit_or(bit).alias("named"),
     )
     unsound = F.isnull("word") | (F.bit_count("present") != F.col("rows")) | (F.col("present") != F.col("named"))
-    if words.where(unsound).count() == 0:
+    examples = [row.word for row in words.where(unsound).orderBy("table", "word").take(at_most)]
+    if not examples:
         return []
-    counted = keys.groupBy("table", "key").agg(F.count_if("stored").alias("rows"))
+    suspects = keys.where(F.isnull("key") | word.isin(examples))
+    counted = suspects.groupBy("table", "key").agg(F.count_if("stored").alias("rows"))
     return counted.where(F.isnull("key") | (F.col("rows") != 1)).take(at_most)

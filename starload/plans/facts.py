@@ -29,7 +29,7 @@ from starload.plans.sales import (
 )
 from starload.plans.warehouse import Warehouse
 from starload.sources.extracts import Extracts, extracted_between
-from starload.sources.folders import materialize, output_folder
+from starload.sources.folders import materialize, output_folder, scratch_space
 from starload.sources.layouts import BIGINT, DATE, Layout
 from starload.sources.stored import StoredTable
 
@@ -65,14 +65,17 @@ def sales_fact_append(
 
     This is the plain load, which passes over nothing: a line comes again with every run.
     """
-    source = Extracts(spark, source_dir)
-    warehouse = Warehouse(spark, output_folder(spark, target_dir))
+    source = Extracts(spark, source_dir).sized_by("invoice_lines")
+    warehouse = Warehouse(source.spark, output_folder(spark, target_dir))
     for run in [LoadRun(day, gapless_keys=gapless_keys) for day in load_dates]:
         load_new_members(source, warehouse, run)
         lines = extracted_between(source.read("invoice_lines"), None, run.load_date)
         invoices = extracted_between(source.read("invoices"), None, run.load_date)
-        warehouse.sales.append(warehouse.resolve(lines, invoices, direct_credits(source.read("albums"))), run)
-    return warehouse.sales.read().select(
+        sales = warehouse.resolve(lines, invoices, direct_credits(source.read("albums"))).drop("track_id")
+        with scratch_space(spark):
+            warehouse.sales.append(sales, run, at_most=lines.count() if gapless_keys else None)
+    facts = Warehouse(spark, warehouse.folder).sales.read()
+    return facts.select(
         day_of("date_to_warehouse").alias("load_date"),
         "invoice_line_id",
         "invoice_id",

@@ -3,12 +3,15 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.keys import faulty_keys
 from starload.operators.scd2 import LoadRun
+from starload.plans.stored_sales import SalesFact
 from starload.plans.warehouse import Warehouse
+from starload.session import sized_session, tasks_for
+from starload.sources.folders import in_ranges, materialize_for
 
 
 def repeated_lines(warehouse: Warehouse, at_most: int = 5) -> dict[int, int]:
@@ -23,11 +26,19 @@ def drop_repeated_facts(warehouse: Warehouse) -> DataFrame:
     Returns the repaired table with the `copies_removed` of each line. A sound table isn't rewritten.
     """
     facts = warehouse.sales.read()
-    by_line = facts.groupBy("invoice_line_id")
-    if repeated_lines(warehouse, at_most=1):
-        firsts = [F.min_by(name, "sales_key").alias(name) for name in facts.columns if name != "invoice_line_id"]
-        warehouse.sales.restate(by_line.agg(*firsts))
-    return warehouse.sales.read().join(by_line.agg((F.count("*") - 1).alias("copies_removed")), "invoice_line_id")
+    columns = ["invoice_line_id", *facts.drop("invoice_line_id").columns, "copies_removed"]
+    if not repeated_lines(warehouse, at_most=1):
+        return facts.withColumn("copies_removed", F.lit(0).cast("bigint")).select(columns)
+    spark, count = warehouse.spark, facts.count()
+    damaged = SalesFact(sized_session(spark, count), warehouse.folder, warehouse.sales.layout).read()
+    # One sort finds each line's first fact and counts the others. Ranges keep neighbours together, which compress well.
+    ranges = in_ranges(damaged, "invoice_line_id", parts=tasks_for(spark, count))
+    by_key = Window.partitionBy("invoice_line_id").orderBy(F.asc_nulls_last("sales_key"))
+    copies = F.count("*").over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - 1
+    placed = ranges.withColumns({"place": F.row_number().over(by_key), "copies_removed": copies})
+    firsts = materialize_for(spark, placed.where("place = 1").select(columns))
+    warehouse.sales.restate(firsts)
+    return firsts
 
 
 def undo_load(warehouse: Warehouse, load_date: date) -> DataFrame:

@@ -12,6 +12,7 @@ A load stores all of these in one write, so a stop can neither lose a line nor l
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from starload.functions.dates import date_key, day_from_key, day_of
 from starload.operators.calendar import Calendar
 from starload.operators.dimensions import last_load, undone_load
 from starload.operators.joins import lookup, may_broadcast, rows_for_keys
-from starload.operators.keys import KeyCounter, close_gaps, fresh_key
+from starload.operators.keys import KeyCounter, close_gaps, fresh_key, number_rows
 from starload.operators.scd2 import LoadRun
 from starload.session import in_parallel
 from starload.sources.folders import materialize
@@ -125,8 +126,15 @@ class SalesFact:
         invoices = lines.select("invoice_id", "customer_id", sold, "total_sale_amt").toDF(*INVOICE_COLUMNS)
         return Released(lines.select(*LINE_IDS), invoices.dropna(subset="customer_id"), missing)
 
-    def append(self, sales: DataFrame, run: LoadRun) -> None:
-        """Append resolved lines by column name; their key, source id and load time come by default."""
+    def append(self, sales: DataFrame, run: LoadRun, at_most: int | None = None) -> None:
+        """Append resolved lines by column name; their key, source id and load time come by default.
+
+        Told how many lines there are `at_most`, a run with gapless keys need not store them first to count them.
+        """
+        if run.gapless_keys and at_most is not None and "sales_key" not in sales.columns:
+            needed = sales.select(*[name for name in sales.columns if name.lower() in self.table.layout.columns])
+            sales = number_rows(needed, "sales_key", ["invoice_line_id"], self.keys.last(), at_most)
+            run = replace(run, gapless_keys=False)
         self._write(self._stamped(sales, run, F.lit(True)), run.label, self._next_partition())
 
     def append_or_hold(

@@ -1,11 +1,15 @@
 """Starting a Spark session, and running independent steps side by side in it."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
+from math import ceil
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,16 @@ DEFAULT_SETTINGS = {
 # A JVM that Python starts takes itself for an interactive shell, and would draw progress bars into the log.
 _QUIET_CONSOLE = {"spark.ui.showConsoleProgress": "false"}
 
+# A task sorts or groups this many narrow rows, and the few pairs that each of them forms, in a few hundred MB.
+ROWS_PER_TASK = 250_000
+
+# Spark fills tasks by compressed bytes, and rows of a few ids take ten times those or more in memory.
+_NARROW_ROW_BYTES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4 * 2**20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 16 * 2**20,
+    "spark.sql.files.maxPartitionBytes": 32 * 2**20,
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. The given settings win over those of `spark-submit`, and both over the defaults."""
@@ -49,6 +63,36 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks so many rows need. None if a task per core is enough, which Spark arranges by itself."""
+    tasks = ceil(row_count / ROWS_PER_TASK)
+    return tasks if tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism) else None
+
+
+def sized_session(spark: SparkSession, row_count: int) -> SparkSession:
+    """A session in which more narrow rows make more tasks, not larger ones. The given session is left as it is.
+
+    Unlike a `repartition` before each step, this keeps sums ahead of their shuffle and lets Spark split hot keys.
+    """
+    tasks = tasks_for(spark, row_count)
+    if not tasks:
+        return spark
+    sized = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for the new session anyway.
+        with suppress(AnalysisException):
+            sized.conf.set(name, value)
+    sized.conf.set("spark.sql.shuffle.partitions", max(tasks, shuffle_partitions(spark)))
+    for name, at_most in _NARROW_ROW_BYTES.items():
+        sized.conf.set(name, min(at_most, _in_bytes(spark.conf.get(name))))
+    return sized
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few literal rows as a DataFrame. Unlike `createDataFrame`, reading it starts no Python workers."""
     return spark.range(0, 1, numPartitions=1).select(F.inline(nested_literal(list(rows), f"array<struct<{schema}>>")))

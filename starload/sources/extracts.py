@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.columns import ColumnOrName
+from starload.session import sized_session
 from starload.sources import layouts
 from starload.sources.layouts import BIGINT, DATE, TEXT, Layout
 
@@ -46,6 +47,10 @@ class Extracts:
         """All of a table's rows, copies included."""
         return self.spark.read.schema(TABLES[table].schema).parquet(self.path(table))
 
+    def sized_by(self, table: str) -> "Extracts":
+        """The same tables, read through a session whose number of tasks follows the rows of one of them."""
+        return Extracts(sized_session(self.spark, self.read(table).count()), self.folder)
+
     def stream(self, table: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """The table's rows as its files arrive."""
         reader = self.spark.readStream.schema(TABLES[table].schema).option("maxBytesPerTrigger", batch_bytes)

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.functions.columns import ColumnOrName
+
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
@@ -41,6 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_scratch(rows, _scratch_folders.get([]))
 
 
+def materialize_for(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Materialize rows under the settings of their own session, and return a scan of them in the given one."""
+    return _write_scratch(rows, _scratch_folders.get([]), spark)
+
+
 def materialize_step(spark: SparkSession, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """Materialize what `step(*arguments)` returns, and free whatever the step materialized on its way."""
     enclosing = _scratch_folders.get([])
@@ -48,8 +55,8 @@ def materialize_step(spark: SparkSession, step: Callable[..., DataFrame], *argum
         return _write_scratch(step(*arguments), enclosing)
 
 
-def _write_scratch(rows: DataFrame, owner: list[str]) -> DataFrame:
-    spark = rows.sparkSession
+def _write_scratch(rows: DataFrame, owner: list[str], reader: SparkSession | None = None) -> DataFrame:
+    spark = reader or rows.sparkSession
     folder = f"{shared_folder(spark)}/scratch-{uuid4().hex}"
     owner.append(folder)
     rows.write.parquet(folder)
@@ -64,8 +71,12 @@ def materialize_sorted(rows: DataFrame, *order_by: str, parts: int | None = None
     A value of the first column that has very many rows is divided by the next. Spark picks the number
     of `parts` by their size, which is too few if every row is going to cause much work.
     """
-    ranges = rows.repartitionByRange(parts, *order_by) if parts else rows.repartitionByRange(*order_by)
-    return materialize(ranges.sortWithinPartitions(*order_by))
+    return materialize(in_ranges(rows, *order_by, parts=parts).sortWithinPartitions(*order_by))
+
+
+def in_ranges(rows: DataFrame, *order_by: ColumnOrName, parts: int | None = None) -> DataFrame:
+    """Deal rows into ranges of equal size: as many `parts` as given, or else as Spark picks."""
+    return rows.repartitionByRange(parts, *order_by) if parts else rows.repartitionByRange(*order_by)
 
 
 @contextmanager
