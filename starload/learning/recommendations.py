@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import moment
+from starload.operators.groups import hot_keys
 from starload.operators.itemsets import frequent_itemsets
 from starload.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from starload.operators.keys import with_gapless_keys
 from starload.plans.sales import artist_baskets
-from starload.session import in_parallel, shuffle_partitions
-from starload.sources.extracts import Extracts
+from starload.session import in_parallel, shuffle_partitions, tasks_for
+from starload.sources.extracts import Extracts, sized_by_lines
 from starload.sources.folders import materialize, materialize_sorted, output_folder
 from starload.sources.stored import publish
 
@@ -33,6 +34,10 @@ _ALREADY_OWNED = -(2**62)
 
 _RANKS_PER_ARRAY = 4096
 
+# Evidence forms no pairs, so a task can take several rows of it in place of one line.
+_EVIDENCE_PER_ROW = 4
+_EVIDENCE_PER_SHARE = 100_000
+
 
 class ArtistModel(NamedTuple):
     """`rules` (bought, artist_id, confidence) and `popularity` (artist_id, buyers, popularity_rank)."""
@@ -63,20 +68,61 @@ def recommend(model: ArtistModel, owned: DataFrame, list_size: int, min_confiden
     """Each customer's best artists among those they don't own, from distinct (customer_id, artist_id) rows."""
     rules = model.rules.select("bought", "artist_id", _points(F.col("confidence")))
     bought = owned.withColumnRenamed("artist_id", "bought")
+    fan_out = _fan_out(model)
+    tasks = tasks_for(owned.sparkSession, _evidence_rows(fan_out, owned, list_size) // _EVIDENCE_PER_ROW)
+    if tasks:
+        from_rules = _apply_in_shares(bought, rules, fan_out, tasks)
+    else:
+        from_rules = lookup(bought, broadcast_if_small(rules, rules.count()), "bought")
     evidence = [
-        lookup(bought, broadcast_if_small(rules, rules.count()), "bought"),
+        from_rules,
         _popular_enough(model, owned, list_size).select("*", _points(min_confidence / (1 + F.col("popularity_rank")))),
         owned.withColumn("points", F.lit(_ALREADY_OWNED)),
     ]
-    candidates = (
-        reduce(DataFrame.union, [rows.select("customer_id", "artist_id", "points") for rows in evidence])
-        .groupBy("customer_id", "artist_id")
-        .agg((F.sum("points") / _POINTS_PER_UNIT).alias("score"))
-        .where(F.col("score") > 0)
-    )
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "artist_id"))
-    listed = candidates.withColumn("list_position", position).where(F.col("list_position") <= list_size)
-    return listed.select("customer_id", "list_position", "artist_id", "score")
+    united = reduce(DataFrame.union, [rows.select("customer_id", "artist_id", "points") for rows in evidence])
+    if tasks:
+        # A customer's evidence meets in one task, unless they own so much that it must be dealt into lanes by artist.
+        is_hot = F.col("customer_id").isin(hot_keys(owned, "customer_id"))
+        laned = united.withColumn("lane", F.when(is_hot, F.pmod(F.hash("artist_id"), F.lit(tasks))).otherwise(0))
+        group = ["customer_id", "lane"]
+        candidates = _best(_scored(laned.repartition(tasks, *group), *group), list_size, *group)
+    else:
+        candidates = _scored(united, "customer_id")
+    return _best(candidates, list_size, "customer_id").select("customer_id", "list_position", "artist_id", "score")
+
+
+def _fan_out(model: ArtistModel) -> DataFrame:
+    """How many `rows` of evidence each `bought` artist causes: one for each of its rules and `buyers`."""
+    buyers = model.popularity.select(F.col("artist_id").alias("bought"), "buyers")
+    counted = lookup(model.rules.groupBy("bought").count(), buyers, "bought")
+    return materialize(counted.select("bought", "buyers", (F.col("count") * F.col("buyers")).alias("rows")))
+
+
+def _evidence_rows(fan_out: DataFrame, owned: DataFrame, list_size: int) -> int:
+    """About how many rows speak for or against a candidate."""
+    others = owned.agg(2 * F.count("*") + list_size * F.approx_count_distinct("customer_id"))
+    return sum(rows or 0 for (rows,) in fan_out.agg(F.sum("rows")).union(others).collect())
+
+
+def _apply_in_shares(bought: DataFrame, rules: DataFrame, fan_out: DataFrame, tasks: int) -> DataFrame:
+    """Join purchases to rules so that all tasks yield about as many rows. A popular artist's buyers are shared out."""
+    shares = F.least("buyers", F.ceil(F.col("rows") / _EVIDENCE_PER_SHARE)).cast("int")
+    popular = fan_out.select("bought", shares.alias("shares")).where("shares > 1")
+    popular, shares = broadcast_if_small(popular, popular.count()), F.coalesce("shares", F.lit(1))
+    key = ["bought", "share"]
+    buyers = lookup(bought, popular, "bought", "left").withColumn("share", F.pmod(F.hash("customer_id"), shares))
+    copies = lookup(rules, popular, "bought", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return buyers.repartition(tasks, *key).join(copies.repartition(tasks, *key).hint("merge"), key)
+
+
+def _scored(evidence: DataFrame, *group: str) -> DataFrame:
+    score = (F.sum("points") / _POINTS_PER_UNIT).alias("score")
+    return evidence.groupBy(*group, "artist_id").agg(score).where(F.col("score") > 0)
+
+
+def _best(candidates: DataFrame, list_size: int, *group: str) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "artist_id"))
+    return candidates.withColumn("list_position", position).where(F.col("list_position") <= list_size)
 
 
 def _points(score: Column) -> Column:
@@ -87,6 +133,8 @@ def _popular_enough(model: ArtistModel, owned: DataFrame, list_size: int) -> Dat
     """For a customer with n artists, the n + `list_size` most popular: no other can get in without a rule."""
     depths = owned.groupBy("customer_id").agg((F.count("*") + list_size).alias("depth"))
     runs = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ARRAY))))
+    if tasks := tasks_for(owned.sparkSession, owned.count()):
+        runs = runs.repartition(tasks, "customer_id", "start")
     rank = F.explode(F.sequence("start", F.least("depth", F.col("start") + (_RANKS_PER_ARRAY - 1))))
     ranks = runs.select("customer_id", rank.alias("popularity_rank"))
     # Every customer asks for the first ranks, which are therefore broadcast. Few ask for any beyond them.
@@ -95,6 +143,7 @@ def _popular_enough(model: ArtistModel, owned: DataFrame, list_size: int) -> Dat
     return early.union(lookup(ranks.where(~is_early), popularity.where(~is_early), "popularity_rank"))
 
 
+@sized_by_lines
 def artist_recommendations(
     spark: SparkSession,
     source_dir: str,
@@ -110,7 +159,7 @@ def artist_recommendations(
     source, folder = Extracts(spark, source_dir), output_folder(spark, target_dir)
     earlier = (F.col("invoice_date") < moment(as_of)) & F.isnotnull("customer_id")
     baskets = materialize(artist_baskets(source, source.invoices("customer_id", where=earlier)))
-    # With each customer's artists stored together, a task adds up their evidence before it is shuffled.
+    # With each customer's artists stored together, a task adds up a small store's evidence before it is shuffled.
     pair = ["customer_id", "artist_id"]
     owned = materialize_sorted(baskets.select(*pair).distinct(), *pair, parts=shuffle_partitions(spark))
     fitting = [

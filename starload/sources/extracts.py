@@ -5,8 +5,9 @@ method that counts rows once narrows them first and then aggregates them, which
 copies inside each scan task before anything is shuffled.
 """
 
+from collections.abc import Callable
 from datetime import date
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from starload.functions.columns import ColumnOrName
 from starload.session import sized_session
 from starload.sources import layouts
+from starload.sources.folders import materialize_for
 from starload.sources.layouts import BIGINT, DATE, TEXT, Layout
 
 TABLES = {
@@ -83,6 +85,18 @@ class Extracts:
         return latest_rows(self.read("artist_extracts"), "artist_id", *columns)
 
 
+def sized_by_lines(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job's number of tasks follow the number of invoice lines. Its result belongs to the caller's session."""
+
+    @wraps(job)
+    def run(spark: SparkSession, source_dir: str, *arguments: object, **options: object) -> DataFrame:
+        sized = Extracts(spark, source_dir).sized_by("invoice_lines").spark
+        result = job(sized, source_dir, *arguments, **options)
+        return result if sized is spark else materialize_for(spark, result)
+
+    return run
+
+
 def latest_rows(extracts: DataFrame, key: str, *columns: str) -> DataFrame:
     """Each key with the given columns of its own latest extract."""
     if not columns:

@@ -28,5 +28,5 @@ def fixed_columns_sql(job: Callable) -> str | None:
 
 
 def _statement(job: Callable, suffix: str) -> str | None:
-    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}{suffix}"
+    file = Path(inspect.getfile(inspect.unwrap(job))).parent / "sql" / f"{job.__name__}{suffix}"
     return with_common_terms(file.read_text(encoding="utf-8")) if file.exists() else None

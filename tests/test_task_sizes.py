@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starload import session
+from starload.learning import recommendations
 from starload.plans import facts
 from starload.plans.maintenance import drop_repeated_facts, repeated_lines
 from starload.plans.warehouse import Warehouse
@@ -77,3 +78,14 @@ def test_gapless_appends_and_their_repair_keep_one_working_copy_in_small_tasks(s
     assert rows_of(repaired, "invoice_line_id", "sales_key", "copies_removed") == [(n, n + 1, 1) for n in range(LINES)]
     assert rows_of(warehouse.sales.read()) == rows_of(repaired, *warehouse.sales.layout.columns)
     assert max(shares(written, "invoice_line_id")) < 2 * TASK_ROWS
+
+
+def test_recommendations_are_the_same_from_small_tasks_and_lanes(spark, store, written, monkeypatch):
+    monkeypatch.setattr(recommendations, "hot_keys", lambda _rows, _key: [0, 77], raising=False)
+    monkeypatch.setattr(recommendations, "_EVIDENCE_PER_SHARE", 25, raising=False)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2 * TASK_ROWS)
+    lists = recommendations.artist_recommendations(spark, store)
+    assert lists.sparkSession is spark
+    assert max(shares(written, "invoice_id", "artist_id")) < 3 * TASK_ROWS
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10**9)
+    assert rows_of(lists) == rows_of(recommendations.artist_recommendations(spark, store))
