@@ -12,10 +12,11 @@ from starload.operators.itemsets import frequent_itemsets
 from starload.operators.joins import lookup
 from starload.operators.similarity import similar_sets
 from starload.plans.sales import artist_baskets
-from starload.sources.extracts import Extracts
+from starload.sources.extracts import Extracts, sized_by_lines
 from starload.sources.folders import materialize, materialize_sorted
 
 
+@sized_by_lines
 def artist_pair_lift(spark: SparkSession, source_dir: str, min_baskets: int = 5) -> DataFrame:
     """Find the artists that share at least `min_baskets` invoices, with confidence and lift."""
     memberships = materialize(artist_baskets(Extracts(spark, source_dir)).toDF("basket", "item"))
@@ -57,6 +58,7 @@ def frequent_track_sets(spark: SparkSession, source_dir: str, min_baskets: int =
     )
 
 
+@sized_by_lines
 def approx_similar_artists(
     spark: SparkSession, source_dir: str, min_buyers: int = 10, min_jaccard: float = 0.3
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from starload import session
 from starload.learning import recommendations
+from starload.mining import baskets
 from starload.plans import facts
 from starload.plans.maintenance import drop_repeated_facts, repeated_lines
 from starload.plans.warehouse import Warehouse
-from tests.support import rows_of, write_source
+from tests.support import assert_as_stated, rows_of, write_source
 
 LINES, TASK_ROWS = 2_400, 200
 DAY = date(2024, 1, 1)
@@ -89,3 +90,10 @@ def test_recommendations_are_the_same_from_small_tasks_and_lanes(spark, store, w
     assert max(shares(written, "invoice_id", "artist_id")) < 3 * TASK_ROWS
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10**9)
     assert rows_of(lists) == rows_of(recommendations.artist_recommendations(spark, store))
+
+
+def test_artist_pairs_are_counted_in_small_tasks(spark, store, written):
+    assert_as_stated(baskets.artist_pair_lift, baskets.artist_pair_lift(spark, store), store)
+    assert max(shares(written, "basket")) < 2 * TASK_ROWS
+    pairs = shares(written, "item_1", "basket_count")
+    assert max(pairs) < sum(pairs) / 4
