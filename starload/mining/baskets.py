@@ -46,6 +46,7 @@ def artist_influence_rank(
     return basket_pagerank(memberships, iterations, damping).withColumnRenamed("item", "artist_id")
 
 
+@sized_by_lines
 def frequent_track_sets(spark: SparkSession, source_dir: str, min_baskets: int = 20, max_size: int = 4) -> DataFrame:
     """Find the sets of two or more tracks that at least `min_baskets` invoices contain, to sell as bundles."""
     if max_size < 2:

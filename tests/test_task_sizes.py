@@ -97,3 +97,8 @@ def test_artist_pairs_are_counted_in_small_tasks(spark, store, written):
     assert max(shares(written, "basket")) < 2 * TASK_ROWS
     pairs = shares(written, "item_1", "basket_count")
     assert max(pairs) < sum(pairs) / 4
+
+
+def test_track_sets_of_every_size_are_grown_in_small_tasks(spark, store, written):
+    assert_as_stated(baskets.frequent_track_sets, baskets.frequent_track_sets(spark, store), store)
+    assert max(shares(written, "basket")) < 3 * TASK_ROWS
