@@ -38,6 +38,7 @@ def artist_pair_lift(spark: SparkSession, source_dir: str, min_baskets: int = 5)
     )
 
 
+@sized_by_lines
 def artist_influence_rank(
     spark: SparkSession, source_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from starload.mining import baskets
 from starload.plans import facts
 from starload.plans.maintenance import drop_repeated_facts, repeated_lines
 from starload.plans.warehouse import Warehouse
-from tests.support import assert_as_stated, rows_of, write_source
+from tests.support import assert_as_stated, assert_same_rows, rows_of, write_source
 
 LINES, TASK_ROWS = 2_400, 200
 DAY = date(2024, 1, 1)
@@ -102,3 +102,10 @@ def test_artist_pairs_are_counted_in_small_tasks(spark, store, written):
 def test_track_sets_of_every_size_are_grown_in_small_tasks(spark, store, written):
     assert_as_stated(baskets.frequent_track_sets, baskets.frequent_track_sets(spark, store), store)
     assert max(shares(written, "basket")) < 3 * TASK_ROWS
+
+
+def test_links_between_artists_are_weighed_in_small_tasks(spark, store, written):
+    ranks, artists = baskets.artist_influence_rank(spark, store, iterations=1), LINES // 20
+    assert_same_rows(rows_of(ranks), [(artist, 3, 1 / artists) for artist in range(artists)])
+    links = shares(written, "neighbour", "weight")
+    assert max(links) < sum(links) / 4
