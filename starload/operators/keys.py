@@ -49,13 +49,17 @@ def fresh_key(after: int) -> Column:
     return F.monotonically_increasing_id() + (after + 1)
 
 
-def with_gapless_keys(rows: DataFrame, key: str, order_by: Sequence[ColumnOrName], after: int = 0) -> DataFrame:
+def with_gapless_keys(
+    rows: DataFrame, key: str, order_by: Sequence[ColumnOrName], after: int = 0, at_most: int | None = None
+) -> DataFrame:
     """Number the distinct rows `after + 1`, `after + 2`, ... in the given order, which must have no ties.
 
     The keys are the same however the input is divided. They cost one distributed sort, in which
     every task counts its own rows; one offset per task then closes the gaps between their counts.
+    The number of tasks follows the rows, which are counted unless it is known how many there are `at_most`.
     """
-    ordered = rows.repartitionByRange(*order_by).distinct().sortWithinPartitions(*order_by)
+    tasks = tasks_for(rows.sparkSession, rows.count() if at_most is None else at_most)
+    ordered = in_ranges(rows, *order_by, parts=tasks).distinct().sortWithinPartitions(*order_by)
     return _count_through(ordered, key, after)
 
 

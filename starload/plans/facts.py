@@ -194,9 +194,12 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number all invoice lines from 1 without gaps: load by load, then by invoice (nulls last) and line."""
     lines = Extracts(spark, source_dir).read("invoice_lines").select("invoice_line_id", "invoice_id", "extract_date")
     # The sort brings a line's copies together anyway, but a mass of them must be merged before it.
-    if hot_keys(lines, "invoice_line_id"):
-        lines = lines.distinct()
-    return with_gapless_keys(lines, "sales_key", ["extract_date", F.asc_nulls_last("invoice_id"), "invoice_line_id"])
+    thinned = lines
+    if hot := hot_keys(lines, "invoice_line_id"):
+        is_hot = F.isnull("invoice_line_id") | F.col("invoice_line_id").isin([line for line in hot if line is not None])
+        thinned = lines.where(~is_hot).union(lines.where(is_hot).distinct())
+    order = ["extract_date", F.asc_nulls_last("invoice_id"), "invoice_line_id"]
+    return with_gapless_keys(thinned, "sales_key", order, at_most=lines.count())
 
 
 def invoice_total_allocation(spark: SparkSession, source_dir: str) -> DataFrame:

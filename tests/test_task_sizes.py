@@ -109,3 +109,11 @@ def test_links_between_artists_are_weighed_in_small_tasks(spark, store, written)
     assert_same_rows(rows_of(ranks), [(artist, 3, 1 / artists) for artist in range(artists)])
     links = shares(written, "neighbour", "weight")
     assert max(links) < sum(links) / 4
+
+
+@pytest.mark.parametrize("copies", [1, 3_000])
+def test_lines_are_numbered_in_small_tasks(spark, written, tmp_path, copies):
+    lines = [{"invoice_line_id": line, "invoice_id": line % 7 or None, "extract_date": DAY} for line in range(LINES)]
+    folder = write_source(tmp_path, invoice_lines=lines + lines[:1] * copies)
+    assert_as_stated(facts.surrogate_keys, facts.surrogate_keys(spark, folder), folder)
+    assert max(shares(written, "sales_key")) < 2 * TASK_ROWS
